@@ -1,0 +1,2 @@
+-- The readings of stations that some request names.
+SELECT * FROM typed_readings WHERE station_id IN (SELECT station_id FROM parse_station_lists)
