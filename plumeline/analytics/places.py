@@ -111,7 +111,8 @@ def _linked_cubes(cubes: DataFrame, points: DataFrame, link_m: float) -> DataFra
     seekers = points.withColumnRenamed("node", "a")
     targets = salted_join(seekers, open_pairs, ["a"], spread_by=["station_id"], how="inner")
     candidates = points.withColumnsRenamed({"node": "b", "station_id": "candidate_id"})
-    return stack(links, nearest_within(targets, candidates, ["b"], link_m).select("a", "b").distinct())
+    found = nearest_within(checkpoint(targets), candidates, ["b"], link_m)
+    return stack(links, found.select("a", "b").distinct())
 
 
 def _adjacent_cubes(cubes: DataFrame, link_m: float) -> DataFrame:

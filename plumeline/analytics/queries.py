@@ -111,7 +111,8 @@ def approx_median_imputation(
     weather = load_weather(spark, data_dir)
     summary = checkpoint(sketches.approximate_medians(weather, WEATHER_MEASURES))
     fills = {row.measure: row.fill_value for row in summary.collect()}
-    write_parquet(fill_missing(weather, fills), f"{output_folder(spark, output_dir)}/weather_filled")
+    path = f"{output_folder(spark, output_dir)}/weather_filled"
+    write_parquet(fill_missing(weather, fills), path)
     return summary
 
 

@@ -2,7 +2,7 @@
 SELECT city, date, avg_co2_ppm
 FROM (
   SELECT city, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date
-  FROM city_day_means
+  FROM daily_city_avg
   GROUP BY city
 )
-LEFT JOIN city_day_means USING (city, date)
+LEFT JOIN daily_city_avg USING (city, date)

@@ -3,7 +3,7 @@ SELECT city, min(date) AS first_date, max(date) AS last_date, CAST(count(*) AS I
   max(avg_aqi) AS peak_aqi, first(date ORDER BY avg_aqi DESC, date) AS peak_date
 FROM (
   SELECT *, date - CAST(row_number() OVER (PARTITION BY city ORDER BY date) AS INTEGER) AS stretch
-  FROM city_day_means
+  FROM daily_city_avg
   WHERE avg_aqi > 100
 )
 GROUP BY city, stretch

@@ -2,10 +2,19 @@
 
 import json
 import logging
+from datetime import datetime, timezone
 
 _LOGGER = logging.getLogger("plumeline")
 
 
 def log_event(event: str, *, level: int = logging.INFO, **fields: object) -> None:
     """Log what a job did, in a form that a log collector can index."""
-    _LOGGER.log(level, json.dumps({"event": event, **fields}, default=str))
+    stamp = {"time": datetime.now(timezone.utc).isoformat(), "level": logging.getLevelName(level)}
+    _LOGGER.log(level, json.dumps({**stamp, "event": event, **fields}, default=str))
+
+
+def log_to_stderr(level: str) -> None:
+    """Show events from `level` up, for applications that configure no logging of their own."""
+    _LOGGER.setLevel(level)
+    if not _LOGGER.hasHandlers():
+        _LOGGER.addHandler(logging.StreamHandler())

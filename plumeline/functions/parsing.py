@@ -24,7 +24,8 @@ def finite(number: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The finite decimal in `text`, else null. Outer spaces, a sign and an exponent are fine."""
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    # The remainder turns an overflow into NaN; unlike `finite`, it converts the text only once.
+    return F.when(text.rlike(_DECIMAL), F.nanvl(text.try_cast("double") % math.inf, F.lit(None)))
 
 
 def parse_day(text: Column) -> Column:
@@ -48,7 +49,7 @@ def is_blank(text: Column) -> Column:
 
 def first_non_empty(*texts: Column) -> Column:
     """The first text that is neither null nor empty."""
-    return F.coalesce(*[F.nullif(text, F.lit("")) for text in texts])
+    return F.coalesce(*[F.when(text != "", text) for text in texts])
 
 
 def city_or_unknown(*cities: Column | str) -> Column:

@@ -5,17 +5,18 @@ import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumeline.concurrency import side_by_side
 from plumeline.events import log_event
 from plumeline.filesystem import Location
 from plumeline.functions.dates import date_literal, iso_date
-from plumeline.operators.joins import Lookup
 from plumeline.plans.enrichment import enrich, weather_order
 from plumeline.plans.kpis import REPORT_SCHEMAS, Kpis
-from plumeline.plans.selection import DateWindow, listed_stations
+from plumeline.plans.selection import DateWindow, StationSelection
 from plumeline.schemas import AIR_QUALITY, API_RESPONSES, RENEWABLE_SHARES, WEATHER
 from plumeline.sinks.files import write_csv, write_parquet
 from plumeline.sources.cleaning import clean
@@ -85,8 +86,9 @@ class Publication:
     def write_dataset(self, rows: DataFrame) -> int:
         return write_parquet(rows, self._dataset_path)
 
-    def write_report(self, name: str, rows: DataFrame) -> int:
-        return write_csv(rows, self._report_path(name))
+    def write_reports(self, reports: dict[str, DataFrame]) -> dict[str, int]:
+        writes = {n: partial(write_csv, rows, self._report_path(n)) for n, rows in reports.items()}
+        return side_by_side(self._spark, **writes)
 
     def write_status(self, state: str, **details: object) -> None:
         record = json.dumps({"state": state, **details}, default=str)
@@ -107,8 +109,8 @@ def run(
 ) -> Publication:
     """Publish into `output_dir`, replacing what an earlier run left there.
 
-    `should_stop` is asked before each report, so that a scheduler can end the run between two
-    writes. A stop, like any failure, is recorded in the status and then raised.
+    `should_stop` is asked between the dataset and the reports, where a scheduler can end the run
+    without breaking off a write. A stop, like any failure, is recorded in the status and raised.
     """
     publication = Publication(spark, output_dir)
     window = asdict(options.window) if options.window else None
@@ -117,13 +119,12 @@ def run(
     try:
         with Workspace(spark) as workspace:
             inputs = _read_inputs(spark, sources, options, workspace)
-            read = {name: rows.count() for name, rows in inputs.items()}
+            read = side_by_side(spark, **{name: rows.count for name, rows in inputs.items()})
             kpis = Kpis(enrich(*inputs.values(), options.include_fahrenheit, workspace))
             written["final_enriched"] = publication.write_dataset(as_published(kpis.station_days()))
-            for name, report in kpis.reports().items():
-                if should_stop():
-                    raise RunStopped(f"stopped before the {name} report")
-                written[name] = publication.write_report(name, report)
+            if should_stop():
+                raise RunStopped("stopped before the reports were written")
+            written |= publication.write_reports(kpis.reports())
     except BaseException as error:
         publication.write_status("failed", window=window, rows_written=written, error=repr(error))
         raise
@@ -160,14 +161,8 @@ def _read_inputs(
     if options.window:
         readings, weather = options.window.select(readings), options.window.select(weather)
     if options.stations is not None:
-        selection = Lookup(_selected_stations(spark, options.stations), ["station_id"])
-        readings = selection.attach(readings, spread_by=["reading_id"], how="left_semi")
-        weather = selection.attach(weather, spread_by=weather_order(weather), how="left_semi")
+        selection = StationSelection(spark, options.stations)
+        readings = selection.select(readings, ["reading_id"])
+        weather = selection.select(weather, weather_order(weather))
     tables = {AIR_QUALITY.name: readings, WEATHER.name: weather, RENEWABLE_SHARES.name: shares}
     return {name: clean(rows) for name, rows in tables.items()}
-
-
-def _selected_stations(spark: SparkSession, lists: str | DataFrame) -> DataFrame:
-    if isinstance(lists, str):
-        lists = spark.range(1, numPartitions=1).select(F.lit(lists).alias("station_list"))
-    return listed_stations(lists.select("station_list")).select("station_id").distinct()

@@ -6,10 +6,12 @@ Each writes to `output_dir`, or without one to a new folder in the cluster's sha
 import hashlib
 from contextlib import suppress
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumeline.concurrency import side_by_side
 from plumeline.functions.dates import iso_month
 from plumeline.jobs.metrics import stage_counts
 from plumeline.jobs.publish import Publication, RunOptions, RunStopped, Sources, preview, run
@@ -19,7 +21,7 @@ from plumeline.jobs.upserts import ReadingStore, WeatherStore
 from plumeline.operators.numbering import number_as_stored
 from plumeline.operators.stacking import stack
 from plumeline.plans import kpis
-from plumeline.plans.queries import enriched, join_renewable, join_weather
+from plumeline.plans.queries import LAST_DAY, attach_daily_kpis, join_renewable, join_weather
 from plumeline.plans.selection import DateWindow
 from plumeline.quality.outputs import rows_per_city
 from plumeline.schemas import (
@@ -68,7 +70,7 @@ def publish_default_window(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    today: date = date(2024, 3, 31),
+    today: date = LAST_DAY,
     start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
@@ -109,7 +111,7 @@ def resume_interrupted_publish(
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten rows that a full run would publish, without publishing anything."""
-    return preview(kpis.Kpis(enriched(spark, data_dir)).station_days())
+    return preview(attach_daily_kpis(spark, data_dir))
 
 
 def daily_city(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -133,13 +135,15 @@ def sorted_kpi_exports(
 ) -> DataFrame:
     """Export the three reports, and list their lines in the order in which the files hold them."""
     publication = Publication(spark, output_folder(spark, output_dir))
-    listings = []
-    for name, report in kpis.Kpis(join_renewable(spark, data_dir)).reports().items():
-        publication.write_report(name, report)
+    publication.write_reports(kpis.Kpis(join_renewable(spark, data_dir)).reports())
+
+    def listing(name: str) -> DataFrame:
         lines = number_as_stored(publication.report(name), "position")
         detail = F.col(_REPORT_DETAILS[name]).cast("string").alias("detail")
-        listings.append(lines.select(F.lit(name).alias("report"), "position", "city", detail))
-    return stack(*listings)
+        return lines.select(F.lit(name).alias("report"), "position", "city", detail)
+
+    listings = side_by_side(spark, **{name: partial(listing, name) for name in _REPORT_DETAILS})
+    return stack(*listings.values())
 
 
 def run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -214,7 +218,7 @@ def refresh_daily_city_after_updates(
 
 def _export(name: str, rows: DataFrame, output_dir: str | None) -> DataFrame:
     publication = Publication(rows.sparkSession, output_folder(rows.sparkSession, output_dir))
-    publication.write_report(name, kpis.as_report(name, rows))
+    publication.write_reports({name: kpis.as_report(name, rows)})
     return publication.report(name)
 
 

@@ -5,6 +5,6 @@ FROM (
   FROM (
     SELECT *,
       avg(avg_co2_ppm) OVER (PARTITION BY city ORDER BY date ROWS 6 PRECEDING) AS co2_7d_ma
-    FROM city_day_means
+    FROM daily_city_avg
   )
 )

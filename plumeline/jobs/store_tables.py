@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumeline.concurrency import side_by_side
 from plumeline.functions.ratings import aqi_bucket
 from plumeline.operators.dedup import keep_first
 from plumeline.operators.joins import Lookup
@@ -24,19 +25,38 @@ def rebuild_store(
 
     The inputs are typed. The last three tables hold the first row of each station-day.
     """
-    store.replace("stations", stations)
-    store.replace("weather_by_station", keep_first(weather, STATION_DAY, weather_order(weather)))
+    first_weather = keep_first(weather, STATION_DAY, weather_order(weather))
+    side_by_side(
+        readings.sparkSession,
+        stations=lambda: store.replace("stations", stations),
+        weather=lambda: store.replace("weather_by_station", first_weather),
+        readings=lambda: _replace_reading_tables(store, readings, weather, shares, stations),
+    )
+
+
+def _replace_reading_tables(
+    store: TableStore,
+    readings: DataFrame,
+    weather: DataFrame,
+    shares: DataFrame,
+    stations: DataFrame,
+) -> None:
+    """Both tables come from the enriched rows, so the readings are deduplicated only once."""
     measures = readings.drop("reading_id", *STATION_DAY, "loaded_at").columns
     category = aqi_bucket(F.col("aqi")).alias("category")
-    with Workspace(readings.sparkSession) as workspace:
-        enriched = enrich(readings, weather, shares, workspace=workspace)
-        store.replace(
-            "air_quality", enriched.select("reading_id", *STATION_DAY, *measures, category)
-        )
+    names = Lookup(stations.select("station_id", "name"), ["station_id"])
+
+    def enriched_daily(enriched: DataFrame) -> DataFrame:
         daily = Kpis(enriched).station_days()
         context = daily.drop(*readings.columns).columns
-        names = Lookup(stations.select("station_id", "name"), ["station_id"])
         named = names.attach(daily, spread_by=["date"])
-        store.replace(
-            "enriched_daily", named.select(*STATION_DAY, "name", *measures, category, *context)
+        return named.select(*STATION_DAY, "name", *measures, category, *context)
+
+    with Workspace(readings.sparkSession) as workspace:
+        enriched = enrich(readings, weather, shares, workspace=workspace)
+        air_quality = enriched.select("reading_id", *STATION_DAY, *measures, category)
+        side_by_side(
+            readings.sparkSession,
+            air_quality=lambda: store.replace("air_quality", air_quality),
+            enriched_daily=lambda: store.replace("enriched_daily", enriched_daily(enriched)),
         )

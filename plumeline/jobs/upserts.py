@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from plumeline.concurrency import side_by_side
 from plumeline.events import log_event
 from plumeline.functions.parsing import city_or_unknown
 from plumeline.operators.dedup import keep_last
@@ -47,12 +48,16 @@ class StationDayStore:
 
     def upsert(self, rows: DataFrame, load: str) -> None:
         """Merge raw or typed rows. Replaying a `load` replaces the rows that it set aside."""
-        rejected = write_parquet(without_key(rows), f"{self.path}/rejected/load={load}")
-        if rejected:
-            log_event("rows_set_aside", level=logging.WARNING, load=load, rows=rejected)
-        self._table.merge(
-            clean(rows).where(has_key()), lambda both: keep_last(both, STATION_DAY, self._order)
+        done = side_by_side(
+            rows.sparkSession,
+            merged=lambda: self._table.merge(clean(rows).where(has_key()), self._winners),
+            rejected=lambda: write_parquet(without_key(rows), f"{self.path}/rejected/load={load}"),
         )
+        if done["rejected"]:
+            log_event("rows_set_aside", level=logging.WARNING, load=load, rows=done["rejected"])
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return keep_last(rows, STATION_DAY, self._order)
 
 
 class ReadingStore(StationDayStore):

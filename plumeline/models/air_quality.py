@@ -91,5 +91,6 @@ def station_types(
     if not size:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*AQI_LEVEL_NAMES)))
-    k_means = KMeans(k=types, seed=_SEED, maxIter=50, tol=1e-3, predictionCol="cluster")
-    return k_means.fit(points).transform(points).drop("features")
+    # The default solver fails if there are fewer distinct profiles than types.
+    model = KMeans(k=types, solver="row", seed=_SEED, maxIter=50, tol=1e-3).fit(points)
+    return model.transform(points).withColumnRenamed("prediction", "cluster").drop("features")

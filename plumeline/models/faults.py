@@ -114,8 +114,9 @@ def _with_faults(readings: DataFrame) -> DataFrame:
     # Scores are clipped so that one wild day cannot pass for a week of drift.
     clipped = F.signum(score) * F.least(F.abs(score), F.lit(2 * DRIFT_LIMIT))
     week = series.rowsBetween(-(MIN_DRIFT_DAYS // 2), MIN_DRIFT_DAYS // 2)
+    days_unchanged = F.count("*").over(Window.partitionBy("station_id", "run"))
     fault = (
-        F.when(F.count("*").over(Window.partitionBy("station_id", "run")) >= MIN_STUCK_DAYS, "stuck")
+        F.when(days_unchanged >= MIN_STUCK_DAYS, "stuck")
         .when(F.abs(F.avg(clipped).over(week)) > DRIFT_LIMIT, "drift")
         .when(is_spike, "spike")
     )

@@ -41,8 +41,9 @@ def forecast_co2(station_days: DataFrame, learn_before: date) -> DataFrame:
     features |= {f"weekday_{day}": (F.weekday("date") == day).cast("double") for day in range(6)}
     examples = checkpoint(means.withColumns({"previous": previous, **features}).dropna())
     teaches = F.col("date") < date_literal(learn_before)
-    change = fit_linear(examples.where(teaches), list(features), F.col("actual") - F.col("previous"))
-    forecast = (F.col("previous") + change).alias("forecast")
+    change = F.col("actual") - F.col("previous")
+    expected_change = fit_linear(examples.where(teaches), list(features), change)
+    forecast = (F.col("previous") + expected_change).alias("forecast")
     return examples.where(~teaches).select(*CITY_DAY, "actual", "previous", forecast)
 
 

@@ -56,8 +56,8 @@ def sensor_offsets(station_days: DataFrame) -> DataFrame:
 
 
 def _city_day_levels(stations: DataFrame, readings: DataFrame) -> DataFrame:
-    net = F.sum(F.col("co2_ppm") - F.col("total") / F.col("divisor"))
-    city_days = readings.groupBy("city", "day").agg(F.count("*").alias("stations"), net.alias("net"))
+    net = F.sum(F.col("co2_ppm") - F.col("total") / F.col("divisor")).alias("net")
+    city_days = readings.groupBy("city", "day").agg(F.count("*").alias("stations"), net)
     city_days, days = checkpoint_measured(city_days, F.array_size(F.collect_set("day")))
     attendance = stations.select(
         "city",
@@ -67,7 +67,9 @@ def _city_day_levels(stations: DataFrame, readings: DataFrame) -> DataFrame:
     )
     # A shard shrinks to one row per day, so it must hold several times as many to gain anything.
     attendance = _shrink_large_cities(attendance, max(MAX_STATIONS_PER_TASK, 4 * days))
-    systems = city_days.groupBy("city").cogroup(attendance.toDF(*attendance.columns).groupBy("city"))
+    # Both sides stem from one table; renaming lets Spark tell their `city` columns apart.
+    attendance = attendance.toDF(*attendance.columns)
+    systems = city_days.groupBy("city").cogroup(attendance.groupBy("city"))
     return systems.applyInPandas(_solve_levels, "city string, day int, level double")
 
 

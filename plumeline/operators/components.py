@@ -44,4 +44,6 @@ def _with_leaders(links: DataFrame, seed: int) -> DataFrame:
         for end in ("node", "neighbour")
     )
     leader = F.min(F.least(own, other)).over(Window.partitionBy("node"))["id"]
-    return arcs.toDF("node", "neighbour").repartition("node").distinct().withColumn("leader", leader)
+    # One shuffle by node serves both the removal of repeats and the window.
+    by_node = arcs.toDF("node", "neighbour").repartition("node")
+    return by_node.distinct().withColumn("leader", leader)

@@ -14,6 +14,9 @@ ROWS_PER_SALT = 10_000
 MAX_SALTS = 10_000
 MAX_SALTED_KEYS = 10_000
 
+# Key frequencies are estimated from one in this many rows. That shapes the join, not its result.
+_ROWS_PER_PROBE = 64
+
 
 class Lookup:
     """A table to be attached to others by key.
@@ -48,7 +51,7 @@ def salted_join(
     apart, and its lookup rows are copied to every part. Other keys have a single part. The salt
     is a hash rather than a random number, so a retried task deals its rows the same way.
     """
-    hot = F.broadcast(_hot_keys(facts, keys))
+    hot = F.broadcast(_hot_keys(facts, keys, spread_by))
     parts = F.coalesce("_parts", F.lit(1))
 
     def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
@@ -60,11 +63,12 @@ def salted_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """At most `MAX_SALTED_KEYS` rows of two numbers: a common key's hash and its parts."""
-    parts = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    parts = F.least(F.ceil(F.count("*") * _ROWS_PER_PROBE / ROWS_PER_SALT), F.lit(MAX_SALTS))
     return (
-        facts.groupBy(F.xxhash64(*keys).alias("_key_hash"))
+        facts.where(F.pmod(F.hash(*keys, *spread_by), F.lit(_ROWS_PER_PROBE)) == 0)
+        .groupBy(F.xxhash64(*keys).alias("_key_hash"))
         .agg(parts.alias("_parts"))
         .where(F.col("_parts") > 1)
         .orderBy(F.desc("_parts"), "_key_hash")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from plumeline.functions.geo import AXES, cell_summary, distance_m, gap_m
 from plumeline.operators.joins import Lookup, salted_join
 from plumeline.operators.stacking import stack
-from plumeline.workspace import checkpoint
+from plumeline.workspace import checkpoint, checkpoint_measured
 
 MAX_CELL_MEMBERS = 64
 
@@ -33,15 +33,15 @@ def nearest_within(
     Both tables have the `group` columns and a `point`. The targets' other columns identify them
     and are returned, followed by `nearest_id` and `distance_m`; candidates have a `candidate_id`.
     Distances are compared after `rounding`, which must keep their order and move none by more
-    than a metre. Ties go to the lowest id.
+    than a metre. Ties go to the lowest id. Both tables are read several times.
     """
     identity = [name for name in targets.columns if name != "point"]
+    cell_key = [*group, "cell"]
     reach = max_distance_m + 1
     target, best = F.col("target"), F.col("best")
 
     def offer(metres: Column, candidate_id: str) -> Column:
-        ranked = rounding(metres).alias("distance_m")
-        return F.struct(ranked, F.col(candidate_id).alias("nearest_id"))
+        return F.struct(rounding(metres).alias("distance_m"), F.col(candidate_id).alias("id"))
 
     # A cell's first member has its lowest id, so no member can make a better offer than `bound`.
     judged = {
@@ -50,40 +50,37 @@ def nearest_within(
     }
     best_so_far = F.least(best, F.min("offer").over(Window.partitionBy(*identity)))
     member_offer = offer(distance_m(target, F.col("point")), "candidate_id")
-    is_crowded = (F.col("members") > MAX_CELL_MEMBERS) & (F.col("low") != F.col("high"))
+    is_open, is_crowded = F.col("bound") < best, F.col("members") > MAX_CELL_MEMBERS
 
     top_cell = F.xxhash64(*[F.floor(F.col(f"point.{axis}") / (2 * reach)) for axis in AXES])
     pool = candidates.withColumns({"parent": top_cell, "cell": top_cell})
     visits = _visit_top_cells(targets, reach).withColumn("best", F.lit(None))
     offers = []
     while True:
-        pool = checkpoint(pool.select(*group, "parent", "cell", "candidate_id", "point"))
-        summaries = pool.groupBy(*group, "parent", "cell").agg(*cell_summary("candidate_id"))
-        cells = Lookup(summaries.withColumn("crowded", is_crowded), [*group, "parent"])
-        promising = checkpoint(
+        summaries = pool.groupBy(*cell_key, "parent").agg(*cell_summary("candidate_id"))
+        cells = Lookup(summaries, [*group, "parent"])
+        promising, unsettled = checkpoint_measured(
             cells.attach(visits, spread_by=identity, how="inner")
             .withColumns(judged)
             .where(F.col("bound.distance_m") <= max_distance_m)
             .withColumn("best", best_so_far)
             .where(F.col("bound") <= best)
-            .select(*identity, "target", "best", "bound", "cell", "crowded")
-        )
-        opened = promising.where(F.col("bound") < best)
-        boxes = cells.rows.where("crowded").select(*group, "cell", "low", "high")
-        crowded = Lookup(boxes, [*group, "cell"])
-        pool = crowded.attach(pool, spread_by=["candidate_id"])
-        searched = salted_join(
-            opened.where("NOT crowded"), pool.where("low IS NULL"), crowded.keys, identity, "inner"
+            .select(*identity, "target", "best", "bound", "cell", "members"),
+            F.count_if(is_open & is_crowded),
         )
+        in_small, in_crowded = _split_pool(pool, cells.rows.where(is_crowded), cell_key)
+        small = promising.where(is_open & ~is_crowded)
+        searched = salted_join(small, in_small, cell_key, spread_by=identity, how="inner")
         offers += [promising, searched.withColumn("best", member_offer)]
-        if crowded.is_empty:
+        if not unsettled:
             break
-        visits = opened.where("crowded").select(*identity, target, best, F.col("cell").alias("parent"))
-        pool = pool.where("low IS NOT NULL").withColumns({"parent": F.col("cell"), "cell": _part()})
+        deeper = promising.where(is_open & is_crowded).withColumnRenamed("cell", "parent")
+        visits = deeper.select(*identity, "target", "best", "parent")
+        pool = checkpoint(in_crowded)
 
     every_offer = stack(*[rows.select(*identity, "best") for rows in offers])
     winners = every_offer.groupBy(*identity).agg(F.min("best").alias("best"))
-    nearest = winners.select(*identity, "best.nearest_id", "best.distance_m")
+    nearest = winners.select(*identity, best.id.alias("nearest_id"), "best.distance_m")
     return nearest.where(F.col("distance_m") <= max_distance_m)
 
 
@@ -97,8 +94,15 @@ def _visit_top_cells(targets: DataFrame, reach: float) -> DataFrame:
     return visits.withColumn("parent", F.xxhash64(*cube)).drop(*cube)
 
 
-def _part() -> Column:
-    """The id of the part of its cell's box in which a candidate lies."""
+def _split_pool(
+    pool: DataFrame, crowded: DataFrame, cell_key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The candidates of small cells, and those of `crowded` ones moved into parts of their box."""
+    boxes = Lookup(crowded.select(*cell_key, "low", "high"), cell_key)
+    boxed = boxes.attach(pool, spread_by=["candidate_id"])
     point, low, high = F.col("point"), F.col("low"), F.col("high")
     fractions = [F.try_divide(point[axis] - low[axis], high[axis] - low[axis]) for axis in AXES]
-    return F.xxhash64("cell", *[F.floor(fraction * _SPLITS_PER_AXIS) for fraction in fractions])
+    part = F.xxhash64("cell", *[F.floor(fraction * _SPLITS_PER_AXIS) for fraction in fractions])
+    moved = boxed.where(low.isNotNull()).withColumns({"parent": F.col("cell"), "cell": part})
+    columns = *cell_key, "parent", "candidate_id", "point"
+    return boxed.where(low.isNull()).select(*columns), moved.select(*columns)

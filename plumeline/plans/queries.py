@@ -1,16 +1,20 @@
 """Queries that return the enriched rows, or one step on the way to them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumeline.functions.dates import iso_date
+from plumeline.functions.ratings import aqi_bucket
+from plumeline.operators.dedup import keep_first
 from plumeline.operators.joins import Lookup
 from plumeline.operators.numbering import number_sorted
-from plumeline.plans import kpis
+from plumeline.plans import grid, kpis
 from plumeline.plans.enrichment import enrich, join_station_days, with_fahrenheit, with_station_meta
-from plumeline.plans.grid import complete_weather
-from plumeline.plans.selection import listed_stations, with_windows
-from plumeline.schemas import READING_MEASURES, RUN_REQUESTS, STATION_DAY
+from plumeline.plans.selection import DateWindow, StationSelection, listed_stations, with_windows
+from plumeline.schemas import AIR_QUALITY, READING_MEASURES, RUN_REQUESTS, STATION_DAY
+from plumeline.sources.cleaning import clean
 from plumeline.sources.tables import (
     load_readings,
     load_shares,
@@ -19,6 +23,27 @@ from plumeline.sources.tables import (
     read_table,
 )
 
+# The "today" of queries that are given none. It is fixed so that their results can be reproduced.
+LAST_DAY = date(2024, 3, 31)
+
+
+def filter_date_window(spark: SparkSession, data_dir: str, today: date = LAST_DAY) -> DataFrame:
+    """The typed readings of the 14 days that end `today`; other days are skipped at the scan."""
+    return clean(DateWindow.resolve(today).select(read_table(spark, data_dir, AIR_QUALITY)))
+
+
+def filter_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed readings of the stations that some run request names."""
+    selection = StationSelection(spark, read_table(spark, data_dir, RUN_REQUESTS))
+    readings = load_readings(spark, data_dir)
+    return selection.select(readings, ["reading_id"]).select(*readings.columns)
+
+
+def dedup_station_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first reading of each station-day, with its air-quality category."""
+    first = keep_first(load_readings(spark, data_dir), STATION_DAY, ["reading_id"])
+    return first.withColumn("aqi_bucket", aqi_bucket(F.col("aqi")))
+
 
 def join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station-day's first reading beside its first weather row, with nothing filled."""
@@ -39,6 +64,16 @@ def join_renewable(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(readings, cities, load_shares(spark, data_dir))
 
 
+def daily_city_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean AQI and CO2 per city and day, on which all city KPIs build."""
+    return kpis.city_day_means(join_weather(spark, data_dir))
+
+
+def attach_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a full run would publish, still typed and with their `reading_id`."""
+    return kpis.Kpis(enriched(spark, data_dir)).station_days()
+
+
 def alignment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean-energy verdict of every city on every day that it has a reading."""
     return kpis.alignment_daily(kpis.city_day_means(join_renewable(spark, data_dir)))
@@ -56,9 +91,15 @@ def lookup_station_meta(spark: SparkSession, data_dir: str) -> DataFrame:
     return located.select("reading_id", "station_id", "registered", "city", "lat", "lon")
 
 
+def station_date_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registered station on every day from the first to the last weather date."""
+    register = load_stations(spark, data_dir).select("station_id")
+    return grid.station_date_grid(register, load_weather(spark, data_dir))
+
+
 def fill_grid_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weather row for every registered station and every day, made up from medians if need be."""
-    return complete_weather(load_stations(spark, data_dir), load_weather(spark, data_dir))
+    return grid.complete_weather(load_stations(spark, data_dir), load_weather(spark, data_dir))
 
 
 def distinct_cities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Which days and stations a run covers, for one run or for a whole table of requested runs."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumeline.functions.dates import date_literal, day_count
 from plumeline.functions.parsing import parse_day, parse_exact_date, split_names
+from plumeline.operators.joins import Lookup
 
 DEFAULT_WINDOW_DAYS = 14
 
@@ -40,6 +42,20 @@ class DateWindow:
         return rows.where(F.to_date(day).between(date_literal(self.start), date_literal(self.end)))
 
 
+class StationSelection:
+    """The stations named in a comma-separated list, or in the `station_list`s of a table."""
+
+    def __init__(self, spark: SparkSession, lists: str | DataFrame):
+        if isinstance(lists, str):
+            lists = spark.range(1, numPartitions=1).select(F.lit(lists).alias("station_list"))
+        names = listed_stations(lists.select("station_list")).select("station_id").distinct()
+        self._names = Lookup(names, ["station_id"])
+
+    def select(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
+        """The rows whose `station_id` is exactly one of the names."""
+        return self._names.attach(rows, spread_by=row_id, how="left_semi")
+
+
 def with_windows(requests: DataFrame) -> DataFrame:
     """Apply the rule of `DateWindow.resolve` to requests whose bounds are text as typed.
 

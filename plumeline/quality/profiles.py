@@ -30,7 +30,7 @@ def missing_values(raw: DataFrame) -> DataFrame:
 
 
 def measure_medians(*tables: tuple[DataFrame, Sequence[str]]) -> DataFrame:
-    """The count and exact median of the named measures of each table, even if they have no value."""
+    """The count and exact median of each table's named measures, even if they have no value."""
     medians = exact_medians(stack(*[measure_values(rows, names) for rows, names in tables]))
     names = F.explode(F.lit([name for _, names in tables for name in names]))
     measures = medians.sparkSession.range(1, numPartitions=1).select(names.alias("measure"))
@@ -62,8 +62,9 @@ def repeated_station_days(readings: DataFrame) -> DataFrame:
 def arrival_delays(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Per feed and delay in days, its rows and the share of the feed that had arrived by then."""
     delay = F.datediff(F.to_date("loaded_at"), "date").alias("delay_days")
-    delays = stack(*[rows.select(F.lit(name).alias("source"), delay) for name, rows in feeds.items()])
-    counts = delays.dropna().groupBy("source", "delay_days").agg(F.count("*").alias("row_count"))
+    tagged = [rows.select(F.lit(name).alias("source"), delay) for name, rows in feeds.items()]
+    delays = stack(*tagged).dropna()
+    counts = delays.groupBy("source", "delay_days").agg(F.count("*").alias("row_count"))
     of_source = Window.partitionBy("source")
     arrived = F.sum("row_count").over(of_source.orderBy("delay_days"))
     return counts.withColumn("cumulative_share", arrived / F.sum("row_count").over(of_source))

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumeline.concurrency import side_by_side
 from plumeline.events import log_event
 from plumeline.functions.parsing import is_blank
 from plumeline.functions.ratings import PLAUSIBLE, Ranges, is_plausible
@@ -46,11 +47,12 @@ def quarantine_readings(raw: DataFrame, folder: str, ranges: Ranges = PLAUSIBLE)
     checked = with_reading_violations(raw, ranges)
     is_valid = F.array_size("violations") == 0
     accepted = clean(checked.where(is_valid).drop("violations"))
-    log_event(
-        "readings_validated",
-        accepted=write_parquet(accepted, f"{folder}/accepted"),
-        quarantined=write_parquet(checked.where(~is_valid), f"{folder}/quarantine"),
+    counts = side_by_side(
+        raw.sparkSession,
+        accepted=lambda: write_parquet(accepted, f"{folder}/accepted"),
+        quarantined=lambda: write_parquet(checked.where(~is_valid), f"{folder}/quarantine"),
     )
+    log_event("readings_validated", **counts)
     return raw.sparkSession.read.schema(checked.schema).parquet(f"{folder}/quarantine")
 
 

@@ -88,15 +88,16 @@ def response_records(responses: DataFrame, max_records: int = MAX_RECORDS) -> Da
         F.inline_outer(F.filter(numbered, lambda element: element.record.isNotNull())),
     )
     record, outcome = F.col("record"), F.col("outcome")
-    station, city = _text(record.location, record.station_id), _text(record.city, record.place)
-    stamp = F.col("_stamp")
+    fields = "location", "station_id", "city", "place", "date.utc"
+    texts = {field.split(".")[-1]: _json_string(F.col(f"record.{field}")) for field in fields}
+    location, station_id, city, place, utc = map(F.col, texts)
     failure = F.when(outcome.isin(*FAILURES), outcome).when(record.isNull(), "no_objects")
-    return records.withColumn("_stamp", _text(record.date.utc)).select(
+    return records.withColumns(texts).select(
         "response_id",
         "position",
-        station.alias("station_id"),
-        F.when(stamp.isNull(), F.col("date_from")).otherwise(parse_day(stamp)).alias("date"),
-        city_or_unknown(city).alias("city"),
+        first_non_empty(location, station_id).alias("station_id"),
+        F.when(utc != "", parse_day(utc)).otherwise(F.col("date_from")).alias("date"),
+        city_or_unknown(first_non_empty(city, place)).alias("city"),
         parse_number(record.coordinates.latitude).alias("lat"),
         parse_number(record.coordinates.longitude).alias("lon"),
         parse_number(record.temperature).alias("temp_c"),
@@ -149,8 +150,5 @@ def _with_json(responses: DataFrame) -> DataFrame:
     return parsed.withColumn("_json", F.when(is_whole, F.variant_get("_json", "$[0]", "variant")))
 
 
-def _text(*fields: Column) -> Column:
-    """The first of some variant fields that is a non-empty JSON string."""
-    return first_non_empty(
-        *[F.when(F.schema_of_variant(field) == "STRING", field.cast("string")) for field in fields]
-    )
+def _json_string(field: Column) -> Column:
+    return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))

@@ -48,9 +48,9 @@ class StreamJob(ABC):
         With an interval such as '10 minutes' in `every` the job keeps running. Without one it
         ends when it has processed the files that are there now.
         """
-        options = {"maxFilesPerTrigger": max_files} if max_files else {}
+        limit = {"maxFilesPerTrigger": max_files} if max_files else {}
         arrivals = [
-            self.spark.readStream.schema(table.schema).options(**options).parquet(self.landing(table))
+            self.spark.readStream.schema(table.schema).load(self.landing(table), "parquet", **limit)
             for table in self.tables
         ]
         trigger = {"processingTime": every} if every else {"availableNow": True}

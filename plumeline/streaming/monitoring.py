@@ -1,8 +1,11 @@
 """Streams that watch the feeds: which stations are alive, and how good the weather rows are."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumeline.concurrency import side_by_side
 from plumeline.functions.parsing import is_blank
 from plumeline.functions.ratings import aqi_bucket
 from plumeline.quality.validation import with_weather_violations
@@ -79,8 +82,11 @@ class WeatherValidation(StreamJob):
             "quarantine": batch.where(reason.isNotNull()),
             "hourly": hourly,
         }
-        for name, rows in outputs.items():
-            write_parquet(rows, f"{self.path}/{name}/load={batch_id}")
+        writes = {
+            name: partial(write_parquet, rows, f"{self.path}/{name}/load={batch_id}")
+            for name, rows in outputs.items()
+        }
+        side_by_side(self.spark, **writes)
 
     def result(self) -> DataFrame:
         schema = struct_of(hour_start=TIMESTAMP, **dict.fromkeys(self._COUNTS, LONG))
