@@ -1,13 +1,20 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from collections.abc import Iterable
 from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from plumeline import schemas
+from plumeline.definitions import definition
 
 INPUT_TABLES = [table for table in vars(schemas).values() if isinstance(table, schemas.Table)]
 
@@ -17,6 +24,22 @@ def day(number: int) -> date:
     return date(2025, 3, 1) + timedelta(days=number - 1)
 
 
+def frame_of(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
+    """A small table from a DDL column list and tuples."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def write_tables(folder: Path, **rows: list[dict]) -> str:
+    """Write a data folder. Tables that are not given are empty, and columns not given are null."""
+    folder.mkdir(exist_ok=True)
+    for table in INPUT_TABLES:
+        content = pa.Table.from_pylist(rows.get(table.name, []), to_arrow_schema(table.schema))
+        pq.write_table(content, folder / f"{table.name}.parquet")
+    return str(folder)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, of all columns or the named ones."""
     selected = frame.select(*columns) if columns else frame
@@ -33,6 +56,22 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
+def exact_table(name: str, data_dir: str) -> pd.DataFrame:
+    """The rows of one of the library's SQL definitions."""
+    columns, rows = run_sql(definition(name), data_dir)
+    return pd.DataFrame(rows, columns=columns)
+
+
+def components_of(nodes: Iterable, links: Iterable[tuple]) -> list[list]:
+    """The connected components of a small graph, each of them sorted."""
+    component = {node: frozenset([node]) for node in nodes}
+    for a, b in links:
+        if b not in component[a]:
+            merged = component[a] | component[b]
+            component |= dict.fromkeys(merged, merged)
+    return sorted(map(sorted, set(component.values())))
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     columns, expected = run_sql(sql, data_dir)
     assert frame.columns == columns
