@@ -49,7 +49,7 @@ def borrowed_temperatures(
     placed = checkpoint(per_day.join(_station_points(stations), "station_id"))
     lacking = placed.where("lacks_weather").select(*STATION_DAY, "point")
     donors = placed.where("temp_c IS NOT NULL").withColumnRenamed("station_id", "candidate_id")
-    nearest = nearest_within(lacking, donors, ["date"], max_distance_m, rounding=F.round)
+    nearest = nearest_within(lacking, donors, ["date"], max_distance_m, rounding=F.rint)
     temperatures = donors.select(F.col("candidate_id").alias("nearest_id"), "date", "temp_c")
     borrowed = lacking.join(nearest.join(temperatures, ["nearest_id", "date"]), STATION_DAY, "left")
     return borrowed.select(

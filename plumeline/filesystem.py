@@ -21,6 +21,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
+    def matches_any(self) -> bool:
+        """Whether the path, taken as a glob pattern as Spark's readers do, matches anything."""
+        return bool(self._files.globStatus(self._hadoop_path))
+
     def absolute(self) -> str:
         """The full path with its scheme, which means the same from any working directory."""
         return self._files.makeQualified(self._hadoop_path).toString()
@@ -32,6 +36,9 @@ class Location:
         entries = self._files.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._hadoop_path)
+
     def write_text(self, text: str) -> None:
         stream = self._files.create(self._hadoop_path, True)
         try:

@@ -6,17 +6,28 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Days = Collection[date | None]
+
+_EPOCH = date(1970, 1, 1)
+_GREGORIAN_START = date(1582, 10, 15)
+
 
 def date_literal(day: date | None) -> Column:
     """A date constant, passed as text so that no time zone or old calendar can shift it."""
     return F.lit(day and day.isoformat()).cast("date")
 
 
-def falls_on(days: Collection[date | None]) -> Column:
+def falls_on(days: Days) -> Column:
     """Whether a row's `date` is among `days`, where `None` stands for the null date. Never null."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days if day)
-    dated = F.expr(f"date IS NOT NULL AND date IN ({listed})") if listed else F.lit(False)
-    return dated | F.col("date").isNull() if None in days else dated
+    day, dates = F.col("date"), sorted(filter(None, days))
+    listed = F.lit(False)
+    if dates:
+        numbers = ", ".join(str((each - _EPOCH).days) for each in dates)
+        listed = day.isNotNull() & F.expr(f"unix_date(date) IN ({numbers})")
+        # The range lets scans skip files, but they compare older dates by the Julian calendar.
+        if dates[0] >= _GREGORIAN_START:
+            listed &= day.between(date_literal(dates[0]), date_literal(dates[-1]))
+    return listed | day.isNull() if None in days else listed
 
 
 def calendar_days(first: Column, last: Column) -> Column:

@@ -35,12 +35,14 @@ PLAUSIBLE: Ranges = {
 }
 
 
-def is_plausible(name: str, ranges: Ranges = PLAUSIBLE) -> Column:
-    """Whether the named measure lies in its range; null if it is missing.
+def range_of(name: str, ranges: Ranges = PLAUSIBLE) -> tuple[float, float]:
+    """The measure's range in `ranges`, which need only hold those that differ from `PLAUSIBLE`."""
+    return ranges.get(name) or PLAUSIBLE[name]
+
 
-    `ranges` need only hold the measures whose range differs from `PLAUSIBLE`.
-    """
-    return F.col(name).between(*{**PLAUSIBLE, **ranges}[name])
+def is_plausible(name: str, ranges: Ranges = PLAUSIBLE) -> Column:
+    """Whether the named measure lies in its range; null if it is missing."""
+    return F.col(name).between(*range_of(name, ranges))
 
 
 def if_plausible(name: str) -> Column:

@@ -3,15 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumeline.functions.dates import falls_on
+from plumeline.functions.dates import Days, falls_on
+from plumeline.operators.days import distinct_days
 from plumeline.operators.series import last_rows
 from plumeline.plans import kpis
 from plumeline.plans.enrichment import join_station_days
 from plumeline.plans.selection import DateWindow
 from plumeline.schemas import CITY_DAY, READING_MEASURES, STATION_DAY
-from plumeline.sinks.dated_table import DatedTable, Days, distinct_days
+from plumeline.sinks.dated_table import DatedTable
 from plumeline.sources.cleaning import clean
-from plumeline.workspace import checkpoint_measured
+from plumeline.workspace import checkpoint
 
 _MEANS = [*CITY_DAY, "avg_aqi", "avg_co2_ppm"]
 
@@ -57,8 +58,8 @@ class CityDayStore:
         self.refresh(join_station_days(corrected, clean(weather).where(touched)), days)
 
     def _store(self, city_days: DataFrame) -> None:
-        moved_days = F.collect_set(F.when(F.col("moved"), F.col("date")))
-        self._table.replace_days(*checkpoint_measured(city_days, moved_days))
+        city_days = checkpoint(city_days)
+        self._table.replace_days(city_days, distinct_days(city_days.where("moved")))
 
 
 def _corrections_first(readings: DataFrame, updates: DataFrame) -> DataFrame:

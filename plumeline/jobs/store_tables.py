@@ -25,7 +25,7 @@ def rebuild_store(
 
     The inputs are typed. The last three tables hold the first row of each station-day.
     """
-    first_weather = keep_first(weather, STATION_DAY, weather_order(weather))
+    first_weather = keep_first(weather, STATION_DAY, weather_order(weather), packed=True)
     side_by_side(
         readings.sparkSession,
         stations=lambda: store.replace("stations", stations),

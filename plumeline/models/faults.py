@@ -23,7 +23,9 @@ DRIFT_LIMIT = 3.0
 SPIKE_LIMIT = 8.0
 NOISE_FLOOR_PPM = 2.0
 
+# A sensor without peers must be off for longer, as a spell of bad air looks just the same.
 MIN_DRIFT_DAYS = 7
+MIN_DRIFT_DAYS_WITHOUT_PEERS = 15
 
 _SENSOR = ["station_id", "city"]
 
@@ -49,7 +51,9 @@ def faulty_periods(station_days: DataFrame, stations: DataFrame) -> DataFrame:
         F.avg("deviation").alias("mean_deviation_ppm"),
         F.max(F.abs("score")).alias("severity"),
     )
-    lasting = (F.col("fault") != "drift") | (F.col("days") >= MIN_DRIFT_DAYS)
+    has_peers = F.col("compared_with") == "city"
+    min_days = F.when(has_peers, MIN_DRIFT_DAYS).otherwise(MIN_DRIFT_DAYS_WITHOUT_PEERS)
+    lasting = (F.col("fault") != "drift") | (F.col("days") >= min_days)
     return periods.where(lasting).drop("run")
 
 
@@ -121,7 +125,7 @@ def _with_faults(readings: DataFrame) -> DataFrame:
         .when(is_spike, "spike")
     )
     episode = F.count_if(F.col("fault").isNull()).over(series)
-    runs = number_runs(readings, "station_id", same=["co2_ppm"], max_step_days=1)
+    runs = number_runs(readings, "station_id", same=["co2_ppm"])
     return runs.withColumn("fault", fault).withColumn("episode", episode)
 
 

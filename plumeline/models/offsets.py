@@ -13,7 +13,8 @@ shard by shard until one task can solve it. No iteration over the readings is ne
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from plumeline.functions.parsing import is_real_city
 from plumeline.functions.ratings import is_plausible
 from plumeline.operators.joins import Lookup
+from plumeline.operators.partitioning import spread
 from plumeline.sources.cleaning import has_key
 from plumeline.workspace import checkpoint, checkpoint_measured
 
@@ -68,9 +70,9 @@ def _city_day_levels(stations: DataFrame, readings: DataFrame) -> DataFrame:
     # A shard shrinks to one row per day, so it must hold several times as many to gain anything.
     attendance = _shrink_large_cities(attendance, max(MAX_STATIONS_PER_TASK, 4 * days))
     # Both sides stem from one table; renaming lets Spark tell their `city` columns apart.
-    attendance = attendance.toDF(*attendance.columns)
-    systems = city_days.groupBy("city").cogroup(attendance.groupBy("city"))
-    return systems.applyInPandas(_solve_levels, "city string, day int, level double")
+    attendance = spread(attendance.toDF(*attendance.columns), "city")
+    systems = spread(city_days, "city").groupBy("city").cogroup(attendance.groupBy("city"))
+    return systems.applyInArrow(_solve_levels, "city string, day int, level double")
 
 
 def _shrink_large_cities(attendance: DataFrame, max_rows: int) -> DataFrame:
@@ -83,29 +85,31 @@ def _shrink_large_cities(attendance: DataFrame, max_rows: int) -> DataFrame:
         marked = marked.withColumn("shard", F.pmod(F.xxhash64("station_id"), "shards"))
         shards = marked.where("shard IS NOT NULL").groupBy("city", "shard")
         small = marked.where("shard IS NULL").select(*attendance.columns)
-        attendance = checkpoint(small.unionByName(shards.applyInPandas(_shrink, _ATTENDANCE)))
+        attendance = checkpoint(small.unionByName(shards.applyInArrow(_shrink, _ATTENDANCE)))
 
 
-def _shrink(shard: pd.DataFrame) -> pd.DataFrame:
-    days = np.unique(np.concatenate(shard["days"].tolist()))
+def _shrink(shard: pa.Table) -> pa.Table:
+    days = np.unique(pc.list_flatten(shard["days"]))
     rows = _attendance_matrix(shard, days)
-    labels = shard[["city", "station_id"]].head(len(rows))
-    return labels.assign(days=[days] * len(rows), weights=list(rows))
+    labels = shard.select(["city", "station_id"]).slice(0, len(rows)).to_pydict()
+    return pa.table({**labels, "days": [days] * len(rows), "weights": list(rows)})
 
 
-def _solve_levels(city_days: pd.DataFrame, attendance: pd.DataFrame) -> pd.DataFrame:
+def _solve_levels(city_days: pa.Table, attendance: pa.Table) -> pa.Table:
     """Solve one city by the Woodbury identity, whose size is its stations or days if fewer."""
-    city_days = city_days.sort_values("day")
+    city_days = city_days.sort_by("day")
     stations, net = city_days["stations"].to_numpy(), city_days["net"].to_numpy()
     rows = _attendance_matrix(attendance, city_days["day"].to_numpy())
     scaled = rows / stations
     pull = np.linalg.solve(np.eye(len(rows)) - scaled @ rows.T, scaled @ net)
-    return city_days[["city", "day"]].assign(level=net / stations + scaled.T @ pull)
+    levels = net / stations + scaled.T @ pull
+    return city_days.select(["city", "day"]).append_column("level", pa.array(levels))
 
 
-def _attendance_matrix(attendance: pd.DataFrame, days: np.ndarray) -> np.ndarray:
+def _attendance_matrix(attendance: pa.Table, days: np.ndarray) -> np.ndarray:
     """A matrix with a column per day, no more rows than that, and the rows' own `A'A`."""
+    rows = pc.list_parent_indices(attendance["days"].combine_chunks())
+    columns = np.searchsorted(days, pc.list_flatten(attendance["days"]))
     matrix = np.zeros((len(attendance), len(days)))
-    for row, own_days, weights in zip(matrix, attendance["days"], attendance["weights"]):
-        row[np.searchsorted(days, own_days)] = weights
+    matrix[rows, columns] = pc.list_flatten(attendance["weights"])
     return np.linalg.qr(matrix, mode="r") if len(matrix) > len(days) else matrix

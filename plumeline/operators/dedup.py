@@ -9,39 +9,49 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumeline.schemas import quoted
+
 
 def keep_first(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    count_as: str | None = None,
+    packed: bool = False,
 ) -> DataFrame:
     """The row of each key that comes first by `order`; null keys equal each other.
 
     The `order` columns must not be null, and rows that tie on them must be copies. `count_as`
     names an extra column for the number of rows that the key had.
+
+    Columns are picked one by one, which lets Spark skip those that nothing uses. If all will be
+    used and some are text, it is faster to move them `packed` into one struct.
     """
-    return _keep_one(rows, keys, order, F.min_by, count_as)
+    return _keep_one(F.min_by, rows, keys, order, count_as, packed)
 
 
 def keep_last(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
 ) -> DataFrame:
     """Like `keep_first`, for the row that comes last."""
-    return _keep_one(rows, keys, order, F.max_by, count_as)
+    return _keep_one(F.max_by, rows, keys, order, count_as, packed=False)
 
 
 def _keep_one(
+    pick: Callable[[Column | str, Column | str], Column],
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    pick: Callable[[Column, Column], Column],
     count_as: str | None,
+    packed: bool,
 ) -> DataFrame:
-    values = {name: F.col(f"`{name}`") for name in rows.columns if name not in keys}
+    values = [name for name in rows.columns if name not in keys]
     counted = [count_as] if count_as else []
     counts = [F.count("*").alias(name) for name in counted]
     groups = rows.groupBy(*keys)
-    if len(order) == 1:
-        # Picking column by column lets Spark prune unused ones and hash-aggregate numbers.
-        rank = F.col(order[0])
-        return groups.agg(*[pick(value, rank).alias(n) for n, value in values.items()], *counts)
-    kept = pick(F.struct(*values.values()), F.struct(*order)).alias("_kept")
-    return groups.agg(kept, *counts).select(*keys, "_kept.*", *counted)
+    is_compound = len(order) > 1
+    rank = F.struct(*order) if is_compound else F.col(order[0])
+    if packed or is_compound:
+        kept = pick(F.struct(*map(quoted, values)), rank).alias("_kept")
+        return groups.agg(kept, *counts).select(*keys, "_kept.*", *counted)
+    return groups.agg(*[pick(quoted(name), rank).alias(name) for name in values], *counts)

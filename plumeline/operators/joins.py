@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+from plumeline.schemas import quoted
 from plumeline.workspace import checkpoint_measured
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_LIMIT_SETTING = "spark.plumeline.maxBroadcastBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 10_000
@@ -28,8 +30,9 @@ class Lookup:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.rows, size = checkpoint_measured(rows, F.sum(_row_bytes(rows.schema)))
+        limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         self.is_empty = size is None
-        self.fits_broadcast = self.is_empty or size <= MAX_BROADCAST_BYTES
+        self.fits_broadcast = self.is_empty or size <= int(limit)
 
     def attach(self, facts: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
         """Join `facts` to this table. See `salted_join` for the arguments."""
@@ -81,6 +84,6 @@ def _row_bytes(schema: StructType) -> Column:
     size = F.lit(8 * (len(schema) + 4))
     for field in schema:
         if isinstance(field.dataType, (StringType, StructType, ArrayType)):
-            text = F.col(f"`{field.name}`").cast("string")
+            text = F.col(quoted(field.name)).cast("string")
             size += F.coalesce(F.octet_length(text), F.lit(0))
     return size

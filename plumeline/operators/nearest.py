@@ -4,9 +4,12 @@ Candidates are grouped into cells, and a target first meets only the summaries o
 around it. Each summary offers one real candidate and bounds all its others, so the best offer
 rules out most cells. Of the remaining cells the small ones are searched, and the crowded ones are
 split and treated the same way again.
+
+An offer is a struct of a distance and a candidate's id, so the least offer is the best.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,73 +39,99 @@ def nearest_within(
     than a metre. Ties go to the lowest id. Both tables are read several times.
     """
     identity = [name for name in targets.columns if name != "point"]
-    cell_key = [*group, "cell"]
-    reach = max_distance_m + 1
-    target, best = F.col("target"), F.col("best")
-
-    def offer(metres: Column, candidate_id: str) -> Column:
-        return F.struct(rounding(metres).alias("distance_m"), F.col(candidate_id).alias("id"))
-
-    # A cell's first member has its lowest id, so no member can make a better offer than `bound`.
-    judged = {
-        "offer": offer(distance_m(target, F.col("first_point")), "first_id"),
-        "bound": offer(gap_m(target, target, F.col("low"), F.col("high")), "first_id"),
-    }
-    best_so_far = F.least(best, F.min("offer").over(Window.partitionBy(*identity)))
-    member_offer = offer(distance_m(target, F.col("point")), "candidate_id")
-    is_open, is_crowded = F.col("bound") < best, F.col("members") > MAX_CELL_MEMBERS
-
-    top_cell = F.xxhash64(*[F.floor(F.col(f"point.{axis}") / (2 * reach)) for axis in AXES])
-    pool = candidates.withColumns({"parent": top_cell, "cell": top_cell})
-    visits = _visit_top_cells(targets, reach).withColumn("best", F.lit(None))
-    offers = []
-    while True:
-        summaries = pool.groupBy(*cell_key, "parent").agg(*cell_summary("candidate_id"))
-        cells = Lookup(summaries, [*group, "parent"])
-        promising, unsettled = checkpoint_measured(
-            cells.attach(visits, spread_by=identity, how="inner")
-            .withColumns(judged)
-            .where(F.col("bound.distance_m") <= max_distance_m)
-            .withColumn("best", best_so_far)
-            .where(F.col("bound") <= best)
-            .select(*identity, "target", "best", "bound", "cell", "members"),
-            F.count_if(is_open & is_crowded),
-        )
-        in_small, in_crowded = _split_pool(pool, cells.rows.where(is_crowded), cell_key)
-        small = promising.where(is_open & ~is_crowded)
-        searched = salted_join(small, in_small, cell_key, spread_by=identity, how="inner")
-        offers += [promising, searched.withColumn("best", member_offer)]
-        if not unsettled:
-            break
-        deeper = promising.where(is_open & is_crowded).withColumnRenamed("cell", "parent")
-        visits = deeper.select(*identity, "target", "best", "parent")
-        pool = checkpoint(in_crowded)
-
-    every_offer = stack(*[rows.select(*identity, "best") for rows in offers])
-    winners = every_offer.groupBy(*identity).agg(F.min("best").alias("best"))
-    nearest = winners.select(*identity, best.id.alias("nearest_id"), "best.distance_m")
+    search = _Search(identity, list(group), max_distance_m, rounding)
+    offers = stack(*search.offers(targets, candidates))
+    winners = offers.groupBy(*identity).agg(F.min("best").alias("best"))
+    nearest = winners.select(*identity, F.col("best.id").alias("nearest_id"), "best.distance_m")
     return nearest.where(F.col("distance_m") <= max_distance_m)
 
 
-def _visit_top_cells(targets: DataFrame, reach: float) -> DataFrame:
-    """Each target once for every cube that its surroundings touch, which is two per axis."""
-    visits = targets.withColumnRenamed("point", "target")
-    for axis in AXES:
-        ends = [F.floor((F.col(f"target.{axis}") + step) / (2 * reach)) for step in (-reach, reach)]
-        visits = visits.withColumn(f"_{axis}", F.explode(F.sequence(*ends)))
-    cube = [f"_{axis}" for axis in AXES]
-    return visits.withColumn("parent", F.xxhash64(*cube)).drop(*cube)
-
-
-def _split_pool(
-    pool: DataFrame, crowded: DataFrame, cell_key: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The candidates of small cells, and those of `crowded` ones moved into parts of their box."""
-    boxes = Lookup(crowded.select(*cell_key, "low", "high"), cell_key)
-    boxed = boxes.attach(pool, spread_by=["candidate_id"])
-    point, low, high = F.col("point"), F.col("low"), F.col("high")
-    fractions = [F.try_divide(point[axis] - low[axis], high[axis] - low[axis]) for axis in AXES]
-    part = F.xxhash64("cell", *[F.floor(fraction * _SPLITS_PER_AXIS) for fraction in fractions])
-    moved = boxed.where(low.isNotNull()).withColumns({"parent": F.col("cell"), "cell": part})
-    columns = *cell_key, "parent", "candidate_id", "point"
-    return boxed.where(low.isNull()).select(*columns), moved.select(*columns)
+@dataclass(frozen=True)
+class _Search:
+    """The steps of a search.
+
+    The `pool` holds the candidates still in play, each with its `cell` and that cell's `parent`.
+    A row of `visits` says that a target must look at the cells of a `parent`, and carries its
+    `best` offer so far. A top cell is its own parent.
+    """
+
+    identity: list[str]
+    group: list[str]
+    max_distance_m: float
+    rounding: Callable[[Column], Column]
+
+    def offers(self, targets: DataFrame, candidates: DataFrame) -> Iterator[DataFrame]:
+        """Tables of targets and offers, among which is every target's winning one."""
+        is_open = F.col("bound") < F.col("best")
+        is_crowded = F.col("members") > MAX_CELL_MEMBERS
+        visits, pool = self._top_cells(targets, candidates)
+        while True:
+            cells = self._summarise(pool)
+            promising, unsettled = checkpoint_measured(
+                self._promising(visits, cells), F.count_if(is_open & is_crowded)
+            )
+            in_small, in_crowded = self._split(pool, cells.rows.where(is_crowded))
+            yield promising.select(*self.identity, "best")
+            yield self._ask_members(promising.where(is_open & ~is_crowded), in_small)
+            if not unsettled:
+                return
+            deeper = promising.where(is_open & is_crowded).withColumnRenamed("cell", "parent")
+            visits, pool = deeper.drop("bound", "members"), checkpoint(in_crowded)
+
+    def _top_cells(self, targets: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Cubes twice as wide as the reach, so that a target must visit two along each axis."""
+        reach = self.max_distance_m + 1
+
+        def index(axis: str, shift: float = 0) -> Column:
+            return F.floor((F.col(f"point.{axis}") + shift) / (2 * reach))
+
+        for axis in AXES:
+            touched = F.sequence(index(axis, -reach), index(axis, reach))
+            targets = targets.withColumn(f"_{axis}", F.explode(touched))
+        visits = targets.select(
+            *self.identity,
+            F.col("point").alias("target"),
+            F.xxhash64(*[f"_{axis}" for axis in AXES]).alias("parent"),
+            F.lit(None).alias("best"),
+        )
+        cube = F.xxhash64(*map(index, AXES))
+        return visits, candidates.withColumns({"parent": cube, "cell": cube})
+
+    def _summarise(self, pool: DataFrame) -> Lookup:
+        cells = pool.groupBy(*self.group, "parent", "cell").agg(*cell_summary("candidate_id"))
+        return Lookup(cells, [*self.group, "parent"])
+
+    def _promising(self, visits: DataFrame, cells: Lookup) -> DataFrame:
+        """Each target with the cells that hold its `best` offer or may hold a better one."""
+        target = F.col("target")
+        offer = self._offer(distance_m(target, F.col("first_point")), "first_id")
+        # A cell's first member has its lowest id, so no member can offer less than this.
+        bound = self._offer(gap_m(target, target, F.col("low"), F.col("high")), "first_id")
+        best = F.least("best", F.min("offer").over(Window.partitionBy(*self.identity)))
+        return (
+            cells.attach(visits, spread_by=self.identity, how="inner")
+            .withColumns({"offer": offer, "bound": bound})
+            .where(F.col("bound.distance_m") <= self.max_distance_m)
+            .withColumn("best", best)
+            .where(F.col("bound") <= F.col("best"))
+            .select(*self.identity, "target", "best", "bound", "cell", "members")
+        )
+
+    def _ask_members(self, opened: DataFrame, members: DataFrame) -> DataFrame:
+        met = salted_join(opened, members, [*self.group, "cell"], self.identity, how="inner")
+        offer = self._offer(distance_m(F.col("target"), F.col("point")), "candidate_id")
+        return met.select(*self.identity, offer.alias("best"))
+
+    def _split(self, pool: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The members of small cells, and those of `crowded` ones moved to parts of their box."""
+        boxes = Lookup(crowded.select(*self.group, "cell", "low", "high"), [*self.group, "cell"])
+        boxed = boxes.attach(pool, spread_by=["candidate_id"])
+        point, low, high = F.col("point"), F.col("low"), F.col("high")
+        fractions = [F.try_divide(point[axis] - low[axis], high[axis] - low[axis]) for axis in AXES]
+        part = F.xxhash64("cell", *[F.floor(fraction * _SPLITS_PER_AXIS) for fraction in fractions])
+        moved = boxed.where(low.isNotNull()).withColumns({"parent": F.col("cell"), "cell": part})
+        columns = *self.group, "parent", "cell", "candidate_id", "point"
+        return boxed.where(low.isNull()).select(*columns), moved.select(*columns)
+
+    def _offer(self, metres: Column, id_column: str) -> Column:
+        return F.struct(self.rounding(metres).alias("distance_m"), F.col(id_column).alias("id"))

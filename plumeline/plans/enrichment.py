@@ -11,13 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumeline.concurrency import side_by_side
 from plumeline.events import log_event
 from plumeline.functions.parsing import city_or_unknown
 from plumeline.functions.units import to_fahrenheit
 from plumeline.operators.dedup import keep_first
 from plumeline.operators.joins import Lookup
 from plumeline.operators.medians import collect_medians, fill_missing, measure_values
-from plumeline.schemas import STATION_DAY, WEATHER_MEASURES, SchemaError, require_columns
+from plumeline.schemas import STATION_DAY, WEATHER_MEASURES, SchemaError, quoted, require_columns
 from plumeline.sources.cleaning import has_key
 from plumeline.workspace import Workspace, checkpoint
 
@@ -48,11 +49,12 @@ def first_shares(shares: DataFrame) -> DataFrame:
     return keep_first(listed, ["city"], ["line_no"], count_as="share_lines")
 
 
-def join_station_days(readings: DataFrame, weather: DataFrame) -> DataFrame:
+def join_station_days(readings: DataFrame, weather: DataFrame, packed: bool = False) -> DataFrame:
     """The first reading of each station-day beside its first weather row, if it has one.
 
     Null stations and dates match each other, and a missing city is 'Unknown'. `reading_rows` and
-    `weather_rows` count the rows that the station-day had on each side.
+    `weather_rows` count the rows that the station-day had on each side. `packed` is faster if all
+    weather columns will be used; see `keep_first`.
     """
     order = weather_order(weather)
     require_columns(readings.columns, ["reading_id", *STATION_DAY], "the readings table")
@@ -60,7 +62,7 @@ def join_station_days(readings: DataFrame, weather: DataFrame) -> DataFrame:
     readings, weather = readings.drop("loaded_at"), weather.drop("loaded_at")
     _reject_clashes(readings, weather, STATION_DAY)
     left = keep_first(_keyed(readings), _MATCH_KEY, ["reading_id"], count_as="reading_rows")
-    right = keep_first(_keyed(weather), _MATCH_KEY, order, count_as="weather_rows")
+    right = keep_first(_keyed(weather), _MATCH_KEY, order, count_as="weather_rows", packed=packed)
     derived = {
         "station_id": F.col("_key.station_id"),
         "date": F.col("_key.date"),
@@ -69,7 +71,7 @@ def join_station_days(readings: DataFrame, weather: DataFrame) -> DataFrame:
     }
     names = dict.fromkeys([*readings.columns, *weather.columns, "reading_rows", "weather_rows"])
     joined = left.join(right, _MATCH_KEY, "left").withColumns(derived)
-    return joined.select(*[f"`{name}`" for name in names])
+    return joined.select(*map(quoted, names))
 
 
 def with_fahrenheit(rows: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def with_fahrenheit(rows: DataFrame) -> DataFrame:
     require_columns(rows.columns, ["temp_c"], "the table to convert to Fahrenheit")
     if "temp_f" in rows.columns:
         return rows
-    names = [f"`{name}`" for name in rows.columns]
+    names = [quoted(name) for name in rows.columns]
     after = rows.columns.index("temp_c") + 1
     fahrenheit = to_fahrenheit(F.col("temp_c")).alias("temp_f")
     return rows.select(*names[:after], fahrenheit, *names[after:])
@@ -125,10 +127,14 @@ def enrich(
     known before they can be finished.
     """
     require_columns(shares.columns, ["line_no", "city", "renewable_share"], "the share table")
-    joined = join_station_days(readings, weather)
+    joined = join_station_days(readings, weather, packed=True)
     _reject_clashes(joined, shares, ["city"])
-    station_days = (workspace or Workspace(readings.sparkSession)).stage(joined, "station-days")
-    city_shares = Lookup(first_shares(shares), ["city"])
+    workspace = workspace or Workspace(readings.sparkSession)
+    station_days, city_shares = side_by_side(
+        readings.sparkSession,
+        station_days=lambda: workspace.stage(joined, "station-days"),
+        city_shares=lambda: Lookup(first_shares(shares), ["city"]),
+    ).values()
     medians = _paired_medians(weather_pairings(station_days, weather, city_shares), shares)
     log_event("medians_computed", **medians)
     rows = fill_missing(city_shares.attach(station_days, spread_by=["reading_id"]), medians)
@@ -137,7 +143,7 @@ def enrich(
     helpers = {"reading_rows", "weather_rows", "share_lines", "line_no", *weather_order(weather)}
     leading = [name for name in readings.columns if name in rows.columns]
     names = dict.fromkeys([*leading, *rows.columns])
-    return rows.select(*[f"`{name}`" for name in names if name not in helpers])
+    return rows.select(*[quoted(name) for name in names if name not in helpers])
 
 
 def with_station_meta(readings: DataFrame, stations: DataFrame) -> DataFrame:

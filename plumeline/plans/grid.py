@@ -5,30 +5,19 @@ from pyspark.sql import functions as F
 
 from plumeline.functions.dates import calendar_days, date_literal
 from plumeline.functions.parsing import city_or_unknown
+from plumeline.operators.days import date_bounds
 from plumeline.operators.medians import collect_medians, fill_missing, measure_values
+from plumeline.operators.partitioning import spread
 from plumeline.plans.enrichment import first_weather
 from plumeline.schemas import STATION_DAY, WEATHER_MEASURES
 from plumeline.workspace import Workspace
 
 
-def date_bounds(rows: DataFrame) -> DataFrame:
-    """One row with the `first_date` and `last_date` of a table."""
-    return rows.agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-
-
-def date_spine(rows: DataFrame) -> DataFrame:
-    """Every calendar `date` from a table's first to its last."""
-    days = calendar_days(F.col("first_date"), F.col("last_date"))
-    return date_bounds(rows).select(F.explode(days).alias("date"))
-
-
 def station_date_grid(stations: DataFrame, observed: DataFrame) -> DataFrame:
     """Each station's row once for every `date` from the first to the last in `observed`."""
     first, last = date_bounds(observed).first()
     days = calendar_days(date_literal(first), date_literal(last))
-    # The register is far smaller than the grid, so its own partitions would be too few.
-    tasks = int(stations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return stations.repartition(tasks, "station_id").withColumn("date", F.explode(days))
+    return spread(stations, "station_id").withColumn("date", F.explode(days))
 
 
 def complete_weather(stations: DataFrame, weather: DataFrame) -> DataFrame:

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from plumeline.functions.ratings import alignment_verdict, aqi_bucket
 from plumeline.operators.joins import Lookup
 from plumeline.operators.series import by_date, last_rows, zero_if_negligible
-from plumeline.schemas import CITY_DAY, DATE, DOUBLE, LONG, READING_MEASURES, TEXT, struct_of
+from plumeline.schemas import (
+    CITY_DAY,
+    DATE,
+    DOUBLE,
+    LONG,
+    READING_MEASURES,
+    TEXT,
+    quoted,
+    struct_of,
+)
 
 TREND_ROWS = 7
 
@@ -103,7 +112,7 @@ class Kpis:
 
     def station_days(self) -> DataFrame:
         """The enriched rows, each with the mean AQI and CO2 trend of its city and day."""
-        own = [f"own.`{name}`" for name in self._enriched.columns]
+        own = [f"own.{quoted(name)}" for name in self._enriched.columns]
         joined = self._city_days.attach(self._enriched.alias("own"), spread_by=["station_id"])
         return joined.select(*own, "avg_aqi", "co2_7d_ma", "co2_7d_delta")
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.functions.dates import day_count
+from plumeline.operators.days import date_spine
 from plumeline.operators.series import by_date
 from plumeline.operators.stacking import stack
-from plumeline.plans.grid import date_spine, station_date_grid
+from plumeline.plans.grid import station_date_grid
 from plumeline.schemas import STATION_DAY
 from plumeline.sources.cleaning import has_key
 

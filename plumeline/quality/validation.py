@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from plumeline.concurrency import side_by_side
 from plumeline.events import log_event
 from plumeline.functions.parsing import is_blank
-from plumeline.functions.ratings import PLAUSIBLE, Ranges, is_plausible
+from plumeline.functions.ratings import PLAUSIBLE, Ranges, is_plausible, range_of
 from plumeline.functions.units import to_fahrenheit
 from plumeline.operators.joins import Lookup
 from plumeline.plans.enrichment import first_shares
 from plumeline.schemas import POLLUTANTS, WEATHER_MEASURES
 from plumeline.sinks.files import write_parquet
-from plumeline.sources.cleaning import clean, cleaned_columns
+from plumeline.sources.cleaning import cleaned_columns
 
 FAHRENHEIT_TOLERANCE = 1e-6
 
@@ -25,18 +25,20 @@ def broken_rules(rules: Mapping[str, Column]) -> Column:
     return F.array_remove(F.array(*names), "")
 
 
-def with_reading_violations(raw: DataFrame, ranges: Ranges = PLAUSIBLE) -> DataFrame:
-    """Add `violations` to raw readings: unusable keys, unreadable numbers and impossible values."""
-    typed = cleaned_columns(raw)
-    rules = {
-        "station_id": is_blank(F.col("station_id")),
-        "date": typed.get("date", F.col("date")).isNull(),
-    }
+def check_readings(raw: DataFrame, ranges: Ranges = PLAUSIBLE) -> DataFrame:
+    """Add to raw readings their `violations`, and in the struct `typed` their cleaned values.
+
+    The rules cover unusable keys, unreadable numbers and impossible values.
+    """
+    cleaned = {"date": F.col("date"), **cleaned_columns(raw)}
+    typed = F.col("typed")
+    rules = {"station_id": is_blank(F.col("station_id")), "date": typed.date.isNull()}
     for prefix, name in (("aqi", "aqi"), ("co2", "co2_ppm")):
         rules[f"{prefix}_text"] = F.col(name).isNotNull() & typed[name].isNull()
-        rules[f"{prefix}_range"] = ~typed[name].between(*{**PLAUSIBLE, **ranges}[name])
-    rules |= {name: typed[name] < 0 for name in POLLUTANTS if name in typed}
-    return raw.withColumn("violations", broken_rules(rules))
+        rules[f"{prefix}_range"] = ~typed[name].between(*range_of(name, ranges))
+    rules |= {name: typed[name] < 0 for name in POLLUTANTS if name in cleaned}
+    values = F.struct(*[value.alias(name) for name, value in cleaned.items()])
+    return raw.withColumn("typed", values).withColumn("violations", broken_rules(rules))
 
 
 def quarantine_readings(raw: DataFrame, folder: str, ranges: Ranges = PLAUSIBLE) -> DataFrame:
@@ -44,16 +46,20 @@ def quarantine_readings(raw: DataFrame, folder: str, ranges: Ranges = PLAUSIBLE)
 
     Returns the quarantine.
     """
-    checked = with_reading_violations(raw, ranges)
+    # Spark moves no filter below an observed metric. If it did, it would parse every value again
+    # for each rule that the filter mentions.
+    checked = check_readings(raw, ranges).observe("checked", F.count("*").alias("readings"))
     is_valid = F.array_size("violations") == 0
-    accepted = clean(checked.where(is_valid).drop("violations"))
+    typed = {name: F.col("typed")[name] for name in checked.schema["typed"].dataType.names}
+    accepted = checked.where(is_valid).withColumns(typed).drop("typed", "violations")
+    rejected = checked.where(~is_valid).drop("typed")
     counts = side_by_side(
         raw.sparkSession,
         accepted=lambda: write_parquet(accepted, f"{folder}/accepted"),
-        quarantined=lambda: write_parquet(checked.where(~is_valid), f"{folder}/quarantine"),
+        quarantined=lambda: write_parquet(rejected, f"{folder}/quarantine"),
     )
     log_event("readings_validated", **counts)
-    return raw.sparkSession.read.schema(checked.schema).parquet(f"{folder}/quarantine")
+    return raw.sparkSession.read.schema(rejected.schema).parquet(f"{folder}/quarantine")
 
 
 def with_weather_violations(weather: DataFrame, ranges: Ranges = PLAUSIBLE) -> DataFrame:

@@ -41,6 +41,11 @@ def struct_of(**types: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
+def quoted(name: str) -> str:
+    """A column name that Spark takes literally, as extra columns such as `pm2.5` need."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def require_columns(present: Iterable[str], required: Iterable[str], what: str) -> None:
     """Raise a `SchemaError` that names every required column that `what` lacks."""
     present = list(present)

@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Otherwise a stream would leave the checkpoints of all its batches behind.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run generates more classes than the default 100, and a stream reuses them in every batch.

@@ -1,7 +1,7 @@
 """Upserts into a plain Parquet table that is partitioned by calendar week."""
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from plumeline.events import log_event
 from plumeline.filesystem import Location
-from plumeline.functions.dates import falls_on
+from plumeline.functions.dates import Days, falls_on
+from plumeline.operators.days import distinct_days
 
-Days = Collection[date | None]
 Transform = Callable[[DataFrame], DataFrame]
 
 # Spark's name for the partition of null values.
@@ -111,10 +111,5 @@ class DatedTable:
         return self._spark.read.schema(self._schema).parquet(*paths)
 
 
-def distinct_days(rows: DataFrame) -> Days:
-    """The dates that occur in `rows`; the calendar bounds their number."""
-    return [row.date for row in rows.select("date").distinct().collect()]
-
-
 def _week_folder(day: date | None) -> str:
     return f"week={day - timedelta(days=day.weekday()) if day else _UNDATED}"

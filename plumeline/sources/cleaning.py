@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.functions.parsing import finite, parse_day, parse_number
-from plumeline.schemas import POLLUTANTS, READING_MEASURES, WEATHER_MEASURES
+from plumeline.schemas import POLLUTANTS, READING_MEASURES, WEATHER_MEASURES, quoted
 
 _NUMBERS = {
     *READING_MEASURES,
@@ -26,9 +26,9 @@ def cleaned_columns(rows: DataFrame) -> dict[str, Column]:
         elif name in _NUMBERS and kind == "string":
             cleaned[name] = parse_number(F.col(name))
         elif kind == "double":
-            cleaned[name] = finite(F.col(f"`{name}`"))
+            cleaned[name] = finite(F.col(quoted(name)))
         elif name in _NUMBERS or kind == "float":
-            cleaned[name] = finite(F.col(f"`{name}`").cast("double"))
+            cleaned[name] = finite(F.col(quoted(name)).cast("double"))
     return cleaned
 
 

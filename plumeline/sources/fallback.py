@@ -5,12 +5,13 @@ from collections.abc import Callable, Mapping
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, Observation
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.events import log_event
 from plumeline.functions.dates import falls_on
+from plumeline.operators.days import distinct_days
 from plumeline.operators.stacking import stack
 from plumeline.schemas import SchemaError
 from plumeline.workspace import Workspace
@@ -35,15 +36,16 @@ def first_source_per_day(
     for name, read in sources.items():
         try:
             rows = read()
-            staged, days = _stage_other_days(rows, covered, workspace)
+            staged = workspace.stage(rows.where(~falls_on([None, *covered])), "days")
+            days = distinct_days(staged)
             if days or not rows.isEmpty():
                 taken.append(staged.select(F.lit(name).alias("source"), "*"))
                 covered += days
                 log_event("source_used", source=name, days=len(days))
                 continue
             skipped[name], detail = "empty", "it has no rows"
-        except (PySparkException, Py4JJavaError, SchemaError) as error:
-            skipped[name] = "absent" if _is_absent(error) else "unreadable"
+        except (PySparkException, Py4JJavaError, OSError, SchemaError) as error:
+            skipped[name] = "absent" if isinstance(error, FileNotFoundError) else "unreadable"
             detail = " ".join(str(error).splitlines()[:2])
         log_event(
             "source_skipped", level=logging.WARNING, source=name, reason=skipped[name], why=detail
@@ -51,17 +53,3 @@ def first_source_per_day(
     if not taken:
         raise NoUsableSourceError(f"no source has any row: {skipped}")
     return stack(*taken)
-
-
-def _stage_other_days(
-    rows: DataFrame, covered: list[date], workspace: Workspace
-) -> tuple[DataFrame, list[date]]:
-    day = F.col("date")
-    observation = Observation()
-    wanted = rows.where(day.isNotNull() & ~falls_on(covered))
-    staged = workspace.stage(wanted.observe(observation, F.collect_set(day).alias("days")), "days")
-    return staged, list(observation.get["days"])
-
-
-def _is_absent(error: Exception) -> bool:
-    return isinstance(error, AnalysisException) and error.getCondition() == "PATH_NOT_FOUND"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from plumeline.filesystem import Location
 from plumeline.schemas import (
     AIR_QUALITY,
     RENEWABLE_SHARES,
@@ -21,6 +22,8 @@ def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
     The stored columns are checked first, because Spark would read a missing one as all null.
     """
+    if not Location(spark, path).matches_any():
+        raise FileNotFoundError(f"there is no {table.name} table at {path}")
     stored = spark.read.parquet(path).schema
     require_columns(stored.names, table.required, f"{table.name} at {path}")
     declared = {field.name: field for field in table.schema if field.name not in table.loose}

@@ -10,13 +10,14 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumeline.functions.dates import falls_on
+from plumeline.functions.dates import Days, falls_on
 from plumeline.jobs.refresh import CityDayStore
+from plumeline.operators.days import distinct_days
 from plumeline.operators.dedup import keep_first
 from plumeline.plans.enrichment import join_station_days
 from plumeline.plans.kpis import aqi_categories
 from plumeline.schemas import AIR_QUALITY, DATE, DOUBLE, LONG, STATION_DAY, TEXT, struct_of
-from plumeline.sinks.dated_table import DatedTable, Days, distinct_days
+from plumeline.sinks.dated_table import DatedTable
 from plumeline.sources.cleaning import clean
 from plumeline.streaming.job import StreamJob
 

@@ -62,12 +62,13 @@ class Workspace:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = Location(spark, new_folder(spark, "workspace"))
+        self._folder.make_folder()
+        self._folder.remove_on_exit()
 
     def stage(self, rows: DataFrame, label: str) -> DataFrame:
         """Write `rows` as Parquet and return the written table."""
         path = f"{self._folder.path}/{label}-{uuid.uuid4().hex}"
         rows.write.parquet(path)
-        self._folder.remove_on_exit()
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> "Workspace":

@@ -70,20 +70,32 @@ def events(caplog) -> Callable[[str], list[dict]]:
 
 
 @pytest.fixture
-def no_broadcast(monkeypatch) -> None:
+def configure(spark) -> Iterator[Callable[[str, object], None]]:
+    """A function that changes a session setting until the test ends."""
+    before = {}
+
+    def change(name: str, value: object) -> None:
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def no_broadcast(configure, monkeypatch) -> None:
     """Make small tables take the paths of large ones: no lookup is broadcast, and keys are hot."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    configure(joins.BROADCAST_LIMIT_SETTING, 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
 
 
 @pytest.fixture
-def many_partitions(spark) -> Iterator[None]:
+def many_partitions(configure) -> None:
     """Keep Spark from merging or broadcasting the partitions of small tables."""
-    settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
-    settings["spark.sql.autoBroadcastJoinThreshold"] = "-1"
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    configure("spark.sql.shuffle.partitions", 16)
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -49,8 +49,8 @@ def test_a_large_lookup_spreads_hot_keys_evenly(spark, skewed_facts, no_broadcas
     assert max(sizes.values()) < 6000 / 6
 
 
-def test_a_lookup_is_measured_by_its_texts_not_its_rows(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+def test_a_lookup_is_measured_by_its_texts_not_its_rows(spark, configure):
+    configure(joins.BROADCAST_LIMIT_SETTING, 1000)
     short, long = (frame_of(spark, "key string", [("k" * size,)]) for size in (10, 2000))
     assert joins.Lookup(short, ["key"]).fits_broadcast
     assert not joins.Lookup(long, ["key"]).fits_broadcast

@@ -115,7 +115,7 @@ def test_each_day_comes_from_the_first_source_that_has_it(spark, tmp_path, event
     # A deliberately corrupted file, made up for the test.
     (tmp_path / "corrupt.parquet").write_text("not parquet")
     sources = {
-        "gone": lambda: spark.read.parquet(str(tmp_path / "gone")),
+        "gone": lambda: read_parquet(spark, str(tmp_path / "gone"), AIR_QUALITY),
         "corrupt": lambda: spark.read.schema("date date").parquet(f"{tmp_path}/corrupt.parquet"),
         "blank": holding(),
         "best": holding(1, 1, None),
