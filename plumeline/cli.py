@@ -1,4 +1,4 @@
-"""The command line: `publish` does a whole run, and `query` runs any query by name."""
+"""Commands: `publish` does a whole run, `stream` runs a streaming job, `query` any query."""
 
 import argparse
 import importlib
@@ -11,8 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from plumeline.events import log_to_stderr
 from plumeline.jobs.publish import RunOptions, Sources, run
 from plumeline.plans.selection import DateWindow
+from plumeline.schemas import WEATHER
 from plumeline.session import session_builder
 from plumeline.sinks.files import write_parquet
+from plumeline.sources.cleaning import clean
+from plumeline.sources.tables import read_source
+from plumeline.streaming.ingest import JoinedFeeds, ReadingUpserts, ResponseUpserts
+from plumeline.streaming.kpis import CategoryCounts, CityKpiJob, DailyCityKpis
+from plumeline.streaming.monitoring import StationStatus, WeatherValidation
+
+STREAM_JOBS = {
+    "upsert_air_quality": ReadingUpserts,
+    "api_weather": ResponseUpserts,
+    "join_weather": JoinedFeeds,
+    "daily_city": DailyCityKpis,
+    "aqi_categories": CategoryCounts,
+    "station_status": StationStatus,
+    "weather_validation": WeatherValidation,
+}
 
 _QUERY_PACKAGES = ("sources", "plans", "jobs", "quality", "analytics", "models", "streaming")
 
@@ -48,6 +64,16 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
     run(spark, sources, arguments.output, options).dataset().show(_PREVIEW_ROWS)
 
 
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    kind, static = STREAM_JOBS[arguments.job], []
+    if issubclass(kind, CityKpiJob):
+        if not arguments.weather:
+            raise SystemExit(f"{arguments.job} needs --weather to find the cities")
+        static.append(clean(read_source(spark, arguments.weather, WEATHER)))
+    job = kind(spark, arguments.landing, arguments.output, *static)
+    job.start(arguments.every, arguments.max_files).awaitTermination()
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result = named_queries()[arguments.name](spark, arguments.data)
     if arguments.output:
@@ -79,6 +105,16 @@ def _parser() -> argparse.ArgumentParser:
     option("--stations", metavar="ID,ID,...", help="publish only these stations")
     option("--include-fahrenheit", action="store_true", help="derive temp_f if weather lacks it")
 
+    stream = commands.add_parser("stream", help="take in the files that have arrived")
+    stream.set_defaults(command=_stream)
+    option = stream.add_argument
+    option("job", choices=STREAM_JOBS)
+    option("--landing", required=True, help="folder with a subfolder of Parquet files per table")
+    option("--output", required=True, help="folder for the job's tables and its saved progress")
+    option("--weather", help="stored weather, for the jobs that keep city KPIs")
+    option("--every", metavar="INTERVAL", help="keep running, for example every '10 minutes'")
+    option("--max-files", type=int, help="take at most this many files of a table per batch")
+
     query = commands.add_parser("query", help="run one query over a data folder")
     query.set_defaults(command=_query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")

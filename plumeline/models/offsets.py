@@ -29,6 +29,7 @@ from plumeline.workspace import checkpoint, checkpoint_measured
 MAX_STATIONS_PER_TASK = 2_000
 
 _ATTENDANCE = "city string, station_id string, days array<int>, weights array<double>"
+_LEVELS = "city string, day int, stations long, avg_co2_ppm double, level double"
 
 # Ship this module's task code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,6 +37,34 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def sensor_offsets(station_days: DataFrame) -> DataFrame:
     """`reading_count` and `offset_ppm` per station and city, from plausible readings."""
+    readings, levels = _fit(station_days)
+    offset = F.sum(F.col("co2_ppm") - F.col("level")) / (F.count("*") + 1)
+    return (
+        Lookup(levels.select("city", "day", "level"), ["city", "day"])
+        .attach(readings, spread_by=["station_id"])
+        .groupBy("station_id", "city")
+        .agg(F.count("*").alias("reading_count"), (F.round(offset, 6) + 0.0).alias("offset_ppm"))
+    )
+
+
+def corrected_city_means(station_days: DataFrame) -> DataFrame:
+    """Each city-day's plain `avg_co2_ppm`, and `corrected_co2_ppm` with the offsets taken out.
+
+    The plain mean jumps whenever a sensor that reads high or low misses a day; the corrected one
+    does not. Both use only the readings that the fit uses.
+    """
+    _, levels = _fit(station_days)
+    return levels.select(
+        "city",
+        F.date_from_unix_date("day").alias("date"),
+        F.col("stations").alias("station_count"),
+        "avg_co2_ppm",
+        F.col("level").alias("corrected_co2_ppm"),
+    )
+
+
+def _fit(station_days: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The readings used, and the fitted level of each of their city-days."""
     usable = has_key() & is_plausible("co2_ppm") & is_real_city(F.col("city"))
     reading = F.struct(F.unix_date("date").alias("day"), "co2_ppm")
     # A station has at most one reading per day, so the calendar bounds these lists.
@@ -48,18 +77,15 @@ def sensor_offsets(station_days: DataFrame) -> DataFrame:
         )
     )
     readings = stations.select("*", F.inline("series")).drop("series")
-    levels = Lookup(_city_day_levels(stations, readings), ["city", "day"])
-    offset = F.sum(F.col("co2_ppm") - F.col("level")) / (F.count("*") + 1)
-    return (
-        levels.attach(readings, spread_by=["station_id"])
-        .groupBy("station_id", "city")
-        .agg(F.count("*").alias("reading_count"), (F.round(offset, 6) + 0.0).alias("offset_ppm"))
-    )
+    return readings, _city_day_levels(stations, readings)
 
 
 def _city_day_levels(stations: DataFrame, readings: DataFrame) -> DataFrame:
-    net = F.sum(F.col("co2_ppm") - F.col("total") / F.col("divisor")).alias("net")
-    city_days = readings.groupBy("city", "day").agg(F.count("*").alias("stations"), net)
+    city_days = readings.groupBy("city", "day").agg(
+        F.count("*").alias("stations"),
+        F.avg("co2_ppm").alias("avg_co2_ppm"),
+        F.sum(F.col("co2_ppm") - F.col("total") / F.col("divisor")).alias("net"),
+    )
     city_days, days = checkpoint_measured(city_days, F.array_size(F.collect_set("day")))
     attendance = stations.select(
         "city",
@@ -72,7 +98,7 @@ def _city_day_levels(stations: DataFrame, readings: DataFrame) -> DataFrame:
     # Both sides stem from one table; renaming lets Spark tell their `city` columns apart.
     attendance = spread(attendance.toDF(*attendance.columns), "city")
     systems = spread(city_days, "city").groupBy("city").cogroup(attendance.groupBy("city"))
-    return systems.applyInArrow(_solve_levels, "city string, day int, level double")
+    return systems.applyInArrow(_solve_levels, _LEVELS)
 
 
 def _shrink_large_cities(attendance: DataFrame, max_rows: int) -> DataFrame:
@@ -103,7 +129,7 @@ def _solve_levels(city_days: pa.Table, attendance: pa.Table) -> pa.Table:
     scaled = rows / stations
     pull = np.linalg.solve(np.eye(len(rows)) - scaled @ rows.T, scaled @ net)
     levels = net / stations + scaled.T @ pull
-    return city_days.select(["city", "day"]).append_column("level", pa.array(levels))
+    return city_days.drop_columns("net").append_column("level", pa.array(levels))
 
 
 def _attendance_matrix(attendance: pa.Table, days: np.ndarray) -> np.ndarray:

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from plumeline.models.air_quality import predict_buckets, station_types, weather_effects
 from plumeline.models.faults import faulty_periods
 from plumeline.models.forecast import forecast_co2
-from plumeline.models.offsets import sensor_offsets
+from plumeline.models.offsets import corrected_city_means, sensor_offsets
 from plumeline.models.temperature import estimate_temperatures
 from plumeline.plans.enrichment import first_readings, first_weather
+from plumeline.plans.kpis import with_co2_trend
 from plumeline.plans.queries import join_weather
 from plumeline.sources.tables import load_readings, load_stations, load_weather
 
@@ -35,6 +36,12 @@ def station_co2_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_offsets(join_weather(spark, data_dir))
 
 
+def corrected_co2_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's CO2 trend without its sensors' offsets, so that an outage moves it no more."""
+    means = corrected_city_means(join_weather(spark, data_dir))
+    return with_co2_trend(means, co2="corrected_co2_ppm")
+
+
 def sensor_fault_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a CO2 sensor drifts, spikes or sticks, which range checks miss."""
     return faulty_periods(join_weather(spark, data_dir), load_stations(spark, data_dir))

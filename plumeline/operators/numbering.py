@@ -1,4 +1,4 @@
-"""Gap-free row numbers over a whole table, without moving the table into one task."""
+"""Row numbers over a whole table, without moving the table into one task."""
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,14 @@ from plumeline.schemas import LONG, struct_of
 from plumeline.workspace import checkpoint
 
 
+def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
+    """The rows with an id column `name`; if they lack it, ids rise in their present order."""
+    if name in rows.columns:
+        return rows
+    # The checkpoint fixes the ids, which a second evaluation could assign differently.
+    return checkpoint(rows.select(F.monotonically_increasing_id().alias(name), "*"))
+
+
 def number_sorted(rows: DataFrame, order: list[str], name: str) -> DataFrame:
     """Add the column `name`, which numbers the rows from 1 in ascending `order`."""
     return _number_by_chunk(rows.orderBy(*order), F.spark_partition_id(), name)

@@ -18,6 +18,7 @@ from plumeline.functions.units import to_fahrenheit
 from plumeline.operators.dedup import keep_first
 from plumeline.operators.joins import Lookup
 from plumeline.operators.medians import collect_medians, fill_missing, measure_values
+from plumeline.operators.numbering import with_row_ids
 from plumeline.schemas import STATION_DAY, WEATHER_MEASURES, SchemaError, quoted, require_columns
 from plumeline.sources.cleaning import has_key
 from plumeline.workspace import Workspace, checkpoint
@@ -30,7 +31,7 @@ _MATCH_KEY = ["_key_order", "_key"]
 
 def weather_order(weather: DataFrame) -> list[str]:
     """The columns that say which weather row came first, stored or from the service."""
-    return ["weather_id"] if "weather_id" in weather.columns else ["response_id", "position"]
+    return ["response_id", "position"] if "response_id" in weather.columns else ["weather_id"]
 
 
 def first_readings(readings: DataFrame) -> DataFrame:
@@ -123,10 +124,13 @@ def enrich(
     """Join three typed tables into one row per station-day, filling gaps with medians.
 
     `temp_c`, `humidity`, `precip_mm` and `renewable_share` are filled where they exist; all other
-    columns pass through. The joined rows are staged in `workspace`, since the medians must be
-    known before they can be finished.
+    columns pass through. A table without its id column counts in its present row order. The
+    joined rows are staged in `workspace`, since the medians must be known to finish them.
     """
-    require_columns(shares.columns, ["line_no", "city", "renewable_share"], "the share table")
+    require_columns(shares.columns, ["city", "renewable_share"], "the share table")
+    readings = with_row_ids(readings, "reading_id")
+    weather = with_row_ids(weather, weather_order(weather)[0])
+    shares = with_row_ids(shares, "line_no")
     joined = join_station_days(readings, weather, packed=True)
     _reject_clashes(joined, shares, ["city"])
     workspace = workspace or Workspace(readings.sparkSession)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from plumeline.functions.dates import day_count
 from plumeline.operators.days import date_spine
-from plumeline.operators.series import by_date
+from plumeline.operators.series import by_date, number_runs
 from plumeline.operators.stacking import stack
 from plumeline.plans.grid import station_date_grid
+from plumeline.plans.selection import DEFAULT_WINDOW_DAYS
 from plumeline.schemas import STATION_DAY
 from plumeline.sources.cleaning import has_key
 
@@ -31,6 +32,20 @@ def missing_days(stations: DataFrame, weather: DataFrame) -> DataFrame:
     return expected.join(reported_days(weather), STATION_DAY, "left_anti")
 
 
+def fetch_windows(missing: DataFrame, max_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
+    """Each station's fewest windows of up to `max_days` that cover just its `missing` days."""
+    runs = number_runs(missing, "station_id", max_step_days=1).groupBy("station_id", "run")
+    stretches = runs.agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    offsets = F.sequence(F.lit(0), F.datediff("last_date", "first_date"), F.lit(max_days))
+    start = F.date_add("first_date", "offset")
+    windows = stretches.withColumn("offset", F.explode(offsets)).select(
+        "station_id",
+        start.alias("date_from"),
+        F.least(F.date_add(start, max_days - 1), "last_date").alias("date_to"),
+    )
+    return windows.withColumn("days", day_count("date_from", "date_to"))
+
+
 def integrity_summary(stations: DataFrame, weather: DataFrame) -> DataFrame:
     """One row: the missing temperatures, the date range and the number of `missing_days`.
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.functions.parsing import city_or_unknown
+from plumeline.operators.dedup import keep_last
 from plumeline.operators.medians import exact_medians, measure_values
 from plumeline.operators.stacking import stack
-from plumeline.plans.enrichment import first_shares
+from plumeline.plans.enrichment import first_readings, first_shares
 from plumeline.schemas import READING_MEASURES, STATION_DAY, WEATHER_MEASURES
-from plumeline.sources.cleaning import cleaned_columns
+from plumeline.sources.cleaning import cleaned_columns, has_key
 
 
 def missing_values(raw: DataFrame) -> DataFrame:
@@ -59,6 +60,34 @@ def repeated_station_days(readings: DataFrame) -> DataFrame:
     )
 
 
+def correction_effects(readings: DataFrame, updates: DataFrame) -> DataFrame:
+    """What the last correction of each station-day does to the reading that the KPIs counted.
+
+    `effect` is 'adds' for a new station-day, 'erases' if a value becomes null, 'changes' for any
+    other difference in AQI or CO2, and else 'repeats'.
+    """
+
+    def side(rows: DataFrame, id_column: str, prefix: str) -> DataFrame:
+        values = [F.col(name).alias(f"{prefix}_{name}") for name in READING_MEASURES]
+        return rows.select(*STATION_DAY, id_column, *values)
+
+    latest = keep_last(updates.where(has_key()), STATION_DAY, ["update_id"])
+    erases = changes = F.lit(False)
+    for name in READING_MEASURES:
+        old, new = F.col(f"old_{name}"), F.col(f"new_{name}")
+        erases |= old.isNotNull() & new.isNull()
+        changes |= ~old.eqNullSafe(new)
+    effect = (
+        F.when(F.col("reading_id").isNull(), "adds")
+        .when(erases, "erases")
+        .when(changes, "changes")
+        .otherwise("repeats")
+    )
+    counted = side(first_readings(readings), "reading_id", "old")
+    compared = side(latest, "update_id", "new").join(counted, STATION_DAY, "left")
+    return compared.withColumn("effect", effect)
+
+
 def arrival_delays(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Per feed and delay in days, its rows and the share of the feed that had arrived by then."""
     delay = F.datediff(F.to_date("loaded_at"), "date").alias("delay_days")

@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from plumeline.functions.ratings import PLAUSIBLE, Ranges
 from plumeline.operators.stacking import stack
 from plumeline.plans.queries import join_weather
+from plumeline.plans.selection import DEFAULT_WINDOW_DAYS
 from plumeline.quality import coverage, profiles, service, validation
 from plumeline.schemas import (
     AIR_QUALITY,
+    AIR_QUALITY_UPDATES,
     API_RESPONSES,
     READING_MEASURES,
     RENEWABLE_SHARES,
     WEATHER,
     WEATHER_MEASURES,
 )
+from plumeline.sources.cleaning import clean
 from plumeline.sources.responses import api_weather
 from plumeline.sources.tables import (
     load_readings,
@@ -80,6 +83,12 @@ def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.repeated_station_days(load_readings(spark, data_dir))
 
 
+def correction_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each correction would add, change or erase, to be reviewed before it is merged."""
+    updates = clean(read_table(spark, data_dir, AIR_QUALITY_UPDATES))
+    return profiles.correction_effects(load_readings(spark, data_dir), updates)
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days late each feed's rows arrive, which tells how far back reruns must reach."""
     readings, weather = load_readings(spark, data_dir), load_weather(spark, data_dir)
@@ -112,6 +121,13 @@ def missing_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.missing_days(load_stations(spark, data_dir), load_weather(spark, data_dir))
 
 
+def backfill_requests(
+    spark: SparkSession, data_dir: str, max_days: int = DEFAULT_WINDOW_DAYS
+) -> DataFrame:
+    """The date windows to ask the weather service for, so that no station-day stays missing."""
+    return coverage.fetch_windows(missing_station_days(spark, data_dir), max_days)
+
+
 def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's stretches of days without any air-quality reading."""
     return coverage.outages(load_readings(spark, data_dir))

@@ -15,7 +15,7 @@ from plumeline.events import log_event
 from plumeline.functions.parsing import city_or_unknown, first_non_empty, parse_day, parse_number
 from plumeline.workspace import Workspace
 
-# The service's limit: elements beyond this place in a response's list are not weather.
+# Only this many elements of a response count as weather; a longer list is reported as 'over_cap'.
 MAX_RECORDS = 5000
 
 HTTP_OK = 200
@@ -52,7 +52,8 @@ def parse_responses(
     """
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     status, size = F.col("status"), F.array_size("elements")
-    lists = [F.try_variant_get("_json", at, f"array<{element_type}>") for at in ("$.results", "$")]
+    paths = "$[0].results", "$[0]"
+    lists = [F.try_variant_get("_json", path, f"array<{element_type}>") for path in paths]
     outcome = (
         F.when(status.isNull(), "no_answer")
         .when(status != HTTP_OK, "http_error")
@@ -138,16 +139,16 @@ def _split(records: DataFrame) -> Ingested:
 
 
 def _with_json(responses: DataFrame) -> DataFrame:
-    """Add `_json`: the body if it is exactly one JSON value, else null.
+    """Add `_json`: a list that starts with the body if that is exactly one JSON value, else null.
 
-    Spark's parser ignores whatever follows the first value. So the body is parsed as the first
-    item of a list, whose second item must turn out to be the checksum that was put there.
+    Spark's parser ignores whatever follows the first value. Wrapping the body in a list exposes
+    such leftovers, because the second item is then not the checksum that was put there.
     """
     checksum = F.xxhash64("body")
     wrapped = F.concat(F.lit("["), "body", F.lit(","), checksum.cast("string"), F.lit("]"))
     is_whole = F.try_variant_get("_json", "$[1]", "long") == checksum
     parsed = responses.withColumn("_json", F.try_parse_json(wrapped))
-    return parsed.withColumn("_json", F.when(is_whole, F.variant_get("_json", "$[0]", "variant")))
+    return parsed.withColumn("_json", F.when(is_whole, F.col("_json")))
 
 
 def _json_string(field: Column) -> Column:

@@ -27,7 +27,7 @@ _STATION_DAYS = struct_of(
 _DAILY_COUNTS = struct_of(city=TEXT, date=DATE, aqi_bucket=TEXT, days_in_bucket=LONG)
 
 
-class _CityKpiJob(StreamJob):
+class CityKpiJob(StreamJob):
     """Streams readings and takes their cities from a typed, static `weather` table."""
 
     tables = (AIR_QUALITY,)
@@ -49,7 +49,7 @@ class _CityKpiJob(StreamJob):
         """Replace the stored KPIs of `days`, given all of their station-days."""
 
 
-class DailyCityKpis(_CityKpiJob):
+class DailyCityKpis(CityKpiJob):
     """Keeps the city-day means and the CO2 trend current."""
 
     def summarise(self, station_days: DataFrame, days: Days) -> None:
@@ -62,7 +62,7 @@ class DailyCityKpis(_CityKpiJob):
         return CityDayStore(self.spark, f"{self.path}/daily_city")
 
 
-class CategoryCounts(_CityKpiJob):
+class CategoryCounts(CityKpiJob):
     """Keeps the station-days per city and AQI category current; they are stored day by day."""
 
     def summarise(self, station_days: DataFrame, days: Days) -> None:

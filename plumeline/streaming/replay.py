@@ -13,12 +13,13 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataF
     """Feed all rows of the job's tables to a new job, and return its result.
 
     The rows land in `deliveries` parts of similar size. The job stops after each, and resumes
-    from its saved progress for the next, as it would under a scheduler.
+    from its saved progress for the next, as it would under a scheduler. A landing folder that
+    exists already is an error, since its rows would be counted twice.
     """
     parts = [_by_arrival(read_table(job.spark, data_dir, t), deliveries) for t in job.tables]
-    for delivery in zip(*parts):
+    for number, delivery in enumerate(zip(*parts)):
         for table, rows in zip(job.tables, delivery):
-            rows.write.mode("append").parquet(job.landing(table))
+            rows.write.mode("append" if number else "errorifexists").parquet(job.landing(table))
         job.catch_up()
     return job.result()
 

@@ -62,6 +62,11 @@ def test_medians_are_taken_over_all_pairings_before_repeats_are_dropped(enriched
     ]
 
 
+def test_tables_without_row_ids_count_in_their_present_order(dirty, enriched):
+    unnumbered = [table.drop("reading_id", "weather_id", "line_no") for table in dirty]
+    assert rows_of(enrich(*unnumbered).drop("reading_id")) == rows_of(enriched.drop("reading_id"))
+
+
 def test_the_trend_spans_rows_however_far_apart(reports):
     assert reports["daily_city"] == [
         ("North", day(1), 45.5, 405.0, 405.0, 0.0),

@@ -18,7 +18,7 @@ from plumeline.models.temperature import estimate_temperatures
 from plumeline.plans.enrichment import first_readings, first_weather
 from plumeline.plans.queries import join_weather
 from plumeline.sources.tables import load_readings, load_weather
-from tests.support import day, exact_table, frame_of, rows_of
+from tests.support import assert_same_rows, day, exact_table, frame_of, rows_of
 
 LEARN_BEFORE = queries.LEARN_BEFORE
 STATION_DAYS = "station_id string, date date, city string, co2_ppm double"
@@ -40,9 +40,13 @@ def brute_force_offsets(readings: pd.DataFrame) -> dict[tuple[str, str], float]:
     return solved
 
 
+def comparable_readings(data_dir: str) -> pd.DataFrame:
+    readings = keyed("join_weather", data_dir)
+    return readings[readings.co2_ppm.between(250, 5000) & ~readings.city.isin(["", "Unknown"])]
+
+
 def test_offsets_minimise_the_penalised_squares(spark, any_dir):
-    readings = keyed("join_weather", any_dir)
-    used = readings[readings.co2_ppm.between(250, 5000) & ~readings.city.isin(["", "Unknown"])]
+    used = comparable_readings(any_dir)
     fitted = queries.station_co2_offsets(spark, any_dir).collect()
     counts = used.groupby(["station_id", "city"]).size().to_dict()
     assert {row[:2]: row.reading_count for row in fitted} == counts
@@ -50,6 +54,18 @@ def test_offsets_minimise_the_penalised_squares(spark, any_dir):
     assert {row[:2]: row.offset_ppm for row in fitted} == expected
 
 
+def test_the_corrected_trend_averages_the_readings_minus_their_offsets(spark, any_dir):
+    used = comparable_readings(any_dir)
+    exact = brute_force_offsets(used)
+    corrected = used.co2_ppm - [exact[sensor] for sensor in zip(used.station_id, used.city)]
+    city_days = used.assign(corrected=corrected).groupby(["city", "date"], as_index=False)
+    days = city_days.agg(n=("city", "size"), plain=("co2_ppm", "mean"), mean=("corrected", "mean"))
+    days["average"] = days.groupby("city")["mean"].rolling(7, 1).mean().droplevel("city")
+    days["change"] = (days.average - days.groupby("city").average.shift()).fillna(0)
+    trend = queries.corrected_co2_trend(spark, any_dir)
+    assert_same_rows(trend.collect(), list(days.itertuples(index=False)))
+
+
 def test_offsets_of_a_city_too_large_for_one_task_are_the_same(spark, monkeypatch):
     monkeypatch.setattr(offsets, "MAX_STATIONS_PER_TASK", 10)
     dice = random.Random(8)

@@ -3,27 +3,20 @@
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
+from plumeline.cli import STREAM_JOBS, main
 from plumeline.definitions import definition
 from plumeline.schemas import AIR_QUALITY
 from plumeline.sources.tables import load_weather, read_table
-from plumeline.streaming.ingest import JoinedFeeds, ReadingUpserts, ResponseUpserts
 from plumeline.streaming.job import StreamJob
-from plumeline.streaming.kpis import CategoryCounts, DailyCityKpis
-from plumeline.streaming.monitoring import StationStatus, WeatherValidation
+from plumeline.streaming.kpis import CategoryCounts, CityKpiJob
+from plumeline.streaming.monitoring import StationStatus
+from plumeline.streaming.replay import replay
 from tests.support import assert_matches_sql, rows_of
 
-JOBS = {
-    "stream_upsert_air_quality": ReadingUpserts,
-    "stream_api_weather": ResponseUpserts,
-    "stream_join_weather": JoinedFeeds,
-    "stream_daily_city": DailyCityKpis,
-    "stream_aqi_categories": CategoryCounts,
-    "stream_station_status": StationStatus,
-    "stream_weather_validation": WeatherValidation,
-}
+JOBS = {f"stream_{name}": job for name, job in STREAM_JOBS.items()}
 
 
 def deliver(job: StreamJob, data_dir: str, half: int) -> None:
@@ -60,7 +53,7 @@ def recovered(spark, odd_dir, tmp_path_factory) -> dict[str, Future]:
 
     def factory(name: str):
         folder = tmp_path_factory.mktemp(name)
-        needs_weather = JOBS[name] in (DailyCityKpis, CategoryCounts)
+        needs_weather = issubclass(JOBS[name], CityKpiJob)
         static = [load_weather(spark, odd_dir)] if needs_weather else []
         return lambda: JOBS[name](spark, f"{folder}/landing", f"{folder}/job", *static)
 
@@ -113,3 +106,23 @@ def test_a_job_with_an_interval_takes_in_files_while_it_runs(spark, odd_dir, tmp
     finally:
         stream.stop()
     assert_matches_sql(job.result(), definition("stream_station_status"), odd_dir)
+
+
+def test_the_command_line_catches_up_file_by_file(spark, odd_dir, tmp_path, events):
+    job = CategoryCounts(spark, str(tmp_path), f"{tmp_path}/job", load_weather(spark, odd_dir))
+    for half in (0, 1):
+        deliver(job, odd_dir, half)
+    command = f"stream aqi_categories --landing {tmp_path} --output {job.path} --max-files 1"
+    with pytest.raises(SystemExit, match="needs --weather"):
+        main(command.split())
+
+    main([*command.split(), "--weather", f"{odd_dir}/weather.parquet"])
+    assert len(events("batch_processed")) == 2
+    assert_matches_sql(job.result(), definition("aqi_categories"), odd_dir)
+
+
+def test_a_backfill_refuses_a_landing_folder_in_use(spark, odd_dir, tmp_path):
+    job = StationStatus(spark, str(tmp_path), f"{tmp_path}/job")
+    deliver(job, odd_dir, half=0)
+    with pytest.raises(AnalysisException, match="already exists"):
+        replay(job, odd_dir)
