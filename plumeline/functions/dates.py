@@ -22,14 +22,18 @@ def falls_on(days: Days) -> Column:
     day, dates = F.col("date"), sorted(filter(None, days))
     listed = F.lit(False)
     if dates:
-        numbers = ", ".join(str((each - _EPOCH).days) for each in dates)
-        listed = day.isNotNull() & F.expr(f"unix_date(date) IN ({numbers})")
+        listed = day.isNotNull() & _is_among(dates)
         # The range lets scans skip files, but they compare older dates by the Julian calendar.
         if dates[0] >= _GREGORIAN_START:
             listed &= day.between(date_literal(dates[0]), date_literal(dates[-1]))
     return listed | day.isNull() if None in days else listed
 
 
+def falls_outside(dates: Collection[date]) -> Column:
+    """A filter for the rows that have a `date`, but none of `dates`."""
+    return ~_is_among(dates) if dates else F.col("date").isNotNull()
+
+
 def calendar_days(first: Column, last: Column) -> Column:
     """The array of all days from `first` to `last`; null if the range is reversed or open."""
     return F.when(first <= last, F.sequence(first, last))
@@ -49,3 +53,8 @@ def iso_date(day: Column) -> Column:
 def iso_month(day: Column) -> Column:
     """The date's month as yyyy-MM text."""
     return F.substring(iso_date(day), 1, len("yyyy-MM"))
+
+
+def _is_among(dates: Collection[date]) -> Column:
+    numbers = ", ".join(str((each - _EPOCH).days) for each in dates)
+    return F.expr(f"unix_date(date) IN ({numbers})")

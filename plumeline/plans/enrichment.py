@@ -24,8 +24,8 @@ from plumeline.sources.cleaning import has_key
 from plumeline.workspace import Workspace, checkpoint
 
 # Structs are equal even where both hold null, so this key matches missing stations and dates. A
-# null-safe comparison would too, but would shuffle both sides a second time. The hash comes first
-# because it sorts faster.
+# null-safe comparison would too, but would shuffle both sides a second time. A number derived from
+# the key comes first, because it sorts faster.
 _MATCH_KEY = ["_key_order", "_key"]
 
 
@@ -172,7 +172,9 @@ def _measures_of(rows: DataFrame) -> list[str]:
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
-    key = dict(zip(_MATCH_KEY, [F.xxhash64(*STATION_DAY), F.struct(*STATION_DAY)]))
+    # A station's days get adjacent numbers, which makes sorted rows compress well.
+    order = F.shiftright(F.xxhash64("station_id"), 1) + F.coalesce(F.unix_date("date"), F.lit(0))
+    key = dict(zip(_MATCH_KEY, [order, F.struct(*STATION_DAY)]))
     return rows.withColumns(key).drop(*STATION_DAY)
 
 

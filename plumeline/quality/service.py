@@ -1,8 +1,9 @@
 """Audits of the weather service: failed requests, changing fields and disagreeing values."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumeline.functions.json_values import as_text, json_type, last_entries
 from plumeline.operators.dedup import keep_last
 from plumeline.plans.enrichment import first_weather, weather_order
 from plumeline.schemas import STATION_DAY
@@ -10,15 +11,6 @@ from plumeline.sources.responses import HTTP_OK, parse_responses
 
 CELSIUS_TOLERANCE = 0.001
 
-# How the type names of Spark's variants start, and the JSON type they stand for.
-_JSON_TYPES = {
-    "STRING": "string",
-    "OBJECT": "object",
-    "ARRAY": "array",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-}
-
 
 def request_outcomes(responses: DataFrame) -> DataFrame:
     """Per request, its number of attempts and how the last one ended."""
@@ -38,11 +30,10 @@ def field_profile(responses: DataFrame) -> DataFrame:
     """Per top-level key and JSON type, the records that have it and when they were fetched."""
     answered = responses.where(F.col("status") == HTTP_OK)
     return (
-        parse_responses(answered, element_type="map<string, variant>")
+        parse_responses(answered, record_type="map<string, string>")
         .select(F.to_date("fetched_at").alias("day"), F.explode_outer("elements").alias("record"))
-        .select("day", F.explode("record").alias("field", "value"))
-        .withColumn("variant_type", F.schema_of_variant("value"))
-        .groupBy("field", _json_type(F.col("variant_type")).alias("json_type"))
+        .select("day", F.inline(last_entries(F.col("record"))))
+        .groupBy(as_text(F.col("key")).alias("field"), json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("records"),
             F.min("day").alias("first_seen"),
@@ -71,8 +62,3 @@ def disagreements(
     both = side(api, "api").join(side(stored, "stored"), STATION_DAY, "full")
     compared = both.select(*STATION_DAY, finding.alias("finding"), theirs, ours)
     return compared.where(F.col("finding").isNotNull())
-
-
-def _json_type(variant_type: Column) -> Column:
-    named = [F.when(variant_type.startswith(start), name) for start, name in _JSON_TYPES.items()]
-    return F.coalesce(*named, F.lit("number"))

@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run generates more classes than the default 100, and a stream reuses them in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Keep streaming state on disk, so that the number of stations is not limited by memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

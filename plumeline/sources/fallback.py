@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.events import log_event
-from plumeline.functions.dates import falls_on
+from plumeline.functions.dates import falls_outside
 from plumeline.operators.days import distinct_days
 from plumeline.operators.stacking import stack
 from plumeline.schemas import SchemaError
@@ -36,7 +36,7 @@ def first_source_per_day(
     for name, read in sources.items():
         try:
             rows = read()
-            staged = workspace.stage(rows.where(~falls_on([None, *covered])), "days")
+            staged = workspace.stage(rows.where(falls_outside(covered)), "days")
             days = distinct_days(staged)
             if days or not rows.isEmpty():
                 taken.append(staged.select(F.lit(name).alias("source"), "*"))

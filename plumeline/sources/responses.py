@@ -1,8 +1,6 @@
 """Weather rows from the archived JSON responses of the weather service.
 
-A body is a list of records, or an object with that list under `results`. Bodies are parsed into
-Spark's variant type, which keeps JSON types apart, so that one bad field or element spoils no
-other.
+A body is a list of records, or an object with that list under `results`.
 """
 
 import logging
@@ -12,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from plumeline.events import log_event
+from plumeline.functions.json_values import as_text, is_json, list_objects, tag_strings, unquoted
 from plumeline.functions.parsing import city_or_unknown, first_non_empty, parse_day, parse_number
 from plumeline.workspace import Workspace
 
@@ -23,13 +22,13 @@ HTTP_OK = 200
 # Why a response can give no records.
 FAILURES = ("no_answer", "http_error", "not_json", "unexpected_shape", "empty", "no_objects")
 
-# The provider's field names. Variants must turn out to be JSON strings; the measures may be
-# numbers or numbers in quotes.
+# The provider's field names as tagged keys. Values are read as text and judged one by one, so
+# that a bad field spoils no other.
 _PROVIDER_RECORD = """struct<
-    location: variant, station_id: variant, city: variant, place: variant,
-    coordinates: struct<latitude: string, longitude: string>,
-    date: struct<utc: variant>,
-    temperature: string, humidity: string, precipitation: string
+    _location string, _station_id string, _city string, _place string,
+    _coordinates struct<_latitude string, _longitude string>,
+    _date struct<_utc string>,
+    _temperature string, _humidity string, _precipitation string
 >"""
 
 
@@ -42,33 +41,30 @@ class Ingested:
 
 
 def parse_responses(
-    responses: DataFrame, element_type: str = "variant", max_records: int = MAX_RECORDS
+    responses: DataFrame, record_type: str = "struct<>", max_records: int = MAX_RECORDS
 ) -> DataFrame:
     """One row per response, with its `outcome` and with `elements` in place of `body`.
 
-    `elements` is the body's whole list, or null if there is none. An element that does not fit
-    `element_type` is null. The session is set to let the last value of a repeated JSON key count,
-    since Spark otherwise rejects the whole body and has no option for it per call.
+    `elements` is the body's whole list, or null if there is none. Its objects are tagged JSON read
+    as `record_type`, and its other elements are null.
     """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    status, size = F.col("status"), F.array_size("elements")
-    paths = "$[0].results", "$[0]"
-    lists = [F.try_variant_get("_json", path, f"array<{element_type}>") for path in paths]
+    status, body, size = F.col("status"), F.col("body"), F.array_size("elements")
     outcome = (
         F.when(status.isNull(), "no_answer")
         .when(status != HTTP_OK, "http_error")
-        .when(F.col("_json").isNull(), "not_json")
-        .when(size.isNull(), "unexpected_shape")
-        .when(size == 0, "empty")
         .when(size > max_records, "over_cap")
-        .otherwise("ok")
+        .when(size > 0, "ok")
+        .when(size == 0, "empty")
+        .when(is_json(body), "unexpected_shape")
+        .otherwise("not_json")
     )
-    answered = responses.withColumn("body", F.when(status == HTTP_OK, F.col("body")))
     return (
-        _with_json(answered.dropDuplicates(["response_id"]))
-        .withColumn("elements", F.coalesce(*lists))
+        responses.withColumn("body", F.when(status == HTTP_OK, body))
+        .dropDuplicates(["response_id"])
+        .withColumn("body", tag_strings(body))
+        .withColumn("elements", list_objects(body, "results", record_type))
         .withColumn("outcome", outcome)
-        .drop("body", "_json")
+        .drop("body")
     )
 
 
@@ -82,28 +78,31 @@ def response_records(responses: DataFrame, max_records: int = MAX_RECORDS) -> Da
         F.slice("elements", 1, max_records),
         lambda record, index: F.struct((index + 1).alias("position"), record.alias("record")),
     )
-    records = parse_responses(responses, _PROVIDER_RECORD, max_records).select(
-        "response_id",
-        "date_from",
-        "outcome",
-        F.inline_outer(F.filter(numbered, lambda element: element.record.isNotNull())),
-    )
-    record, outcome = F.col("record"), F.col("outcome")
-    fields = "location", "station_id", "city", "place", "date.utc"
-    texts = {field.split(".")[-1]: _json_string(F.col(f"record.{field}")) for field in fields}
-    location, station_id, city, place, utc = map(F.col, texts)
-    failure = F.when(outcome.isin(*FAILURES), outcome).when(record.isNull(), "no_objects")
+    objects = F.inline_outer(F.filter(numbered, lambda element: element.record.isNotNull()))
+    parsed = parse_responses(responses, _PROVIDER_RECORD, max_records)
+    records = parsed.select("response_id", "date_from", "outcome", objects)
+    numbers = {
+        "lat": F.col("record._coordinates._latitude"),
+        "lon": F.col("record._coordinates._longitude"),
+        "temp_c": F.col("record._temperature"),
+        "humidity": F.col("record._humidity"),
+        "precip_mm": F.col("record._precipitation"),
+    }
+    texts = {
+        "station_id": _first_text("record._location", "record._station_id"),
+        "city": _first_text("record._city", "record._place"),
+        "stamp": as_text(F.col("record._date._utc")),
+        **{name: unquoted(value) for name, value in numbers.items()},
+    }
+    stamp, outcome = F.col("stamp"), F.col("outcome")
+    failure = F.when(outcome.isin(*FAILURES), outcome).when(F.isnull("position"), "no_objects")
     return records.withColumns(texts).select(
         "response_id",
         "position",
-        first_non_empty(location, station_id).alias("station_id"),
-        F.when(utc != "", parse_day(utc)).otherwise(F.col("date_from")).alias("date"),
-        city_or_unknown(first_non_empty(city, place)).alias("city"),
-        parse_number(record.coordinates.latitude).alias("lat"),
-        parse_number(record.coordinates.longitude).alias("lon"),
-        parse_number(record.temperature).alias("temp_c"),
-        parse_number(record.humidity).alias("humidity"),
-        parse_number(record.precipitation).alias("precip_mm"),
+        "station_id",
+        F.when(stamp != "", parse_day(stamp)).otherwise(F.col("date_from")).alias("date"),
+        city_or_unknown("city").alias("city"),
+        *[parse_number(F.col(name)).alias(name) for name in numbers],
         failure.alias("failure"),
     )
 
@@ -138,18 +137,5 @@ def _split(records: DataFrame) -> Ingested:
     )
 
 
-def _with_json(responses: DataFrame) -> DataFrame:
-    """Add `_json`: a list that starts with the body if that is exactly one JSON value, else null.
-
-    Spark's parser ignores whatever follows the first value. Wrapping the body in a list exposes
-    such leftovers, because the second item is then not the checksum that was put there.
-    """
-    checksum = F.xxhash64("body")
-    wrapped = F.concat(F.lit("["), "body", F.lit(","), checksum.cast("string"), F.lit("]"))
-    is_whole = F.try_variant_get("_json", "$[1]", "long") == checksum
-    parsed = responses.withColumn("_json", F.try_parse_json(wrapped))
-    return parsed.withColumn("_json", F.when(is_whole, F.col("_json")))
-
-
-def _json_string(field: Column) -> Column:
-    return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
+def _first_text(*fields: str) -> Column:
+    return first_non_empty(*[as_text(F.col(field)) for field in fields])

@@ -25,6 +25,8 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # No result may depend on the zone, so use one that is not UTC and has daylight saving.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        # Nor on the default charset, which is ASCII on cluster machines without a locale.
+        .config("spark.driver.extraJavaOptions", "-Dfile.encoding=US-ASCII")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

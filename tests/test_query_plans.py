@@ -77,5 +77,13 @@ def test_a_window_on_text_dates_reaches_the_scan(plan_of):
 
 
 @pytest.mark.parametrize("name", ["api_field_profile", "reconcile_api_weather"])
-def test_a_body_is_parsed_once(plan_of, name):
-    assert plan_of(name).count("parseJson") == 1
+def test_bodies_are_parsed_in_one_step_only(plan_of, name):
+    steps = plan_of(name, "formatted").splitlines()
+    assert sum("regexp_replace" in step for step in steps) == 1
+    assert sum("from_json" in step and "_results" in step for step in steps) == 1
+
+
+@pytest.mark.parametrize("name", ["reconcile_api_weather", "join_weather"])
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(plan_of, name):
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(name, "codegen"))
+    assert max(map(int, sizes)) < 8000

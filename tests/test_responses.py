@@ -2,7 +2,7 @@
 
 import json
 
-from plumeline.quality.service import request_outcomes
+from plumeline.quality.service import field_profile, request_outcomes
 from plumeline.sources.responses import api_weather, ingest_responses
 from plumeline.workspace import Workspace
 from tests.support import day, frame_of, rows_of
@@ -50,6 +50,25 @@ def test_the_last_value_of_a_repeated_key_counts(spark):
     assert rows_of(weather, "station_id", "humidity", "temp_c") == [("B", 1.0, None)]
 
 
+def test_a_repeated_key_is_profiled_once_by_its_last_type(spark):
+    archive = responses(spark, '[{"a": 1, "a": "1", "_b": null}, {"a": "x", "_b": 1e999}]')
+    profile = field_profile(archive.withColumnRenamed("date_from", "fetched_at"))
+    expected = [("_b", "null", 1), ("_b", "number", 1), ("a", "string", 2)]
+    assert rows_of(profile, "field", "json_type", "records") == expected
+
+
+def test_strings_stay_strings_whatever_they_look_like(spark):
+    ids = ["7", "true", "_x", '{"a": 1}', 'quote" and slash\\', "Ærø 😀"]
+    records = [{"location": value, "humidity": "_5"} for value in [*ids, 7, True, {"a": 1}]]
+    weather = api_weather(responses(spark, json.dumps([*records, json.dumps(records[0])])))
+    expected = [(n, value, None) for n, value in enumerate([*ids, None, None, None], start=1)]
+    assert rows_of(weather, "position", "station_id", "humidity") == expected
+
+
+def test_broken_syntax_inside_a_field_rejects_the_whole_body(spark):
+    assert api_weather(responses(spark, '[{"location": "A", "place": "\\uffa", "x": 1}]')).isEmpty()
+
+
 def test_the_limit_counts_elements_of_any_type(spark):
     archive = responses(spark, json.dumps([None] * 4998 + [{}] * 3), json.dumps([0] * 5000))
     assert rows_of(api_weather(archive), "position") == [(4999,), (5000,)]
