@@ -48,15 +48,15 @@ def borrowed_temperatures(
     )
     placed = checkpoint(per_day.join(_station_points(stations), "station_id"))
     lacking = placed.where("lacks_weather").select(*STATION_DAY, "point")
-    donors = placed.where("temp_c IS NOT NULL").withColumnRenamed("station_id", "candidate_id")
+    # The temperature travels with the id; joining it back would crowd a popular donor's task.
+    donor = F.struct("station_id", "temp_c").alias("candidate_id")
+    donors = placed.where("temp_c IS NOT NULL").select(donor, "date", "point")
     nearest = nearest_within(lacking, donors, ["date"], max_distance_m, rounding=F.rint)
-    temperatures = donors.select(F.col("candidate_id").alias("nearest_id"), "date", "temp_c")
-    borrowed = lacking.join(nearest.join(temperatures, ["nearest_id", "date"]), STATION_DAY, "left")
-    return borrowed.select(
+    return lacking.join(nearest, STATION_DAY, "left").select(
         *STATION_DAY,
-        F.col("nearest_id").alias("donor_id"),
+        F.col("nearest_id.station_id").alias("donor_id"),
         F.col("distance_m").cast("int"),
-        "temp_c",
+        "nearest_id.temp_c",
     )
 
 
@@ -85,6 +85,7 @@ def sites(stations: DataFrame, link_m: float = SITE_LINK_M) -> DataFrame:
         F.min("first_id").alias("site_id"), F.sum("members").alias("site_size")
     )
     site_of_cube = Lookup(totals, ["site"]).attach(labelled, spread_by=["node"])
+    site_of_cube = site_of_cube.select("node", "site_id", "site_size")
     placed = Lookup(site_of_cube, ["node"]).attach(points, spread_by=["station_id"])
     alone = stations.where(~F.coalesce(is_placed(), F.lit(False))).select(
         "station_id", F.col("station_id").alias("site_id"), F.lit(1).alias("site_size")

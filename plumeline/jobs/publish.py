@@ -75,22 +75,28 @@ class Publication:
         self._status_path = f"{path}/status.json"
 
     def dataset(self) -> DataFrame:
+        """The published station-days."""
         return self._spark.read.parquet(self._dataset_path)
 
     def report(self, name: str) -> DataFrame:
+        """'daily_city', 'aqi_categories' or 'alignment'."""
         return read_csv(self._spark, self._report_path(name), REPORT_SCHEMAS[name])
 
     def status(self) -> dict:
+        """The last run's `state` ('started', 'failed' or 'succeeded'), window and row counts."""
         return json.loads(self._spark.read.text(self._status_path).first().value)
 
     def write_dataset(self, rows: DataFrame) -> int:
+        """Replace the dataset, and return its number of rows."""
         return write_parquet(rows, self._dataset_path)
 
     def write_reports(self, reports: dict[str, DataFrame]) -> dict[str, int]:
+        """Replace the given reports, and return their numbers of rows."""
         writes = {n: partial(write_csv, rows, self._report_path(n)) for n, rows in reports.items()}
         return side_by_side(self._spark, **writes)
 
     def write_status(self, state: str, **details: object) -> None:
+        """Replace the status file, and log the same record."""
         record = json.dumps({"state": state, **details}, default=str)
         Location(self._spark, self._status_path).write_text(record)
         level = logging.ERROR if state == "failed" else logging.INFO

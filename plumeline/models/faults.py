@@ -130,6 +130,6 @@ def _with_faults(readings: DataFrame) -> DataFrame:
 
 
 def _sketched_median(name: str) -> Column:
-    """The mean of the two middle values, in bounded memory however large the city."""
+    """A median in bounded memory: exact for a few hundred values, and close for any number."""
     middle = F.percentile_approx(name, [0.499, 0.501], 5_000)
     return (middle[0] + middle[1]) / 2

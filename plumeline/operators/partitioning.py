@@ -10,3 +10,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     few tasks with all the work when each row expands into many, or takes long to process.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def use_all_cores(rows: DataFrame, scan: DataFrame) -> DataFrame:
+    """Share `rows` among all cores if the `scan` that they come from is too small to do so.
+
+    Large inputs are left alone, as they would gain nothing from another shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if scan.rdd.getNumPartitions() < cores else rows

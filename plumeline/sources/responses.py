@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from plumeline.events import log_event
 from plumeline.functions.json_values import as_text, is_json, list_objects, tag_strings, unquoted
 from plumeline.functions.parsing import city_or_unknown, first_non_empty, parse_day, parse_number
+from plumeline.operators.partitioning import use_all_cores
 from plumeline.workspace import Workspace
 
 # Only this many elements of a response count as weather; a longer list is reported as 'over_cap'.
@@ -58,9 +59,9 @@ def parse_responses(
         .when(is_json(body), "unexpected_shape")
         .otherwise("not_json")
     )
+    answered = responses.withColumn("body", F.when(status == HTTP_OK, body))
     return (
-        responses.withColumn("body", F.when(status == HTTP_OK, body))
-        .dropDuplicates(["response_id"])
+        use_all_cores(answered.dropDuplicates(["response_id"]), scan=responses)
         .withColumn("body", tag_strings(body))
         .withColumn("elements", list_objects(body, "results", record_type))
         .withColumn("outcome", outcome)
