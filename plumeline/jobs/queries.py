@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumeline.concurrency import side_by_side
-from plumeline.functions.dates import iso_month
 from plumeline.jobs.metrics import stage_counts
 from plumeline.jobs.publish import Publication, RunOptions, RunStopped, Sources, preview, run
 from plumeline.jobs.refresh import CityDayStore
 from plumeline.jobs.store_tables import rebuild_store
-from plumeline.jobs.upserts import ReadingStore, WeatherStore
+from plumeline.jobs.upserts import ReadingStore, WeatherStore, monthly_loads
 from plumeline.operators.numbering import number_as_stored
 from plumeline.operators.stacking import stack
 from plumeline.plans import kpis
@@ -197,11 +196,10 @@ def upsert_weather_by_station(
 ) -> DataFrame:
     """Merge the weather month by month as it was loaded, then replay the last load."""
     store = WeatherStore(spark, f"{output_folder(spark, output_dir)}/weather_by_station")
-    weather = read_table(spark, data_dir, WEATHER)
-    month = iso_month(F.to_date("loaded_at"))
-    months = sorted(row[0] for row in weather.select(month).distinct().collect())
-    for load in months + months[-1:]:
-        store.load_weather(weather.where(month == load), load)
+    with Workspace(spark) as workspace:
+        loads = monthly_loads(read_table(spark, data_dir, WEATHER), workspace)
+        for month, weather in loads + loads[-1:]:
+            store.load_weather(weather, month)
     return store.read().drop("loaded_at")
 
 

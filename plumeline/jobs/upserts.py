@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType
 
 from plumeline.concurrency import side_by_side
 from plumeline.events import log_event
+from plumeline.functions.dates import iso_month
 from plumeline.functions.parsing import city_or_unknown
 from plumeline.operators.dedup import keep_last
 from plumeline.plans.enrichment import with_fahrenheit
@@ -21,11 +22,13 @@ from plumeline.schemas import (
     STATION_DAY,
     TEXT,
     TIMESTAMP,
+    require_columns,
     struct_of,
 )
 from plumeline.sinks.dated_table import DatedTable
 from plumeline.sinks.files import write_parquet
 from plumeline.sources.cleaning import clean, has_key, without_key
+from plumeline.workspace import Workspace
 
 READING_VALUES = dict.fromkeys([*READING_MEASURES, *POLLUTANTS], DOUBLE)
 
@@ -47,7 +50,11 @@ class StationDayStore:
         return self._table.read()
 
     def upsert(self, rows: DataFrame, load: str) -> None:
-        """Merge raw or typed rows. Replaying a `load` replaces the rows that it set aside."""
+        """Merge raw or typed rows; a measure that they lack is null.
+
+        Replaying a `load` replaces the rows that it set aside before.
+        """
+        require_columns(rows.columns, [*STATION_DAY, *self._order], f"load {load}")
         done = side_by_side(
             rows.sparkSession,
             merged=lambda: self._table.merge(clean(rows).where(has_key()), self._winners),
@@ -89,3 +96,11 @@ class WeatherStore(StationDayStore):
         """Merge one load. Celsius is authoritative, so the provider's Fahrenheit is replaced."""
         named = weather.withColumn("city", city_or_unknown("city"))
         self.upsert(with_fahrenheit(named.drop("temp_f")), load)
+
+
+def monthly_loads(rows: DataFrame, workspace: Workspace) -> list[tuple[str, DataFrame]]:
+    """An archive's rows by month of arrival, oldest first. The archive is read only once."""
+    months = rows.withColumn("month", iso_month(F.to_date("loaded_at")))
+    staged = workspace.stage(months, "loads", partition_by="month")
+    names = sorted(row.month for row in staged.select("month").distinct().collect())
+    return [(name, staged.where(F.col("month") == name).drop("month")) for name in names]

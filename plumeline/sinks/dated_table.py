@@ -12,6 +12,7 @@ from plumeline.events import log_event
 from plumeline.filesystem import Location
 from plumeline.functions.dates import Days, falls_on
 from plumeline.operators.days import distinct_days
+from plumeline.operators.stacking import stack
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -44,8 +45,7 @@ class DatedTable:
         their own values, such as the highest id, merges can be repeated and reordered freely.
         """
         days = distinct_days(rows) if days is None else days
-        incoming = rows.select(*self._schema.names)
-        self._rewrite(days, lambda stored: combine(stored.unionByName(incoming)))
+        self._rewrite(days, lambda stored: combine(stack(stored, rows).select(*stored.columns)))
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
         """Replace all that is stored for `days` with what `rows` has for each of them."""

@@ -65,10 +65,10 @@ class Workspace:
         self._folder.make_folder()
         self._folder.remove_on_exit()
 
-    def stage(self, rows: DataFrame, label: str) -> DataFrame:
+    def stage(self, rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
         """Write `rows` as Parquet and return the written table."""
         path = f"{self._folder.path}/{label}-{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> "Workspace":

@@ -102,6 +102,16 @@ def test_corrections_win_even_if_they_are_loaded_first(spark, odd_dir, tmp_path)
     assert rows_of(rejected, *columns) == rows_of(raw.join(keyless, "reading_id", "semi"), *columns)
 
 
+def test_readings_without_pollutant_columns_can_be_stored(spark, tmp_path):
+    columns = "reading_id long, station_id string, date string, aqi string, co2_ppm string"
+    readings = frame_of(spark, columns, [(1, "A", "2025-03-01", "50", "400")])
+    store = ReadingStore(spark, str(tmp_path))
+    store.load_readings(readings)
+    assert rows_of(store.read()) == [("A", day(1), 50.0, 400.0, None, None, None, "reading", 1)]
+    with pytest.raises(SchemaError, match="station_id"):
+        store.load_readings(readings.drop("station_id"))
+
+
 def test_a_refresh_rewrites_seven_later_rows_and_no_more(spark, tmp_path):
     columns = "city string, date date, aqi double, co2_ppm double"
     history = {n: ("North", day(7 * n), 50.0, 400.0 + n * n) for n in range(12)}
