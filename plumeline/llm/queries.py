@@ -4,11 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumeline.llm.bpe import encode_documents
-from plumeline.llm.documents import load_documents
+from plumeline.llm.documents import is_held_out, load_documents, load_labels
 from plumeline.llm.exact_dedup import exact_duplicates
+from plumeline.llm.language_model import LanguageModel
+from plumeline.llm.minhash import near_duplicates
 from plumeline.llm.packing import pack_documents
+from plumeline.llm.quality import score_quality
+from plumeline.llm.repeats import remove_repeats
 from plumeline.llm.token_files import read_token_files, write_token_files
 from plumeline.llm.tokenization import tokenizer_file
+from plumeline.llm.toxicity import score_toxicity
 from plumeline.workspace import output_folder
 
 BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 2
@@ -46,6 +51,58 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document loses when every later copy of 100 bytes goes."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return remove_repeats(load_documents(spark, data_dir), min_bytes=100).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those linked by sharing 80% of their word pairs."""
+    return near_duplicates(load_documents(spark, data_dir), shingle_words=2, threshold=0.8)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's log10 probability under a model of nine tenths of the corpus."""
+    docs, held_out = load_documents(spark, data_dir), is_held_out(10)
+    model = LanguageModel.train(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and where. A fifth of the labels is held out."""
+    held_out = is_held_out(5)
+    labels = load_labels(spark, data_dir, "toxic").where(~held_out)
+    return score_toxicity(load_documents(spark, data_dir), labels).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality. A fifth of the labels is held out."""
+    held_out = is_held_out(5)
+    labels = load_labels(spark, data_dir, "quality").where(~held_out)
+    return score_quality(load_documents(spark, data_dir), labels).withColumn("held_out", held_out)
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays of those whose texts differ only in white space."""
     return exact_duplicates(load_documents(spark, data_dir))
