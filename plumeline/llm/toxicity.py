@@ -41,13 +41,15 @@ class ToxicityTraining:
     """How the model learns from at most `max_labels` labelled documents.
 
     It keeps the `max_markers` clearest markers, whose odds of toxic must be at least `min_odds`
-    times those of tokens in general. `prior` is the Dirichlet prior's weight, in documents per
-    token. Every other token costs `gap`, and a passage is significant up to `max_p_value`.
+    times those of tokens in general, and of which chance alone should explain no more than
+    `chance_markers`. `prior` is the Dirichlet prior's weight, in documents per token. Every other
+    token costs `gap`, and a passage is significant up to `max_p_value`.
     """
 
     max_labels: int = 50_000
     max_markers: int = 200_000
     min_odds: float = 10.0
+    chance_markers: float = 20.0
     prior: float = 2.0
     gap: float = 0.05
     max_p_value: float = 0.2
@@ -251,5 +253,5 @@ def _marker_log_odds(
     uses = clean + toxic
     likelihood_ratio = toxic * np.log(toxic / (uses * share))
     likelihood_ratio += clean * np.log(np.maximum(clean, 1) / (uses * (1 - share)))
-    is_marker = (odds >= training.min_odds) & (likelihood_ratio >= math.log(tested))
-    return np.where(is_marker, np.log(odds), 0.0)
+    is_significant = likelihood_ratio >= math.log(tested / training.chance_markers)
+    return np.where(is_significant & (odds >= training.min_odds) & (toxic > 1), np.log(odds), 0.0)
