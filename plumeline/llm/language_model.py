@@ -29,6 +29,7 @@ from plumeline.llm.batches import Columns, map_texts
 from plumeline.llm.bloom import BITS_PER_ITEM, LogFrequencyFilter, LogScale, bit_length
 from plumeline.llm.documents import join_by_id, texts_of
 from plumeline.llm.ragged import Ragged, distinct, find_sorted, run_starts, span_indices
+from plumeline.llm.shuffles import shuffles_freed
 from plumeline.llm.words import Words
 from plumeline.operators.joins import salted_join
 from plumeline.workspace import Workspace
@@ -95,8 +96,9 @@ class LanguageModel:
         if order not in (2, 3):
             raise ValueError(f"the order must be 2 or 3, not {order}")
         spark, workspace = docs.sparkSession, Workspace(docs.sparkSession)
-        grams = workspace.stage(_count_grams(texts_of(docs), order), "grams")
-        entries = workspace.stage(_filter_entries(grams, order), "entries")
+        with shuffles_freed(spark):
+            grams = workspace.stage(_count_grams(texts_of(docs), order), "grams")
+            entries = _filter_entries(grams, workspace.stage(_contexts(grams, order), "contexts"))
         least, items, is_whole = _cut_off(entries, F.sum("level"), 8 * max_filter_bytes // BITS_PER_ITEM)
         counts = LogFrequencyFilter.build(entries.where(F.col("magnitude") >= least), items)
 
@@ -249,8 +251,8 @@ def _count_grams(texts: DataFrame, order: int) -> DataFrame:
     return partial.groupBy("n", "key").agg(F.sum("count").alias("count")).where("n = 1 OR count > 1")
 
 
-def _filter_entries(grams: DataFrame, order: int) -> DataFrame:
-    """The entries of all four kinds.
+def _contexts(grams: DataFrame, order: int) -> DataFrame:
+    """The `count`, `variety` and `repeats` of each context after which some word recurs.
 
     A context is followed by a word each time it occurs, so its own count less the repeats of
     what follows is the number of different words after it.
@@ -263,12 +265,18 @@ def _filter_entries(grams: DataFrame, order: int) -> DataFrame:
     )
     as_context = key.bitwiseXOR(high_bits).bitwiseAND(_CONTEXT_MASK)
     shorter = grams.where(F.col("n") < order).select((F.col("n") + 1).alias("n"), as_context.alias("key"), count)
-    contexts = followed.join(shorter, ["n", "key"]).where("count > repeats")
+    variety, repeats = count - F.col("repeats"), F.ceil("rounded")
+    contexts = followed.join(shorter, ["n", "key"]).where(variety > 0)
+    return contexts.select(key, count, variety.alias("variety"), repeats.alias("repeats"))
+
+
+def _filter_entries(grams: DataFrame, contexts: DataFrame) -> DataFrame:
+    count = F.col("count")
     kinds = [
         _WORD.entries(grams.where("n = 1"), count, count),
-        _GRAM.entries(longer, count - 1, count),
-        _VARIETY.entries(contexts, count - F.col("repeats"), count),
-        _REPEATS.entries(contexts, F.ceil("rounded"), count),
+        _GRAM.entries(grams.where("n > 1"), count - 1, count),
+        _VARIETY.entries(contexts, F.col("variety"), count),
+        _REPEATS.entries(contexts, F.col("repeats"), count),
     ]
     return reduce(DataFrame.union, kinds)
 
