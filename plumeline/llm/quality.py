@@ -199,16 +199,21 @@ def _co_train(features: DataFrame, labelled: _Examples, training: CoTraining) ->
 def _confident_labels(
     features: DataFrame, learners: list[_Learner], used: np.ndarray, confidence: float
 ) -> DataFrame:
-    """The `label` that each `teacher` view is sure of, for all pages that are not yet `used`."""
+    """The `label` that each `teacher` view is sure of, for all pages that are not yet `used`.
+
+    A page of which the views are sure in opposite ways teaches neither.
+    """
     models = {learner.view: learner.model for learner in learners}
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
-            for view, model in models.items():
-                odds = model.log_odds(_vectors(batch[view], view))
-                sure = (sigmoid(np.abs(odds)) >= confidence) & ~np.isin(ids, used)
-                yield ids[sure], [view] * sure.sum(), (odds[sure] > 0).astype(np.int32)
+            odds = np.array([model.log_odds(_vectors(batch[v], v)) for v, model in models.items()])
+            votes = np.sign(odds) * (sigmoid(np.abs(odds)) >= confidence)
+            votes[:, np.isin(ids, used) | (votes.prod(axis=0) < 0)] = 0
+            for view, own in zip(models, votes):
+                sure = own.nonzero()[0]
+                yield ids[sure], [view] * len(sure), (own[sure] > 0).astype(np.int32)
 
     return map_batches(features, label, "doc_id long, teacher string, label int")
 
