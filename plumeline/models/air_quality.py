@@ -1,5 +1,6 @@
 """Models of the air-quality index: from the weather, from pollutants, and as station types."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -8,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumeline.events import log_event
 from plumeline.functions.dates import date_literal
 from plumeline.functions.ratings import (
     AQI_BUCKETS,
@@ -55,7 +57,7 @@ def predict_buckets(readings: DataFrame, learn_before: date) -> DataFrame:
 
     The index is a step-wise function of the pollutants, and stations carry different sensors,
     both of which suit a decision tree. With nothing to learn from, all readings get the worst
-    category, as they do in the KPIs.
+    category, as they do in the KPIs, and a warning is logged.
     """
     levels = [F.when(F.col(n) >= 0, F.col(n)).otherwise(_NOT_MEASURED) for n in POLLUTANTS]
     label = aqi_level(if_plausible("aqi"))
@@ -72,6 +74,7 @@ def predict_buckets(readings: DataFrame, learn_before: date) -> DataFrame:
         tree = DecisionTreeClassifier(maxDepth=7, maxBins=128, minInstancesPerNode=5, seed=_SEED)
         predicted = tree.fit(examples.where("teaches")).transform(others)
     else:
+        log_event("model_not_fitted", level=logging.WARNING, features=POLLUTANTS, why="no rows")
         predicted = others.withColumn("prediction", F.lit(len(AQI_BUCKETS) - 1))
     return predicted.select(
         "reading_id",

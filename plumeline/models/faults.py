@@ -7,17 +7,18 @@ from plumeline.analytics.stations import MIN_STUCK_DAYS
 from plumeline.functions.parsing import city_or_unknown, is_real_city
 from plumeline.functions.ratings import is_plausible
 from plumeline.operators.joins import Lookup
+from plumeline.operators.medians import sketched_median
 from plumeline.operators.series import by_date, number_runs
 from plumeline.schemas import CITY_DAY, STATION_DAY
 from plumeline.sources.cleaning import has_key
 from plumeline.workspace import checkpoint
 
-# A sensor's first readings in a city are taken as its normal behaviour there.
-LEARNING_DAYS = 28
-
 # With fewer stations than this, there is no majority to say which of them is wrong.
 MIN_STATIONS_TO_COMPARE = 3
 
+# With fewer such days than this, a sensor's usual distance from its city is unknown.
+MIN_DAYS_TO_COMPARE = 14
+
 # Limits, in multiples of a sensor's own noise. No sensor is believed to be quieter than the floor.
 DRIFT_LIMIT = 3.0
 SPIKE_LIMIT = 8.0
@@ -37,14 +38,19 @@ def faulty_periods(station_days: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per period in which a sensor shows a `fault`.
 
     'drift' is a lasting departure from its normal level, 'spike' a single day far from both its
-    neighbours, and 'stuck' the same value day after day. `compared_with` says whether the sensor
-    could be judged against its 'city', which cancels real changes in the air, or only against its
-    own 'history'. `severity` is the largest deviation in multiples of the sensor's noise.
+    neighbours, and 'stuck' the same value day after day. The normal level is the one that the
+    sensor keeps for most of its whole time in a city, so a fault may lie anywhere in it.
+
+    A day is judged against the sensor's 'city', which cancels real changes in the air, or without
+    peers only against its own 'history'; `compared_with` says which held on most of the days.
+    `severity` is the largest deviation in multiples of the sensor's noise.
     """
     readings = _located_readings(station_days, stations)
     flagged = _with_faults(_with_deviation(_with_city_level(readings))).where("fault IS NOT NULL")
+    mostly_by_city = F.count_if("by_city") * 2 >= F.count("*")
     runs = number_runs(flagged, "station_id", same=["city", "fault", "episode"])
-    periods = runs.groupBy("station_id", "run", "city", "fault", "compared_with").agg(
+    periods = runs.groupBy("station_id", "run", "city", "fault").agg(
+        F.when(mostly_by_city, "city").otherwise("history").alias("compared_with"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.count("*").alias("days"),
@@ -79,7 +85,7 @@ def _with_city_level(readings: DataFrame) -> DataFrame:
         levels = (
             rows.where(is_real_city(F.col("city")))
             .groupBy(*CITY_DAY)
-            .agg(F.count("*").alias("stations"), _sketched_median("adjusted").alias("level"))
+            .agg(F.count("*").alias("stations"), sketched_median("adjusted").alias("level"))
             .where(F.col("stations") >= MIN_STATIONS_TO_COMPARE)
         )
         return Lookup(levels, CITY_DAY).attach(rows, spread_by=["station_id"])
@@ -90,25 +96,52 @@ def _with_city_level(readings: DataFrame) -> DataFrame:
 
 def _with_deviation(readings: DataFrame) -> DataFrame:
     """Add each reading's `deviation` from its sensor's normal, also as a `score` in its noise."""
-    sensor = Window.partitionBy(*_SENSOR)
-    has_peers = F.count("level").over(sensor) * 2 >= F.count("*").over(sensor)
-    expected = F.when(F.col("compared_with") == "city", F.col("level")).otherwise(0.0)
-    excess, deviation = F.col("excess"), F.col("deviation")
+    co2, excess = F.col("co2_ppm"), F.col("co2_ppm") - F.col("level")
+    # A sensor has one reading per day, so the calendar bounds these lists.
+    days = F.array_sort(F.collect_list(F.struct("date", co2, excess.alias("excess"))))
+    sensors = readings.repartition("station_id").groupBy(*_SENSOR).agg(days.alias("days"))
+    for name in ("co2_ppm", "excess"):
+        ordered = F.sort_array(F.array_compact(f"days.{name}"))
+        sensors = sensors.withColumn(f"{name}_sorted", ordered)
+        sensors = sensors.withColumn(f"{name}_normal", _densest_level(F.col(f"{name}_sorted")))
+
+    # Against its city, a sensor's noise shows in its change from week to week, which a slow drift
+    # hardly raises. Alone, it also follows the seasons, so its whole spread counts.
+    relative, own = F.array_compact("days.excess"), F.col("days.co2_ppm")
+    week_later = F.slice(relative, MIN_DRIFT_DAYS + 1, F.size(relative))
+    changes = F.array_compact(F.zip_with(relative, week_later, lambda now, later: later - now))
+    noises = {
+        "excess_noise": F.when(F.size(relative) >= MIN_DAYS_TO_COMPARE, _spread(changes) / 2**0.5),
+        "co2_ppm_noise": _spread(F.transform(own, lambda value: value - F.col("co2_ppm_normal"))),
+    }
+    normals = ["excess_normal", "co2_ppm_normal", *noises]
+    judged = sensors.withColumns(noises).select(*_SENSOR, *normals, F.inline("days"))
+
+    def chosen(suffix: str) -> Column:
+        return F.expr(f"if(by_city, excess{suffix}, co2_ppm{suffix})")
 
-    def normal(value: Column) -> Column:
-        return F.median(F.when(F.col("learning"), value)).over(sensor)
-
-    noise = F.greatest(normal(F.abs(deviation)) * _MAD_TO_SIGMA, F.lit(NOISE_FLOOR_PPM))
     return (
-        readings.repartition("station_id")
-        .withColumn("compared_with", F.when(has_peers, "city").otherwise("history"))
-        .withColumn("excess", F.col("co2_ppm") - expected)
-        .withColumn("learning", F.count(excess).over(by_date(*_SENSOR)) <= LEARNING_DAYS)
-        .withColumn("deviation", excess - normal(excess))
-        .withColumn("score", deviation / noise)
+        judged.withColumn("by_city", F.isnotnull("excess") & F.isnotnull("excess_noise"))
+        .withColumn("deviation", chosen("") - chosen("_normal"))
+        .withColumn("noise", F.greatest(chosen("_noise"), F.lit(NOISE_FLOOR_PPM)))
+        .withColumn("score", F.col("deviation") / F.col("noise"))
     )
 
 
+def _densest_level(ordered: Column) -> Column:
+    """The median of the narrowest half of some sorted values, which the other half cannot move."""
+    half = (F.size(ordered) / 2).cast("int")
+    widths = F.transform(ordered, lambda low, index: F.get(ordered, index + half) - low)
+    first = F.array_position(widths, F.array_min(widths)) - 1
+    return F.get(ordered, (first + half / 2).cast("int"))
+
+
+def _spread(deviations: Column) -> Column:
+    """A standard deviation that is estimated from the median size of the deviations."""
+    sizes = F.sort_array(F.transform(deviations, lambda deviation: F.abs(deviation)))
+    return F.get(sizes, (F.size(deviations) / 2).cast("int")) * _MAD_TO_SIGMA
+
+
 def _with_faults(readings: DataFrame) -> DataFrame:
     """Add each day's `fault`, and an `episode` number that changes with every sound day."""
     series = by_date(*_SENSOR)
@@ -125,11 +158,5 @@ def _with_faults(readings: DataFrame) -> DataFrame:
         .when(is_spike, "spike")
     )
     episode = F.count_if(F.col("fault").isNull()).over(series)
-    runs = number_runs(readings, "station_id", same=["co2_ppm"])
+    runs = number_runs(readings, "station_id", same=["co2_ppm"], max_step_days=1)
     return runs.withColumn("fault", fault).withColumn("episode", episode)
-
-
-def _sketched_median(name: str) -> Column:
-    """A median in bounded memory: exact for a few hundred values, and close for any number."""
-    middle = F.percentile_approx(name, [0.499, 0.501], 5_000)
-    return (middle[0] + middle[1]) / 2

@@ -1,5 +1,6 @@
 """Least-squares fits: one over a whole table, or a separate one for every group."""
 
+import logging
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
@@ -8,6 +9,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumeline.events import log_event
+
 # Just enough shrinkage to keep features that repeat each other from breaking the fit.
 _RIDGE = 1e-4
 
@@ -18,9 +21,10 @@ _COLLINEAR = 1e-10
 def fit_linear(training: DataFrame, features: Sequence[str], label: Column) -> Column:
     """Regress `label` on the non-null `features`, and return the prediction as an expression.
 
-    The fit takes one pass. With too few rows to learn from, the prediction is 0.
+    The fit takes one pass. With too few rows to learn from, the prediction is 0, with a warning.
     """
     if len(training.select(F.lit(1)).take(len(features) + 1)) <= len(features):
+        log_event("model_not_fitted", level=logging.WARNING, features=features, why="too few rows")
         return F.lit(0.0)
     vector = array_to_vector(F.array(*features).cast("array<double>"))
     examples = training.select(vector.alias("features"), label.alias("label"))

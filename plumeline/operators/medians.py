@@ -49,6 +49,15 @@ def collect_medians(values: DataFrame) -> dict[str, float]:
     return {row.measure: row.median_value for row in exact_medians(values).collect()}
 
 
+def sketched_median(name: str) -> Column:
+    """A median per group in bounded memory.
+
+    It is exact below 500 values, and for any number lies between the 49.88% and 50.12% quantiles.
+    """
+    middle = F.percentile_approx(name, [0.499, 0.501], 5_000)
+    return (middle[0] + middle[1]) / 2
+
+
 def fill_missing(rows: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
     """Replace the nulls of each named column by its fill value."""
     return rows.withColumns({name: F.coalesce(name, F.lit(fill)) for name, fill in fills.items()})

@@ -18,7 +18,7 @@ from plumeline.models.temperature import estimate_temperatures
 from plumeline.plans.enrichment import first_readings, first_weather
 from plumeline.plans.queries import join_weather
 from plumeline.sources.tables import load_readings, load_weather
-from tests.support import assert_same_rows, day, exact_table, frame_of, rows_of
+from tests.support import assert_same_rows, day, exact_table, frame_of, rows_of, write_tables
 
 LEARN_BEFORE = queries.LEARN_BEFORE
 STATION_DAYS = "station_id string, date date, city string, co2_ppm double"
@@ -211,7 +211,7 @@ def test_an_estimate_ignores_the_temperature_of_its_own_station_day(spark, sampl
     assert after.estimate == pytest.approx(before.estimate, abs=1e-9)
 
 
-def test_models_still_answer_with_nothing_to_learn_from(spark, odd_dir):
+def test_models_still_answer_with_nothing_to_learn_from(spark, odd_dir, events):
     long_ago = date(2000, 1, 1)
     buckets = queries.missing_aqi_bucket_model(spark, odd_dir, long_ago)
     forecasts = queries.co2_next_day_forecast(spark, odd_dir, long_ago).toPandas()
@@ -219,6 +219,7 @@ def test_models_still_answer_with_nothing_to_learn_from(spark, odd_dir):
     assert set(rows_of(buckets, "predicted_bucket")) == {("Unhealthy+",)}
     assert len(forecasts) and forecasts.forecast.equals(forecasts.previous)
     assert len(estimates) and np.isfinite(estimates.estimate).all()
+    assert [event["level"] for event in events("model_not_fitted")] == ["WARNING"] * 3
 
 
 def test_planted_faults_are_found_and_a_city_wide_change_is_not(spark):
@@ -250,3 +251,36 @@ def test_planted_faults_are_found_and_a_city_wide_change_is_not(spark):
     spans = {row.station_id: (row.first_date, row.last_date) for row in periods}
     assert (spans["spiking"], spans["stuck"]) == ((day(40), day(40)), (day(30), day(37)))
     assert day(50) < spans["drifting"][0] < day(70) and spans["drifting"][1] == day(99)
+
+
+def test_faults_are_found_anywhere_in_a_history_and_on_days_without_peers(spark, tmp_path):
+    dice = random.Random(3)
+    too_high = {"early": range(1, 21), "middle": range(61, 81), "late": range(101, 121)}
+    values = {
+        (station, "Town", n): dice.gauss(420 + n / 10, 2) + 60 * (n in too_high.get(station, ()))
+        for station in [*too_high, *[f"sound{number}" for number in range(8)]]
+        for n in range(1, 121)
+    }
+    # The peers in this village are silent on the very day on which the third sensor spikes.
+    values |= {(s, "Village", n): dice.gauss(400, 2) for s in "PQR" for n in range(60) if n != 30}
+    values["R", "Village", 30] = 480.0
+    values |= {("seldom", "Farm", n): 415.0 for n in range(1, 121, 20)}
+    rows = [
+        {"station_id": station, "city": city, "date": day(n), "co2_ppm": str(value)}
+        for (station, city, n), value in values.items()
+    ]
+    folder = write_tables(
+        tmp_path,
+        air_quality=[
+            row | {"reading_id": n, "date": str(row["date"])} for n, row in enumerate(rows)
+        ],
+        weather=[row | {"weather_id": n} for n, row in enumerate(rows)],
+    )
+
+    periods = queries.sensor_fault_detection(spark, folder)
+    assert rows_of(periods, "station_id", "fault", "compared_with", "first_date", "last_date") == [
+        ("R", "spike", "history", day(30), day(30)),
+        ("early", "drift", "city", day(1), day(20)),
+        ("late", "drift", "city", day(101), day(120)),
+        ("middle", "drift", "city", day(61), day(80)),
+    ]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plumeline.operators import joins
 from plumeline.operators.components import connected_components
 from plumeline.operators.dedup import keep_first, keep_last
-from plumeline.operators.medians import exact_medians, measure_values
+from plumeline.operators.medians import exact_medians, measure_values, sketched_median
 from plumeline.operators.numbering import number_sorted
 from plumeline.operators.series import number_runs, repeat_over_gaps
 from tests.support import components_of, day, frame_of, rows_of
@@ -104,3 +104,9 @@ def test_components_follow_long_chains_and_ignore_repeats(spark):
         groups.setdefault(label, []).append(node)
     nodes = {node for link in links for node in link}
     assert sorted(map(sorted, groups.values())) == components_of(nodes, links)
+
+
+@pytest.mark.parametrize(("size", "error"), [(3, 0), (498, 0), (499, 0), (1_000_000, 1200)])
+def test_a_sketched_median_keeps_its_stated_error(spark, size, error):
+    shuffled = spark.range(size).select((F.col("id") * 7919 % size).alias("value"))
+    assert abs(shuffled.agg(sketched_median("value")).first()[0] - (size - 1) / 2) <= error
