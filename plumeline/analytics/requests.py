@@ -1,13 +1,14 @@
 """Answering a whole table of requested runs at once, each for its own stations and window."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.functions.dates import calendar_days
 from plumeline.functions.parsing import split_names
 from plumeline.operators.joins import salted_join
+from plumeline.operators.partitioning import spread
 from plumeline.plans.enrichment import first_readings
-from plumeline.plans.selection import listed_stations, with_windows
+from plumeline.plans.selection import with_windows
 from plumeline.quality.coverage import reported_days
 from plumeline.schemas import READING_MEASURES, STATION_DAY
 
@@ -15,21 +16,27 @@ from plumeline.schemas import READING_MEASURES, STATION_DAY
 def expected_station_days(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """Every station-day that each run expects, and whether it `has_reading`."""
     days = F.explode(calendar_days(F.col("window_start"), F.col("window_end")))
-    grid = _run_stations(requests).select("run_id", "station_id", days.alias("date"))
+    stations = _run_stations(with_windows(requests))
+    grid = spread(stations, "run_id", "station_id").withColumn("date", days)
     reported = reported_days(readings).withColumn("reported", F.lit(True))
-    marked = salted_join(grid, reported, STATION_DAY, spread_by=["run_id"])
+    marked = salted_join(grid, reported, STATION_DAY, spread_by=["run_id"], probe=stations)
     return marked.select("run_id", *STATION_DAY, F.col("reported").isNotNull().alias("has_reading"))
 
 
 def kpis_per_request(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """Per run, the station-days expected and reported, and their mean AQI and CO2.
 
-    Windows are compared with the readings rather than expanded into days, so a request for a
-    thousand years costs no more than the readings that exist.
+    A window is expanded into just those of its months that have readings, and meets only their
+    readings. So neither a long history nor a request for a thousand years adds needless pairs.
     """
-    stations, kept = _run_stations(requests), first_readings(readings)
+    # The calendar bounds the number of months.
+    known = sorted(row[0] for row in readings.select(_month("date")).distinct().dropna().collect())
+    first, last = _month("window_start"), _month("window_end")
+    months = F.filter(F.lit(known).cast("array<int>"), lambda month: month.between(first, last))
+    stations = _run_stations(with_windows(requests).withColumn("month", F.explode(months)))
+    kept = first_readings(readings).select("*", _month("date"))
     reported = (
-        salted_join(stations, kept, ["station_id"], spread_by=["run_id"], how="inner")
+        salted_join(stations, kept, ["station_id", "month"], spread_by=["run_id"], how="inner")
         .where(F.col("date").between(F.col("window_start"), F.col("window_end")))
         .groupBy("run_id")
         .agg(
@@ -43,5 +50,10 @@ def kpis_per_request(requests: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def _run_stations(requests: DataFrame) -> DataFrame:
-    listed = listed_stations(with_windows(requests))
-    return listed.select("run_id", "station_id", "window_start", "window_end").distinct()
+    """Each request once for every different station that it names."""
+    names = F.explode(F.array_distinct(split_names(F.col("station_list"))))
+    return requests.withColumn("station_id", names).drop("station_list")
+
+
+def _month(day: str) -> Column:
+    return (F.year(day) * 12 + F.month(day)).alias("month")

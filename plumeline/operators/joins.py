@@ -47,18 +47,24 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """A left, inner, semi or anti join that shares the facts of each hot key among many tasks.
 
     The facts of a hot key are dealt into parts by the `spread_by` columns, which should tell them
     apart, and its lookup rows are copied to every part. Other keys have a single part. The salt
     is a hash rather than a random number, so a retried task deals its rows the same way.
+
+    Hot keys are looked for in `facts`, or in `probe` if the facts are an expansion of that smaller
+    table. Then the keys that it has decide.
     """
-    hot = F.broadcast(_hot_keys(facts, keys, spread_by))
+    probe = facts if probe is None else probe
+    probed = [key for key in keys if key in probe.columns]
+    hot = F.broadcast(_hot_keys(probe, probed, spread_by))
     parts = F.coalesce("_parts", F.lit(1))
 
     def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.withColumn("_key_hash", F.xxhash64(*keys)).join(hot, "_key_hash", "left")
+        marked = rows.withColumn("_key_hash", F.xxhash64(*probed)).join(hot, "_key_hash", "left")
         return marked.withColumn("_salt", salt).drop("_key_hash", "_parts")
 
     dealt = with_salt(facts, F.pmod(F.xxhash64(*spread_by), parts))
@@ -66,13 +72,34 @@ def salted_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def survey_keys(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> tuple[int, Column | None]:
+    """The number of `rows`, and a test for their hot keys if any. Reads only these columns."""
+    key_hash = F.when(_is_probed(keys, spread_by), F.xxhash64(*keys)).alias("_key_hash")
+    counts, count = rows.groupBy(key_hash).count(), F.col("count")
+    most_probed = F.max(F.when(F.col("_key_hash").isNotNull(), count))
+    counts, (total, most) = checkpoint_measured(counts, F.array(F.sum(count), most_probed))
+    if (most or 0) * _ROWS_PER_PROBE <= ROWS_PER_SALT:
+        return total or 0, None
+    hashes = ", ".join(str(row["_key_hash"]) for row in _most_common(counts.dropna()).collect())
+    return total, F.expr(f"xxhash64({', '.join(keys)}) IN ({hashes})")
+
+
 def _hot_keys(facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """At most `MAX_SALTED_KEYS` rows of two numbers: a common key's hash and its parts."""
-    parts = F.least(F.ceil(F.count("*") * _ROWS_PER_PROBE / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    probed = facts.where(_is_probed(keys, spread_by))
+    return _most_common(probed.groupBy(F.xxhash64(*keys).alias("_key_hash")).count())
+
+
+def _is_probed(keys: Sequence[str], spread_by: Sequence[str]) -> Column:
+    return F.pmod(F.hash(*keys, *spread_by), F.lit(_ROWS_PER_PROBE)) == 0
+
+
+def _most_common(counts: DataFrame) -> DataFrame:
+    parts = F.least(F.ceil(F.col("count") * _ROWS_PER_PROBE / ROWS_PER_SALT), F.lit(MAX_SALTS))
     return (
-        facts.where(F.pmod(F.hash(*keys, *spread_by), F.lit(_ROWS_PER_PROBE)) == 0)
-        .groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .agg(parts.alias("_parts"))
+        counts.select("_key_hash", parts.alias("_parts"))
         .where(F.col("_parts") > 1)
         .orderBy(F.desc("_parts"), "_key_hash")
         .limit(MAX_SALTED_KEYS)
