@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 from plumeline.operators.joins import Lookup
 from plumeline.operators.stacking import stack
 from plumeline.plans import kpis
-from plumeline.plans.enrichment import (
-    first_shares,
-    join_station_days,
-    pairing_count,
-    weather_order,
-    weather_pairings,
-)
+from plumeline.plans.enrichment import JoinedDays, first_shares, pairing_count, weather_order
 from plumeline.schemas import STATION_DAY
 from plumeline.workspace import Workspace
 
@@ -27,9 +21,8 @@ def stage_counts(
     only the columns that decide one are joined.
     """
     cities = weather.select(*weather_order(weather), *STATION_DAY, "city")
-    joined = join_station_days(readings.select("reading_id", *STATION_DAY, "aqi"), cities)
-    station_days = workspace.stage(joined, "station-days")
-    pairings = weather_pairings(station_days, cities, Lookup(first_shares(shares), ["city"]))
+    joined = JoinedDays(readings.select("reading_id", *STATION_DAY, "aqi"), cities, workspace)
+    station_days, pairings = joined.rows, joined.pairings(Lookup(first_shares(shares), ["city"]))
     city_days = kpis.city_day_means(station_days)
     rows = F.count("*")
     stages = {

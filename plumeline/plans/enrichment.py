@@ -7,8 +7,9 @@ they are only counted: each side is reduced to its first row, and the counts wei
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from plumeline.concurrency import side_by_side
@@ -16,12 +17,13 @@ from plumeline.events import log_event
 from plumeline.functions.parsing import city_or_unknown
 from plumeline.functions.units import to_fahrenheit
 from plumeline.operators.dedup import keep_first
-from plumeline.operators.joins import Lookup
+from plumeline.operators.joins import Lookup, survey_keys
 from plumeline.operators.medians import collect_medians, fill_missing, measure_values
 from plumeline.operators.numbering import with_row_ids
+from plumeline.operators.stacking import stack
 from plumeline.schemas import STATION_DAY, WEATHER_MEASURES, SchemaError, quoted, require_columns
 from plumeline.sources.cleaning import has_key
-from plumeline.workspace import Workspace, checkpoint
+from plumeline.workspace import Workspace, checkpoint, checkpoint_measured
 
 # Structs are equal even where both hold null, so this key matches missing stations and dates. A
 # null-safe comparison would too, but would shuffle both sides a second time. A number derived from
@@ -50,29 +52,15 @@ def first_shares(shares: DataFrame) -> DataFrame:
     return keep_first(listed, ["city"], ["line_no"], count_as="share_lines")
 
 
-def join_station_days(readings: DataFrame, weather: DataFrame, packed: bool = False) -> DataFrame:
+def join_station_days(readings: DataFrame, weather: DataFrame) -> DataFrame:
     """The first reading of each station-day beside its first weather row, if it has one.
 
     Null stations and dates match each other, and a missing city is 'Unknown'. `reading_rows` and
-    `weather_rows` count the rows that the station-day had on each side. `packed` is faster if all
-    weather columns will be used; see `keep_first`.
+    `weather_rows` count the rows that the station-day had on each side.
     """
-    order = weather_order(weather)
-    require_columns(readings.columns, ["reading_id", *STATION_DAY], "the readings table")
-    require_columns(weather.columns, [*order, *STATION_DAY, "city"], "the weather table")
-    readings, weather = readings.drop("loaded_at"), weather.drop("loaded_at")
-    _reject_clashes(readings, weather, STATION_DAY)
-    left = keep_first(_keyed(readings), _MATCH_KEY, ["reading_id"], count_as="reading_rows")
-    right = keep_first(_keyed(weather), _MATCH_KEY, order, count_as="weather_rows", packed=packed)
-    derived = {
-        "station_id": F.col("_key.station_id"),
-        "date": F.col("_key.date"),
-        "city": city_or_unknown("city"),
-        "weather_rows": F.coalesce("weather_rows", F.lit(0)),
-    }
-    names = dict.fromkeys([*readings.columns, *weather.columns, "reading_rows", "weather_rows"])
-    joined = left.join(right, _MATCH_KEY, "left").withColumns(derived)
-    return joined.select(*map(quoted, names))
+    readings, weather = _joinable(readings, weather)
+    first = keep_first(_keyed(weather), _MATCH_KEY, weather_order(weather), count_as="weather_rows")
+    return _beside_readings(readings, first)
 
 
 def with_fahrenheit(rows: DataFrame) -> DataFrame:
@@ -87,31 +75,77 @@ def with_fahrenheit(rows: DataFrame) -> DataFrame:
 
 
 def pairing_count() -> Column:
-    """The number of pairings that a row of `weather_pairings` stands for."""
+    """The number of pairings that a row of `JoinedDays.pairings` stands for."""
     return F.col("reading_rows") * F.coalesce("share_lines", F.lit(1))
 
 
-def weather_pairings(station_days: DataFrame, weather: DataFrame, city_shares: Lookup) -> DataFrame:
-    """The city and measures of every weather row that has readings, and how often it is paired.
+class JoinedDays:
+    """The staged `rows` of `join_station_days`, which also know the weather that they displaced.
 
-    `reading_rows` counts the row's readings and `share_lines` the lines of its city. Readings
-    without weather appear with null measures. `station_days` holds most of these rows already;
-    only its few station-days with repeated weather are looked up in `weather` again.
+    Weather is shuffled once: a station-day's repeats travel in the same aggregate as its first row.
+    Only a station-day with too many rows for that, which a scan of the keys finds, is reduced in
+    each task instead, and has its values counted where they lie.
     """
-    values = ["city", *_measures_of(weather)]
-    is_repeated = F.col("weather_rows") > 1
-    repeated = _keyed(station_days.where(is_repeated).select(*STATION_DAY, "reading_rows"))
-    repeats = (
-        Lookup(repeated, _MATCH_KEY)
-        .attach(_keyed(weather), spread_by=weather_order(weather), how="inner")
-        .withColumn("city", city_or_unknown("city"))
-        .groupBy(*values)
-        .agg(F.sum("reading_rows").alias("reading_rows"))
-    )
-    singles = station_days.where(~is_repeated).select(*STATION_DAY, *values, "reading_rows")
-    paired = singles.unionByName(checkpoint(repeats), allowMissingColumns=True)
-    with_lines = city_shares.attach(paired, spread_by=[*STATION_DAY, *values])
-    return with_lines.select(*values, "reading_rows", "share_lines")
+
+    def __init__(self, readings: DataFrame, weather: DataFrame, workspace: Workspace):
+        readings, self._weather = _joinable(readings, weather)
+        self._order, self._values = weather_order(weather), ["city", *_measures_of(weather)]
+        self.weather_rows, self._is_hot = survey_keys(weather, STATION_DAY, self._order)
+        observation = Observation()
+        joined = _beside_readings(readings, self._first_with_repeats())
+        counted = joined.observe(observation, F.sum("reading_rows").alias("rows"))
+        self._staged = workspace.stage(counted, "station-days")
+        self.reading_rows = observation.get["rows"] or 0
+        self.rows = self._staged.drop("_repeats")
+
+    def pairings(self, city_shares: Lookup) -> DataFrame:
+        """The city and measures of every weather row that has readings, and how often it is paired.
+
+        `reading_rows` counts the row's readings and `share_lines` the lines of its city. Readings
+        without weather appear with null measures.
+        """
+        values, ordinary, parts = self._values, self._staged, []
+        if self._is_hot is not None:
+            ordinary = ordinary.where(~self._is_hot | (F.col("weather_rows") == 0))
+            parts.append(checkpoint(self._hot_pairings()))
+        each = F.inline(F.coalesce("_repeats", F.array(F.struct(*values))))
+        paired = stack(ordinary.select(*STATION_DAY, "reading_rows", each), *parts)
+        named = paired.withColumn("city", city_or_unknown("city"))
+        with_lines = city_shares.attach(named, spread_by=[*STATION_DAY, *values])
+        return with_lines.select(*values, "reading_rows", "share_lines")
+
+    def _first_with_repeats(self) -> DataFrame:
+        is_hot = F.lit(False) if self._is_hot is None else self._is_hot
+        rank = F.struct(*self._order) if len(self._order) > 1 else F.col(self._order[0])
+        row = F.struct(*map(quoted, self._weather.drop(*STATION_DAY).columns))
+        groups = _keyed(self._weather.withColumn("_hot", is_hot)).groupBy(*_MATCH_KEY)
+        grouped = groups.agg(
+            F.count("*").alias("weather_rows"),
+            F.collect_list(F.when(~F.col("_hot"), row)).alias("_all"),
+            F.min_by(row, F.when(F.col("_hot"), rank)).alias("_first"),
+        )
+        ranks = F.arrays_zip(*[f"_all.{name}" for name in self._order])
+        first = F.get("_all", (F.array_position(ranks, F.array_min(ranks)) - 1).cast("int"))
+        first = first if self._is_hot is None else F.coalesce("_first", first)
+        values = F.transform("_all", lambda row: F.struct(*[row[n].alias(n) for n in self._values]))
+        repeats = F.when(F.size("_all") > 1, values).alias("_repeats")
+        chosen = grouped.select(*_MATCH_KEY, "weather_rows", repeats, F.inline(F.array(first)))
+        own = self._weather.drop(*STATION_DAY).columns
+        return chosen.select(*_MATCH_KEY, *map(quoted, own), "weather_rows", "_repeats")
+
+    def _hot_pairings(self) -> DataFrame:
+        # There are at most `MAX_SALTED_KEYS` hot station-days.
+        hot_days = _keyed(self._staged.where(self._is_hot).select(*STATION_DAY, "reading_rows"))
+        paired = _keyed(self._weather.where(self._is_hot)).join(F.broadcast(hot_days), _MATCH_KEY)
+        return paired.groupBy(*self._values).agg(F.sum("reading_rows").alias("reading_rows"))
+
+
+@dataclass(frozen=True)
+class Enrichment:
+    """The enriched `rows`, and the `rows_read` of each source, which the same work counted."""
+
+    rows: DataFrame
+    rows_read: dict[str, int]
 
 
 def enrich(
@@ -127,27 +161,44 @@ def enrich(
     columns pass through. A table without its id column counts in its present row order. The
     joined rows are staged in `workspace`, since the medians must be known to finish them.
     """
+    workspace = workspace or Workspace(readings.sparkSession)
+    return enrich_and_count(readings, weather, shares, include_fahrenheit, workspace).rows
+
+
+def enrich_and_count(
+    readings: DataFrame,
+    weather: DataFrame,
+    shares: DataFrame,
+    include_fahrenheit: bool,
+    workspace: Workspace,
+) -> Enrichment:
+    """Like `enrich`, with the number of rows in each of the three tables."""
     require_columns(shares.columns, ["city", "renewable_share"], "the share table")
     readings = with_row_ids(readings, "reading_id")
     weather = with_row_ids(weather, weather_order(weather)[0])
     shares = with_row_ids(shares, "line_no")
-    joined = join_station_days(readings, weather, packed=True)
-    _reject_clashes(joined, shares, ["city"])
-    workspace = workspace or Workspace(readings.sparkSession)
-    station_days, city_shares = side_by_side(
+    for side in _joinable(readings, weather):
+        _reject_clashes(side, shares, ["city"])
+
+    def read_shares() -> tuple[DataFrame, int, Lookup]:
+        lines, count = checkpoint_measured(shares)
+        return lines, count, Lookup(first_shares(lines), ["city"])
+
+    days, (lines, line_count, city_shares) = side_by_side(
         readings.sparkSession,
-        station_days=lambda: workspace.stage(joined, "station-days"),
-        city_shares=lambda: Lookup(first_shares(shares), ["city"]),
+        days=lambda: JoinedDays(readings, weather, workspace),
+        shares=read_shares,
     ).values()
-    medians = _paired_medians(weather_pairings(station_days, weather, city_shares), shares)
+    medians = _paired_medians(days.pairings(city_shares), lines)
     log_event("medians_computed", **medians)
-    rows = fill_missing(city_shares.attach(station_days, spread_by=["reading_id"]), medians)
+    rows = fill_missing(city_shares.attach(days.rows, spread_by=["reading_id"]), medians)
     if include_fahrenheit and "temp_c" in rows.columns:
         rows = with_fahrenheit(rows)
     helpers = {"reading_rows", "weather_rows", "share_lines", "line_no", *weather_order(weather)}
     leading = [name for name in readings.columns if name in rows.columns]
-    names = dict.fromkeys([*leading, *rows.columns])
-    return rows.select(*[quoted(name) for name in names if name not in helpers])
+    names = [quoted(n) for n in dict.fromkeys([*leading, *rows.columns]) if n not in helpers]
+    counts = {"air_quality": days.reading_rows, "weather": days.weather_rows}
+    return Enrichment(rows.select(*names), {**counts, "renewable_shares": line_count})
 
 
 def with_station_meta(readings: DataFrame, stations: DataFrame) -> DataFrame:
@@ -159,6 +210,31 @@ def with_station_meta(readings: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def _joinable(readings: DataFrame, weather: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables without their arrival times, once their columns are known to suit the join."""
+    required = [*weather_order(weather), *STATION_DAY, "city"]
+    require_columns(readings.columns, ["reading_id", *STATION_DAY], "the readings table")
+    require_columns(weather.columns, required, "the weather table")
+    readings, weather = readings.drop("loaded_at"), weather.drop("loaded_at")
+    _reject_clashes(readings, weather, STATION_DAY)
+    return readings, weather
+
+
+def _beside_readings(readings: DataFrame, weather_days: DataFrame) -> DataFrame:
+    """Each station-day's first reading with its row of the keyed `weather_days`."""
+    first = keep_first(_keyed(readings), _MATCH_KEY, ["reading_id"], count_as="reading_rows")
+    derived = {
+        "station_id": F.col("_key.station_id"),
+        "date": F.col("_key.date"),
+        "city": city_or_unknown("city"),
+        "weather_rows": F.coalesce("weather_rows", F.lit(0)),
+    }
+    context = weather_days.drop(*_MATCH_KEY, "weather_rows").columns
+    joined = first.join(weather_days, _MATCH_KEY, "left").withColumns(derived)
+    names = [*readings.columns, *context, "reading_rows", "weather_rows"]
+    return joined.select(*map(quoted, names))
+
+
 def _paired_medians(pairings: DataFrame, shares: DataFrame) -> dict[str, float]:
     of_city = pairings.groupBy("city").agg(F.sum("reading_rows").alias("city_rows"))
     values = measure_values(shares.join(of_city, "city"), ["renewable_share"], F.col("city_rows"))
