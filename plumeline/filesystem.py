@@ -36,9 +36,19 @@ class Location:
         entries = self._files.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def modified_at(self) -> int:
+        return self._files.getFileStatus(self._hadoop_path).getModificationTime()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._hadoop_path)
 
+    def read_text(self) -> str:
+        stream = self._files.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         stream = self._files.create(self._hadoop_path, True)
         try:

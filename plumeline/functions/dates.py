@@ -2,6 +2,8 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +13,9 @@ Days = Collection[date | None]
 _EPOCH = date(1970, 1, 1)
 _GREGORIAN_START = date(1582, 10, 15)
 
+# A scan is given at most this many ranges of days to test its files against.
+_MAX_RANGES = 32
+
 
 def date_literal(day: date | None) -> Column:
     """A date constant, passed as text so that no time zone or old calendar can shift it."""
@@ -23,12 +28,20 @@ def falls_on(days: Days) -> Column:
     listed = F.lit(False)
     if dates:
         listed = day.isNotNull() & _is_among(dates)
-        # The range lets scans skip files, but they compare older dates by the Julian calendar.
+        # Ranges let scans skip files, but they compare older dates by the Julian calendar.
         if dates[0] >= _GREGORIAN_START:
-            listed &= day.between(date_literal(dates[0]), date_literal(dates[-1]))
+            listed &= reduce(or_, [day.between(*map(date_literal, run)) for run in day_runs(dates)])
     return listed | day.isNull() if None in days else listed
 
 
+def day_runs(dates: Collection[date]) -> list[tuple[date, date]]:
+    """The first and last day of each unbroken run; if they are many, short gaps are bridged."""
+    dates = sorted(dates)
+    gaps = [((dates[n] - dates[n - 1]).days, n) for n in range(1, len(dates))]
+    cuts = sorted(n for days, n in sorted(gaps, reverse=True)[: _MAX_RANGES - 1] if days > 1)
+    return [(dates[first], dates[end - 1]) for first, end in zip([0, *cuts], [*cuts, len(dates)])]
+
+
 def falls_outside(dates: Collection[date]) -> Column:
     """A filter for the rows that have a `date`, but none of `dates`."""
     return ~_is_among(dates) if dates else F.col("date").isNotNull()

@@ -1,6 +1,8 @@
 """Reading numbers, dates and names out of loosely typed values."""
 
 import math
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +16,10 @@ _STARTS_WITH_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # A list item: from its first to its last character that is neither white space nor a comma.
 _LIST_ITEM = r"[^,\p{IsWhite_Space}](?:[^,]*[^,\p{IsWhite_Space}])?"
 
-_DATE_LENGTH = len("yyyy-MM-dd")
+ISO_FORMAT = "yyyy-MM-dd"
+
+_DATE_LENGTH = len(ISO_FORMAT)
+_DATE_FIELDS = ISO_FORMAT.split("-")
 
 
 def finite(number: Column) -> Column:
@@ -36,6 +41,26 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(_STARTS_WITH_DATE), prefix.try_cast("date"))
 
 
+def parse_day_in(text: Column, formats: Sequence[str]) -> Column:
+    """Like `parse_day`, by the first of `formats` in which `text` starts with a valid date.
+
+    A format holds yyyy, MM and dd once each, in any order and with any separators.
+    """
+
+    def as_iso(form: str) -> Column:
+        parts = re.split(f"({'|'.join(_DATE_FIELDS)})", form)
+        fields = parts[1::2]
+        if sorted(fields) != sorted(_DATE_FIELDS):
+            raise ValueError(f"the date format {form!r} must hold yyyy, MM and dd once each")
+        pattern = [f"([0-9]{{{len(p)}}})" if p in fields else re.escape(p) for p in parts]
+        pattern, start = rf"\A{''.join(pattern)}", F.substring(text, 1, len(form))
+        reordered = "-".join(f"${fields.index(field) + 1}" for field in _DATE_FIELDS)
+        return F.when(start.rlike(pattern), F.regexp_replace(start, pattern, reordered))
+
+    spellings = [text if form == ISO_FORMAT else as_iso(form) for form in formats]
+    return F.coalesce(*map(parse_day, spellings))
+
+
 def parse_exact_date(text: Column) -> Column:
     """The date if `text` is a valid yyyy-MM-dd and nothing more, else null."""
     return F.when(F.length(text) == _DATE_LENGTH, parse_day(text))

@@ -1,15 +1,18 @@
 """Which days and stations a run covers, for one run or for a whole table of requested runs."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumeline.functions.dates import date_literal, day_count
+from plumeline.functions.dates import date_literal, day_count, day_runs, falls_on
 from plumeline.functions.parsing import parse_day, parse_exact_date, split_names
 from plumeline.operators.joins import Lookup
+from plumeline.sources.cleaning import clean
 
 DEFAULT_WINDOW_DAYS = 14
 
@@ -34,13 +37,23 @@ class DateWindow:
         """The rows dated within the window, whether `date` is typed or still text."""
         day = F.col("date")
         if dict(rows.dtypes)["date"] == "string":
-            # ISO dates sort as text, and unlike the parsed date a text range reaches the scan.
-            rows = rows.where(day >= self.start.isoformat())
-            if self.end < date.max:
-                rows = rows.where(day < (self.end + timedelta(days=1)).isoformat())
-            day = parse_day(day)
+            rows, day = rows.where(self.holds_text()), parse_day(day)
         return rows.where(F.to_date(day).between(date_literal(self.start), date_literal(self.end)))
 
+    def holds_text(self) -> Column:
+        """A first test of text dates: ISO dates sort as text, and a text range reaches the scan."""
+        within = F.col("date") >= self.start.isoformat()
+        if self.end < date.max:
+            within &= F.col("date") < (self.end + timedelta(days=1)).isoformat()
+        return within
+
+
+def typed_days(rows: DataFrame, dates: Collection[date]) -> DataFrame:
+    """The raw or typed `rows` of one or more `dates`, typed. Scans skip the days between them."""
+    if dict(rows.dtypes)["date"] == "string":
+        rows = rows.where(reduce(or_, [DateWindow(*run).holds_text() for run in day_runs(dates)]))
+    return clean(rows).where(falls_on(dates))
+
 
 class StationSelection:
     """The stations named in a comma-separated list, or in the `station_list`s of a table."""

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
+    BinaryType,
     DataType,
     DateType,
     DoubleType,
@@ -20,6 +21,7 @@ CITY_DAY = ["city", "date"]
 
 READING_MEASURES = ["aqi", "co2_ppm"]
 POLLUTANTS = ["pm25", "pm10", "o3"]
+READING_COLUMNS = [*STATION_DAY, *READING_MEASURES, *POLLUTANTS]
 WEATHER_MEASURES = ["temp_c", "humidity", "precip_mm"]
 
 UNKNOWN_CITY = "Unknown"
@@ -36,6 +38,10 @@ class SchemaError(ValueError):
     """A table lacks a column that a job needs, or has one that would be ambiguous."""
 
 
+class UnreadableSourceError(ValueError):
+    """A source exists, but its content is not what its format requires."""
+
+
 def struct_of(**types: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""
     return StructType([StructField(name, kind) for name, kind in types.items()])
@@ -58,8 +64,8 @@ def require_columns(present: Iterable[str], required: Iterable[str], what: str)
 class Table:
     """The declaration of an input table.
 
-    `optional` columns may be absent. `loose` columns are declared as text, because their source
-    does not enforce a type, but may also be stored already typed.
+    `optional` columns may be absent. `loose` columns may be stored as text or already typed,
+    because their sources do not enforce a type.
     """
 
     name: str
@@ -112,6 +118,7 @@ WEATHER = Table(
         loaded_at=TIMESTAMP,
     ),
     optional=("lat", "lon", "temp_f", "humidity", "precip_mm", "loaded_at"),
+    loose=("date",),
 )
 
 API_RESPONSES = Table(
@@ -142,3 +149,7 @@ RUN_REQUESTS = Table(
     "run_requests",
     struct_of(run_id=LONG, run_date=DATE, start_date=TEXT, end_date=TEXT, station_list=TEXT),
 )
+
+DATABASE_FILES = Table(
+    "database_files", struct_of(file_id=LONG, file_name=TEXT, content=BinaryType())
+)

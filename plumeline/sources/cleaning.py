@@ -1,9 +1,11 @@
 """Turning loosely typed rows into typed ones. No row is dropped and nothing is filled."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumeline.functions.parsing import finite, parse_day, parse_number
+from plumeline.functions.parsing import ISO_FORMAT, finite, parse_day, parse_day_in, parse_number
 from plumeline.schemas import POLLUTANTS, READING_MEASURES, WEATHER_MEASURES, quoted
 
 _NUMBERS = {
@@ -40,10 +42,26 @@ def clean(rows: DataFrame) -> DataFrame:
     return rows.withColumns(cleaned_columns(rows))
 
 
-def require_readable_dates(rows: DataFrame) -> None:
-    """Raise a `ValueError` if `clean` would discard a date that is not simply empty."""
+def with_dates_in(rows: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """Read a text `date` by the first of `formats` that fits.
+
+    ISO dates alone are left to `clean`, since as text they can still be compared within a scan.
+    """
+    if list(formats) == [ISO_FORMAT] or dict(rows.dtypes)["date"] != "string":
+        return rows
+    return rows.withColumn("date", parse_day_in(F.col("date"), formats))
+
+
+def has_unreadable_date(formats: Sequence[str] = (ISO_FORMAT,)) -> Column:
+    """Whether a row's `date` is a text that is neither empty nor a date in one of `formats`."""
     text = F.col("date").cast("string")
-    example = rows.where((text != "") & parse_day(text).isNull()).first()
+    is_text = (F.typeof("date") == "string") & text.isNotNull() & (text != "")
+    return is_text & parse_day_in(text, formats).isNull()
+
+
+def require_readable_dates(rows: DataFrame, formats: Sequence[str] = (ISO_FORMAT,)) -> None:
+    """Raise a `ValueError` that shows a row with an unreadable date, if there is one."""
+    example = rows.where(has_unreadable_date(formats)).first()
     if example is not None:
         raise ValueError(f"unreadable date {example.date!r} in {example.asDict()}")
 

@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive a lost executor."""
 
+import logging
 import tempfile
 import uuid
 from typing import Any
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from plumeline.events import log_event
 from plumeline.filesystem import Location
 
+OUTPUT_FOLDER_SETTING = "spark.plumeline.outputDir"
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -32,9 +35,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a query writes: `output_dir` if given, else a new folder in the shared one."""
-    folder = output_dir or new_folder(spark, "output")
-    log_event("output_folder_chosen", path=folder)
+    """Where a query writes: `output_dir`, or else a new folder under `spark.plumeline.outputDir`.
+
+    With neither, the output counts as a trial: it goes to the shared folder, with a warning.
+    """
+    if not output_dir and (parent := spark.conf.get(OUTPUT_FOLDER_SETTING, None)):
+        output_dir = f"{parent.rstrip('/')}/output-{uuid.uuid4().hex}"
+    if output_dir:
+        log_event("output_folder_chosen", path=output_dir)
+        return output_dir
+    folder = new_folder(spark, "output")
+    log_event("output_is_temporary", level=logging.WARNING, path=folder, set=OUTPUT_FOLDER_SETTING)
     return folder
 
 
@@ -61,13 +72,14 @@ class Workspace:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = Location(spark, new_folder(spark, "workspace"))
+        self.path = new_folder(spark, "workspace")
+        self._folder = Location(spark, self.path)
         self._folder.make_folder()
         self._folder.remove_on_exit()
 
     def stage(self, rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
         """Write `rows` as Parquet and return the written table."""
-        path = f"{self._folder.path}/{label}-{uuid.uuid4().hex}"
+        path = f"{self.path}/{label}-{uuid.uuid4().hex}"
         rows.write.parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(path)
 

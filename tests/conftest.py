@@ -4,6 +4,7 @@ import json
 import logging
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -13,6 +14,15 @@ from plumeline.session import session_builder
 from tests.odd_tables import odd_rows
 from tests.support import write_tables
 
+# Tests read only the stages' totals from the event log; these would make it very large.
+_UNLOGGED_EVENTS = [
+    *[f"SparkListener{name}" for name in ("TaskStart", "TaskEnd", "JobStart", "StageSubmitted")],
+    *[
+        f"org.apache.spark.sql.execution.ui.SparkListenerSQL{name}"
+        for name in ("ExecutionStart", "AdaptiveExecutionUpdate")
+    ],
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -23,6 +33,11 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.eventLog.enabled", "true")
+        .config("spark.eventLog.dir", str(tmp_path_factory.mktemp("events")))
+        .config("spark.eventLog.compress", "false")
+        .config("spark.eventLog.rolling.enabled", "false")
+        .config("spark.eventLog.excludedPatterns", ",".join(_UNLOGGED_EVENTS))
         # No result may depend on the zone, so use one that is not UTC and has daylight saving.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         # Nor on the default charset, which is ASCII on cluster machines without a locale.
@@ -71,6 +86,26 @@ def events(caplog) -> Callable[[str], list[dict]]:
     return named
 
 
+@pytest.fixture
+def stage_totals(spark) -> Callable[[str], list[int]]:
+    """A function that returns a task metric's total for each stage since the test began."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
+
+    def written() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return log.stat().st_size
+
+    def totals(metric: str, start: int = written()) -> list[int]:
+        with log.open("rb") as file:
+            file.seek(start)
+            logged = map(json.loads, file.read(written() - start).splitlines())
+        stages = [each["Stage Info"] for each in logged if each["Event"].endswith("StageCompleted")]
+        values = [value for stage in stages for value in stage["Accumulables"]]
+        return [value["Value"] for value in values if value["Name"] == f"internal.metrics.{metric}"]
+
+    return totals
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """A function that changes a session setting until the test ends."""

@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import sqlite3
 from collections.abc import Iterable
+from contextlib import closing
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -40,6 +42,28 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def database_of(
+    rows: list[tuple],
+    table: str = "air_quality (station_id, date, aqi, co2_ppm)",
+    before: str = "",
+    after: str = "",
+) -> bytes:
+    """A SQLite file with one table, and with further statements run `before` and `after` it."""
+    with closing(sqlite3.connect(":memory:")) as database:
+        database.executescript(f"{before}; CREATE TABLE {table}")
+        for row in rows:
+            database.execute(
+                f"INSERT INTO {table.split()[0]} VALUES ({','.join('?' * len(row))})", row
+            )
+        database.executescript(after)
+        return database.serialize()
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    """The data files under a folder. Spark gives every file that it writes a new name."""
+    return set(Path(folder).rglob("part-*"))
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, of all columns or the named ones."""
     selected = frame.select(*columns) if columns else frame

@@ -7,7 +7,13 @@ from urllib.parse import urlparse
 import pytest
 
 from plumeline.concurrency import side_by_side
-from plumeline.workspace import Workspace, checkpoint_measured, shared_folder
+from plumeline.workspace import (
+    OUTPUT_FOLDER_SETTING,
+    Workspace,
+    checkpoint_measured,
+    output_folder,
+    shared_folder,
+)
 
 
 def local_path(uri: str) -> Path:
@@ -29,6 +35,16 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_outputs_have_their_own_setting_and_scratch_is_used_only_with_a_warning(
+    spark, configure, events
+):
+    assert output_folder(spark, None).startswith(shared_folder(spark))
+    configure(OUTPUT_FOLDER_SETTING, "hdfs:///kept/")
+    assert output_folder(spark, None).startswith("hdfs:///kept/output-")
+    assert output_folder(spark, "named") == "named"
+    assert len(events("output_is_temporary")) == 1
+
+
 def test_a_checkpoint_is_counted_as_it_is_written(spark):
     rows, count = checkpoint_measured(spark.range(100).repartition(3).where("id < 40"))
     assert count == rows.count() == 40
