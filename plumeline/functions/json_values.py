@@ -42,13 +42,15 @@ def list_objects(document: Column, key: str, kind: str) -> Column:
     Objects are read as the struct or map type `kind`. Other items, and fields that do not fit, are
     null. Spark treats those like broken syntax, so a list with any is read again item by item.
     """
-    one_by_one = F.transform(
-        _list_items(document, key, "string"),
-        lambda item: F.when(item.startswith("{"), F.from_json(item, kind)),
-    )
+    one_by_one = F.transform(_list_items(document, key, "string"), lambda x: as_object(x, kind))
     return F.coalesce(_list_items(document, key, kind), one_by_one)
 
 
+def as_object(value: Column, kind: str) -> Column:
+    """A value that was read as text, as the struct or map type `kind`; null if it is no object."""
+    return F.from_json(F.when(value.startswith("{"), value), kind)
+
+
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'object', 'array' or 'null'."""
     named = [F.when(value.startswith(start), name) for start, name in _TYPE_BY_START.items()]

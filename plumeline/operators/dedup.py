@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumeline.operators.joins import Lookup
 from plumeline.schemas import quoted
 
 
@@ -37,6 +38,21 @@ def keep_last(
     return _keep_one(F.max_by, rows, keys, order, count_as, packed=False)
 
 
+def drop_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """One row per id, for wide rows of which a few were stored twice.
+
+    The repeated ids are found from the id column alone, and only their rows are shuffled. If they
+    are too many to broadcast, telling the rows apart would take the very shuffle that it saves.
+    """
+    ids = Lookup(rows.groupBy(id_column).count().where("count > 1").select(id_column), [id_column])
+    if ids.is_empty:
+        return rows
+    if not ids.fits_broadcast:
+        return rows.dropDuplicates([id_column])
+    singles, copies = (ids.attach(rows, [], how) for how in ("left_anti", "left_semi"))
+    return singles.union(copies.dropDuplicates([id_column]))
+
+
 def _keep_one(
     pick: Callable[[Column | str, Column | str], Column],
     rows: DataFrame,

@@ -24,15 +24,16 @@ def number_sorted(rows: DataFrame, order: list[str], name: str) -> DataFrame:
 def number_as_stored(rows: DataFrame, name: str) -> DataFrame:
     """Number rows from 1 as they stand in their files, taking the files in name order.
 
-    `rows` must come straight from a reader that does not split files.
+    `rows` must come straight from a file reader.
     """
-    return _number_by_chunk(rows, F.col("_metadata.file_path"), name)
+    block = F.format_string("%s\t%020d", "_metadata.file_path", "_metadata.file_block_start")
+    return _number_by_chunk(rows, block, name)
 
 
 def _number_by_chunk(rows: DataFrame, chunk: Column, name: str) -> DataFrame:
     """Within a chunk, ids are consecutive already; each chunk only needs to be shifted."""
     marked = checkpoint(rows.withColumns({"_chunk": chunk, name: F.monotonically_increasing_id()}))
-    # One row per partition or file is collected and broadcast.
+    # One row per partition or block of a file is collected and broadcast.
     sizes = marked.groupBy("_chunk").agg(F.min(name), F.count("*")).collect()
     chunks, shifts, next_number = [], [], 1
     for chunk_id, first_id, size in sorted(sizes):

@@ -1,10 +1,11 @@
 """Reading CSV files that have a header, doubled quotes and possibly line breaks inside fields."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumeline.operators.numbering import number_as_stored
-from plumeline.schemas import Table, require_columns
+from plumeline.schemas import Table, UnreadableSourceError, require_columns
 
 CSV_DIALECT = {
     "header": True,
@@ -20,6 +21,10 @@ _READ_OPTIONS = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False}
 # Unicode noncharacter, which is reserved for such uses.
 _UNUSED_TEXT = "\ufdd0"
 
+# A whole record: each field is quoted, with its inner quotes doubled, or starts with no quote.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_RECORD = rf"\A\uFEFF?+{_FIELD}(?:,{_FIELD})*+\z"
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back exactly what `write_csv` wrote, telling empty texts from nulls."""
@@ -31,13 +36,43 @@ def read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read an input table from CSV with its declared types; empty fields become null.
 
     Columns are matched by the header. A file without the table's id column gets its rows numbered
-    in file order, since "the first row" of a repeated key must mean something.
+    in file order, since "the first row" of a repeated key must mean something. A quote that is
+    never closed would swallow the lines after it, and raises an `UnreadableSourceError`. Files are
+    split among tasks unless some field holds a line break.
     """
     id_column = table.id_column
-    header = spark.read.options(**_READ_OPTIONS).csv(path).schema
+    options = {**_READ_OPTIONS, "multiLine": _has_line_breaks_in_fields(spark, path)}
+    header = spark.read.options(**options).csv(path).schema
     required = [name for name in table.required if name != id_column]
     require_columns(header.names, required, f"{table.name} at {path}")
-    declared = {field.name: field for field in table.schema}
+    declared = {field.name: field for field in table.schema if field.name not in table.loose}
     schema = StructType([declared.get(field.name, field) for field in header])
-    rows = spark.read.options(**_READ_OPTIONS).schema(schema).csv(path)
+    rows = spark.read.options(**options).schema(schema).csv(path)
     return rows if id_column in rows.columns else number_as_stored(rows, id_column)
+
+
+def _has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
+    """Whether any record spans lines. Raises if its quotes do not make it a proper record.
+
+    A line starts inside a field if an odd number of quotes comes before it. With such fields closed
+    at the ends of the line, every line must look like a whole record.
+    """
+    line = F.col("value")
+    lines = spark.read.text(path).select(
+        line,
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+    )
+    quoting = lines.where(line.contains('"'))
+    if quoting.where(~line.rlike(_RECORD)).isEmpty():
+        return False
+
+    in_order, quotes = Window.partitionBy("file").orderBy("place"), F.regexp_count(line, F.lit('"'))
+    ends_inside = F.sum(quotes).over(in_order) % 2
+    starts_inside = (ends_inside + quotes) % 2
+    opening, closing = (F.repeat(F.lit('"'), n.cast("int")) for n in (starts_inside, ends_inside))
+    stays_open = (ends_inside == 1) & F.lead(line).over(in_order).isNull()
+    is_broken = stays_open | ~F.concat(opening, line, closing).rlike(_RECORD)
+    if broken := quoting.withColumn("is_broken", is_broken).where("is_broken").first():
+        raise UnreadableSourceError(f"unclosed quote in {broken.file} near {broken.value[:200]!r}")
+    return True

@@ -1,55 +1,108 @@
-"""Taking each day from the first of several sources that has it."""
+"""Falling back from one source to the next when it is absent, empty or unreadable.
+
+Sources are given as readers by name, best first. Each is read through once before it counts, with
+nothing written, so one that breaks halfway is skipped whole instead of failing the job later. Every
+skipped source is logged with the reason. A failure that is not the source's own is raised.
+"""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from plumeline.events import log_event
-from plumeline.functions.dates import falls_outside
-from plumeline.operators.days import distinct_days
+from plumeline.functions.dates import falls_on, falls_outside
 from plumeline.operators.stacking import stack
-from plumeline.schemas import SchemaError
-from plumeline.workspace import Workspace
+from plumeline.schemas import SchemaError, UnreadableSourceError
+
+Readers = Mapping[str, Callable[[], DataFrame]]
+
+# Spark's error conditions for input files, and what each says about a source.
+_READ_CONDITIONS = {
+    "PATH_NOT_FOUND": "absent",
+    "UNABLE_TO_INFER_SCHEMA": "empty",
+    "FAILED_READ_FILE": "unreadable",
+    "CANNOT_READ_FILE_FOOTER": "unreadable",
+}
 
 
 class NoUsableSourceError(RuntimeError):
     """Every source is absent, empty or unreadable."""
 
 
-def first_source_per_day(
-    sources: Mapping[str, Callable[[], DataFrame]], workspace: Workspace
-) -> DataFrame:
+class _EmptySourceError(Exception):
+    """A source has no rows."""
+
+
+def first_source_per_day(sources: Readers, scratch: str) -> DataFrame:
     """All rows of each date from the first source that has any, with its name in `source`.
 
-    `sources` maps names to readers, best first. A source's rows are staged before they count, so
-    one that breaks halfway through is skipped as a whole instead of failing the caller later.
-    Rows without a date are left out. Every skipped source is logged with the reason.
+    Rows without a date are left out. `scratch` is the folder for intermediate results; a failure
+    to read from there is never blamed on a source.
     """
     taken: list[DataFrame] = []
     covered: list[date] = []
     skipped: dict[str, str] = {}
     for name, read in sources.items():
-        try:
+        with _skipping_if_unusable(name, skipped, scratch):
             rows = read()
-            staged = workspace.stage(rows.where(falls_outside(covered)), "days")
-            days = distinct_days(staged)
-            if days or not rows.isEmpty():
-                taken.append(staged.select(F.lit(name).alias("source"), "*"))
-                covered += days
-                log_event("source_used", source=name, days=len(days))
-                continue
-            skipped[name], detail = "empty", "it has no rows"
-        except (PySparkException, Py4JJavaError, OSError, SchemaError) as error:
-            skipped[name] = "absent" if isinstance(error, FileNotFoundError) else "unreadable"
-            detail = " ".join(str(error).splitlines()[:2])
-        log_event(
-            "source_skipped", level=logging.WARNING, source=name, reason=skipped[name], why=detail
-        )
+            days = _read_through(rows.where(falls_outside(covered)), F.collect_set("date"))
+            if not days and rows.isEmpty():
+                raise _EmptySourceError("it has no rows")
+            taken.append(rows.where(falls_on(days)).select(F.lit(name).alias("source"), "*"))
+            covered += days
+            log_event("source_used", source=name, days=len(days))
     if not taken:
         raise NoUsableSourceError(f"no source has any row: {skipped}")
     return stack(*taken)
+
+
+def first_source_with_rows(sources: Readers, scratch: str) -> DataFrame:
+    """The whole of the first source that has any row."""
+    skipped: dict[str, str] = {}
+    for name, read in sources.items():
+        with _skipping_if_unusable(name, skipped, scratch):
+            rows = read()
+            if not (count := _read_through(rows, F.count("*"))):
+                raise _EmptySourceError("it has no rows")
+            log_event("source_used", source=name, rows=count)
+            return rows
+    raise NoUsableSourceError(f"no source has any row: {skipped}")
+
+
+def _read_through(rows: DataFrame, measure: Column):
+    """Decode every value of `rows`, keeping nothing but one aggregate."""
+    observation = Observation()
+    rows.observe(observation, measure.alias("value")).write.format("noop").mode("append").save()
+    return observation.get["value"]
+
+
+@contextmanager
+def _skipping_if_unusable(name: str, skipped: dict[str, str], scratch: str) -> Iterator[None]:
+    try:
+        yield
+    except Exception as error:
+        if not (reason := _reason_to_skip(error, scratch)):
+            raise
+        skipped[name], detail = reason, " ".join(str(error).splitlines()[:2])
+        log_event("source_skipped", level=logging.WARNING, source=name, reason=reason, why=detail)
+
+
+def _reason_to_skip(error: Exception, scratch: str) -> str | None:
+    """'absent', 'empty' or 'unreadable' if the error says so about a source, else nothing."""
+    if isinstance(error, _EmptySourceError):
+        return "empty"
+    if isinstance(error, FileNotFoundError):
+        return "absent"
+    if isinstance(error, (SchemaError, UnreadableSourceError)):
+        return "unreadable"
+    scratch_name = scratch.rpartition("/")[2]
+    if isinstance(error, (PySparkException, Py4JJavaError)) and scratch_name not in str(error):
+        reasons = [why for condition, why in _READ_CONDITIONS.items() if condition in str(error)]
+        return reasons[0] if reasons else None
+    return None

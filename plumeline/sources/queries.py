@@ -7,15 +7,18 @@ from plumeline.events import log_event
 from plumeline.schemas import (
     AIR_QUALITY,
     API_RESPONSES,
+    DATABASE_FILES,
+    READING_COLUMNS,
     RENEWABLE_SHARES,
     STATION_DAY,
     WEATHER_MEASURES,
 )
 from plumeline.sinks.files import write_csv
-from plumeline.sources.cleaning import clean, require_readable_dates
+from plumeline.sources.cleaning import clean, cleaned_columns, require_readable_dates
 from plumeline.sources.csv_files import read_csv_table
 from plumeline.sources.fallback import first_source_per_day
-from plumeline.sources.responses import api_weather, ingest_responses
+from plumeline.sources.responses import EXPECTED_MAX_RECORDS, ingest_responses
+from plumeline.sources.sqlite import scan_databases
 from plumeline.sources.tables import load_weather, read_table
 from plumeline.workspace import Workspace, output_folder
 
@@ -32,6 +35,19 @@ def load_air_quality_table(spark: SparkSession, data_dir: str, strict: bool = Fa
     return clean(stored).drop("loaded_at")
 
 
+def scan_sql_table(
+    spark: SparkSession, data_dir: str, table: str = AIR_QUALITY.name, strict: bool = False
+) -> DataFrame:
+    """The readings in the offices' SQLite files, each with its `file_id` and `position` there.
+
+    Numbers are typed, and dates stay text, as their format differs between files. A bad file is
+    skipped and logged, or with `strict` raises.
+    """
+    files = read_table(spark, data_dir, DATABASE_FILES)
+    rows = scan_databases(files, AIR_QUALITY, table, strict, columns=READING_COLUMNS).rows
+    return rows.withColumns(cleaned_columns(rows.drop("date"))).drop("file_name")
+
+
 def load_renewable_share_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -43,17 +59,25 @@ def load_renewable_share_csv(
     return clean(lines)
 
 
-def ingest_api_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all successful responses as weather rows; failed responses are logged."""
-    responses = read_table(spark, data_dir, API_RESPONSES)
-    return ingest_responses(responses, Workspace(spark)).weather
+def ingest_api_weather(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The records of all successful responses as weather rows; failed responses are logged.
+
+    The elements of a response after its first 5,000 are counted, and set aside in `output_dir`.
+    """
+    return _expected_records(spark, data_dir, output_dir, Workspace(spark))
 
 
-def source_fallback(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
+def source_fallback(
+    spark: SparkSession, data_dir: str, cache_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Each day's weather from the cache, else from the stored table, else from the responses.
 
-    The cache is a second data folder, by default `<data_dir>/cache`, and need not exist.
+    The cache is a second data folder, by default `<data_dir>/cache`, and need not exist. The
+    responses give the rows of `ingest_api_weather`.
     """
+    workspace = Workspace(spark)
     values = [*STATION_DAY, "city", "lat", "lon", *WEATHER_MEASURES]
 
     def stored_in(folder: str) -> DataFrame:
@@ -61,7 +85,7 @@ def source_fallback(spark: SparkSession, data_dir: str, cache_dir: str | None =
         return load_weather(spark, folder).select(*ids, *values)
 
     def from_responses() -> DataFrame:
-        records = api_weather(read_table(spark, data_dir, API_RESPONSES))
+        records = _expected_records(spark, data_dir, output_dir, workspace)
         return records.select(F.col("response_id").alias("source_id"), "position", *values)
 
     sources = {
@@ -69,4 +93,12 @@ def source_fallback(spark: SparkSession, data_dir: str, cache_dir: str | None =
         "stored": lambda: stored_in(data_dir),
         "api": from_responses,
     }
-    return first_source_per_day(sources, Workspace(spark))
+    return first_source_per_day(sources, workspace.path)
+
+
+def _expected_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None, workspace: Workspace
+) -> DataFrame:
+    responses = read_table(spark, data_dir, API_RESPONSES)
+    ingested = ingest_responses(responses, workspace, EXPECTED_MAX_RECORDS)
+    return ingested.set_overflow_aside(f"{output_folder(spark, output_dir)}/records_over_limit")

@@ -4,19 +4,30 @@ A body is a list of records, or an object with that list under `results`.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from plumeline.events import log_event
-from plumeline.functions.json_values import as_text, is_json, list_objects, tag_strings, unquoted
+from plumeline.functions.json_values import (
+    as_object,
+    as_text,
+    is_json,
+    list_objects,
+    tag_strings,
+    unquoted,
+)
 from plumeline.functions.parsing import city_or_unknown, first_non_empty, parse_day, parse_number
+from plumeline.operators.dedup import drop_copies
 from plumeline.operators.partitioning import use_all_cores
+from plumeline.sinks.files import write_parquet
 from plumeline.workspace import Workspace
 
-# Only this many elements of a response count as weather; a longer list is reported as 'over_cap'.
-MAX_RECORDS = 5000
+# The longest list that the service is expected to send. Readers take every record, unless a job
+# passes this as `max_records` to have the rest of a longer list set aside.
+EXPECTED_MAX_RECORDS = 5000
 
 HTTP_OK = 200
 
@@ -27,23 +38,29 @@ FAILURES = ("no_answer", "http_error", "not_json", "unexpected_shape", "empty",
 # that a bad field spoils no other.
 _PROVIDER_RECORD = """struct<
     _location string, _station_id string, _city string, _place string,
-    _coordinates struct<_latitude string, _longitude string>,
-    _date struct<_utc string>,
-    _temperature string, _humidity string, _precipitation string
+    _coordinates string, _date string, _temperature string, _humidity string, _precipitation string
 >"""
 
 
 @dataclass(frozen=True)
 class Ingested:
-    """The `weather` rows of some responses, and the `unusable` responses with their `failure`."""
+    """The `weather` rows of some responses, and the `unusable` responses with their `failure`.
+
+    `overflow` holds the weather rows beyond `max_records`, if there was such a limit.
+    """
 
     weather: DataFrame
     unusable: DataFrame
+    overflow: DataFrame | None
 
+    def set_overflow_aside(self, path: str) -> DataFrame:
+        """Write any overflow to `path`, and return the weather rows that count."""
+        if self.overflow is not None:
+            write_parquet(self.overflow, path)
+        return self.weather
 
-def parse_responses(
-    responses: DataFrame, record_type: str = "struct<>", max_records: int = MAX_RECORDS
-) -> DataFrame:
+
+def parse_responses(responses: DataFrame, record_type: str = "struct<>") -> DataFrame:
     """One row per response, with its `outcome` and with `elements` in place of `body`.
 
     `elements` is the body's whole list, or null if there is none. Its objects are tagged JSON read
@@ -53,7 +70,7 @@ def parse_responses(
     outcome = (
         F.when(status.isNull(), "no_answer")
         .when(status != HTTP_OK, "http_error")
-        .when(size > max_records, "over_cap")
+        .when(size > EXPECTED_MAX_RECORDS, "over_cap")
         .when(size > 0, "ok")
         .when(size == 0, "empty")
         .when(is_json(body), "unexpected_shape")
@@ -61,7 +78,7 @@ def parse_responses(
     )
     answered = responses.withColumn("body", F.when(status == HTTP_OK, body))
     return (
-        use_all_cores(answered.dropDuplicates(["response_id"]), scan=responses)
+        use_all_cores(drop_copies(answered, "response_id"), scan=responses)
         .withColumn("body", tag_strings(body))
         .withColumn("elements", list_objects(body, "results", record_type))
         .withColumn("outcome", outcome)
@@ -69,22 +86,26 @@ def parse_responses(
     )
 
 
-def response_records(responses: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
+def response_records(responses: DataFrame) -> DataFrame:
     """A weather row for each record, and a row with a `failure` for each response without any.
 
     `position` is the record's place in its list, from 1. A record without a timestamp belongs to
     the first day that was asked for. Missing measures stay null, and zero is a value.
     """
     numbered = F.transform(
-        F.slice("elements", 1, max_records),
+        "elements",
         lambda record, index: F.struct((index + 1).alias("position"), record.alias("record")),
     )
     objects = F.inline_outer(F.filter(numbered, lambda element: element.record.isNotNull()))
-    parsed = parse_responses(responses, _PROVIDER_RECORD, max_records)
-    records = parsed.select("response_id", "date_from", "outcome", objects)
+    nested = {
+        "place": as_object(F.col("record._coordinates"), "_latitude string, _longitude string"),
+        "time": as_object(F.col("record._date"), "_utc string"),
+    }
+    parsed = parse_responses(responses, _PROVIDER_RECORD)
+    records = parsed.select("response_id", "date_from", "outcome", objects).withColumns(nested)
     numbers = {
-        "lat": F.col("record._coordinates._latitude"),
-        "lon": F.col("record._coordinates._longitude"),
+        "lat": F.col("place._latitude"),
+        "lon": F.col("place._longitude"),
         "temp_c": F.col("record._temperature"),
         "humidity": F.col("record._humidity"),
         "precip_mm": F.col("record._precipitation"),
@@ -92,7 +113,7 @@ def response_records(responses: DataFrame, max_records: int = MAX_RECORDS) -> Da
     texts = {
         "station_id": _first_text("record._location", "record._station_id"),
         "city": _first_text("record._city", "record._place"),
-        "stamp": as_text(F.col("record._date._utc")),
+        "stamp": as_text(F.col("time._utc")),
         **{name: unquoted(value) for name, value in numbers.items()},
     }
     stamp, outcome = F.col("stamp"), F.col("outcome")
@@ -109,34 +130,51 @@ def response_records(responses: DataFrame, max_records: int = MAX_RECORDS) -> Da
 
 
 def api_weather(responses: DataFrame) -> DataFrame:
-    """The weather rows of `responses`, for a plan that reads them once."""
-    return _split(response_records(responses)).weather
+    """All weather rows of `responses`, for a plan that reads them once."""
+    return _split(response_records(responses), None).weather
 
 
-def ingest_responses(responses: DataFrame, workspace: Workspace) -> Ingested:
-    """Parse `responses` once into `workspace`, and log what they gave."""
+def ingest_responses(
+    responses: DataFrame,
+    workspace: Workspace,
+    max_records: int | None = None,
+    select: Callable[[DataFrame], DataFrame] = lambda records: records,
+) -> Ingested:
+    """Parse `responses` once, log what they gave, and stage what the filter `select` keeps.
+
+    With `max_records`, the later elements of a longer list are counted and kept apart.
+    """
     failure = F.col("failure")
     observation = Observation()
     records = response_records(responses).observe(
         observation,
         F.count("position").alias("records"),
+        F.count_if(_is_beyond(max_records)).alias("overflow"),
         *[F.count_if(failure == name).alias(name) for name in FAILURES],
     )
-    staged = workspace.stage(records, "records")
+    staged = workspace.stage(select(records), "records")
     counts = observation.get
-    log_event("responses_ingested", records=counts["records"])
+    log_event("responses_ingested", records=counts["records"] - counts["overflow"])
+    if overflow := counts["overflow"]:
+        log_event("records_over_limit", level=logging.WARNING, records=overflow, limit=max_records)
     if failures := {name: counts[name] for name in FAILURES if counts[name]}:
         log_event("responses_without_records", level=logging.WARNING, **failures)
-    return _split(staged)
+    return _split(staged, max_records)
 
 
-def _split(records: DataFrame) -> Ingested:
+def _split(records: DataFrame, max_records: int | None) -> Ingested:
     failed = F.col("failure").isNotNull()
+    weather = records.where(~failed).drop("failure")
     return Ingested(
-        weather=records.where(~failed).drop("failure"),
+        weather=weather.where(~_is_beyond(max_records)),
         unusable=records.where(failed).select("response_id", "failure"),
+        overflow=None if max_records is None else weather.where(_is_beyond(max_records)),
     )
 
 
+def _is_beyond(max_records: int | None) -> Column:
+    return F.lit(False) if max_records is None else F.col("position") > max_records
+
+
 def _first_text(*fields: str) -> Column:
     return first_non_empty(*[as_text(F.col(field)) for field in fields])

@@ -1,14 +1,21 @@
-"""Reading a table out of SQLite files, such as those that field gateways keep.
+"""Reading a table or view out of SQLite files, such as those that local offices keep.
 
-Spark ships no connector for SQLite. Each file is cut into ranges of its `rowid`, and tasks read
-the ranges side by side, so the files must lie on a file system that every executor has mounted.
+Spark ships no connector for SQLite. One pass inspects each file in a task of its own, and cuts its
+rows into equal pieces; a second reads the pieces side by side. The files may be the `content` of a
+table, or lie on a file system that every executor has mounted.
+
+SQLite lets any column hold any value. Text is taken as it is, a number as its shortest exact
+decimal, and a blob as null; what then does not fit a declared type becomes null too.
 """
 
 import glob
+import logging
+import math
 import sqlite3
 import sys
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
+from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
 
@@ -16,104 +23,229 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from plumeline.schemas import DOUBLE, LONG, TEXT, Table, require_columns, struct_of
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from plumeline.events import log_event
+from plumeline.functions.parsing import parse_number
+from plumeline.operators.joins import Lookup
+from plumeline.operators.partitioning import spread
+from plumeline.schemas import (
+    DOUBLE,
+    LONG,
+    TEXT,
+    SchemaError,
+    Table,
+    UnreadableSourceError,
+    struct_of,
+)
 
 SQLITE_SUFFIXES = (".db", ".sqlite", ".sqlite3")
 
+# Where a row came from. `position` is its place in the table's or view's own order, from 1.
+ORIGIN = ["file_id", "file_name", "position"]
+
 BYTES_PER_TASK = 64 * 1024 * 1024
 
 _ROWS_PER_BATCH = 10_000
+_POSITION_BITS = 40
+_LACKS_COLUMNS = "it lacks the required columns"
 
-# The row id holds the file's number above these bits, and the rowid within them.
-_ROWID_BITS = 40
+# A piece starts at a rowid if the table has them, and otherwise by skipping the rows before it.
+_INSPECTION = """
+    file_id long, problem string, columns array<string>,
+    pieces array<struct<before: long, rows: long, first_rowid: long>>
+"""
 
 # Ship this module's task code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+@dataclass(frozen=True)
+class DatabaseScan:
+    """The `rows` of all readable files with their `ORIGIN`, and the `skipped` files' `problem`."""
+
+    rows: DataFrame
+    skipped: DataFrame
+
+
+def database_paths(spark: SparkSession, pattern: str) -> DataFrame:
+    """The files that match a glob `pattern`, in name order, as `scan_databases` takes them."""
+    paths = sorted(str(Path(path).resolve()) for path in glob.glob(pattern))
+    if not paths:
+        raise FileNotFoundError(f"no SQLite file matches {pattern}")
+    listed = pa.table({"file_id": range(len(paths)), "file_name": paths})
+    return spread(spark.createDataFrame(listed), "file_id")
+
+
 def read_sqlite(
-    spark: SparkSession, pattern: str, table: Table, bytes_per_task: int = BYTES_PER_TASK
+    spark: SparkSession,
+    pattern: str,
+    table: Table,
+    stored_as: str | None = None,
+    bytes_per_task: int = BYTES_PER_TASK,
 ) -> DataFrame:
-    """All rows of the table named `table.name` in the files that match the glob `pattern`.
-
-    SQLite lets any column hold any value, so a value that does not fit its declared type becomes
-    null; undeclared columns pass through as text. If the table lacks its id column, rows are
-    numbered in stored order, taking the files in name order.
+    """All rows of a table in the files that match the glob `pattern`; a bad file raises."""
+    scan = scan_databases(database_paths(spark, pattern), table, stored_as, True, bytes_per_task)
+    return with_stored_order(scan.rows, table).drop(*ORIGIN)
+
+
+def with_stored_order(rows: DataFrame, table: Table) -> DataFrame:
+    """Scanned rows with the table's id column; where files have none, ids follow their order."""
+    stored_order = F.col("file_id").cast("decimal(20)") * (1 << _POSITION_BITS) + F.col("position")
+    if table.id_column in rows.columns:
+        return rows.withColumn(table.id_column, F.coalesce(table.id_column, stored_order))
+    return rows.select(stored_order.alias(table.id_column), "*")
+
+
+def scan_databases(
+    files: DataFrame,
+    table: Table,
+    stored_as: str | None = None,
+    strict: bool = False,
+    bytes_per_task: int = BYTES_PER_TASK,
+    columns: list[str] | None = None,
+) -> DatabaseScan:
+    """Read the table or view `stored_as`, by default `table.name`, out of all `files`.
+
+    A file has a `file_id` and a `file_name`, which is its path unless there is also a `content`.
+    One that is no sound database, or lacks the table or a required column, is skipped whole, or
+    with `strict` raises an error that names it. The rows have the given `columns`, by default all
+    that any file has; those that their own file lacks are null.
     """
-    files = sorted(str(Path(path).resolve()) for path in glob.glob(pattern))
-    if not files:
-        raise FileNotFoundError(f"no SQLite file matches {pattern}")
-    stored = _column_names(files[0], table.name)
-    id_column = table.id_column
-    required = [name for name in table.required if name != id_column]
-    require_columns(stored, required, f"{table.name} in {files[0]}")
-
-    declared = {field.name: field.dataType for field in table.schema if field.name in stored}
-    numbers = {name: kind for name, kind in declared.items() if kind in (LONG, DOUBLE)}
-    schema = struct_of(_row=LONG, **{name: numbers.get(name, TEXT) for name in stored})
-    kinds = {field.name: field.dataType.simpleString() for field in schema[1:]}
-    pieces = [
-        (number, path, piece, count)
-        for number, path in enumerate(files)
-        for count in [Path(path).stat().st_size // bytes_per_task + 1]
-        for piece in range(count)
-    ]
-    tasks = spark.range(len(pieces), numPartitions=len(pieces))
-    rows = tasks.mapInArrow(partial(_read_pieces, pieces, table.name, kinds), schema)
-    typed = rows.withColumns({name: F.col(name).try_cast(kind) for name, kind in declared.items()})
-    return typed.drop("_row") if id_column in stored else typed.withColumnRenamed("_row", id_column)
-
-
-def _read_pieces(
-    pieces: list[tuple[int, str, int, int]],
-    table: str,
-    kinds: dict[str, str],
-    tasks: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    values = ", ".join(_typed_value(name, kind) for name, kind in kinds.items())
-    query = f"SELECT ? + rowid, {values} FROM {_quoted(table)} WHERE rowid BETWEEN ? AND ?"
-    arrow = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
-    schema = pa.schema({"_row": pa.int64(), **{name: arrow[kind] for name, kind in kinds.items()}})
-    for batch in tasks:
-        for task in batch.column("id").to_pylist():
-            number, path, piece, count = pieces[task]
-            with _connect(path) as database:
-                bounds = _rowid_range(database, table, piece, count)
-                cursor = database.execute(query, (number << _ROWID_BITS, *bounds))
-                while rows := cursor.fetchmany(_ROWS_PER_BATCH):
-                    yield pa.record_batch(list(zip(*rows)), schema=schema)
-
-
-def _rowid_range(
-    database: sqlite3.Connection, table: str, piece: int, count: int
-) -> tuple[int, int]:
-    first, last = (
-        database.execute(f"SELECT {end}(rowid) FROM {_quoted(table)}").fetchone()[0] or 0
-        for end in ("min", "max")
-    )
-    span = last - first + 1
-    return first + span * piece // count, first + span * (piece + 1) // count - 1
-
-
-def _typed_value(name: str, kind: str) -> str:
-    column = _quoted(name)
-    if kind == "string":
-        # A plain cast would cut a stored floating-point number to 15 digits.
-        exact = f"CASE typeof({column}) WHEN 'real' THEN quote({column}) ELSE {column} END"
-        return f"CAST({exact} AS TEXT)"
-    number = f"CAST({column} AS {'INTEGER' if kind == 'bigint' else 'REAL'})"
-    return f"CASE WHEN {column} = {number} THEN {number} END"
-
-
-def _column_names(path: str, table: str) -> list[str]:
-    with _connect(path) as database:
-        described = database.execute(f"SELECT * FROM {_quoted(table)} LIMIT 0").description
-    return [column[0] for column in described]
-
-
-def _connect(path: str) -> closing:
-    return closing(sqlite3.connect(f"{Path(path).as_uri()}?mode=ro", uri=True))
+    files = files.select("file_id", "file_name", *{"content"}.intersection(files.columns))
+    stored_as = stored_as or table.name
+    required = [name for name in table.required if name != table.id_column]
+    inspect = partial(_inspect, stored_as, required, bytes_per_task)
+    inspected = Lookup(_map_files(files, inspect, StructType.fromDDL(_INSPECTION)), ["file_id"])
+
+    judged = inspected.attach(files, spread_by=["file_id"])
+    skipped = judged.where(F.col("problem").isNotNull()).select("file_id", "file_name", "problem")
+    if bad_files := inspected.rows.where(F.col("problem").isNotNull()).count():
+        first = skipped.orderBy("file_id").first()
+        why = f"{stored_as} in {first.file_name} cannot be read: {first.problem}"
+        if strict:
+            raise (SchemaError if _LACKS_COLUMNS in first.problem else UnreadableSourceError)(why)
+        log_event("database_files_skipped", level=logging.WARNING, files=bad_files, first=why)
+
+    if columns is None:
+        found = {row[0] for row in inspected.rows.select(F.explode("columns")).distinct().collect()}
+        declared = [name for name in table.schema.names if name in found or name in required]
+        columns = [*declared, *sorted(found.difference(declared, ORIGIN))]
+    pieces = spread(judged.select(*files.columns, F.inline("pieces")), "file_id", "before")
+    schema = struct_of(file_id=LONG, file_name=TEXT, position=LONG, **dict.fromkeys(columns, TEXT))
+    texts = _map_files(pieces, partial(_read_piece, stored_as, columns), schema)
+    typed = {
+        field.name: parse_number(F.col(field.name))
+        if field.dataType == DOUBLE
+        else F.col(field.name).try_cast(field.dataType)
+        for field in table.schema
+        if field.name in columns and field.name not in table.loose
+    }
+    return DatabaseScan(texts.withColumns(typed), skipped)
+
+
+def _map_files(files: DataFrame, function, schema: StructType) -> DataFrame:
+    """Call `function` with each row as a dict; it yields lists of the columns of `schema`."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                for columns in function(batch.slice(row, 1).to_pylist()[0]):
+                    yield pa.record_batch(columns, schema=arrow_schema)
+
+    return files.mapInArrow(run, schema)
+
+
+def _inspect(table: str, required: list[str], bytes_per_task: int, file: dict) -> Iterator[list]:
+    problem = columns = pieces = None
+    try:
+        with _opened(file) as (database, size):
+            found = _column_names(database, table)
+            if missing := [name for name in required if name not in found]:
+                problem = f"{_LACKS_COLUMNS} {missing}; it has {found}"
+            elif size % _value(database, "PRAGMA page_size"):
+                problem = "it is cut off"
+            elif (damage := _value(database, "PRAGMA quick_check(1)")) != "ok":
+                problem = f"it is damaged: {damage}"
+            else:
+                columns, pieces = found, list(_cut(database, table, size // bytes_per_task + 1))
+    except sqlite3.DatabaseError as error:
+        problem = str(error)
+    yield [[file["file_id"]], [problem], [columns], [pieces]]
+
+
+def _cut(database: sqlite3.Connection, table: str, count: int) -> Iterator[tuple]:
+    """At most `count` pieces with equally many rows, however far apart their rowids are."""
+    source = f"{_quoted(table)} AS stored NOT INDEXED"
+    total = _value(database, f"SELECT count(*) FROM {source}")
+    rows = max(1, math.ceil(total / count))
+    rowid = None
+    if _has_rowid(database, table):
+        rowid = _value(database, f"SELECT min(rowid) FROM {source}")
+    for before in range(0, total, rows):
+        if before and rowid is not None:
+            ahead = f"SELECT rowid FROM {source} WHERE rowid >= ? ORDER BY rowid LIMIT 1 OFFSET ?"
+            rowid = _value(database, ahead, rowid, rows)
+        yield before, rows, rowid
+
+
+def _read_piece(table: str, columns: list[str], piece: dict) -> Iterator[list]:
+    with _opened(piece) as (database, _):
+        stored = _column_names(database, table)
+        # SQLite would take an unknown name for a text, unless it is qualified.
+        values = ", ".join(f"stored.{_quoted(n)}" if n in stored else "NULL" for n in columns)
+        query = f"SELECT {values} FROM {_quoted(table)} AS stored NOT INDEXED "
+        if piece["first_rowid"] is None:
+            query += "LIMIT :rows OFFSET :before"
+        else:
+            query += "WHERE rowid >= :first_rowid ORDER BY rowid LIMIT :rows"
+        cursor, position = database.execute(query, piece), piece["before"] + 1
+        while rows := cursor.fetchmany(_ROWS_PER_BATCH):
+            origin = [[piece[name]] * len(rows) for name in ("file_id", "file_name")]
+            texts = [[*map(_as_text, column)] for column in zip(*rows)]
+            yield [*origin, range(position, position + len(rows)), *texts]
+            position += len(rows)
+
+
+def _as_text(value: object) -> str | None:
+    return None if value is None or isinstance(value, bytes) else str(value)
+
+
+def _has_rowid(database: sqlite3.Connection, table: str) -> bool:
+    kind = "SELECT type = 'table' AND NOT wr FROM pragma_table_list(?)"
+    return bool(_value(database, kind, table)) and "rowid" not in _column_names(database, table)
+
+
+def _column_names(database: sqlite3.Connection, table: str) -> list[str]:
+    """In lower case, as SQLite does not tell names apart by case."""
+    described = database.execute(f"SELECT * FROM {_quoted(table)} LIMIT 0").description
+    return [column[0].lower() for column in described]
+
+
+def _value(database: sqlite3.Connection, query: str, *parameters: object):
+    return database.execute(query, parameters).fetchone()[0]
+
+
+@contextmanager
+def _opened(file: dict) -> Iterator[tuple[sqlite3.Connection, int]]:
+    """A connection to the file, and its size."""
+    is_inline, path = "content" in file, Path(file["file_name"] or "")
+    if is_inline and not file["content"]:
+        raise sqlite3.DatabaseError("it has no content")
+    address = ":memory:" if is_inline else f"{path.as_uri()}?mode=ro"
+    size = len(file["content"]) if is_inline else path.stat().st_size
+    with closing(sqlite3.connect(address, uri=True)) as database:
+        if is_inline:
+            database.deserialize(_without_write_ahead_log(file["content"]))
+        database.text_factory = partial(bytes.decode, errors="replace")
+        yield database, size
+
+
+def _without_write_ahead_log(content: bytes) -> bytes:
+    """A database in memory cannot be in WAL mode, which two bytes of its header declare."""
+    return content[:18] + b"\1\1" + content[20:] if content[18:20] == b"\2\2" else content
 
 
 def _quoted(name: str) -> str:

@@ -2,6 +2,7 @@
 
 import json
 
+from plumeline import DateWindow
 from plumeline.quality.service import field_profile, request_outcomes
 from plumeline.sources.responses import api_weather, ingest_responses
 from plumeline.workspace import Workspace
@@ -50,6 +51,20 @@ def test_the_last_value_of_a_repeated_key_counts(spark):
     assert rows_of(weather, "station_id", "humidity", "temp_c") == [("B", 1.0, None)]
 
 
+def test_a_repeated_nested_field_counts_by_its_last_value_whatever_its_type(spark):
+    nested = '"date": {"utc": "2025-03-09"}'
+    weather = api_weather(responses(spark, f'[{{{nested}, "date": "x"}}, {{"date": 1, {nested}}}]'))
+    assert rows_of(weather, "position", "date") == [(1, day(1)), (2, day(9))]
+
+
+def test_only_the_selected_records_are_staged(spark, events):
+    records = [{"date": {"utc": str(day(number))}} for number in range(1, 11)]
+    workspace, window = Workspace(spark), DateWindow(day(4), day(5))
+    ingest_responses(responses(spark, json.dumps(records)), workspace, select=window.select)
+    assert rows_of(spark.read.parquet(f"{workspace.path}/*"), "date") == [(day(4),), (day(5),)]
+    assert events("responses_ingested")[0]["records"] == 10
+
+
 def test_a_repeated_key_is_profiled_once_by_its_last_type(spark):
     archive = responses(spark, '[{"a": 1, "a": "1", "_b": null}, {"a": "x", "_b": 1e999}]')
     profile = field_profile(archive.withColumnRenamed("date_from", "fetched_at"))
@@ -69,9 +84,16 @@ def test_broken_syntax_inside_a_field_rejects_the_whole_body(spark):
     assert api_weather(responses(spark, '[{"location": "A", "place": "\\uffa", "x": 1}]')).isEmpty()
 
 
-def test_the_limit_counts_elements_of_any_type(spark):
+def test_a_limit_is_optional_and_counts_elements_of_any_type(spark, tmp_path, events):
     archive = responses(spark, json.dumps([None] * 4998 + [{}] * 3), json.dumps([0] * 5000))
-    assert rows_of(api_weather(archive), "position") == [(4999,), (5000,)]
+    assert rows_of(api_weather(archive), "position") == [(4999,), (5000,), (5001,)]
+    assert ingest_responses(archive, Workspace(spark)).weather.count() == 3
+    assert not events("records_over_limit")
+
+    limited = ingest_responses(archive, Workspace(spark), max_records=5000)
+    assert rows_of(limited.set_overflow_aside(str(tmp_path)), "position") == [(4999,), (5000,)]
+    assert rows_of(spark.read.parquet(str(tmp_path)), "response_id", "position") == [(0, 5001)]
+    assert [event["records"] for event in events("records_over_limit")] == [1]
     outcomes = rows_of(request_outcomes(archive), "outcome", "elements")
     assert outcomes == [("ok", 5000), ("over_cap", 5001)]
 

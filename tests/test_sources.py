@@ -1,22 +1,22 @@
 """Reading Parquet, CSV and SQLite, and falling back between sources."""
 
-import sqlite3
-from contextlib import closing
-
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from plumeline.operators.numbering import number_as_stored
-from plumeline.schemas import AIR_QUALITY, RENEWABLE_SHARES, SchemaError
+from plumeline.schemas import AIR_QUALITY, RENEWABLE_SHARES, SchemaError, UnreadableSourceError
 from plumeline.sinks.files import write_csv
+from plumeline.sources import sqlite
 from plumeline.sources.cleaning import clean
 from plumeline.sources.csv_files import read_csv, read_csv_table
 from plumeline.sources.fallback import NoUsableSourceError, first_source_per_day
-from plumeline.sources.queries import load_air_quality_table
+from plumeline.sources.queries import load_air_quality_table, scan_sql_table
 from plumeline.sources.sqlite import read_sqlite
 from plumeline.sources.tables import read_parquet
 from plumeline.workspace import Workspace
-from tests.support import day, frame_of, rows_of, write_tables
+from tests.support import data_files, database_of, day, frame_of, rows_of, write_tables
 
 AWKWARD_TEXTS = [
     *[None, "", " ", " padded ", "\t", "NULL", "city", "#1", "Ærø 😀", "\ufeffmark", "\x00"],
@@ -25,10 +25,7 @@ AWKWARD_TEXTS = [
 
 
 def write_database(path, rows: list[tuple], columns: str = "station_id, date, aqi, co2_ppm"):
-    with closing(sqlite3.connect(path)) as database, database:
-        database.execute(f"CREATE TABLE air_quality ({columns})")
-        for row in rows:
-            database.execute(f"INSERT INTO air_quality VALUES ({','.join('?' * len(row))})", row)
+    path.write_bytes(database_of(rows, f"air_quality ({columns})"))
 
 
 def test_a_missing_column_is_named(spark, tmp_path):
@@ -79,6 +76,25 @@ def test_a_plain_share_file_gets_line_numbers(spark, tmp_path):
     assert rows_of(shares, "line_no", "city", "renewable_share") == expected
 
 
+@pytest.mark.parametrize("broken", [{1}, {1, 700}, {1001}])
+def test_an_unclosed_quote_raises_instead_of_swallowing_lines(spark, tmp_path, broken):
+    # Deliberately corrupted lines, made up for the test.
+    lines = ['"' * (number in broken) + f"Town {number},0.5" for number in range(1002)]
+    (tmp_path / "shares.csv").write_text("\n".join(["city,renewable_share", *lines]))
+    with pytest.raises(UnreadableSourceError, match="unclosed quote in .*shares.csv"):
+        read_csv_table(spark, f"{tmp_path}/shares.csv", RENEWABLE_SHARES)
+
+
+def test_a_file_without_line_breaks_in_fields_is_split_among_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 4000)
+    lines = [f'"Town, {n}",0.5' if n % 2 else f'Pier {n}",0.5' for n in range(1, 1001)]
+    (tmp_path / "shares.csv").write_text("\n".join(["city,renewable_share", *lines]))
+    shares = read_csv_table(spark, f"{tmp_path}/shares.csv", RENEWABLE_SHARES)
+    expected = [(n, f"Town, {n}" if n % 2 else f'Pier {n}"') for n in range(1, 1001)]
+    assert rows_of(shares, "line_no", "city") == expected
+    assert shares.select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_sqlite_rows_keep_their_order_across_files_and_ranges(spark, tmp_path):
     rows = [("A", "2025-03-01", n if n % 9 else "n/a", 400 + n / 7) for n in range(900)]
     write_database(tmp_path / "1.db", rows[:600])
@@ -108,6 +124,61 @@ def test_sqlite_reports_a_missing_file_or_column(spark, tmp_path):
         read_sqlite(spark, str(path), AIR_QUALITY)
 
 
+def test_every_sqlite_file_is_checked_and_an_optional_column_may_be_absent(spark, tmp_path):
+    write_database(tmp_path / "1.db", [("A", "", 1, 1, 7.5)], "station_id, date, aqi, co2_ppm, o3")
+    write_database(tmp_path / "2.db", [(2, 2, "", "B")], "CO2_PPM, aqi, date, station_id")
+    stored = read_sqlite(spark, f"{tmp_path}/*.db", AIR_QUALITY)
+    assert rows_of(stored, "station_id", "co2_ppm", "o3") == [("A", "1", 7.5), ("B", "2", None)]
+
+    write_database(tmp_path / "3.db", [("C", "", 3, 3)], "site, date, aqi, co2")
+    with pytest.raises(SchemaError, match=r"3\.db .*\['station_id', 'co2_ppm'\]"):
+        read_sqlite(spark, f"{tmp_path}/*.db", AIR_QUALITY)
+
+
+@pytest.mark.parametrize(
+    ("table", "after", "order"),
+    [
+        ("log (id INTEGER PRIMARY KEY, station_id, date, aqi, co2_ppm)", "", 1),
+        ("log (id PRIMARY KEY, station_id, date, aqi, co2_ppm) WITHOUT ROWID", "", 1),
+        (
+            "raw (id, station_id, date, aqi, co2_ppm)",
+            "CREATE VIEW log AS SELECT * FROM raw ORDER BY id DESC",
+            -1,
+        ),
+    ],
+)
+def test_tables_and_views_split_evenly_whatever_their_ids(spark, tmp_path, table, after, order):
+    ids = [-5, *range(1998), 2**62]
+    content = database_of([(n, "A", "2025-03-01", 1, 1) for n in ids], table, after=after)
+    (tmp_path / "a.db").write_bytes(content)
+    stored = read_sqlite(spark, f"{tmp_path}/a.db", AIR_QUALITY, "log", len(content) // 4 + 1)
+    assert [int(row[1]) for row in rows_of(stored, "reading_id", "id")] == ids[::order]
+
+    file = {"file_id": 0, "file_name": None, "content": content}
+    ((*_, (pieces,)),) = sqlite._inspect("log", [], len(content) // 4 + 1, file)
+    assert [piece[:2] for piece in pieces] == [(0, 500), (500, 500), (1000, 500), (1500, 500)]
+
+
+def test_delivered_files_that_are_bad_are_skipped_whole(spark, tmp_path, events):
+    mixed = [(4711, 1709251200, b"57", 0.1), ("Ærø", "03/01/2025", " 5e1 ", float("inf"))]
+    many = database_of([("A", "2025-03-01", 1, 1)] * 2000)
+    # All but the first are deliberately broken, and made up for the test.
+    contents = [database_of(mixed, before="PRAGMA encoding = 'UTF-16'"), None, b"", b"no database"]
+    contents += [
+        many[:8192], many[:-9], database_of([], "other (a)"), database_of([], "air_quality (a)")
+    ]
+    files = [{"file_id": n, "file_name": f"{n}.db", "content": c} for n, c in enumerate(contents)]
+    folder = write_tables(tmp_path, database_files=files)
+
+    assert rows_of(scan_sql_table(spark, folder).drop("pm10", "o3")) == [
+        (0, 1, "4711", "1709251200", None, 0.1, None),
+        (0, 2, "Ærø", "03/01/2025", 50.0, None, None),
+    ]
+    assert events("database_files_skipped")[0]["files"] == 7
+    with pytest.raises(UnreadableSourceError, match=r"1\.db"):
+        scan_sql_table(spark, folder, strict=True)
+
+
 def test_each_day_comes_from_the_first_source_that_has_it(spark, tmp_path, events):
     def holding(*days):
         return lambda: frame_of(spark, "date date", [(n and day(n),) for n in days])
@@ -122,7 +193,9 @@ def test_each_day_comes_from_the_first_source_that_has_it(spark, tmp_path, event
         "covered": holding(1),
         "last": holding(1, 3),
     }
-    taken = first_source_per_day(sources, Workspace(spark))
+    scratch = Workspace(spark).path
+    taken = first_source_per_day(sources, scratch)
+    assert not data_files(scratch.removeprefix("file:"))
     assert rows_of(taken) == [("best", day(1)), ("best", day(1)), ("last", day(3))]
     reasons = {event["source"]: event["reason"] for event in events("source_skipped")}
     assert reasons == {"gone": "absent", "corrupt": "unreadable", "blank": "empty"}
@@ -130,4 +203,21 @@ def test_each_day_comes_from_the_first_source_that_has_it(spark, tmp_path, event
 
 def test_falling_back_fails_if_no_source_has_a_row(spark):
     with pytest.raises(NoUsableSourceError, match="blank"):
-        first_source_per_day({"blank": lambda: frame_of(spark, "date date", [])}, Workspace(spark))
+        first_source_per_day({"blank": lambda: frame_of(spark, "date date", [])}, "scratch")
+
+
+def test_a_failed_scratch_write_is_not_blamed_on_the_source(spark, tmp_path):
+    (tmp_path / "file").touch()
+    workspace = Workspace(spark)
+    workspace.path = f"{tmp_path}/file/no-folder"
+    healthy = frame_of(spark, "date date", [(day(1),)])
+    sources = {"staged": lambda: workspace.stage(healthy, "rows"), "other": lambda: healthy}
+    with pytest.raises((PySparkException, Py4JJavaError), match="not a directory"):
+        first_source_per_day(sources, "elsewhere")
+
+
+def test_an_aborted_stage_is_not_blamed_on_the_source(spark):
+    failing = spark.range(1).select(F.raise_error("made-up failure").cast("date").alias("date"))
+    sources = {"first": lambda: failing, "other": lambda: frame_of(spark, "date date", [(day(1),)])}
+    with pytest.raises((PySparkException, Py4JJavaError), match="made-up failure"):
+        first_source_per_day(sources, "scratch")
