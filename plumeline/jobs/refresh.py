@@ -1,65 +1,130 @@
 """Keeping the stored city KPIs current when past days change."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from bisect import bisect_left
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plumeline.functions.dates import Days, falls_on
+from plumeline.functions.dates import Days, date_literal, falls_on
 from plumeline.operators.days import distinct_days
-from plumeline.operators.series import last_rows
+from plumeline.operators.dedup import keep_last
+from plumeline.operators.joins import Lookup
+from plumeline.operators.series import by_date
+from plumeline.operators.stacking import stack
 from plumeline.plans import kpis
 from plumeline.plans.enrichment import join_station_days
-from plumeline.plans.selection import DateWindow
-from plumeline.schemas import CITY_DAY, READING_MEASURES, STATION_DAY
+from plumeline.plans.selection import typed_days
+from plumeline.schemas import (
+    CITY_DAY,
+    DATE,
+    DOUBLE,
+    LONG,
+    READING_MEASURES,
+    STATION_DAY,
+    TEXT,
+    struct_of,
+)
 from plumeline.sinks.dated_table import DatedTable
 from plumeline.sources.cleaning import clean
-from plumeline.workspace import checkpoint
+from plumeline.workspace import checkpoint, checkpoint_measured
+
+# A city's seven rows on either side of a changed day are first looked for within this many days.
+NEARBY_DAYS = 2 * kpis.TREND_ROWS
 
 _MEANS = [*CITY_DAY, "avg_aqi", "avg_co2_ppm"]
+_CORRECTIONS = struct_of(station_id=TEXT, date=DATE, update_id=LONG, aqi=DOUBLE, co2_ppm=DOUBLE)
 
 
 class CityDayStore:
     """The stored `daily_city` report, which can be brought up to date day by day."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = DatedTable(spark, path, kpis.REPORT_SCHEMAS["daily_city"])
+        self._table = DatedTable(spark, path, kpis.REPORT_SCHEMAS["daily_city"], CITY_DAY)
+        self._corrections = DatedTable(spark, f"{path}/_corrections", _CORRECTIONS, STATION_DAY)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def load(self, station_days: DataFrame) -> None:
         """Fill an empty store from the whole history."""
-        self._store(kpis.daily_city(station_days).withColumn("moved", F.lit(True)))
+        self._table.replace_days(*_with_days(kpis.daily_city(station_days)))
 
     def refresh(self, station_days: DataFrame, days: Days) -> None:
         """Take in the current station-days of some `days`, which must be complete.
 
-        Only those days are averaged again. The trend is recomputed from the stored means, and
-        written for the days on which it can have moved: up to seven rows after a refreshed one.
+        Only those days are averaged again. The trend can move in a city's next seven rows, and is
+        recomputed for them from the stored means around them.
         """
-        self._table.finish_interrupted_write()
-        refreshed = falls_on(days)
-        kept = self.read().where(~refreshed).select(*_MEANS)
-        means = kept.unionByName(kpis.city_day_means(station_days).select(*_MEANS))
-        moved = F.max(refreshed).over(last_rows("city", kpis.TREND_ROWS + 1))
-        self._store(kpis.with_co2_trend(means).withColumn("moved", moved))
+        days = sorted(filter(None, days))
+        if not days:
+            return
+        self._table.prepare_write()
+        rank, latest_change = F.count_if("present"), F.max(F.when(falls_on(days), F.col("rank")))
+        marked = (
+            self._means_around(checkpoint(kpis.city_day_means(station_days).select(*_MEANS)), days)
+            .withColumn("rank", rank.over(by_date("city")))
+            .withColumn("rows_after", F.col("rank") - latest_change.over(by_date("city")))
+        )
+        trend = kpis.with_co2_trend(marked.where("present"))
+        moved, moved_days = _with_days(trend.where(F.col("rows_after") <= kpis.TREND_ROWS))
+        later = self._table.read_days(set(moved_days) - set(days), for_writer=True)
+        unmoved = later.join(moved, CITY_DAY, "left_anti")
+        self._table.replace_days(stack(moved, unmoved), {*days, *moved_days})
 
     def apply_updates(self, readings: DataFrame, updates: DataFrame, weather: DataFrame) -> None:
         """Refresh the days that `updates` corrects; the tables may be raw or typed.
 
-        `updates` must hold all corrections so far for its days. Readings and weather of other
-        days are not read into the join.
+        The store remembers each station-day's latest correction, so `updates` need hold only new
+        ones. Readings and weather of other days are skipped by the scans.
         """
         updates = clean(updates).where(F.col("date").isNotNull())
         days = distinct_days(updates)
         if not days:
             return
-        span, touched = DateWindow(min(days), max(days)), falls_on(days)
-        corrected = _corrections_first(clean(span.select(readings)).where(touched), updates)
-        self.refresh(join_station_days(corrected, clean(weather).where(touched)), days)
+        self._corrections.merge(updates, lambda rows: keep_last(rows, STATION_DAY, ["update_id"]))
+        corrections = self._corrections.read_days(days)
+        corrected = _corrections_first(typed_days(readings, days), corrections)
+        self.refresh(join_station_days(corrected, typed_days(weather, days)), days)
+
+    def _means_around(self, fresh: DataFrame, days: list[date]) -> DataFrame:
+        """The `fresh` means of `days` among enough stored ones to give each its seven neighbours.
+
+        Replaced rows are there too, but not `present`, as a city that loses a day changes as well.
+        Distant days are read only for cities that have too few rows nearby, if there are any.
+        """
+
+        def stored_on(dates: list[date]) -> DataFrame:
+            rows = self._table.read_days(dates, for_writer=True)
+            return rows.select(*_MEANS, (~falls_on(days)).alias("present"))
+
+        stored = self._table.days()
+        distant = [day for day in stored if _days_to_nearest(day, days) > NEARBY_DAYS]
+        nearby = stored_on([*{*stored} - {*distant}]).union(fresh.select("*", F.lit(True)))
+        if not distant:
+            return nearby
+
+        def too_few(first: int, last: int) -> Column:
+            in_days = Window.partitionBy("city").orderBy(F.unix_date("date"))
+            around = in_days.rangeBetween(first, last)
+            return F.count_if("present").over(around) < kpis.TREND_ROWS
+
+        earlier = too_few(-NEARBY_DAYS, -1) & (F.col("date") > date_literal(min(distant)))
+        later = too_few(1, NEARBY_DAYS) & (F.col("date") < date_literal(max(distant)))
+        lacking = nearby.withColumn("lacks", falls_on(days) & (earlier | later)).where("lacks")
+        sparse = Lookup(lacking.select("city").distinct(), ["city"])
+        if sparse.is_empty:
+            return nearby
+        return nearby.union(sparse.attach(stored_on(distant), ["date"], "left_semi"))
+
+
+def _with_days(rows: DataFrame) -> tuple[DataFrame, list[date]]:
+    return checkpoint_measured(rows, F.collect_set("date"))
+
 
-    def _store(self, city_days: DataFrame) -> None:
-        city_days = checkpoint(city_days)
-        self._table.replace_days(city_days, distinct_days(city_days.where("moved")))
+def _days_to_nearest(day: date, ordered: list[date]) -> int:
+    place = bisect_left(ordered, day)
+    return min(abs((day - other).days) for other in ordered[max(place - 1, 0) : place + 1])
 
 
 def _corrections_first(readings: DataFrame, updates: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from plumeline.events import log_event
 from plumeline.functions.dates import iso_month
 from plumeline.functions.parsing import city_or_unknown
 from plumeline.operators.dedup import keep_last
+from plumeline.operators.stacking import stack
 from plumeline.plans.enrichment import with_fahrenheit
 from plumeline.schemas import (
     DATE,
@@ -44,21 +45,24 @@ class StationDayStore:
         self.path = path
         self._order = order
         schema = struct_of(station_id=TEXT, date=DATE, **columns)
-        self._table = DatedTable(spark, f"{path}/rows", schema)
+        self.table = DatedTable(spark, f"{path}/rows", schema, STATION_DAY)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
-    def upsert(self, rows: DataFrame, load: str) -> None:
-        """Merge raw or typed rows; a measure that they lack is null.
+    def upsert(self, *tables: DataFrame, load: str) -> None:
+        """Merge the raw or typed rows of one or more tables; a measure that they lack is null.
 
         Replaying a `load` replaces the rows that it set aside before.
         """
-        require_columns(rows.columns, [*STATION_DAY, *self._order], f"load {load}")
+        for rows in tables:
+            require_columns(rows.columns, [*STATION_DAY, *self._order], f"load {load}")
+        keyed = stack(*map(clean, tables)).where(has_key())
+        keyless = stack(*map(without_key, tables))
         done = side_by_side(
-            rows.sparkSession,
-            merged=lambda: self._table.merge(clean(rows).where(has_key()), self._winners),
-            rejected=lambda: write_parquet(without_key(rows), f"{self.path}/rejected/load={load}"),
+            keyed.sparkSession,
+            merged=lambda: self.table.merge(keyed, self._winners),
+            rejected=lambda: write_parquet(keyless, f"{self.path}/rejected/load={load}"),
         )
         if done["rejected"]:
             log_event("rows_set_aside", level=logging.WARNING, load=load, rows=done["rejected"])
@@ -75,13 +79,21 @@ class ReadingStore(StationDayStore):
         order = ["origin", "source_id"]
         super().__init__(spark, path, order, **READING_VALUES, origin=TEXT, source_id=LONG)
 
+    def load(self, load: str, readings: DataFrame | None, updates: DataFrame | None) -> None:
+        """Merge readings, corrections or both in one write."""
+        tagged = [
+            rows.withColumns({"origin": F.lit(origin), "source_id": F.col(f"{origin}_id")})
+            for origin, rows in {"reading": readings, "update": updates}.items()
+            if rows is not None
+        ]
+        if tagged:
+            self.upsert(*tagged, load=load)
+
     def load_readings(self, readings: DataFrame, load: str = "readings") -> None:
-        tags = {"origin": F.lit("reading"), "source_id": F.col("reading_id")}
-        self.upsert(readings.withColumns(tags), load)
+        self.load(load, readings, None)
 
     def load_updates(self, updates: DataFrame, load: str = "updates") -> None:
-        tags = {"origin": F.lit("update"), "source_id": F.col("update_id")}
-        self.upsert(updates.withColumns(tags), load)
+        self.load(load, None, updates)
 
 
 class WeatherStore(StationDayStore):
@@ -95,7 +107,7 @@ class WeatherStore(StationDayStore):
     def load_weather(self, weather: DataFrame, load: str) -> None:
         """Merge one load. Celsius is authoritative, so the provider's Fahrenheit is replaced."""
         named = weather.withColumn("city", city_or_unknown("city"))
-        self.upsert(with_fahrenheit(named.drop("temp_f")), load)
+        self.upsert(with_fahrenheit(named.drop("temp_f")), load=load)
 
 
 def monthly_loads(rows: DataFrame, workspace: Workspace) -> list[tuple[str, DataFrame]]:

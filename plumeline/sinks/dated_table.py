@@ -1,115 +1,58 @@
-"""Upserts into a plain Parquet table that is partitioned by calendar week."""
+"""A stored table that is partitioned by day."""
 
-import uuid
-from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plumeline.events import log_event
-from plumeline.filesystem import Location
-from plumeline.functions.dates import Days, falls_on
-from plumeline.operators.days import distinct_days
-from plumeline.operators.stacking import stack
+from plumeline.functions.dates import Days, falls_on, iso_date
+from plumeline.sinks.upsert_table import UpsertTable
 
-Transform = Callable[[DataFrame], DataFrame]
+_UNDATED = "undated"
 
-# Spark's name for the partition of null values.
-_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
+class DatedTable(UpsertTable):
+    """An `UpsertTable` whose `keys` include `date`, so a late row rewrites only its own day."""
 
-class DatedTable:
-    """A stored table whose key includes `date`.
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str]):
+        day = F.coalesce(iso_date(F.col("date")), F.lit(_UNDATED))
+        super().__init__(spark, path, schema, keys, "day", day)
 
-    A change reads and rewrites only the weeks that it falls in. Any Spark job can read the folder
-    as ordinary Parquet. There must be one writer at a time.
-    """
+    def days(self) -> list[date]:
+        """The dates that have stored rows."""
+        return list(filter(None, map(_day_of, self.partitions())))
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.path = path
-        self._spark = spark
-        self._schema = schema
-
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The stored rows, or only those of some `days`."""
-        if days is None:
-            return self._read_weeks(self._stored_weeks())
-        return self._read_weeks(self._stored_weeks_of(days)).where(falls_on(days))
-
-    def merge(self, rows: DataFrame, combine: Transform, days: Days | None = None) -> None:
-        """Insert or replace by key. Passing the `days` of `rows`, if known, saves a pass.
-
-        `combine` reduces the stored and the incoming rows to one per key. If it picks rows by
-        their own values, such as the highest id, merges can be repeated and reordered freely.
-        """
-        days = distinct_days(rows) if days is None else days
-        self._rewrite(days, lambda stored: combine(stack(stored, rows).select(*stored.columns)))
+    def read_days(self, days: Days, for_writer: bool = False) -> DataFrame:
+        """The stored rows of some `days`. A writer may read them to repeat an unfinished change."""
+        if not for_writer:
+            self.require_whole()
+        return self._read(_partitions_of(days).intersection(self.partitions()))
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
-        """Replace all that is stored for `days` with what `rows` has for each of them."""
-        replaced = falls_on(days)
-        incoming = rows.select(*self._schema.names).where(replaced)
-        self._rewrite(days, lambda stored: stored.where(~replaced).unionByName(incoming))
-
-    def _rewrite(self, days: Days, change: Transform) -> None:
-        """Replace the weeks of `days` with a changed version of themselves.
-
-        Spark deletes a partition just before it moves the new one in, and a crash in between
-        would lose stored rows. So the new weeks go to a journal folder first, from which the
-        next write can finish the job.
-        """
-        self.finish_interrupted_write()
-        if not days:
-            return
-        stored_weeks = self._stored_weeks_of(days)
-        changed = change(self._read_weeks(stored_weeks)).select(*self._schema.names)
-        if stored_weeks:
-            journal = self._journal(uuid.uuid4().hex)
-            changed.write.parquet(f"{journal.path}/rows")
-            pending = journal.child("pending")
-            pending.write_text("")
-            self._apply(journal)
-            pending.remove()
-            journal.remove()
-        else:
-            self._overwrite_weeks(changed)
-        log_event("table_written", path=self.path, days=len(days), old_weeks=len(stored_weeks))
-
-    def finish_interrupted_write(self) -> None:
-        """Complete a change whose writer stopped while it was replacing weeks."""
-        for name in self._journal().children():
-            journal = self._journal(name)
-            marks = journal.children()
-            if "pending" in marks and "recovered" not in marks:
-                self._apply(journal)
-                journal.child("recovered").write_text("")
-                log_event("interrupted_write_finished", path=self.path, journal=journal.path)
-
-    def _journal(self, name: str = "") -> Location:
-        return Location(self._spark, f"{self.path}/_journal/{name}")
-
-    def _apply(self, journal: Location) -> None:
-        self._overwrite_weeks(self._spark.read.schema(self._schema).parquet(f"{journal.path}/rows"))
-
-    def _overwrite_weeks(self, rows: DataFrame) -> None:
-        # Rebalancing gives a small week one file, and splits a large one among many tasks.
-        by_week = rows.withColumn("week", F.trunc("date", "week")).hint("rebalance", "week")
-        writer = by_week.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("week").parquet(self.path)
-
-    def _stored_weeks(self) -> list[str]:
-        names = Location(self._spark, self.path).children()
-        return [name for name in names if name.startswith("week=")]
-
-    def _stored_weeks_of(self, days: Days) -> list[str]:
-        return sorted({_week_folder(day) for day in days}.intersection(self._stored_weeks()))
-
-    def _read_weeks(self, folders: list[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-
-def _week_folder(day: date | None) -> str:
-    return f"week={day - timedelta(days=day.weekday()) if day else _UNDATED}"
+        """Make what `rows` has for each of `days` all that is stored for it."""
+        self.prepare_write()
+        touched = _partitions_of(days)
+        self._require_repeat(touched)
+        incoming = rows.select(*self.schema.names).where(falls_on(days))
+        incoming, filled = self._with_partitions(incoming)
+
+        stored = touched.intersection(self.partitions())
+        outgoing = self._read(stored).withColumn("_sign", F.lit(-1))
+        signed = incoming.withColumn("_sign", F.lit(1)).union(outgoing)
+        differing = signed.groupBy(*self.schema.names).sum("_sign").where("`sum(_sign)` != 0")
+        changed = set(differing.agg(F.collect_set(self._partition)).first()[0])
+        for emptied in changed - set(filled):
+            incoming.limit(0).write.parquet(self._path_of(emptied), "overwrite")
+        if rewritten := changed.intersection(filled):
+            new_days = incoming.where(falls_on([*map(_day_of, rewritten)]))
+            self._overwrite(new_days, replaced=rewritten & stored)
+        self._mark_whole()
+
+
+def _partitions_of(days: Days) -> set[str]:
+    return {day.isoformat() if day else _UNDATED for day in days}
+
+
+def _day_of(partition: str) -> date | None:
+    return None if partition == _UNDATED else date.fromisoformat(partition)

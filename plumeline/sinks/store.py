@@ -1,11 +1,13 @@
 """Named tables that analysts can query by SQL."""
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plumeline.events import log_event
 from plumeline.filesystem import Location
+from plumeline.sinks.upsert_table import UpsertTable
 
 
 class TableStore:
@@ -16,7 +18,7 @@ class TableStore:
     """
 
     def __init__(self, spark: SparkSession, database: str, path: str):
-        self.database = database
+        self.database, self.path = database, path
         self._spark = spark
         self._folder = Location(spark, path)
         location = self._folder.absolute().replace("\\", "\\\\").replace("'", "\\'")
@@ -25,6 +27,12 @@ class TableStore:
             args={"name": database},
         )
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, database: str | None = None) -> "TableStore":
+        """A store whose database is by default named after its path, so no two stores share one."""
+        digest = hashlib.blake2s(Location(spark, path).absolute().encode(), digest_size=8)
+        return cls(spark, database or f"plumeline_{digest.hexdigest()}", path)
+
     def read(self, name: str) -> DataFrame:
         """The stored table. Raises if it is absent or its files cannot be read."""
         table = f"{self.database}.{name}"
@@ -40,6 +48,17 @@ class TableStore:
         writer.saveAsTable(f"{self.database}.{name}", path=self._folder.child(name).absolute())
         log_event("table_replaced", database=self.database, table=name)
 
+    def register(self, name: str, stored: UpsertTable) -> None:
+        """Give a name to a table that is kept by upserts, or have the name show its new files."""
+        table, catalog = f"{self.database}.{name}", self._spark.catalog
+        if catalog.tableExists(table):
+            return catalog.refreshTable(table)
+        folder = Location(self._spark, stored.path)
+        folder.make_folder()
+        catalog.createTable(
+            table, folder.absolute(), "parquet", stored.schema, recursiveFileLookup="true"
+        )
+
     def load_or_init(self, name: str, default: DataFrame) -> DataFrame:
         """The stored table, which is created from `default` only if it is absent.
 

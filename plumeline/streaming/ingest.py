@@ -48,22 +48,27 @@ class ReadingUpserts(StreamJob):
 class ResponseUpserts(StreamJob):
     """Stores the service's latest record for each station-day.
 
-    Responses that give no records are listed in `<path>/unusable`, with the reason.
+    Responses that give no records are listed in `<path>/unusable`, with the reason. With
+    `max_records`, the later elements of a longer response go to `<path>/records_over_limit`.
     """
 
     tables = (API_RESPONSES,)
 
-    def __init__(self, spark: SparkSession, landing_dir: str, path: str):
+    def __init__(
+        self, spark: SparkSession, landing_dir: str, path: str, max_records: int | None = None
+    ):
         super().__init__(spark, landing_dir, path)
+        self._max_records = max_records
         values = dict.fromkeys(["lat", "lon", *WEATHER_MEASURES], DOUBLE)
         columns = {"response_id": LONG, "position": INT, "city": TEXT, **values}
         self._store = StationDayStore(spark, path, ["response_id", "position"], **columns)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with Workspace(self.spark) as workspace:
-            ingested = ingest_responses(batch, workspace)
+            ingested = ingest_responses(batch, workspace, self._max_records)
             write_parquet(ingested.unusable, f"{self.path}/unusable/load={batch_id}")
-            self._store.upsert(ingested.weather, load=str(batch_id))
+            weather = ingested.set_overflow_aside(f"{self.path}/records_over_limit/load={batch_id}")
+            self._store.upsert(weather, load=str(batch_id))
 
     def result(self) -> DataFrame:
         return self._store.read()
@@ -84,7 +89,7 @@ class JoinedFeeds(StreamJob):
     def __init__(self, spark: SparkSession, landing_dir: str, path: str):
         super().__init__(spark, landing_dir, path)
         schema = struct_of(station_id=TEXT, date=DATE, **self._READING_HALF, **self._WEATHER_HALF)
-        self._table = DatedTable(spark, f"{path}/rows", schema)
+        self._table = DatedTable(spark, f"{path}/rows", schema, STATION_DAY)
 
     def transform(self, *arrivals: DataFrame) -> DataFrame:
         return stack(*map(clean, arrivals))

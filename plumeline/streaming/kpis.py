@@ -35,14 +35,14 @@ class CityKpiJob(StreamJob):
     def __init__(self, spark: SparkSession, landing_dir: str, path: str, weather: DataFrame):
         super().__init__(spark, landing_dir, path)
         self._weather = weather
-        self._station_days = DatedTable(spark, f"{path}/station_days", _STATION_DAYS)
+        self._station_days = DatedTable(spark, f"{path}/station_days", _STATION_DAYS, STATION_DAY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         readings = clean(batch)
         days = distinct_days(readings)
         located = join_station_days(readings, self._weather.where(falls_on(days)))
-        self._station_days.merge(located, _first_reading, days)
-        self.summarise(self._station_days.read(days), days)
+        self._station_days.merge(located, _first_reading)
+        self.summarise(self._station_days.read_days(days), days)
 
     @abstractmethod
     def summarise(self, station_days: DataFrame, days: Days) -> None:
@@ -73,7 +73,8 @@ class CategoryCounts(CityKpiJob):
         return buckets.agg(F.sum("days_in_bucket").alias("days_in_bucket"))
 
     def _store(self) -> DatedTable:
-        return DatedTable(self.spark, f"{self.path}/aqi_categories", _DAILY_COUNTS)
+        keys = ["city", "date", "aqi_bucket"]
+        return DatedTable(self.spark, f"{self.path}/aqi_categories", _DAILY_COUNTS, keys)
 
 
 def _first_reading(rows: DataFrame) -> DataFrame:

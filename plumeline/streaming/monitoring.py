@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from plumeline.concurrency import side_by_side
 from plumeline.functions.parsing import is_blank
 from plumeline.functions.ratings import aqi_bucket
+from plumeline.operators.dedup import keep_last
 from plumeline.quality.validation import with_weather_violations
 from plumeline.schemas import AIR_QUALITY, DATE, DOUBLE, LONG, TEXT, TIMESTAMP, WEATHER, struct_of
 from plumeline.sinks.files import read_written, write_parquet
+from plumeline.sinks.upsert_table import UpsertTable
 from plumeline.sources.cleaning import clean, has_key
 from plumeline.streaming.job import StreamJob
 
@@ -18,11 +20,14 @@ from plumeline.streaming.job import StreamJob
 class StationStatus(StreamJob):
     """Keeps each station's latest reading, its category and the last sign of life.
 
-    The state is one row per station, which Spark's streaming aggregation holds and saves.
+    The state is one row per station, which Spark's streaming aggregation holds and saves. It
+    emits only the stations that a batch changed, and those are merged into the stored table.
     """
 
     tables = (AIR_QUALITY,)
-    output_mode = "complete"
+    output_mode = "update"
+
+    _BUCKETS = 16
 
     _SCHEMA = struct_of(
         station_id=TEXT,
@@ -45,10 +50,15 @@ class StationStatus(StreamJob):
         return status.withColumn("aqi_bucket", aqi_bucket(F.col("aqi")))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        write_parquet(batch, f"{self.path}/status")
+        self._table().merge(batch, lambda rows: keep_last(rows, ["station_id"], ["row_count"]))
 
     def result(self) -> DataFrame:
-        return read_written(self.spark, f"{self.path}/status", self._SCHEMA)
+        return self._table().read()
+
+    def _table(self) -> UpsertTable:
+        bucket = F.pmod(F.hash("station_id"), F.lit(self._BUCKETS)).cast("string")
+        path = f"{self.path}/status"
+        return UpsertTable(self.spark, path, self._SCHEMA, ["station_id"], "bucket", bucket)
 
 
 class WeatherValidation(StreamJob):

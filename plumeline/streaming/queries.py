@@ -1,11 +1,12 @@
 """Queries that backfill a streaming job from a data folder, and return what it has stored.
 
 The tables arrive in several deliveries, with a stop and a restart between them. The job works in
-`output_dir`, which must be new, or without one in a new folder in the cluster's shared folder.
+`output_dir`, which must be new, or without one in a new folder; see `workspace.output_folder`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plumeline.sources.responses import EXPECTED_MAX_RECORDS
 from plumeline.sources.tables import load_weather
 from plumeline.streaming.ingest import JoinedFeeds, ReadingUpserts, ResponseUpserts
 from plumeline.streaming.kpis import CategoryCounts, DailyCityKpis
@@ -24,8 +25,12 @@ def stream_upsert_air_quality(
 def stream_api_weather(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """A weather table built from arriving responses, later fetches replacing earlier ones."""
-    return replay(ResponseUpserts(spark, *_folders(spark, output_dir)), data_dir)
+    """A weather table built from arriving responses, later fetches replacing earlier ones.
+
+    The elements of a response after its first 5,000 are counted and set aside.
+    """
+    job = ResponseUpserts(spark, *_folders(spark, output_dir), EXPECTED_MAX_RECORDS)
+    return replay(job, data_dir)
 
 
 def stream_join_weather(

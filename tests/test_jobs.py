@@ -14,10 +14,14 @@ from plumeline.jobs.queries import refresh_daily_city_after_updates, replace_sto
 from plumeline.jobs.refresh import CityDayStore
 from plumeline.jobs.upserts import ReadingStore
 from plumeline.plans.kpis import REPORT_SCHEMAS, daily_city
+from plumeline.plans.queries import join_weather
 from plumeline.quality.queries import validate_air_quality
 from plumeline.schemas import AIR_QUALITY, AIR_QUALITY_UPDATES, WEATHER, SchemaError
+from plumeline.sinks.dated_table import DatedTable
 from plumeline.sources.tables import load_readings, read_table
-from tests.support import assert_matches_sql, assert_same_rows, day, frame_of, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, data_files, day, frame_of, rows_of
+
+CITY_READINGS = "city string, date date, aqi double, co2_ppm double"
 
 
 @pytest.mark.parametrize(
@@ -112,19 +116,56 @@ def test_readings_without_pollutant_columns_can_be_stored(spark, tmp_path):
         store.load_readings(readings.drop("station_id"))
 
 
-def test_a_refresh_rewrites_seven_later_rows_and_no_more(spark, tmp_path):
-    columns = "city string, date date, aqi double, co2_ppm double"
-    history = {n: ("North", day(7 * n), 50.0, 400.0 + n * n) for n in range(12)}
+@pytest.fixture
+def days_read(monkeypatch) -> set:
+    """The days that stored tables have been asked for."""
+    asked, read_days = set(), DatedTable.read_days
+
+    def recording(table, days, **options):
+        asked.update(days)
+        return read_days(table, days, **options)
+
+    monkeypatch.setattr(DatedTable, "read_days", recording)
+    return asked
+
+
+@pytest.mark.parametrize(("step", "most_days_read"), [(1, 29), (7, 40)])
+def test_a_refresh_rewrites_seven_later_rows_and_reads_few_days(
+    spark, tmp_path, days_read, step, most_days_read
+):
+    history = {n: ("North", day(step * n), 50.0, 400.0 + n * n) for n in range(40)}
     store = CityDayStore(spark, str(tmp_path))
-    store.load(frame_of(spark, columns, list(history.values())))
-    before = set(tmp_path.glob("week=*/*.parquet"))
+    store.load(frame_of(spark, CITY_READINGS, list(history.values())))
+    before = data_files(tmp_path)
 
-    history[2] = ("North", day(14), 60.0, 900.0)
-    store.refresh(frame_of(spark, columns, [history[2]]), [day(14)])
+    history[20] = ("North", day(step * 20), 60.0, 9000.0)
+    store.refresh(frame_of(spark, CITY_READINGS, [history[20]]), [day(step * 20)])
 
-    from_scratch = daily_city(frame_of(spark, columns, list(history.values())))
+    from_scratch = daily_city(frame_of(spark, CITY_READINGS, list(history.values())))
     assert_same_rows(store.read().collect(), from_scratch.collect())
-    assert len(before - set(tmp_path.glob("week=*/*.parquet"))) == 8
+    assert len(before - data_files(tmp_path)) == 8
+    assert len(days_read) == most_days_read
+
+
+def test_a_day_that_moves_to_another_city_changes_both_trends(spark, tmp_path):
+    history = [("North", day(n), 50.0, 400.0 + n * n) for n in range(10)]
+    history.append(("South", day(8), 50.0, 400.0))
+    store = CityDayStore(spark, str(tmp_path))
+    store.load(frame_of(spark, CITY_READINGS, history))
+    history[1] = ("South", *history[1][1:])
+    store.refresh(frame_of(spark, CITY_READINGS, [history[1]]), [day(1)])
+    from_scratch = daily_city(frame_of(spark, CITY_READINGS, history))
+    assert_same_rows(store.read().collect(), from_scratch.collect())
+
+
+def test_successive_batches_of_corrections_equal_a_run_from_scratch(spark, odd_dir, tmp_path):
+    store = CityDayStore(spark, str(tmp_path))
+    store.load(join_weather(spark, odd_dir))
+    tables = AIR_QUALITY, AIR_QUALITY_UPDATES, WEATHER
+    readings, updates, weather = (read_table(spark, odd_dir, table) for table in tables)
+    for half in (0, 1):
+        store.apply_updates(readings, updates.where(f"pmod(hash(update_id), 2) = {half}"), weather)
+    assert_matches_sql(store.read(), definition("refresh_daily_city_after_updates"), odd_dir)
 
 
 def test_a_repeated_refresh_changes_nothing(spark, odd_dir, tmp_path):

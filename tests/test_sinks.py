@@ -12,19 +12,21 @@ from pyspark.sql.types import StructType
 from plumeline.operators.dedup import keep_last
 from plumeline.sinks.dated_table import DatedTable
 from plumeline.sinks.store import TableStore
-from tests.support import day, frame_of, rows_of
+from plumeline.sinks.upsert_table import UnfinishedWriteError
+from tests.support import data_files, day, frame_of, rows_of
 
 COLUMNS = "key string, date date, version int"
+KEYS = ["key", "date"]
 STORED = [("a", None, 1), ("a", day(3), 1), ("a", day(4), 1), ("b", day(20), 1)]
 
 
 def newest(rows):
-    return keep_last(rows, ["key", "date"], ["version"])
+    return keep_last(rows, KEYS, ["version"])
 
 
 @pytest.fixture
 def table(spark, tmp_path) -> DatedTable:
-    table = DatedTable(spark, str(tmp_path / "table"), StructType.fromDDL(COLUMNS))
+    table = DatedTable(spark, str(tmp_path / "table"), StructType.fromDDL(COLUMNS), KEYS)
     assert table.read().isEmpty()
     table.merge(frame_of(spark, COLUMNS, STORED), newest)
     return table
@@ -35,42 +37,65 @@ def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, tmp_path.name, str(tmp_path / "analyst's store"))
 
 
-def test_a_merge_rewrites_only_the_weeks_that_it_touches(spark, table):
-    other_week = Path(table.path, "week=2025-03-17")
-    files = sorted(other_week.iterdir())
+def rewritten(before: set[Path], table: DatedTable) -> list[str]:
+    return sorted({file.parent.name for file in before ^ data_files(table.path)})
+
+
+def test_a_merge_rewrites_only_the_days_on_which_a_row_changes(spark, table):
+    before = data_files(table.path)
     changes = [("a", None, 2), ("a", day(3), 0), ("a", day(4), 2), ("c", day(11), 1)]
     table.merge(frame_of(spark, COLUMNS, changes), newest)
 
     expected = [changes[0], STORED[1], changes[2], STORED[3], changes[3]]
     assert rows_of(table.read()) == expected
-    assert rows_of(spark.read.parquet(table.path).drop("week")) == expected
-    assert sorted(other_week.iterdir()) == files
-    assert not list(Path(table.path, "_journal").iterdir())
+    assert rows_of(spark.read.parquet(table.path).drop("day")) == expected
+    assert rewritten(before, table) == ["day=2025-03-04", "day=2025-03-11", "day=undated"]
 
 
-def test_replacing_a_day_keeps_the_rest_of_its_week(spark, table):
-    table.replace_days(frame_of(spark, COLUMNS, [("z", day(3), 9), ("z", day(4), 9)]), [day(3)])
-    assert rows_of(table.read([day(3), day(4)])) == [("a", day(4), 1), ("z", day(3), 9)]
-    assert rows_of(table.read([None])) == [("a", None, 1)]
+def test_a_replay_rewrites_no_file(spark, table):
+    before = data_files(table.path)
+    table.merge(frame_of(spark, COLUMNS, STORED), newest)
+    table.replace_days(frame_of(spark, COLUMNS, STORED), [None, day(3), day(9)])
+    assert rewritten(before, table) == []
+
 
+def test_replacing_days_can_empty_one_and_leaves_the_others(spark, table):
+    rows = frame_of(spark, COLUMNS, [("z", day(3), 9), ("z", day(4), 9)])
+    table.replace_days(rows, [day(3), day(20)])
+    assert rows_of(table.read()) == [("a", None, 1), ("a", day(4), 1), ("z", day(3), 9)]
+    assert rows_of(table.read_days([None])) == [("a", None, 1)]
 
-def test_a_crash_while_swapping_a_week_loses_nothing(spark, table, monkeypatch):
-    def crash_after_deleting(rows):
-        shutil.rmtree(Path(table.path, "week=2025-03-03"))
-        raise OSError("made-up crash")
 
-    change = frame_of(spark, COLUMNS, [("a", day(3), 2)])
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
-        patch.setattr(table, "_overwrite_weeks", crash_after_deleting)
+@pytest.fixture
+def interrupted_change(spark, table, monkeypatch, tmp_path):
+    """A change to two days whose writer was killed: one is still old, and one taken out."""
+    change = frame_of(spark, COLUMNS, [("b", day(3), 2), ("a", day(4), 2)])
+    folder, staging = Path(table.path), Path(table.path, ".spark-staging-killed")
+    shutil.copytree(folder / "day=2025-03-04", tmp_path / "old")
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "_mark_whole", lambda: None)
         table.merge(change, newest)
+    staging.mkdir()
+    for name in ("day=2025-03-03", "day=2025-03-04"):
+        (folder / name).rename(staging / name)
+    (tmp_path / "old").rename(folder / "day=2025-03-04")
+    return change
+
+
+def test_a_torn_table_is_not_read_and_a_repeat_loses_nothing(spark, table, interrupted_change):
+    with pytest.raises(UnfinishedWriteError, match="repeat"):
+        table.read()
+    with pytest.raises(UnfinishedWriteError, match="2025-03-04"):
+        table.merge(frame_of(spark, COLUMNS, [("a", day(3), 5)]), newest)
+
+    table.merge(interrupted_change, newest)
+    assert rows_of(table.read()) == [*STORED[:2], ("a", day(4), 2), ("b", day(3), 2), STORED[3]]
 
-    table.merge(change, newest)
-    assert rows_of(table.read()) == [STORED[0], ("a", day(3), 2), *STORED[2:]]
 
-    # The recovered journal must not be applied again over later changes.
-    table.merge(frame_of(spark, COLUMNS, [("a", day(3), 3)]), newest)
-    table.finish_interrupted_write()
-    assert rows_of(table.read([day(3)])) == [("a", day(3), 3)]
+def test_a_day_that_cannot_be_restored_is_not_passed_over(table, interrupted_change):
+    shutil.rmtree(Path(table.path, ".spark-staging-killed"))
+    with pytest.raises(UnfinishedWriteError, match="day=2025-03-03 was lost"):
+        table.merge(interrupted_change, newest)
 
 
 def test_nothing_of_a_replaced_table_survives(spark, store):

@@ -108,6 +108,18 @@ def test_a_job_with_an_interval_takes_in_files_while_it_runs(spark, odd_dir, tmp
     assert_matches_sql(job.result(), definition("stream_station_status"), odd_dir)
 
 
+def test_the_status_stream_emits_only_the_stations_that_changed(spark, odd_dir, tmp_path):
+    job = StationStatus(spark, str(tmp_path), f"{tmp_path}/job")
+    emitted = []
+    job.process = lambda batch, _: emitted.append(rows_of(batch, "station_id"))
+    readings = read_table(spark, odd_dir, AIR_QUALITY)
+    for stations in (["A", "S1", "S2"], ["S1"]):
+        chosen = readings.where(F.col("station_id").isin(stations))
+        chosen.write.mode("append").parquet(job.landing(AIR_QUALITY))
+        job.catch_up()
+    assert emitted == [[("A",), ("S1",), ("S2",)], [("S1",)]]
+
+
 def test_the_command_line_catches_up_file_by_file(spark, odd_dir, tmp_path, events):
     job = CategoryCounts(spark, str(tmp_path), f"{tmp_path}/job", load_weather(spark, odd_dir))
     for half in (0, 1):
