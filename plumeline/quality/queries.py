@@ -7,7 +7,7 @@ from plumeline.functions.ratings import PLAUSIBLE, Ranges
 from plumeline.operators.stacking import stack
 from plumeline.plans.queries import join_weather
 from plumeline.plans.selection import DEFAULT_WINDOW_DAYS
-from plumeline.quality import coverage, profiles, service, validation
+from plumeline.quality import coverage, profiles, restatements, service, validation
 from plumeline.schemas import (
     AIR_QUALITY,
     AIR_QUALITY_UPDATES,
@@ -18,7 +18,7 @@ from plumeline.schemas import (
     WEATHER_MEASURES,
 )
 from plumeline.sources.cleaning import clean
-from plumeline.sources.responses import api_weather
+from plumeline.sources.queries import ingest_api_weather
 from plumeline.sources.tables import (
     load_readings,
     load_shares,
@@ -155,7 +155,17 @@ def api_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.field_profile(read_table(spark, data_dir, API_RESPONSES))
 
 
-def reconcile_api_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station-days on which stored weather and the archived responses disagree."""
-    api = api_weather(read_table(spark, data_dir, API_RESPONSES))
+def reconcile_api_weather(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The station-days on which stored weather and the rows of `ingest_api_weather` disagree."""
+    api = ingest_api_weather(spark, data_dir, output_dir)
     return service.disagreements(api, load_weather(spark, data_dir))
+
+
+def late_data_restatements(
+    spark: SparkSession, data_dir: str, grace_days: int = restatements.GRACE_DAYS
+) -> DataFrame:
+    """The city-day figures that late readings or late weather changed, before and after."""
+    readings, weather = load_readings(spark, data_dir), load_weather(spark, data_dir)
+    return restatements.restated_city_days(readings, weather, grace_days)

@@ -5,18 +5,26 @@ import re
 import pytest
 
 from plumeline.cli import named_queries
+from plumeline.schemas import API_RESPONSES
+from plumeline.sources.responses import api_weather
+from plumeline.sources.tables import read_table
 
-QUERIES = named_queries()
+QUERIES = {
+    **named_queries(),
+    "api_weather": lambda spark, folder: api_weather(read_table(spark, folder, API_RESPONSES)),
+}
 
 # Queries that do all their work in the plan that they return.
 SINGLE_PLAN = [
     "api_field_profile",
     "api_request_outcomes",
+    "api_weather",
     "aqi_weather_regression",
     "cities_without_share",
     "co2_calendar_trend",
     "interpolate_temperature_gaps",
     "late_arrival_profile",
+    "late_data_restatements",
     "missing_station_days",
     "observed_date_spine",
     "reconcile_api_weather",
@@ -49,6 +57,7 @@ def test_no_plan_pairs_all_rows_or_calls_python(plan_of, name):
         ("add_fahrenheit", 0),
         ("join_weather", 2),
         ("join_coverage", 2),
+        ("late_data_restatements", 2),
         ("stuck_sensor_runs", 2),
         ("station_city_history", 2),
         ("co2_calendar_trend", 4),
@@ -76,14 +85,14 @@ def test_a_window_on_text_dates_reaches_the_scan(plan_of):
     assert "GreaterThanOrEqual(date,2024-03-18), LessThan(date,2024-04-01)" in pushed
 
 
-@pytest.mark.parametrize("name", ["api_field_profile", "reconcile_api_weather"])
+@pytest.mark.parametrize("name", ["api_field_profile", "api_weather"])
 def test_bodies_are_parsed_in_one_step_only(plan_of, name):
     steps = plan_of(name, "formatted").splitlines()
     assert sum("regexp_replace" in step for step in steps) == 1
     assert sum("from_json" in step and "_results" in step for step in steps) == 1
 
 
-@pytest.mark.parametrize("name", ["reconcile_api_weather", "join_weather"])
+@pytest.mark.parametrize("name", ["api_weather", "join_weather"])
 def test_generated_methods_are_small_enough_for_the_jvm_to_compile(plan_of, name):
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(name, "codegen"))
     assert max(map(int, sizes)) < 8000
