@@ -1,19 +1,24 @@
-"""Commands: `publish` does a whole run, `stream` runs a streaming job, `query` any query."""
+"""Commands: `publish` a whole run, `merge` one into a store, run a `stream` or any `query`."""
 
 import argparse
 import importlib
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plumeline.events import log_to_stderr
-from plumeline.jobs.publish import RunOptions, Sources, run
+from plumeline.functions.parsing import ISO_FORMAT
+from plumeline.jobs.inputs import RunOptions, Source, Sources
+from plumeline.jobs.publish import run
+from plumeline.jobs.running_store import merge_run
 from plumeline.plans.selection import DateWindow
-from plumeline.schemas import WEATHER
+from plumeline.schemas import AIR_QUALITY, AIR_QUALITY_UPDATES, RENEWABLE_SHARES, STATIONS, WEATHER
 from plumeline.session import session_builder
 from plumeline.sinks.files import write_parquet
+from plumeline.sinks.store import TableStore
 from plumeline.sources.cleaning import clean
 from plumeline.sources.tables import read_source
 from plumeline.streaming.ingest import JoinedFeeds, ReadingUpserts, ResponseUpserts
@@ -32,6 +37,15 @@ STREAM_JOBS = {
 
 _QUERY_PACKAGES = ("sources", "plans", "jobs", "quality", "analytics", "models", "streaming")
 
+# The options of `merge` that name a table, in the order in which `merge_run` takes them.
+_MERGED_TABLES = {
+    "shares": RENEWABLE_SHARES,
+    "stations": STATIONS,
+    "air_quality": AIR_QUALITY,
+    "updates": AIR_QUALITY_UPDATES,
+    "weather": WEATHER,
+}
+
 _PREVIEW_ROWS = 10
 
 
@@ -53,17 +67,37 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    weather = arguments.responses or arguments.weather
-    sources = Sources(arguments.air_quality, weather, arguments.shares, bool(arguments.responses))
+    if not arguments.weather:
+        raise SystemExit("publish needs --weather or --responses")
+    weather, shares = (
+        given if len(given) > 1 else given[0] for given in (arguments.weather, arguments.shares)
+    )
+    sources = Sources(arguments.air_quality, weather, shares)
     window = DateWindow.resolve(arguments.today, arguments.start_date, arguments.end_date)
     options = RunOptions(
         window=None if arguments.all_dates else window,
         stations=arguments.stations,
         include_fahrenheit=arguments.include_fahrenheit,
+        date_formats=arguments.date_format or [ISO_FORMAT],
+        quarantine=arguments.quarantine,
+        strict=arguments.strict,
+        readings_table=arguments.table,
+        max_records=arguments.max_records,
     )
     run(spark, sources, arguments.output, options).dataset().show(_PREVIEW_ROWS)
 
 
+def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    paths = [getattr(arguments, name) for name in _MERGED_TABLES]
+    tables = [
+        path and read_source(spark, path, table)
+        for path, table in zip(paths, _MERGED_TABLES.values())
+    ]
+    store = TableStore.at(spark, arguments.store, arguments.database)
+    merge_run(store, arguments.load, *tables)
+    store.read("enriched_daily").show(_PREVIEW_ROWS)
+
+
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     kind, static = STREAM_JOBS[arguments.job], []
     if issubclass(kind, CityKpiJob):
@@ -75,7 +109,12 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = named_queries()[arguments.name](spark, arguments.data)
+    query = named_queries()[arguments.name]
+    if arguments.store:
+        if "output_dir" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{arguments.name} keeps no tables, so it takes no --store")
+        query = partial(query, output_dir=arguments.store)
+    result = query(spark, arguments.data)
     if arguments.output:
         write_parquet(result, arguments.output)
     else:
@@ -87,15 +126,21 @@ def _parser() -> argparse.ArgumentParser:
     levels = ("DEBUG", "INFO", "WARNING", "ERROR")
     parser.add_argument("--log-level", type=str.upper, choices=levels, default="INFO")
     commands = parser.add_subparsers(required=True)
+    path = {"metavar": "PATH"}
 
     publish = commands.add_parser("publish", help="publish the dataset and the KPI reports")
     publish.set_defaults(command=_publish)
     option = publish.add_argument
-    option("--air-quality", required=True, help="readings as Parquet, .csv or SQLite .db files")
-    weather = publish.add_mutually_exclusive_group(required=True)
-    weather.add_argument("--weather", help="stored weather")
-    weather.add_argument("--responses", help="archived responses of the weather service")
-    option("--shares", required=True, help="renewable shares per city, as .csv or Parquet")
+    readings = partial(publish.add_mutually_exclusive_group(required=True).add_argument, **path)
+    readings("--air-quality", help="readings as Parquet, .csv or SQLite .db files")
+    delivered = {"dest": "air_quality", "type": partial(Source, holds="databases")}
+    readings("--databases", **delivered, help="a table of delivered SQLite files")
+    # Sources that are given several times are tried in that order.
+    source = partial(option, action="append", **path)
+    source("--weather", help="stored weather; give more sources to fall back on")
+    archive = {"dest": "weather", "type": partial(Source, holds="responses")}
+    source("--responses", **archive, help="archived responses of the weather service")
+    source("--shares", required=True, help="renewable shares per city, as .csv or Parquet")
     option("--output", required=True, help="folder for the dataset, the reports and the status")
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     option("--start-date", **day, help="first day; counts only together with --end-date")
@@ -104,6 +149,24 @@ def _parser() -> argparse.ArgumentParser:
     option("--all-dates", action="store_true", help="use no window at all")
     option("--stations", metavar="ID,ID,...", help="publish only these stations")
     option("--include-fahrenheit", action="store_true", help="derive temp_f if weather lacks it")
+    option("--table", default=AIR_QUALITY.name, help="the readings' table or view in SQLite files")
+    option("--date-format", action="append", help="such as MM/dd/yyyy; may be given several times")
+    option("--quarantine", action="store_true", help="set readings with unreadable dates aside")
+    option("--strict", action="store_true", help="stop at an unreadable date or a bad database")
+    option("--max-records", type=int, help="set aside the later elements of a longer response")
+
+    merge = commands.add_parser("merge", help="merge a run's rows into a store, and update it")
+    merge.set_defaults(command=_merge)
+    option = merge.add_argument
+    option("--store", required=True, **path, help="folder of the store; the first run creates it")
+    option("--database", help="the store's name in the catalog")
+    option("--air-quality", **path, help="this run's readings")
+    option("--updates", **path, help="this run's corrections")
+    option("--weather", **path, help="this run's weather")
+    option("--shares", required=True, **path, help="all renewable shares")
+    option("--stations", required=True, **path, help="the whole station register")
+    now = datetime.now().strftime("%Y%m%dT%H%M%S")
+    option("--load", default=now, help="name under which rows without a key are set aside")
 
     stream = commands.add_parser("stream", help="take in the files that have arrived")
     stream.set_defaults(command=_stream)
@@ -119,5 +182,6 @@ def _parser() -> argparse.ArgumentParser:
     query.set_defaults(command=_query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("--data", required=True, help="folder with <table>.parquet for each table")
+    query.add_argument("--store", **path, help="folder in which a job keeps its tables")
     query.add_argument("--output", help="write the result here as Parquet instead of showing it")
     return parser

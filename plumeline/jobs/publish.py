@@ -2,9 +2,9 @@
 
 import json
 import logging
-from collections.abc import Callable
-from dataclasses import asdict, dataclass
-from datetime import date
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +13,13 @@ from pyspark.sql import functions as F
 from plumeline.concurrency import side_by_side
 from plumeline.events import log_event
 from plumeline.filesystem import Location
-from plumeline.functions.dates import date_literal, iso_date
-from plumeline.plans.enrichment import enrich, weather_order
+from plumeline.functions.dates import iso_date
+from plumeline.jobs.inputs import Inputs, RunOptions, Sources
+from plumeline.plans.enrichment import enrich_and_count
 from plumeline.plans.kpis import REPORT_SCHEMAS, Kpis
-from plumeline.plans.selection import DateWindow, StationSelection
-from plumeline.schemas import AIR_QUALITY, API_RESPONSES, RENEWABLE_SHARES, WEATHER
+from plumeline.schemas import quoted
 from plumeline.sinks.files import write_csv, write_parquet
-from plumeline.sources.cleaning import clean
 from plumeline.sources.csv_files import read_csv
-from plumeline.sources.responses import ingest_responses
-from plumeline.sources.tables import read_source, table_path
 from plumeline.workspace import Workspace
 
 
@@ -30,37 +27,6 @@ class RunStopped(RuntimeError):
     """The run was asked to stop before all of its outputs were written."""
 
 
-@dataclass(frozen=True)
-class Sources:
-    """Where a run's inputs lie. With `from_responses`, `weather` holds the service's responses."""
-
-    air_quality: str
-    weather: str
-    renewable_shares: str
-    from_responses: bool = False
-
-    @classmethod
-    def in_folder(cls, data_dir: str, from_responses: bool = False) -> "Sources":
-        """The tables of a data folder."""
-        tables = AIR_QUALITY, API_RESPONSES if from_responses else WEATHER, RENEWABLE_SHARES
-        return cls(*[table_path(data_dir, table) for table in tables], from_responses)
-
-
-@dataclass(frozen=True)
-class RunOptions:
-    """What a run covers; by default everything. Medians and KPIs see only the chosen rows.
-
-    `stations` is a comma-separated list, or a table of such lists in a `station_list` column.
-    `loaded_before` leaves out the readings that arrived on that day or later, which reproduces an
-    earlier run.
-    """
-
-    window: DateWindow | None = None
-    stations: str | DataFrame | None = None
-    loaded_before: date | None = None
-    include_fahrenheit: bool = False
-
-
 class Publication:
     """An output folder: the dataset, the reports, and the status of the run that last wrote them.
 
@@ -72,7 +38,7 @@ class Publication:
         self.path = path
         self._spark = spark
         self._dataset_path = f"{path}/final_enriched"
-        self._status_path = f"{path}/status.json"
+        self._status = Location(spark, f"{path}/status.json")
 
     def dataset(self) -> DataFrame:
         """The published station-days."""
@@ -82,9 +48,13 @@ class Publication:
         """'daily_city', 'aqi_categories' or 'alignment'."""
         return read_csv(self._spark, self._report_path(name), REPORT_SCHEMAS[name])
 
+    def set_aside(self, name: str) -> DataFrame:
+        """'unreadable_dates', 'skipped_files' or 'records_over_limit', if the status lists it."""
+        return self._spark.read.parquet(self._aside_path(name))
+
     def status(self) -> dict:
         """The last run's `state` ('started', 'failed' or 'succeeded'), window and row counts."""
-        return json.loads(self._spark.read.text(self._status_path).first().value)
+        return json.loads(self._status.read_text())
 
     def write_dataset(self, rows: DataFrame) -> int:
         """Replace the dataset, and return its number of rows."""
@@ -95,16 +65,44 @@ class Publication:
         writes = {n: partial(write_csv, rows, self._report_path(n)) for n, rows in reports.items()}
         return side_by_side(self._spark, **writes)
 
-    def write_status(self, state: str, **details: object) -> None:
-        """Replace the status file, and log the same record."""
-        record = json.dumps({"state": state, **details}, default=str)
-        Location(self._spark, self._status_path).write_text(record)
+    def write_set_aside(self, tables: dict[str, DataFrame]) -> dict[str, int]:
+        """Replace the given tables of what a run did not use, and return their numbers of rows."""
+        return {name: write_parquet(rows, self._aside_path(name)) for name, rows in tables.items()}
+
+    @contextmanager
+    def preparing(self) -> Iterator[None]:
+        """Record a failure that comes before any output changes; an earlier status stays true."""
+        try:
+            yield
+        except BaseException as error:
+            if self._status.exists():
+                log_event("run_failed", level=logging.ERROR, output=self.path, error=repr(error))
+            else:
+                self._write_status("failed", error=repr(error))
+            raise
+
+    @contextmanager
+    def writing(self, **details: object) -> Iterator[dict]:
+        """Keep the status while outputs change. What is added to the `details` is recorded too."""
+        self._write_status("started", **details)
+        try:
+            yield details
+        except BaseException as error:
+            self._write_status("failed", **details, error=repr(error))
+            raise
+        self._write_status("succeeded", **details)
+
+    def _write_status(self, state: str, **details: object) -> None:
+        self._status.write_text(json.dumps({"state": state, **details}, default=str))
         level = logging.ERROR if state == "failed" else logging.INFO
         log_event(f"run_{state}", level=level, output=self.path, **details)
 
     def _report_path(self, name: str) -> str:
         return f"{self.path}/kpis/{name}"
 
+    def _aside_path(self, name: str) -> str:
+        return f"{self.path}/quarantine/{name}"
+
 
 def run(
     spark: SparkSession,
@@ -117,30 +115,33 @@ def run(
 
     `should_stop` is asked between the dataset and the reports, where a scheduler can end the run
     without breaking off a write. A stop, like any failure, is recorded in the status and raised.
+    If the inputs fail, nothing that an earlier run published is touched.
     """
     publication = Publication(spark, output_dir)
     window = asdict(options.window) if options.window else None
-    publication.write_status("started", window=window, sources=asdict(sources))
-    written: dict[str, int] = {}
-    try:
-        with Workspace(spark) as workspace:
-            inputs = _read_inputs(spark, sources, options, workspace)
-            read = side_by_side(spark, **{name: rows.count for name, rows in inputs.items()})
-            kpis = Kpis(enrich(*inputs.values(), options.include_fahrenheit, workspace))
-            written["final_enriched"] = publication.write_dataset(as_published(kpis.station_days()))
+    with Workspace(spark) as workspace:
+        with publication.preparing():
+            inputs = Inputs(spark, sources, options, workspace)
+            tables = inputs.readings, inputs.weather, inputs.shares
+            enriched = enrich_and_count(*tables, options.include_fahrenheit, workspace)
+            kpis = Kpis(enriched.rows)
+        known = {"window": window, "sources": asdict(sources), "rows_read": enriched.rows_read}
+        with publication.writing(**known, rows_written={}) as status:
+            aside = status["rows_set_aside"] = publication.write_set_aside(inputs.set_aside)
+            status["rows_read"]["air_quality"] += aside.get("unreadable_dates", 0)
+            dataset = as_published(kpis.station_days())
+            status["rows_written"]["final_enriched"] = publication.write_dataset(dataset)
             if should_stop():
                 raise RunStopped("stopped before the reports were written")
-            written |= publication.write_reports(kpis.reports())
-    except BaseException as error:
-        publication.write_status("failed", window=window, rows_written=written, error=repr(error))
-        raise
-    publication.write_status("succeeded", window=window, rows_read=read, rows_written=written)
+            status["rows_written"] |= publication.write_reports(kpis.reports())
     return publication
 
 
 def as_published(station_days: DataFrame) -> DataFrame:
-    """The rows as consumers get them: with the date as text and without the source's row id."""
-    return station_days.withColumn("date", iso_date(F.col("date"))).drop("reading_id")
+    """The rows as consumers get them: the date as text, no row id, any `weather_source` last."""
+    rows = station_days.withColumn("date", iso_date(F.col("date"))).drop("reading_id")
+    names = sorted(rows.columns, key=lambda name: name == "weather_source")
+    return rows.select(*map(quoted, names))
 
 
 def preview(station_days: DataFrame, size: int = 10) -> DataFrame:

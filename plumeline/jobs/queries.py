@@ -1,10 +1,11 @@
 """Queries that run a writing job and return what it wrote, read back from the files.
 
-Each writes to `output_dir`, or without one to a new folder in the cluster's shared folder.
+Each writes to `output_dir`, or without one to a new folder; see `workspace.output_folder`.
 """
 
-import hashlib
+from collections.abc import Sequence
 from contextlib import suppress
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -12,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumeline.concurrency import side_by_side
+from plumeline.functions.dates import date_literal
+from plumeline.jobs.inputs import RunOptions, Source, Sources
 from plumeline.jobs.metrics import stage_counts
-from plumeline.jobs.publish import Publication, RunOptions, RunStopped, Sources, preview, run
+from plumeline.jobs.publish import Publication, RunStopped, preview, run
 from plumeline.jobs.refresh import CityDayStore
+from plumeline.jobs.running_store import merge_run
 from plumeline.jobs.store_tables import rebuild_store
 from plumeline.jobs.upserts import ReadingStore, WeatherStore, monthly_loads
 from plumeline.operators.numbering import number_as_stored
@@ -26,18 +30,22 @@ from plumeline.quality.outputs import rows_per_city
 from plumeline.schemas import (
     AIR_QUALITY,
     AIR_QUALITY_UPDATES,
+    API_RESPONSES,
+    DATABASE_FILES,
     READING_MEASURES,
     RUN_REQUESTS,
     STATION_DAY,
     WEATHER,
 )
 from plumeline.sinks.store import TableStore
+from plumeline.sources.responses import EXPECTED_MAX_RECORDS
 from plumeline.sources.tables import (
     load_readings,
     load_shares,
     load_stations,
     load_weather,
     read_table,
+    table_path,
 )
 from plumeline.workspace import Workspace, output_folder
 
@@ -59,12 +67,58 @@ def publish_final_enriched(
 def publish_from_api_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish with weather taken from the service's responses, and with Fahrenheit added."""
+    """Publish with weather taken from the service's responses, and with Fahrenheit added.
+
+    The elements of a response after its first 5,000 are counted and set aside.
+    """
     sources = Sources.in_folder(data_dir, from_responses=True)
-    options = RunOptions(include_fahrenheit=True)
+    options = RunOptions(include_fahrenheit=True, max_records=EXPECTED_MAX_RECORDS)
+    return run(spark, sources, output_folder(spark, output_dir), options).dataset()
+
+
+def publish_from_databases(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = AIR_QUALITY.name,
+    date_formats: Sequence[str] = ("yyyy-MM-dd", "yyyy/MM/dd", "MM/dd/yyyy"),
+    strict: bool = False,
+) -> DataFrame:
+    """Publish the readings in the offices' SQLite files, whose dates come in several formats.
+
+    Bad files and readings with an unreadable date are quarantined, or with `strict` stop the run.
+    """
+    delivered = Source(table_path(data_dir, DATABASE_FILES), "databases")
+    sources = replace(Sources.in_folder(data_dir), air_quality=delivered)
+    options = RunOptions(
+        date_formats=date_formats, quarantine=True, strict=strict, readings_table=table
+    )
     return run(spark, sources, output_folder(spark, output_dir), options).dataset()
 
 
+def publish_with_source_fallback(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cache_dir: str | None = None,
+    share_file: str | None = None,
+) -> DataFrame:
+    """Publish with each day's weather from the cache, the stored table or the responses.
+
+    The shares come from `share_file` if it has any, and else from the stored table. By default both
+    the cache and that file are looked for in `<data_dir>/cache`, and neither need exist.
+    """
+    cache_dir, stored = cache_dir or f"{data_dir}/cache", Sources.in_folder(data_dir)
+    weather = [
+        Source(table_path(cache_dir, WEATHER), name="cache"),
+        Source(stored.weather, name="stored"),
+        Source(table_path(data_dir, API_RESPONSES), "responses", name="api"),
+    ]
+    shares = [share_file or f"{cache_dir}/renewable_shares.csv", stored.renewable_shares]
+    sources = Sources(stored.air_quality, weather, shares)
+    return run(spark, sources, output_folder(spark, output_dir)).dataset()
+
+
 def publish_default_window(
     spark: SparkSession,
     data_dir: str,
@@ -179,6 +233,28 @@ def replace_store_tables(
     return store.read("enriched_daily")
 
 
+def merge_runs_into_store(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_starts: Sequence[date] = (date(2024, 3, 1), date(2024, 4, 19)),
+) -> DataFrame:
+    """Backfill a store by separate runs, and return its `enriched_daily`.
+
+    The first run gets the rows that arrived before `run_starts`, and each of those days starts the
+    rows of another. The runs share nothing but the store.
+    """
+    folder, arrival = output_folder(spark, output_dir), F.col("loaded_at")
+    tables = AIR_QUALITY, AIR_QUALITY_UPDATES, WEATHER
+    for start, end in zip([None, *sorted(run_starts)], [*sorted(run_starts), None]):
+        is_due = F.lit(True) if start is None else arrival >= date_literal(start)
+        is_due &= F.lit(True) if end is None else arrival < date_literal(end)
+        rows = [read_table(spark, data_dir, table).where(is_due) for table in tables]
+        registers = load_shares(spark, data_dir), load_stations(spark, data_dir)
+        merge_run(_table_store(spark, folder), str(start or "first"), *registers, *rows)
+    return _table_store(spark, folder).read("enriched_daily")
+
+
 def upsert_air_quality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -221,7 +297,4 @@ def _export(name: str, rows: DataFrame, output_dir: str | None) -> DataFrame:
 
 
 def _table_store(spark: SparkSession, output_dir: str | None) -> TableStore:
-    """A store whose database is named after its folder, so that two stores never share one."""
-    folder = f"{output_folder(spark, output_dir)}/store"
-    digest = hashlib.blake2s(folder.encode(), digest_size=8).hexdigest()
-    return TableStore(spark, f"plumeline_{digest}", folder)
+    return TableStore.at(spark, f"{output_folder(spark, output_dir)}/store")

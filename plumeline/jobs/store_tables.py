@@ -1,6 +1,6 @@
 """The four named tables that analysts query."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.concurrency import side_by_side
@@ -34,6 +34,20 @@ def rebuild_store(
     )
 
 
+def enriched_daily(kpis: Kpis, readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """The station-days of `kpis`, each with its station's `name` and its AQI `category`."""
+    daily = kpis.station_days()
+    names = Lookup(stations.select("station_id", "name"), ["station_id"])
+    context = daily.drop(*readings.columns).columns
+    named = names.attach(daily, spread_by=["date"])
+    return named.select(*STATION_DAY, "name", *_rated_measures(readings), *context)
+
+
+def _rated_measures(readings: DataFrame) -> list[Column | str]:
+    measures = readings.drop("reading_id", *STATION_DAY, "loaded_at").columns
+    return [*measures, aqi_bucket(F.col("aqi")).alias("category")]
+
+
 def _replace_reading_tables(
     store: TableStore,
     readings: DataFrame,
@@ -42,21 +56,15 @@ def _replace_reading_tables(
     stations: DataFrame,
 ) -> None:
     """Both tables come from the enriched rows, so the readings are deduplicated only once."""
-    measures = readings.drop("reading_id", *STATION_DAY, "loaded_at").columns
-    category = aqi_bucket(F.col("aqi")).alias("category")
-    names = Lookup(stations.select("station_id", "name"), ["station_id"])
-
-    def enriched_daily(enriched: DataFrame) -> DataFrame:
-        daily = Kpis(enriched).station_days()
-        context = daily.drop(*readings.columns).columns
-        named = names.attach(daily, spread_by=["date"])
-        return named.select(*STATION_DAY, "name", *measures, category, *context)
-
     with Workspace(readings.sparkSession) as workspace:
         enriched = enrich(readings, weather, shares, workspace=workspace)
-        air_quality = enriched.select("reading_id", *STATION_DAY, *measures, category)
+        air_quality = enriched.select("reading_id", *STATION_DAY, *_rated_measures(readings))
+
+        def replace_daily() -> None:
+            store.replace("enriched_daily", enriched_daily(Kpis(enriched), readings, stations))
+
         side_by_side(
             readings.sparkSession,
             air_quality=lambda: store.replace("air_quality", air_quality),
-            enriched_daily=lambda: store.replace("enriched_daily", enriched_daily(enriched)),
+            enriched_daily=replace_daily,
         )
