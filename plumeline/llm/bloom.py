@@ -23,9 +23,10 @@ from plumeline.llm.words import GOLDEN, mix
 BITS_PER_ITEM = 16
 
 _CELLS_PER_SHARD = 1 << 18
-_THREE_BITS = np.bitwise_or.reduce(
-    [np.uint64(1) << (np.arange(1 << 18, dtype=np.uint64) >> shift & 63) for shift in (0, 6, 12)]
-)[mix(np.arange(1 << 12, dtype=np.uint64) + GOLDEN) >> 46]
+
+# 4,096 cells with three bits set at random. An item's bits are those of two of them.
+_DRAWS = mix(np.arange(3 << 12, dtype=np.uint64) + GOLDEN).reshape(3, -1)
+_THREE_BITS = np.bitwise_or.reduce(np.uint64(1) << (_DRAWS & 63))
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,8 @@ class LogScale:
     def level(self, count: Column) -> Column:
         """The level of a positive count, from 1."""
         shift = self._shift(count)
-        return (shift * (1 << self.precision) + F.call_function("shiftright", count, shift)).cast("int")
+        leading_bits = F.call_function("shiftright", count, shift)
+        return (shift * (1 << self.precision) + leading_bits).cast("int")
 
     def rounded(self, count: Column) -> Column:
         """What a positive count reads back as: the middle of its level."""
@@ -85,7 +87,8 @@ class LogFrequencyFilter:
             if shard is not None:
                 yield [shard], [own.cells.tobytes()]
 
-        dealt = entries.select("key", "level").repartitionById(shards, F.pmod("key", F.lit(shards)).cast("int"))
+        shard_of_key = F.pmod("key", F.lit(shards)).cast("int")
+        dealt = entries.select("key", "level").repartitionById(shards, shard_of_key)
         whole = cls(np.zeros((shards, width), np.uint64))
         for batch in map_batches(dealt, fill, "shard int, cells binary").toArrow().to_batches():
             for shard, own in zip(*batch.columns):
@@ -114,9 +117,12 @@ class LogFrequencyFilter:
         shards, width = self.cells.shape
         return keys % shards * width
 
-    def _items(self, starts: np.ndarray, keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    def _items(
+        self, starts: np.ndarray, keys: np.ndarray, level: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The cell and the bits of each key's item for a level."""
         hashes = mix(keys.view(np.uint64) + np.uint64(level * int(GOLDEN) % 2**64))
         places = ((hashes >> 32) * np.uint64(self.cells.shape[1]) >> 32).view(np.int64)
         signed = hashes.view(np.int64)
-        return starts + places, _THREE_BITS.take(signed & 0xFFF) | _THREE_BITS.take(signed >> 12 & 0xFFF)
+        bits = _THREE_BITS.take(signed & 0xFFF) | _THREE_BITS.take(signed >> 12 & 0xFFF)
+        return starts + places, bits

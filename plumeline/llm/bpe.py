@@ -185,7 +185,8 @@ class BytePairCodec(Encoder):
         """Each row's text. A file without a decoder means its tokens, joined by spaces."""
         vocabulary = self._vocabulary
         known = ids.where((ids.values >= 0) & (ids.values < self.vocabulary_size))
-        tokens = pa.LargeListArray.from_arrays(known.offsets, vocabulary.spellings.take(known.values))
+        spellings = vocabulary.spellings.take(known.values)
+        tokens = pa.LargeListArray.from_arrays(known.offsets, spellings)
         if not vocabulary.decodes_bytes:
             return pc.binary_join(tokens, b" ").view(pa.string())
         joined = pc.binary_join(tokens, b"").to_pylist()
@@ -222,7 +223,7 @@ class _Vocabulary:
 
         self.decodes_bytes = settings["decoder"] is not None
         tokens = {number: token for token, number in (ids | added).items()}
-        self.spellings = pa.array([self._spelling(tokens.get(number, "")) for number in range(size)])
+        self.spellings = pa.array([self._spelling(tokens.get(n, "")) for n in range(size)])
 
     def words_of(self, text: str) -> list[str]:
         words = []

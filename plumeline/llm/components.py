@@ -6,6 +6,7 @@ aggregation, so a node with very many links is reduced in every task before the
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,18 +39,21 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         led = Lookup(labels.toDF("leader", "component"), ["leader"]).attach(leaders, ["doc_id"])
         labels = led.select("doc_id", F.coalesce("component", "leader").alias("component"))
     labels = checkpoint(labels)
-    smallest = Lookup(labels.groupBy("component").agg(F.min("doc_id").alias("first")), ["component"])
+    firsts = labels.groupBy("component").agg(F.min("doc_id").alias("first"))
+    smallest = Lookup(firsts, ["component"])
     return smallest.attach(labels, ["doc_id"]).select("doc_id", F.col("first").alias("component"))
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("id")) for end in "ab")
-    offers = links.select(F.explode(F.array("a", "b")).alias("doc_id"), F.least(a, b).alias("offer"))
-    return offers.groupBy("doc_id").agg(F.min_by("offer.id", "offer.lot").alias("leader"))
+    """For each node, whichever of it and its neighbours draws the lowest lot."""
+    lot = partial(F.xxhash64, F.lit(seed))
+    offer = F.when(lot("a") < lot("b"), F.col("a")).otherwise(F.col("b"))
+    offers = links.select(F.explode(F.array("a", "b")).alias("doc_id"), offer.alias("offer"))
+    return offers.groupBy("doc_id").agg(F.min_by("offer", lot("offer")).alias("leader"))
 
 
 def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Hook each root to its smallest neighbouring root, and shorten the paths, until none is left."""
+    """Hook each root to its smallest neighbouring root and shorten paths, while links remain."""
     ends = [np.column_stack(batch.columns) for batch in batches]
     if not ends:
         return

@@ -53,7 +53,7 @@ class _Kind:
     def entries(self, rows: DataFrame, count: Column, uses: Column) -> DataFrame:
         """Filter entries, each with the `magnitude` of how often the training text used it."""
         key, level = F.col("key").bitwiseXOR(self.tag), self.scale.level(count)
-        return rows.select(key.alias("key"), level.alias("level"), bit_length(uses).alias("magnitude"))
+        return rows.select(key.alias("key"), level.alias("level"), _magnitude(uses))
 
 
 _WORD = _Kind(0, LogScale(1))
@@ -61,7 +61,7 @@ _GRAM = _Kind(1 << 60, LogScale(0))
 _VARIETY = _Kind(2 << 60, LogScale(0))
 _REPEATS = _Kind(3 << 60, LogScale(2))
 
-Lookup = Callable[[_Kind, np.ndarray], np.ndarray]
+_Reader = Callable[[_Kind, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -99,15 +99,17 @@ class LanguageModel:
         with shuffles_freed(spark):
             grams = workspace.stage(_count_grams(texts_of(docs), order), "grams")
             entries = _filter_entries(grams, workspace.stage(_contexts(grams, order), "contexts"))
-        least, items, is_whole = _cut_off(entries, F.sum("level"), 8 * max_filter_bytes // BITS_PER_ITEM)
+        room = 8 * max_filter_bytes // BITS_PER_ITEM
+        least, items, is_whole = _cut_off(entries, F.sum("level"), room)
         counts = LogFrequencyFilter.build(entries.where(F.col("magnitude") >= least), items)
 
-        words = grams.where("n = 1").select("key", "count", bit_length(F.col("count")).alias("magnitude"))
+        words = grams.where("n = 1").select("key", "count", _magnitude(F.col("count")))
         is_common = F.col("magnitude") >= _cut_off(words, F.count("*"), max_common_words)[0]
         common = words.where(is_common).select("key", "count").toArrow().sort_by("key")
         totals = F.sum("count"), F.count("*"), F.sum(_WORD.scale.rounded(F.col("count")))
         n_tokens, n_words, rounded_tokens = (total or 0 for total in words.agg(*totals).first())
-        log_event("language_model_trained", tokens=n_tokens, filter_bytes=counts.cells.nbytes, whole=is_whole)
+        size = counts.cells.nbytes
+        log_event("language_model_trained", tokens=n_tokens, filter_bytes=size, whole=is_whole)
         return cls(
             order,
             strength,
@@ -133,11 +135,14 @@ class LanguageModel:
         workspace, texts = Workspace(docs.sparkSession), texts_of(docs)
         if self.overflow is not None:
             texts = join_by_id(texts, self._overflow_by_document(texts, workspace), "left")
-        schema = "doc_id long, n_tokens long, n_known long, log_counts double, rare array<long>, score double"
+        schema = """
+            doc_id long, n_tokens long, n_known long, log_counts double, rare array<long>,
+            score double
+        """
         scored = workspace.stage(map_texts(texts, self._scorer(), schema), "scores")
 
         uses = scored.select("doc_id", F.explode("rare").alias("key"))
-        found = salted_join(uses, self.rare_words.select("key", "count"), ["key"], ["doc_id"], "inner")
+        found = salted_join(uses, self.rare_words, ["key"], ["doc_id"], "inner")
         # Decimals add up to the same in any order.
         gain = F.log10(F.col("count") / SMOOTHING + 1).cast("decimal(18, 15)")
         rare = found.groupBy("doc_id").agg(F.count("*").alias("n_rare"), F.sum(gain).alias("gain"))
@@ -199,13 +204,15 @@ class LanguageModel:
             keys, which = distinct(wanted.values)
             return chunk["doc_id"], wanted.where((counts.value.levels(keys) == 0)[which]).to_lists()
 
-        requests = workspace.stage(map_texts(texts, missing, "doc_id long, keys array<long>"), "requests")
+        requests = map_texts(texts, missing, "doc_id long, keys array<long>")
+        requests = workspace.stage(requests, "requests")
         uses = requests.select("doc_id", F.explode(F.array_distinct("keys")).alias("key"))
-        found = salted_join(uses, self.overflow.select("key", "level"), ["key"], ["doc_id"], "inner")
-        return found.groupBy("doc_id").agg(F.collect_list(F.struct("key", "level")).alias("overflow"))
+        found = salted_join(uses, self.overflow, ["key"], ["doc_id"], "inner")
+        entries = F.collect_list(F.struct("key", "level"))
+        return found.groupBy("doc_id").agg(entries.alias("overflow"))
 
 
-def _reader(counts: LogFrequencyFilter, chunk: pa.RecordBatch) -> Lookup:
+def _reader(counts: LogFrequencyFilter, chunk: pa.RecordBatch) -> _Reader:
     """A function that reads counts from the filter, or from the `overflow` that the rows carry."""
     joined = np.empty((2, 0), np.int64)
     if "overflow" in chunk.schema.names:
@@ -244,11 +251,13 @@ def _count_grams(texts: DataFrame, order: int) -> DataFrame:
         grams = [tokens.values, *(keys[fits] for keys, fits in _longer_grams(tokens, order))]
         for n, keys in enumerate(map(np.sort, grams), start=1):
             starts = run_starts(keys)
-            counted.append((np.full(len(starts), n), keys[starts], np.diff(starts, append=len(keys))))
+            counts = np.diff(starts, append=len(keys))
+            counted.append((np.full(len(starts), n), keys[starts], counts))
         return [np.concatenate(column) for column in zip(*counted)]
 
     partial = map_texts(texts, count, "n int, key long, count long")
-    return partial.groupBy("n", "key").agg(F.sum("count").alias("count")).where("n = 1 OR count > 1")
+    totals = partial.groupBy("n", "key").agg(F.sum("count").alias("count"))
+    return totals.where("n = 1 OR count > 1")
 
 
 def _contexts(grams: DataFrame, order: int) -> DataFrame:
@@ -264,7 +273,7 @@ def _contexts(grams: DataFrame, order: int) -> DataFrame:
         F.sum(count - 1).alias("repeats"), F.sum(_GRAM.scale.rounded(count - 1)).alias("rounded")
     )
     as_context = key.bitwiseXOR(high_bits).bitwiseAND(_CONTEXT_MASK)
-    shorter = grams.where(F.col("n") < order).select((F.col("n") + 1).alias("n"), as_context.alias("key"), count)
+    shorter = grams.where(F.col("n") < order).withColumns({"n": F.col("n") + 1, "key": as_context})
     variety, repeats = count - F.col("repeats"), F.ceil("rounded")
     contexts = followed.join(shorter, ["n", "key"]).where(variety > 0)
     return contexts.select(key, count, variety.alias("variety"), repeats.alias("repeats"))
@@ -281,8 +290,12 @@ def _filter_entries(grams: DataFrame, contexts: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, kinds)
 
 
+def _magnitude(uses: Column) -> Column:
+    return bit_length(uses).alias("magnitude")
+
+
 def _cut_off(rows: DataFrame, size: Column, room: int) -> tuple[int, int, bool]:
-    """The least `magnitude` from which the rows fit the `room`, their `size`, and if that is all."""
+    """The least `magnitude` from which rows fit the `room`, their `size`, and if that is all."""
     taken = 0
     # There are at most 64 magnitudes.
     for magnitude, needed in sorted(rows.groupBy("magnitude").agg(size).collect(), reverse=True):

@@ -23,7 +23,9 @@ from plumeline.operators.partitioning import spread
 from plumeline.workspace import Workspace, checkpoint
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_PLACED = "doc_id long, piece int, length long, sequence_id long, offset long, node long, open boolean"
+_PLACED = """
+    doc_id long, piece int, length long, sequence_id long, offset long, node long, open boolean
+"""
 
 
 def pack_documents(
@@ -108,7 +110,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(members)
         .select(
             "sequence_id",
-            F.aggregate("members.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
+            F.aggregate("members.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("members.doc_id").alias("doc_ids"),
             F.col("members.offset").alias("offsets"),
         )

@@ -6,6 +6,7 @@ source, language, size and layout. In each exchange, each view labels pages that
 the other to learn from. The texts are read once; all later passes read compact feature vectors.
 """
 
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -32,8 +33,10 @@ _FOLDS = 4
 _STEPS_PER_MEASURE = 16
 
 # The kinds of bytes whose shares describe a layout: line breaks, capitals, digits and symbols.
-_KIND_TESTS = (b"\n".__eq__, bytes.isupper, bytes.isdigit, lambda b: b" " < b < b"\x7f" and not b.isalnum())
-_KINDS = [bytes(test(bytes([code])) for code in range(256)) for test in _KIND_TESTS]
+_KINDS = [
+    bytes(chr(code) in kind for code in range(256))
+    for kind in ("\n", string.ascii_uppercase, string.digits, string.punctuation)
+]
 
 
 @dataclass(frozen=True)
@@ -96,7 +99,8 @@ def _content_view(words: Words) -> np.ndarray:
     """Root frequencies of hashed words and word endings; slot 0 is for words said twice running."""
     width, hashes = VIEWS["content"], words.hashes()
     ends = words.starts + words.lengths
-    endings = words.data[ends - 1] + (words.data[np.maximum(ends - 2, words.starts)].astype(np.uint64) << 8)
+    last, before_last = words.data[ends - 1], words.data[np.maximum(ends - 2, words.starts)]
+    endings = before_last.astype(np.uint64) << 8 | last
     rows = hashes.rows()
     counts = np.zeros(len(hashes) * width, np.int64)
     for terms in (hashes.values, endings * GOLDEN):
@@ -104,11 +108,12 @@ def _content_view(words: Words) -> np.ndarray:
         counts += np.bincount(rows * width + slots, minlength=len(counts))
     again = (np.diff(hashes.values) == 0) & (np.diff(rows) == 0)
     counts[::width] = np.bincount(rows[1:][again], minlength=len(hashes))
-    return np.sqrt(np.minimum(counts.reshape(-1, width) / np.maximum(hashes.lengths, 1)[:, None], 1))
+    frequencies = counts.reshape(-1, width) / np.maximum(hashes.lengths, 1)[:, None]
+    return np.sqrt(np.minimum(frequencies, 1))
 
 
 def _metadata_view(texts: Ragged, words: Words, tags: np.ndarray) -> np.ndarray:
-    """Layout measures from 0 to 1, each as a staircase so that its effect may bend, and the tags."""
+    """Layout measures from 0 to 1, each as a staircase so that its effect may bend, and tags."""
     sizes = np.maximum(texts.lengths, 1)
     shares = [texts.sums(translate(texts.values, kind)) / sizes for kind in _KINDS]
     codec = pa.Codec("lz4_raw")
@@ -120,7 +125,8 @@ def _metadata_view(texts: Ragged, words: Words, tags: np.ndarray) -> np.ndarray:
             *np.sqrt(shares),
         ]
     )
-    stairs = np.clip(_STEPS_PER_MEASURE * measures[:, :, None] - np.arange(_STEPS_PER_MEASURE), 0, 1)
+    steps = np.arange(_STEPS_PER_MEASURE)
+    stairs = np.clip(len(steps) * measures[:, :, None] - steps, 0, 1)
     stairs = stairs.reshape(len(texts), -1)
     marks = np.zeros((len(texts), VIEWS["metadata"] - stairs.shape[1]))
     np.put_along_axis(marks, tags % marks.shape[1], 0.25, axis=1)
@@ -165,7 +171,8 @@ class _Learner:
     def unseen_log_odds(self) -> np.ndarray:
         """Each labelled page as judged by a model that was fitted without it."""
         folds = np.full(len(self._labels), -1)
-        folds[np.argsort(self.real_labels, kind="stable")] = np.arange(len(self.real_labels)) % _FOLDS
+        by_label = np.argsort(self.real_labels, kind="stable")
+        folds[by_label] = np.arange(len(by_label)) % _FOLDS
         odds = np.zeros(len(folds))
         for fold in range(_FOLDS):
             odds[folds == fold] = self._fit(folds != fold).log_odds(self._features[folds == fold])
@@ -183,7 +190,12 @@ def _co_train(features: DataFrame, labelled: _Examples, training: CoTraining) ->
     for exchange in range(1, training.exchanges + 1):
         sure = checkpoint(_confident_labels(features, learners, used, training.confidence))
         drawn = [
-            draw(sure.where((sure.teacher == view) & (sure.label == label)), total, quotas[label], exchange)
+            draw(
+                sure.where((sure.teacher == view) & (sure.label == label)),
+                total,
+                quotas[label],
+                exchange,
+            )
             for view, label, total in sure.groupBy("teacher", "label").count().collect()
         ]
         if not drawn:

@@ -20,11 +20,14 @@ BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 2
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 1
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
     packed = pack_documents(load_documents(spark, data_dir), tokenizer, BYTE_END_ID)
-    return packed.select("doc_id", "piece", "start", "length", _ids_crc32(), "sequence_id", "offset")
+    place = "sequence_id", "offset"
+    return packed.select("doc_id", "piece", "start", "length", _ids_crc32(), *place)
 
 
 def token_file_index(
@@ -34,12 +37,15 @@ def token_file_index(
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write the corpus as Arrow token files, and list each document as it is read back."""
-    folder, tokenizer = output_folder(spark, output_dir), tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    folder = output_folder(spark, output_dir)
+    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
     write_token_files(load_documents(spark, data_dir), folder, tokenizer, WORD_END_ID)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", _ids_crc32())
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
     encoded = encode_documents(load_documents(spark, data_dir), tokenizer, decode=True)
@@ -53,7 +59,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document loses when every later copy of 100 bytes goes."""
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    removed = F.col("n_bytes") - F.length("kept")
     return remove_repeats(load_documents(spark, data_dir), min_bytes=100).select(
         "doc_id",
         "n_bytes",

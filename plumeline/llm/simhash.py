@@ -44,7 +44,10 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     ]
     in_favour = [f"(for_{bit} & {(1 << _HALF) - 1})" for bit in range(_HALF)]
     in_favour += [f"shiftright(for_{bit}, {_HALF})" for bit in range(_HALF)]
-    won = [f"if({ayes} > total - {ayes}, shiftleft(1L, {bit}), 0L)" for bit, ayes in enumerate(in_favour)]
+    won = [
+        f"if({ayes} > total - {ayes}, shiftleft(1L, {bit}), 0L)"
+        for bit, ayes in enumerate(in_favour)
+    ]
     counted = votes.groupBy("doc_id").agg(F.sum("weight").alias("total"), *tallies)
     return counted.select("doc_id", F.expr(" | ".join(won)).alias("fingerprint"))
 
@@ -72,7 +75,8 @@ def close_fingerprints(prints: DataFrame, radius: int = 3, blocks: int = 6) -> D
         "fingerprint", F.posexplode(F.array(*masks)).alias("table", "mask")
     )
     key = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key")
-    low, high = (entries.select("table", key, F.col("fingerprint").alias(end)) for end in ("low", "high"))
+    keyed = entries.select("table", key, "fingerprint")
+    low, high = (keyed.withColumnRenamed("fingerprint", end) for end in ("low", "high"))
     met = salted_join(low, high, ["table", "key"], ["low"], "inner")
 
     differing = F.col("low").bitwiseXOR(F.col("high"))
@@ -94,7 +98,8 @@ def with_neighbours(prints: DataFrame, radius: int = 3, blocks: int = 6) -> Data
     measures = F.count("*").alias("size"), F.min("doc_id").alias("first_id")
     copies = checkpoint(prints.groupBy("fingerprint").agg(*measures))
     pairs = close_fingerprints(copies, radius, blocks)
-    links = pairs.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("centre", "fingerprint"))
+    both_ways = F.stack(F.lit(2), "low", "high", "high", "low")
+    links = pairs.select(both_ways.alias("centre", "fingerprint"))
     reached = links.join(copies, "fingerprint").select("centre", "size", "first_id")
     around = copies.union(reached).groupBy("fingerprint")
     totals = around.agg(

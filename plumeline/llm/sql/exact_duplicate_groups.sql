@@ -1,3 +1,4 @@
+-- Each document with the first of those whose texts are equal once white space is collapsed.
 SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
   doc_id = min(doc_id) OVER same AS kept, sha256(content) AS text_sha256
 FROM (

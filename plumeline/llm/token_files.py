@@ -197,9 +197,13 @@ def _write(
         padded = np.pad(ids.astype(id_type), (0, -len(ids) % sequence_length))
         mask = np.arange(len(padded)) < len(ids)
         by_row = np.searchsorted(starts, np.arange(0, len(padded) + 1, sequence_length))
-        fixed = (pa.FixedSizeListArray.from_arrays(flat, sequence_length) for flat in (padded, mask))
-        begun = (pa.ListArray.from_arrays(by_row, flat) for flat in (doc_ids, starts % sequence_length))
-        return pa.record_batch([*fixed, *begun], names=schema.names).cast(schema)
+        columns = [
+            pa.FixedSizeListArray.from_arrays(padded, sequence_length),
+            pa.FixedSizeListArray.from_arrays(mask, sequence_length),
+            pa.ListArray.from_arrays(by_row, doc_ids),
+            pa.ListArray.from_arrays(by_row, starts % sequence_length),
+        ]
+        return pa.record_batch(columns, names=schema.names).cast(schema)
 
     files, path = _file_system(path)
     pending, total, full = _Pending(), 0, rows_per_batch * sequence_length

@@ -19,8 +19,13 @@ from tokenizers import Tokenizer
 from plumeline.llm.ragged import Ragged
 from plumeline.llm.words import GOLDEN, LOW_BYTES, SPACE, lanes, mix, translate
 
-# The word pattern of tokenizers that drop white space, as it stands in their files.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# The splitter of tokenizers that drop white space, as it stands in their files.
+_WORD_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
 
 # The first bytes of characters that cannot be white space.
 _SOLID_STARTS = frozenset([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
@@ -98,7 +103,7 @@ class FragmentMemory:
     """A cache of fixed size, about 80 MB, from short fragments to their ids.
 
     A key is the fragment's own bytes and length in two numbers, so a hit is exact. Each key has
-    two slots: the first keeps its earliest fragment, likely a common one, and the second its latest.
+    two slots: the first keeps its earliest fragment, likely a common one, the second its latest.
     """
 
     MAX_KEY_BYTES = 15
@@ -170,13 +175,13 @@ def _works_word_by_word(settings: dict) -> bool:
 
     def is_plain(token: dict) -> bool:
         has_cut = any(code == SPACE or _IS_STOP[code] for code in token["content"].encode())
-        return not (has_cut or any(map(token.get, ("lstrip", "rstrip", "single_word", "normalized"))))
+        options = ("lstrip", "rstrip", "single_word", "normalized")
+        return not has_cut and not any(map(token.get, options))
 
     *splitters, last = steps(settings["pre_tokenizer"], "pretokenizers") or [{"type": None}]
     if last["type"] != "ByteLevel" or last["add_prefix_space"] or settings["model"].get("dropout"):
         return False
-    words = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
-    drops_spaces = splitters == [words]
+    drops_spaces = splitters == [_WORD_SPLITTER]
     return (
         (drops_spaces or (not splitters and last.get("use_regex", True)))
         and all(map(is_local, steps(settings["normalizer"], "normalizers")))

@@ -72,7 +72,8 @@ def score_toxicity(
     texts = texts_of(docs).withColumn("text", F.lower("text"))
     with Workspace(docs.sparkSession) as workspace:
         chosen = checkpoint(label_sample(labels, texts, training.max_labels))
-        examples = _one_per_family(workspace.stage(texts.join(F.broadcast(chosen), "doc_id"), "examples"))
+        labelled = texts.join(F.broadcast(chosen), "doc_id")
+        examples = _one_per_family(workspace.stage(labelled, "examples"))
         lexicon = docs.sparkSession.sparkContext.broadcast(Lexicon.fit(examples, training))
         law, calibration = _calibrate(examples, lexicon, training)
 
@@ -132,7 +133,8 @@ class Lexicon:
             return cls(np.empty(0, np.int64), np.empty((3, 0)), training.gap)
 
         base_odds = all_toxic / all_clean
-        likely = (F.col("toxic") > 1) & (F.col("toxic") > (F.col("clean") - 1) * base_odds * training.min_odds)
+        least_toxic = (F.col("clean") - 1) * base_odds * training.min_odds
+        likely = F.col("toxic") > F.greatest(least_toxic, F.lit(1))
         clearest = counts.where(likely).orderBy(F.desc("toxic"), "form").limit(training.max_markers)
         forms, clean, toxic = (column.to_numpy() for column in clearest.toArrow().sort_by("form"))
         variants = [(np.maximum(clean - 1, 0), toxic), (clean, toxic - 1), (clean, toxic)]
@@ -196,9 +198,10 @@ def _calibrate(
         return chunk["doc_id"], chunk["label"], *map(list, zip(*found))
 
     segments = "array<struct<start: int, end: int, score: double>>"
-    scanned = checkpoint(map_texts(examples, scan, f"doc_id long, label int, n_tokens long, segments {segments}"))
+    schema = f"doc_id long, label int, n_tokens long, segments {segments}"
+    scanned = checkpoint(map_texts(examples, scan, schema))
     clean = scanned.where("label = 0")
-    best = clean.select(F.array_max("segments.score").alias("best")).dropna().toArrow()[0].to_numpy()
+    best = clean.select(F.array_max("segments.score")).toArrow()[0].drop_null().to_numpy()
     law = ChanceLaw.fit(np.sort(best), clean.agg(F.sum("n_tokens")).first()[0] or 0, training)
     log_event("toxicity_learned", markers=len(lexicon.value.forms), rate=law.rate, decay=law.decay)
     if not len(lexicon.value.forms):
@@ -213,8 +216,9 @@ def _calibrate(
 
 
 def _one_per_family(examples: DataFrame) -> DataFrame:
-    """Without the near copies of earlier examples, whose every rare word would pass for a marker."""
-    parts = signatures(examples, 5, Banding(8, 3)).select("doc_id", F.explode("parts").alias("part"))
+    """Without near copies of earlier examples, whose every rare word would pass for a marker."""
+    signed = signatures(examples, shingle_words=5, banding=Banding(parts=8, hashes_per_part=3))
+    parts = signed.select("doc_id", F.explode("parts").alias("part"))
     led = parts.withColumn("first", F.min("doc_id").over(Window.partitionBy("part")))
     copies = checkpoint(led.where("first < doc_id").select("doc_id").distinct())
     return examples.join(F.broadcast(copies), "doc_id", "left_anti")
@@ -227,7 +231,7 @@ def _tokens(texts: Ragged) -> tuple[Ragged, list[np.ndarray]]:
     example = np.empty(len(whole), np.int64)
     example[tokens] = np.arange(len(tokens))
     starts, lengths = words.starts[example], words.lengths[example]
-    stems = [hash_spans(words.data, starts, np.minimum(lengths, size)) + size for size in STEM_BYTES]
+    stems = [hash_spans(words.data, starts, np.minimum(lengths, n)) + n for n in STEM_BYTES]
     return Ragged(tokens, words.offsets), [form.view(np.int64) for form in (whole, *stems)]
 
 
@@ -240,14 +244,15 @@ def _count_forms(chunk: pa.RecordBatch, texts: Ragged) -> Columns:
         uses = np.sort(rows << 32 | of_word[tokens.values])
         uses = uses[run_starts(uses)]
         cells = 2 * (uses & 0xFFFFFFFF) + labels[uses >> 32]
-        counted.append((different, *np.bincount(cells, minlength=2 * len(different)).reshape(-1, 2).T))
+        clean, toxic = np.bincount(cells, minlength=2 * len(different)).reshape(-1, 2).T
+        counted.append((different, clean, toxic))
     return [np.concatenate(column) for column in zip(*counted)]
 
 
 def _marker_log_odds(
     clean: np.ndarray, toxic: np.ndarray, base_odds: float, tested: int, training: ToxicityTraining
 ) -> np.ndarray:
-    """Each form's log-odds ratio, or 0 if it is weak, or likely to be chance among those `tested`."""
+    """Each form's log-odds ratio, or 0 if it is weak or may be chance among those `tested`."""
     share = base_odds / (1 + base_odds)
     odds = (toxic + training.prior * share) / (clean + training.prior * (1 - share)) / base_odds
     uses = clean + toxic
