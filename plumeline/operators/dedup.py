@@ -38,19 +38,22 @@ def keep_last(
     return _keep_one(F.max_by, rows, keys, order, count_as, packed=False)
 
 
-def drop_copies(rows: DataFrame, id_column: str) -> DataFrame:
-    """One row per id, for wide rows of which a few were stored twice.
+def drop_copies(
+    rows: DataFrame, id_column: str, pick: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """One row per id, for wide rows of which a few share an id. Unless they are copies, `pick` one.
 
     The repeated ids are found from the id column alone, and only their rows are shuffled. If they
     are too many to broadcast, telling the rows apart would take the very shuffle that it saves.
     """
+    pick = pick or (lambda repeated: repeated.dropDuplicates([id_column]))
     ids = Lookup(rows.groupBy(id_column).count().where("count > 1").select(id_column), [id_column])
     if ids.is_empty:
         return rows
     if not ids.fits_broadcast:
-        return rows.dropDuplicates([id_column])
-    singles, copies = (ids.attach(rows, [], how) for how in ("left_anti", "left_semi"))
-    return singles.union(copies.dropDuplicates([id_column]))
+        return pick(rows)
+    singles, repeated = (ids.attach(rows, [], how) for how in ("left_anti", "left_semi"))
+    return singles.union(pick(repeated)).select(*map(quoted, rows.columns))
 
 
 def _keep_one(

@@ -72,7 +72,7 @@ def salted_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def survey_keys(
+def count_and_find_hot(
     rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
 ) -> tuple[int, Column | None]:
     """The number of `rows`, and a test for their hot keys if any. Reads only these columns."""

@@ -17,7 +17,7 @@ from plumeline.events import log_event
 from plumeline.functions.parsing import city_or_unknown
 from plumeline.functions.units import to_fahrenheit
 from plumeline.operators.dedup import keep_first
-from plumeline.operators.joins import Lookup, survey_keys
+from plumeline.operators.joins import Lookup, count_and_find_hot
 from plumeline.operators.medians import collect_medians, fill_missing, measure_values
 from plumeline.operators.numbering import with_row_ids
 from plumeline.operators.stacking import stack
@@ -90,7 +90,7 @@ class JoinedDays:
     def __init__(self, readings: DataFrame, weather: DataFrame, workspace: Workspace):
         readings, self._weather = _joinable(readings, weather)
         self._order, self._values = weather_order(weather), ["city", *_measures_of(weather)]
-        self.weather_rows, self._is_hot = survey_keys(weather, STATION_DAY, self._order)
+        self.weather_rows, self._is_hot = count_and_find_hot(weather, STATION_DAY, self._order)
         observation = Observation()
         joined = _beside_readings(readings, self._first_with_repeats())
         counted = joined.observe(observation, F.sum("reading_rows").alias("rows"))

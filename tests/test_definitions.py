@@ -16,7 +16,7 @@ CASES = [
     (name, folder)
     for folder in ("odd_dir", "sample_dir", "empty_dir")
     for name in DEFINED
-    if (name, folder) != ("source_fallback", "empty_dir")
+    if not (name.endswith("source_fallback") and folder == "empty_dir")
 ]
 
 
