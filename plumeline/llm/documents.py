@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumeline.operators.dedup import drop_copies
 from plumeline.operators.joins import Lookup
 from plumeline.operators.partitioning import use_all_cores
 from plumeline.schemas import quoted, require_columns
@@ -21,17 +22,15 @@ def load_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def unique_documents(docs: DataFrame) -> DataFrame:
-    """One whole row per `doc_id`: that with the greatest text. Rows without an id are left out.
-
-    Repeats are looked for in the id column alone, so a table that has none is not shuffled.
-    """
+    """One whole row per `doc_id`: that with the greatest text. Rows without an id are left out."""
     require_columns(docs.columns, ["doc_id", "text"], "the documents table")
-    docs = docs.where(F.col("doc_id").isNotNull())
-    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return docs
-    row = F.struct(*map(quoted, docs.columns))
-    greatest = F.max_by(row, F.struct("text", row.cast("string")))
-    return docs.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
+
+    def greatest(repeated: DataFrame) -> DataFrame:
+        row = F.struct(*map(quoted, repeated.columns))
+        chosen = F.max_by(row, F.struct("text", row.cast("string")))
+        return repeated.groupBy("doc_id").agg(chosen.alias("row")).select("row.*")
+
+    return drop_copies(docs.where(F.col("doc_id").isNotNull()), "doc_id", greatest)
 
 
 def readable_text() -> Column:
@@ -81,10 +80,11 @@ def label_sample(labels: DataFrame, ids: DataFrame, size: int) -> DataFrame:
 
     Labels other than 0 and 1 are ignored, and so are documents that have both.
     """
+    label = F.col("label").try_cast("double")
     usable = (
-        labels.where(F.col("label").cast("double").isin(0, 1))
+        labels.where(label.isin(0, 1))
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-        .agg(F.avg(F.col("label").cast("double")).alias("mean"))
+        .agg(F.avg(label).alias("mean"))
         .where(F.col("mean").isin(0, 1))
         .join(ids.select("doc_id"), "doc_id", "left_semi")
         .select("doc_id", F.col("mean").cast("int").alias("label"))
