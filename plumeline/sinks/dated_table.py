@@ -46,7 +46,7 @@ class DatedTable(UpsertTable):
             incoming.limit(0).write.parquet(self._path_of(emptied), "overwrite")
         if rewritten := changed.intersection(filled):
             new_days = incoming.where(falls_on([*map(_day_of, rewritten)]))
-            self._overwrite(new_days, replaced=rewritten & stored)
+            self._overwrite(new_days, rewritten, stored)
         self._mark_whole()
 
 

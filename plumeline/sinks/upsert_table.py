@@ -66,19 +66,19 @@ class UpsertTable:
         batch = combine(stack(self._read([]), rows).select(*names)).select(*names)
         self.prepare_write()
         if not (stored := set(self.partitions())):
-            return self._overwrite(batch, replaced=[])
+            return self._overwrite(batch, written=[], stored=stored)
 
         batch, touched = self._with_partitions(batch)
         self._require_repeat(touched)
         if stored.isdisjoint(touched):
-            return self._overwrite(batch, replaced=[])
+            return self._overwrite(batch, touched, stored)
         rivals = self._join_keys(self._read(stored.intersection(touched)), batch, "left_semi")
         winners = combine(rivals.union(batch)).select(*names)
         changes, changed = self._with_partitions(winners.exceptAll(rivals))
         if changed:
-            replaced = stored.intersection(changed)
-            unchanged = self._join_keys(self._read(replaced), changes, "left_anti")
-            self._overwrite(unchanged.union(changes), replaced)
+            old = self._read(stored.intersection(changed))
+            unchanged = self._join_keys(old, changes, "left_anti")
+            self._overwrite(unchanged.union(changes), changed, stored)
         self._mark_whole()
 
     def partitions(self) -> list[str]:
@@ -91,9 +91,9 @@ class UpsertTable:
 
     def prepare_write(self) -> None:
         """Put back a partition that a killed writer had taken out and not yet replaced."""
-        for partition in self._unfinished() or ():
+        for partition, was_stored in (self._unfinished() or {}).items():
             name = f"{self._partition_name}={partition}"
-            if self._folder.child(name).exists():
+            if not was_stored or self._folder.child(name).exists():
                 continue
             staging = [n for n in self._folder.children() if n.startswith(_STAGING_PREFIX)]
             copies = [c for n in staging if (c := self._folder.child(f"{n}/{name}")).exists()]
@@ -119,15 +119,15 @@ class UpsertTable:
         keys = F.broadcast(keys.rows) if keys.fits_broadcast else keys.rows
         return stored.select("*", key).join(keys, "_key", how).drop("_key")
 
-    def _overwrite(self, rows: DataFrame, replaced: Collection[str]) -> None:
-        """Write whole partitions, of which those that are stored already are `replaced`."""
-        self._note.write_text(json.dumps(sorted(replaced)))
+    def _overwrite(self, rows: DataFrame, written: Collection[str], stored: set[str]) -> None:
+        """Write whole partitions. Which are `written` must be known unless none is `stored` yet."""
+        self._note.write_text(json.dumps({name: name in stored for name in sorted(written)}))
         # Rebalancing gives a small partition one file, and splits a large one among many tasks.
         name = self._partition_name
         writer = rows.withColumn(name, self._partition).hint("rebalance", name).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", name)
         self._mark_whole()
-        log_event("table_written", path=self.path, replaced=len(replaced))
+        log_event("table_written", path=self.path, replaced=len(stored.intersection(written)))
 
     def _require_repeat(self, touched: Collection[str]) -> None:
         """Refuse a change that cannot be the repeat of an unfinished one."""
@@ -138,7 +138,7 @@ class UpsertTable:
         if self._unfinished() is not None:
             self._note.write_text("")
 
-    def _unfinished(self) -> list[str] | None:
-        """The stored partitions that an unfinished write set out to replace, if there is one."""
+    def _unfinished(self) -> dict[str, bool] | None:
+        """The partitions of an unfinished write, if there is one, and whether each was stored."""
         text = self._note.read_text() if self._note.exists() else ""
         return json.loads(text) if text else None
