@@ -36,6 +36,10 @@ class Location:
         entries = self._files.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._files.getContentSummary(self._hadoop_path).getLength()
+
     def modified_at(self) -> int:
         return self._files.getFileStatus(self._hadoop_path).getModificationTime()
 
