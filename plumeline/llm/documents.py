@@ -3,16 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumeline.filesystem import Location
 from plumeline.operators.dedup import drop_copies
 from plumeline.operators.joins import Lookup
-from plumeline.operators.partitioning import use_all_cores
 from plumeline.schemas import quoted, require_columns
 
+# Spark gives a task at least this much of a file to read.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `documents` table of a data folder."""
-    scan = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return use_all_cores(scan, scan)
+    """The `documents` table of a data folder, dealt to all cores if too small to occupy them."""
+    path, cores = f"{data_dir}/documents.parquet", spark.sparkContext.defaultParallelism
+    docs = spark.read.parquet(path)
+    is_small = Location(spark, path).size() < cores * _SMALLEST_SPLIT_BYTES
+    return docs.repartition(cores) if is_small else docs
 
 
 def load_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -207,9 +207,10 @@ def _calibrate(
     if not len(lexicon.value.forms):
         return law, Logistic(np.zeros(1), -math.inf)
 
+    # There are at most `max_labels` examples.
     rows = sorted(
         (row.doc_id, row.label, _evidence(law.significant(row.n_tokens, row.segments)))
-        for row in scanned.toLocalIterator()
+        for row in scanned.collect()
     )
     _, labels, evidence = map(np.array, zip(*rows))
     return law, Logistic.calibration(evidence[:, None], labels)
