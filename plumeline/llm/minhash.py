@@ -4,30 +4,41 @@ A document's minhashes form a few short *parts*, and every pair of parts is the
 (Andoni and Indyk; Sundaram et al., "Streaming similarity search over one billion tweets", VLDB
 2013). So 24 parts of 4 minhashes give 276 tables with keys of 8, for 96 minhashes instead of 2,208.
 
-A bucket is never expanded into all its pairs. Some of its members, the *pivots*, are compared with
-the members of other components and then leave it. A bucket is finished once the rest are in one
-component, which a group of near copies of any size usually is after its first pivot.
+No bucket is expanded into pairs. Each draws a *centre* by lot, and the buckets of one centre merge
+into a *neighbourhood*, so documents that meet in many tables are compared only a few times. A task
+verifies one *tile* of a neighbourhood on the full texts, and returns at most one link per document.
+A large neighbourhood is first cut into tiles that each hold its centre, which settles a group of
+near copies of any size. Only what then lies outside its largest component meets the rest.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
+from itertools import chain, combinations, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumeline.llm.batches import Columns, map_batches, map_texts
-from plumeline.llm.documents import join_by_id, lot, texts_of
+from plumeline.llm.batches import Columns, map_batches, map_texts, whole_groups
 from plumeline.llm.components import smallest_reachable
-from plumeline.llm.ragged import Ragged, span_indices
+from plumeline.llm.documents import join_by_id, texts_of
+from plumeline.llm.ragged import Ragged, run_starts, span_indices
+from plumeline.llm.shuffles import shuffles_freed
 from plumeline.llm.words import GOLDEN, Words, mix
 from plumeline.operators.joins import Lookup, salted_join
-from plumeline.workspace import Workspace, checkpoint, checkpoint_measured
+from plumeline.operators.partitioning import spread
+from plumeline.workspace import Workspace, checkpoint
 
-# Each pass over the unfinished buckets takes this many times the pivots of the one before.
-_PIVOT_GROWTH = 64
+# A tile has one or two chunks, each with about this many documents or shingles at most.
+CHUNK_DOCUMENTS = 750
+CHUNK_SHINGLES = 150_000
+
+_FEW_DOCUMENTS = 8
+_SHINGLES_PER_PRODUCT = 2048
 
 
 @dataclass(frozen=True)
@@ -58,15 +69,23 @@ def near_duplicates(
     without one are left out, other columns are ignored, and an empty table gives no rows.
     """
     texts, threshold = texts_of(docs), Fraction(threshold).limit_denominator(10**6)
-    with Workspace(docs.sparkSession) as workspace:
+    with Workspace(docs.sparkSession) as workspace, shuffles_freed(docs.sparkSession):
         signed = workspace.stage(signatures(texts, shingle_words, banding), "signatures")
         originals, copies = _set_copies_aside(signed.where("n_shingles > 0"))
-        entrants = workspace.stage(_with_shared_parts(originals), "entrants")
-        involved = entrants.select("doc_id").union(copies.select(F.explode(F.array("a", "b"))))
-        candidates = workspace.stage(join_by_id(texts, involved.distinct()), "candidates")
+        members = _neighbourhoods(_table_entries(_with_shared_parts(originals))).union(copies)
+        members = workspace.stage(members, "members")
+        involved = join_by_id(texts, members.select("doc_id").distinct())
+        verify = partial(_verify, workspace.stage(involved, "candidates"), shingle_words, threshold)
+
+        sizes = members.groupBy("hood").agg(_chunks(F.sum(_load())).alias("chunks"))
+        large = Lookup(sizes.where("chunks > 1"), ["hood"])
+        links = verify(_tiles_around_centres(large.attach(members, ["doc_id"])))
+        labels = Lookup(smallest_reachable(links), ["doc_id"])
+        if not large.is_empty:
+            unsettled = labels.attach(large.attach(members, ["doc_id"], "left_semi"), ["hood"])
+            links = links.union(verify(_tiles_across_components(unsettled)))
+            labels = Lookup(smallest_reachable(links), ["doc_id"])
 
-        members = _table_entries(entrants).withColumn("component", F.col("doc_id"))
-        labels = _link(members, copies, _Verifier(candidates, shingle_words, threshold))
         component = F.coalesce("component", "doc_id")
         labelled = labels.attach(signed, ["doc_id"]).select(
             "doc_id",
@@ -94,7 +113,8 @@ def signatures(texts: DataFrame, shingle_words: int, banding: Banding) -> DataFr
         for layer in minima.reshape(banding.hashes_per_part, banding.parts, -1):
             parts = mix(parts * GOLDEN + layer)
         lists = pa.FixedSizeListArray.from_arrays(parts.T.ravel().view(np.int64), banding.parts)
-        return chunk["doc_id"], shingles.lengths, shingles.sums(shingles.values.view(np.int64)), lists
+        digests = shingles.sums(shingles.values.view(np.int64))
+        return chunk["doc_id"], shingles.lengths, digests, lists
 
     return map_texts(texts, sign, "doc_id long, n_shingles long, digest long, parts array<long>")
 
@@ -105,7 +125,8 @@ def _distinct_shingles(words: Ragged, width: int) -> Ragged:
     firsts, ends = span_indices(words.starts, counts), np.repeat(words.offsets[1:], counts)
     hashes = words.values[firsts]
     for step in range(1, width):
-        hashes = hashes * GOLDEN + words.values.take(firsts + step, mode="clip") * (firsts + step < ends)
+        later = words.values.take(firsts + step, mode="clip")
+        hashes = hashes * GOLDEN + later * (firsts + step < ends)
     shingles = Ragged.of_lengths(mix(hashes), counts)
     for own in shingles:
         own.sort()
@@ -115,14 +136,15 @@ def _distinct_shingles(words: Ragged, width: int) -> Ragged:
 
 
 def _set_copies_aside(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first document of each set of shingles, and a pair of it with each later one."""
+    """The first document of each set of shingles, and each group of copies as a neighbourhood."""
     keyed = signed.withColumn("signature", F.xxhash64("parts"))
     keys = ["digest", "signature"]
     groups = keyed.groupBy(keys).agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
     marked = Lookup(groups.where("size > 1").drop("size"), keys).attach(keyed, ["doc_id"])
-    is_copy = F.coalesce("first", "doc_id") != F.col("doc_id")
-    copies = marked.where(is_copy).select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    return marked.where(~is_copy).select(signed.columns), checkpoint(copies)
+    is_first = F.coalesce("first", "doc_id") == F.col("doc_id")
+    originals = marked.where(is_first).select(signed.columns)
+    copies = marked.where(F.col("first").isNotNull())
+    return originals, copies.select(F.xxhash64(*keys), "first", "doc_id", "n_shingles")
 
 
 def _with_shared_parts(signed: DataFrame) -> DataFrame:
@@ -145,99 +167,109 @@ def _table_entries(entrants: DataFrame) -> DataFrame:
     return keys.select(F.xxhash64("one", "other").alias("bucket"), "doc_id", "n_shingles")
 
 
-def _link(members: DataFrame, copies: DataFrame, verifier: "_Verifier") -> Lookup:
-    """The `component` of each linked `doc_id`, once no bucket spans two components."""
-    members, pivots = checkpoint(_with_pivots(members, 0)), 1
-    verdicts = verifier.judge(copies.union(verifier.pairs_with_pivots(members)))
-    while True:
-        labels = Lookup(smallest_reachable(verdicts.where("linked")), ["doc_id"])
-        remaining = members.where("NOT is_pivot").select("bucket", "doc_id", "n_shingles")
-        relabelled = labels.attach(remaining, ["bucket"])
-        relabelled = relabelled.withColumn("component", F.coalesce("component", "doc_id"))
-        pivots *= _PIVOT_GROWTH
-        members, unfinished = checkpoint_measured(_with_pivots(relabelled, pivots))
-        if not unfinished:
-            return labels
-        untried = verifier.pairs_with_pivots(members).join(verdicts, ["a", "b"], "left_anti")
-        verdicts = verdicts.union(verifier.judge(untried))
-
-
-def _with_pivots(members: DataFrame, pivots: int) -> DataFrame:
-    """The members of buckets that span several components, some marked by `is_pivot`.
-
-    A bucket has one pivot drawn by lot, and about `pivots` more from outside its largest
-    component. Of buckets with the same members, only one goes on.
-    """
-    components = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("size"),
-        F.min(lot()).alias("lowest_lot"),
-        F.bit_xor(F.xxhash64("doc_id")).alias("roster"),
-    )
-    buckets = components.groupBy("bucket").agg(
-        F.max_by("component", "size").alias("largest"),
-        (F.sum("size") - F.max("size")).alias("outsiders"),
-        F.min("lowest_lot").alias("lowest_lot"),
-        F.bit_xor("roster").alias("roster"),
-    )
-    different = (
-        buckets.where("outsiders > 0")
-        .groupBy("roster", "lowest_lot", "outsiders")
-        .agg(F.min("bucket").alias("bucket"), F.min("largest").alias("largest"))
-    )
-    unfinished = Lookup(different.drop("roster"), ["bucket"]).attach(members, ["doc_id"], "inner")
-    is_drawn = (F.col("component") != F.col("largest")) & (lot() * F.col("outsiders") < pivots)
-    is_pivot = (lot() == F.col("lowest_lot")) | is_drawn
-    return unfinished.select("bucket", "doc_id", "n_shingles", "component", is_pivot.alias("is_pivot"))
-
+def _neighbourhoods(entries: DataFrame) -> DataFrame:
+    """The members of all buckets that have several, by `hood` and `centre`."""
+    centre = F.min_by("doc_id", F.xxhash64("doc_id")).alias("centre")
+    buckets = entries.groupBy("bucket").agg(centre, F.count("*").alias("size"))
+    centres = Lookup(buckets.where("size > 1").drop("size"), ["bucket"])
+    members = centres.attach(entries, ["doc_id"], "inner").drop("bucket").distinct()
+    return members.select(F.xxhash64("centre").alias("hood"), "centre", "doc_id", "n_shingles")
 
-@dataclass(frozen=True)
-class _Verifier:
-    """Decides on the full texts which pairs of documents are linked."""
 
-    texts: DataFrame
-    shingle_words: int
-    threshold: Fraction
+def _load() -> Column:
+    """The room that a document takes in a chunk, which has `CHUNK_SHINGLES`."""
+    least = F.lit(CHUNK_SHINGLES // CHUNK_DOCUMENTS)
+    return F.least(F.greatest("n_shingles", least), F.lit(CHUNK_SHINGLES))
 
-    def pairs_with_pivots(self, members: DataFrame) -> DataFrame:
-        """Each pivot with its bucket's members of other components, if their sizes allow a link."""
-        pivots = members.where("is_pivot").select(
-            "bucket", F.struct("doc_id", "n_shingles", "component").alias("pivot")
-        )
 
-        def ordered(name: str) -> tuple[Column, Column]:
-            return F.least(name, f"pivot.{name}"), F.greatest(name, f"pivot.{name}")
+def _chunks(load: Column) -> Column:
+    return F.ceil(load / CHUNK_SHINGLES)
 
-        (a, b), (fewer, more) = ordered("doc_id"), ordered("n_shingles")
-        return (
-            salted_join(members, pivots, ["bucket"], ["doc_id"], "inner")
-            .where(F.col("component") != F.col("pivot.component"))
-            .where(fewer * self.threshold.denominator >= more * self.threshold.numerator)
-            .select(a.alias("a"), b.alias("b"))
-            .distinct()
-        )
 
-    def judge(self, pairs: DataFrame) -> DataFrame:
-        """Whether each pair of `a` and `b` is `linked`. Either may be in very many pairs."""
-        pairs, width, threshold = checkpoint(pairs), self.shingle_words, self.threshold
-        for end, other in ("ba", "ab"):
-            texts = self.texts.select(F.col("doc_id").alias(end), F.col("text").cast("binary").alias(f"text_{end}"))
-            pairs = salted_join(pairs, texts, [end], [other], "inner")
+def _tiles_around_centres(members: DataFrame) -> DataFrame:
+    """Each member in one of its neighbourhood's `chunks`, and the centre in all of them."""
+    chunks = F.coalesce("chunks", F.lit(1))
+    own, every = F.array(F.pmod(F.hash("doc_id"), chunks)), F.sequence(F.lit(0), chunks - 1)
+    chunk = F.explode(F.when(F.col("doc_id") == F.col("centre"), every).otherwise(own))
+    dealt = members.withColumn("chunk", chunk)
+    tile = F.xxhash64("hood", "chunk").alias("tile")
+    return dealt.select(tile, "doc_id", F.col("doc_id").alias("component"))
 
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            latest, one = None, set()
-            for batch in batches:
-                linked = []
-                for a, text_a, text_b in zip(batch["a"].to_pylist(), batch["text_a"], batch["text_b"]):
-                    if a != latest:
-                        latest, one = a, _shingle_set(text_a.as_py(), width)
-                    other = _shingle_set(text_b.as_py(), width)
-                    shared = len(one & other)
-                    linked.append(shared >= threshold * (len(one) + len(other) - shared))
-                yield batch["a"], batch["b"], linked
 
-        return checkpoint(map_batches(pairs, compare, "a long, b long, linked boolean"))
+def _tiles_across_components(members: DataFrame) -> DataFrame:
+    """Each chunk of the outsiders to a neighbourhood's largest component with each other chunk."""
+    members = checkpoint(members.withColumn("component", F.coalesce("component", "doc_id")))
+    components = members.groupBy("hood", "component").agg(F.sum(_load()).alias("load"))
+    hoods = components.groupBy("hood").agg(
+        F.max_by("component", "load").alias("largest"),
+        _chunks(F.max("load")).alias("inner"),
+        _chunks(F.sum("load") - F.max("load")).alias("outer"),
+    )
+    split = Lookup(hoods.where("outer > 0"), ["hood"]).attach(members, ["doc_id"], "inner")
+
+    inner, outer = F.col("inner"), F.col("outer")
+    is_outsider = F.col("component") != F.col("largest")
+    draw = F.hash("doc_id")
+    chunk = F.when(is_outsider, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
+    partners = F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1)
+    paired = split.withColumn("chunk", chunk).withColumn("partner", F.explode(partners))
+    tile = F.xxhash64("hood", F.least("chunk", "partner"), F.greatest("chunk", "partner"))
+    return paired.where("chunk != partner").select(tile.alias("tile"), "doc_id", "component")
+
+
+def _verify(texts: DataFrame, width: int, threshold: Fraction, tiles: DataFrame) -> DataFrame:
+    """Enough links between components `a` and `b` to connect what each `tile` shows connected."""
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for tiles in whole_groups(batches, "tile", CHUNK_SHINGLES):
+            texts, components = tiles["text"].to_pylist(), tiles["component"].to_numpy()
+            bounds, links = [*run_starts(tiles["tile"].to_numpy()), len(texts)], set()
+            for start, end in zip(bounds, bounds[1:]):
+                sets = [_shingle_set(text, width) for text in texts[start:end]]
+                sizes, shared = np.array([*map(len, sets)]), _overlaps(sets)
+                united = sizes[:, None] + sizes - shared
+                roots = _roots(shared * threshold.denominator >= united * threshold.numerator)
+                own = components[start:end]
+                links.update(link for link in zip(own[roots], own) if link[0] != link[1])
+            yield np.array(sorted(links), np.int64).reshape(-1, 2).T
+
+    texts = texts.withColumn("text", F.col("text").cast("binary"))
+    filled = salted_join(checkpoint(tiles), texts, ["doc_id"], ["tile"], "inner")
+    by_tile = spread(filled, "tile").sortWithinPartitions("tile")
+    return checkpoint(map_batches(by_tile, connect, "a long, b long"))
 
 
 def _shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
     words = text.lower().split()
     return set(zip(*(words[step:] for step in range(min(width, len(words))))))
+
+
+def _overlaps(sets: list[set]) -> np.ndarray:
+    """The sizes of the intersections of different sets; for many, as a product of 0/1 matrices."""
+    overlaps = np.zeros((len(sets), len(sets)), np.int64)
+    if len(sets) <= _FEW_DOCUMENTS:
+        for (a, one), (b, other) in combinations(enumerate(sets), 2):
+            overlaps[a, b] = overlaps[b, a] = len(one & other)
+        return overlaps
+
+    recurring = (shingle for shingle, count in Counter(chain(*sets)).items() if count > 1)
+    numbers = {shingle: number for number, shingle in enumerate(recurring)}
+    columns = np.fromiter(map(numbers.get, chain(*sets), repeat(-1)), np.int64)
+    rows = np.repeat(np.arange(len(sets)), [*map(len, sets)])
+    for first in range(0, len(numbers), _SHINGLES_PER_PRODUCT):
+        has = np.zeros((len(sets), min(_SHINGLES_PER_PRODUCT, len(numbers) - first)), np.float32)
+        within = (columns >= first) & (columns < first + _SHINGLES_PER_PRODUCT)
+        has[rows[within], columns[within] - first] = 1
+        overlaps += (has @ has.T).astype(np.int32)
+    return overlaps
+
+
+def _roots(linked: np.ndarray) -> np.ndarray:
+    """For each node of an adjacency matrix, the first node that it is connected to."""
+    roots = np.full(len(linked), -1)
+    for node in range(len(linked)):
+        reached = [node] if roots[node] < 0 else []
+        while len(reached):
+            roots[reached] = node
+            reached = (linked[reached].any(axis=0) & (roots < 0)).nonzero()[0]
+    return roots
