@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 from plumeline.llm.batches import Columns, map_batches, map_texts, text_chunks, whole_groups
 from plumeline.llm.documents import join_by_id, texts_of
 from plumeline.llm.ragged import Ragged, run_starts, span_indices
+from plumeline.llm.shuffles import shuffles_freed
 from plumeline.llm.suffix_array import permuted_common_prefixes, suffix_array
 from plumeline.llm.words import GOLDEN, LOW_BYTES, hash_spans, lanes
 from plumeline.operators.joins import Lookup
@@ -117,8 +118,9 @@ class RepeatFinder:
 
     def spans(self, texts: DataFrame) -> DataFrame:
         """The sorted `spans` to remove from each `doc_id` that has any."""
-        with Workspace(texts.sparkSession) as workspace:
-            wanted = join_by_id(texts, self._routed_passages(texts))
+        with Workspace(texts.sparkSession) as workspace, shuffles_freed(texts.sparkSession):
+            # The passages grow with the text and are dealt by id already, so they are not broadcast.
+            wanted = texts.join(self._routed_passages(texts), "doc_id")
             schema = "route long, doc_id long, start int, lead int, bytes binary"
             passages = workspace.stage(map_batches(wanted, self._cut_passages, schema), "passages")
             thinned, copies = self._thin_crowds(passages.where("lead IS NOT NULL"), workspace)
@@ -147,16 +149,14 @@ class RepeatFinder:
         # A frequent anchor is crowded for sure, so its segments need not meet in one task.
         is_frequent = F.col("probed").isNotNull()
         same_anchor = Window.partitionBy("anchor", F.when(is_frequent, F.hash("doc_id", "start")))
-        place = F.xxhash64("doc_id", F.expr(f"start div {_ROUTE_BYTES}"))
-        counted = marked.withColumns(
-            {"count": F.count("*").over(same_anchor), "place": F.min(place).over(same_anchor)}
-        )
+        counted = marked.withColumn("count", F.count("*").over(same_anchor))
+        place = F.min(F.xxhash64("doc_id", F.expr(f"start div {_ROUTE_BYTES}"))).over(same_anchor)
         crowded = is_frequent | (F.col("count") > self.crowd)
         routed = counted.where(is_frequent | (F.col("count") > 1)).select(
             "doc_id",
             "start",
             "windows",
-            F.when(crowded, F.col("anchor")).otherwise(F.col("place")).alias("route"),
+            F.when(crowded, F.col("anchor")).otherwise(place).alias("route"),
             F.when(crowded, F.col("lead")).alias("lead"),
         )
 
