@@ -41,7 +41,11 @@ from plumeline.workspace import Workspace, checkpoint
 _PROBE_SHARE = 1 / 64
 _MAX_FREQUENT_ANCHORS = 200_000
 
+# An ordinary route serves the anchors in this many bytes of one document. A route of single
+# segments holds far less per copy, so it may have this many times more of them.
 _ROUTE_BYTES = 4096
+_CROWDS_PER_ROUTE = 16
+
 _WINDOWS_PER_STEP = 1 << 15
 _PASSAGES_PER_STEP = 1 << 12
 
@@ -76,7 +80,7 @@ def strip_repeats(docs: DataFrame, min_bytes: int = 100, **limits: int) -> DataF
     """
     spans = RepeatFinder(min_bytes, **limits).spans(texts_of(docs))
     # The other columns travel in a struct, where the text's place only says if it was null.
-    fields = [F.col("text").isNull() if name == "text" else F.col(quoted(name)) for name in docs.columns]
+    fields = [F.isnull("text") if name == "text" else F.col(quoted(name)) for name in docs.columns]
     row = F.struct(*(field.alias(name) for field, name in zip(fields, docs.columns)))
     marked = join_by_id(texts_of(docs, row.alias("row")), spans, "left")
 
@@ -119,7 +123,7 @@ class RepeatFinder:
     def spans(self, texts: DataFrame) -> DataFrame:
         """The sorted `spans` to remove from each `doc_id` that has any."""
         with Workspace(texts.sparkSession) as workspace, shuffles_freed(texts.sparkSession):
-            # The passages grow with the text and are dealt by id already, so they are not broadcast.
+            # The passages grow with the text and are dealt by id already: no use broadcasting.
             wanted = texts.join(self._routed_passages(texts), "doc_id")
             schema = "route long, doc_id long, start int, lead int, bytes binary"
             passages = workspace.stage(map_batches(wanted, self._cut_passages, schema), "passages")
@@ -133,47 +137,51 @@ class RepeatFinder:
     def _routed_passages(self, texts: DataFrame) -> DataFrame:
         """Each document's `passages`: runs of windows whose anchors occur again, by route.
 
-        The segments of crowded anchors stay single, and keep the `lead` of their anchor.
+        Runs of crowded anchors have no route yet.
         """
-        schema = "anchor long, doc_id long, start int, windows int, lead int"
+        schema = "anchor long, doc_id long, start int, windows int, segments int"
         frequent = (
-            map_texts(texts.sample(_PROBE_SHARE, seed=0), self._segments, schema)
+            map_texts(texts.sample(_PROBE_SHARE, seed=0), self._anchors, schema)
             .groupBy("anchor")
-            .agg(F.count("*").alias("probed"))
+            .agg(F.sum("segments").alias("probed"))
             .where(F.col("probed") > self.crowd)
             .orderBy(F.desc("probed"), "anchor")
             .limit(_MAX_FREQUENT_ANCHORS)
         )
-        segments = map_texts(texts, self._segments, schema)
-        marked = segments.join(F.broadcast(checkpoint(frequent)), "anchor", "left")
+        anchors = map_texts(texts, self._anchors, schema)
+        marked = anchors.join(F.broadcast(checkpoint(frequent)), "anchor", "left")
         # A frequent anchor is crowded for sure, so its segments need not meet in one task.
         is_frequent = F.col("probed").isNotNull()
         same_anchor = Window.partitionBy("anchor", F.when(is_frequent, F.hash("doc_id", "start")))
-        counted = marked.withColumn("count", F.count("*").over(same_anchor))
+        counted = marked.withColumn("count", F.sum("segments").over(same_anchor))
         place = F.min(F.xxhash64("doc_id", F.expr(f"start div {_ROUTE_BYTES}"))).over(same_anchor)
-        crowded = is_frequent | (F.col("count") > self.crowd)
-        routed = counted.where(is_frequent | (F.col("count") > 1)).select(
-            "doc_id",
-            "start",
-            "windows",
-            F.when(crowded, F.col("anchor")).otherwise(place).alias("route"),
-            F.when(crowded, F.col("lead")).alias("lead"),
-        )
+        route = F.when(~is_frequent & (F.col("count") <= self.crowd), place).alias("route")
+        recurring = counted.where(is_frequent | (F.col("count") > 1))
+        routed = recurring.select("doc_id", "start", "windows", route)
 
         # Along an unbroken run of segments, the start grows exactly by the windows so far.
         along = Window.partitionBy("doc_id").orderBy("route", "start")
-        gapless = F.col("start") + F.col("windows") - F.sum("windows").over(along)
-        run = F.when(F.col("lead").isNull(), gapless).otherwise(F.col("start"))
+        run = F.col("start") + F.col("windows") - F.sum("windows").over(along)
         return (
             routed.withColumn("run", run)
-            .groupBy("doc_id", "route", "lead", "run")
+            .groupBy("doc_id", "route", "run")
             .agg(F.min("start").alias("start"), F.sum("windows").alias("windows"))
             .groupBy("doc_id")
-            .agg(F.collect_list(F.struct("route", "start", "windows", "lead")).alias("passages"))
+            .agg(F.collect_list(F.struct("route", "start", "windows")).alias("passages"))
         )
 
-    def _segments(self, chunk: pa.RecordBatch, texts: Ragged) -> Columns:
-        """The anchor of a window starts where the hash of the next bytes is lowest, leftmost."""
+    def _anchors(self, chunk: pa.RecordBatch, texts: Ragged) -> Columns:
+        """A row per segment, or per run of them with equal anchors, as periodic text has."""
+        hashes, rows, starts, windows, _ = self._segments(texts)
+        firsts = np.union1d(run_starts(hashes), run_starts(rows))
+        sizes = np.add.reduceat(windows, firsts), np.diff(firsts, append=len(rows))
+        return hashes[firsts], chunk["doc_id"].take(rows[firsts]), starts[firsts], *sizes
+
+    def _segments(self, texts: Ragged) -> tuple[np.ndarray, ...]:
+        """Each segment's anchor hash, text, start, number of windows, and its anchor's `lead`.
+
+        The anchor of a window starts where the hash of the next bytes is lowest, leftmost.
+        """
         data, anchor_bytes = texts.values, self.window // 3
         lane, count = lanes(data), max(0, len(data) - self.window + 1)
         anchors = np.full(len(data), -1, np.int32)
@@ -189,8 +197,7 @@ class RepeatFinder:
         starts = starts[anchors[starts] >= 0]
         hashes = hash_spans(data, anchors[starts], np.full(len(starts), anchor_bytes))
         rows = np.searchsorted(texts.offsets, starts, "right") - 1
-        places = starts - texts.offsets[rows], windows, anchors[starts] - starts
-        return hashes, chunk["doc_id"].take(rows), *places
+        return hashes, rows, starts - texts.offsets[rows], windows, anchors[starts] - starts
 
     def _too_late(self, texts: Ragged) -> np.ndarray:
         """The positions that are too near their text's end to start a window."""
@@ -198,15 +205,26 @@ class RepeatFinder:
         return span_indices(texts.offsets[1:] - tails, tails)
 
     def _cut_passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """The bytes of each passage. A crowded one is cut into segments, routed by anchor."""
         for chunk, texts in text_chunks(batches):
-            passages = chunk["passages"].flatten()
-            owners = np.repeat(np.arange(len(texts)), chunk["passages"].value_lengths())
-            for first in range(0, len(passages), _PASSAGES_PER_STEP):
-                step = slice(first, first + _PASSAGES_PER_STEP)
-                (route, start, windows, lead), rows = passages[step].flatten(), owners[step]
-                lengths = windows.to_numpy() + self.window - 1
-                cut = Ragged.of_spans(texts.values, texts.offsets[rows] + start.to_numpy(), lengths)
-                yield route, chunk["doc_id"].take(rows), start, lead, cut.to_binary()
+            routes, starts, windows = chunk["passages"].flatten().flatten()
+            rows = np.repeat(np.arange(len(texts)), chunk["passages"].value_lengths())
+            ids, starts = chunk["doc_id"].to_numpy()[rows], starts.to_numpy()
+            places, lengths = texts.offsets[rows] + starts, windows.to_numpy() + self.window - 1
+            has_route = routes.is_valid().to_numpy(zero_copy_only=False)
+
+            for step in _steps(np.flatnonzero(has_route)):
+                cut = Ragged.of_spans(texts.values, places[step], lengths[step]).to_binary()
+                yield routes.take(step), ids[step], starts[step], pa.nulls(len(step)), cut
+
+            for some in _steps(np.flatnonzero(~has_route)):
+                crowded = Ragged.of_spans(texts.values, places[some], lengths[some])
+                hashes, owners, shifts, counts, leads = self._segments(crowded)
+                for step in _steps(np.arange(len(hashes))):
+                    own, shift = some[owners[step]], shifts[step]
+                    sizes = counts[step] + self.window - 1
+                    cut = Ragged.of_spans(texts.values, places[own] + shift, sizes).to_binary()
+                    yield hashes[step], ids[own], starts[own] + shift, leads[step], cut
 
     def _thin_crowds(
         self, segments: DataFrame, workspace: Workspace
@@ -222,7 +240,8 @@ class RepeatFinder:
             copies.append(sized.join(firsts, ["doc_id", "start"], "left_anti"))
 
             sizes = firsts.groupBy("route").count()
-            crowded = Lookup(sizes.where(F.col("count") > 16 * self.crowd).select("route"), ["route"])
+            too_large = sizes.where(F.col("count") > _CROWDS_PER_ROUTE * self.crowd)
+            crowded = Lookup(too_large.select("route"), ["route"])
             if crowded.is_empty or leads == 1:
                 return [*thinned, firsts], copies
             thinned.append(crowded.attach(firsts, ["doc_id", "start"], "left_anti"))
@@ -282,6 +301,12 @@ class RepeatFinder:
         )
 
 
+def _steps(indices: np.ndarray) -> list[np.ndarray]:
+    """A few at a time, since overlapping passages hold far more bytes than their text."""
+    firsts = range(0, len(indices), _PASSAGES_PER_STEP)
+    return [indices[first : first + _PASSAGES_PER_STEP] for first in firsts]
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of every `width` consecutive values, by doubling the width covered."""
     covered = 1
