@@ -46,6 +46,9 @@ _MAX_FREQUENT_ANCHORS = 200_000
 _ROUTE_BYTES = 4096
 _CROWDS_PER_ROUTE = 16
 
+_SPANS = "array<struct<start: long, end: long>>"
+_PASSAGES = "route long, doc_id long, start int, windows int, lead int, bytes binary"
+
 _WINDOWS_PER_STEP = 1 << 15
 _PASSAGES_PER_STEP = 1 << 12
 
@@ -68,8 +71,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, **limits: int) -> Data
         kept = [b"".join(parts) for parts in _remaining_parts(chunk, texts)]
         return chunk["doc_id"], texts.lengths, chunk["spans"].fill_null([]), kept
 
-    schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return map_texts(marked, cut, schema)
+    return map_texts(marked, cut, f"doc_id long, n_bytes long, spans {_SPANS}, kept binary")
 
 
 def strip_repeats(docs: DataFrame, min_bytes: int = 100, **limits: int) -> DataFrame:
@@ -125,14 +127,18 @@ class RepeatFinder:
         with Workspace(texts.sparkSession) as workspace, shuffles_freed(texts.sparkSession):
             # The passages grow with the text and are dealt by id already: no use broadcasting.
             wanted = texts.join(self._routed_passages(texts), "doc_id")
-            schema = "route long, doc_id long, start int, lead int, bytes binary"
-            passages = workspace.stage(map_batches(wanted, self._cut_passages, schema), "passages")
-            thinned, copies = self._thin_crowds(passages.where("lead IS NOT NULL"), workspace)
+            cut = map_batches(wanted, self._cut_passages, _PASSAGES)
+            passages = workspace.stage(cut, "passages")
+            crowds = passages.where("route IS NULL").select("doc_id", "start", "windows")
+            with_bytes = passages.where("route IS NOT NULL").drop("windows")
+            thinned = self._thin_crowds(with_bytes.where("lead IS NOT NULL"), workspace)
 
-            routed = reduce(DataFrame.union, thinned, passages.where("lead IS NULL"))
+            routed = with_bytes.where("lead IS NULL").union(thinned)
             shards = spread(routed, "route").sortWithinPartitions("route")
             found = map_batches(shards, self._search_shards, "doc_id long, start int, windows int")
-            return checkpoint(self._merge(reduce(DataFrame.union, copies, found)))
+            # A crowded window that was not searched was thinned out as a copy of an earlier one.
+            searched = thinned.select("doc_id", "start", F.length("bytes") - self.window + 1)
+            return checkpoint(self._merge(found.union(crowds), less=searched))
 
     def _routed_passages(self, texts: DataFrame) -> DataFrame:
         """Each document's `passages`: runs of windows whose anchors occur again, by route.
@@ -205,45 +211,53 @@ class RepeatFinder:
         return span_indices(texts.offsets[1:] - tails, tails)
 
     def _cut_passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """The bytes of each passage. A crowded one is cut into segments, routed by anchor."""
+        """The bytes of each passage. A crowded one has none, but is followed by its segments."""
         for chunk, texts in text_chunks(batches):
             routes, starts, windows = chunk["passages"].flatten().flatten()
             rows = np.repeat(np.arange(len(texts)), chunk["passages"].value_lengths())
-            ids, starts = chunk["doc_id"].to_numpy()[rows], starts.to_numpy()
-            places, lengths = texts.offsets[rows] + starts, windows.to_numpy() + self.window - 1
-            has_route = routes.is_valid().to_numpy(zero_copy_only=False)
+            ids = chunk["doc_id"].to_numpy()[rows]
+            starts, windows = starts.to_numpy(), windows.to_numpy()
+            places, has_route = texts.offsets[rows] + starts, np.asarray(routes.is_valid())
 
-            for step in _steps(np.flatnonzero(has_route)):
-                cut = Ragged.of_spans(texts.values, places[step], lengths[step]).to_binary()
-                yield routes.take(step), ids[step], starts[step], pa.nulls(len(step)), cut
+            for some in _steps(np.flatnonzero(has_route)):
+                cut = self._bytes_of(texts, places[some], windows[some]).to_binary()
+                nothing = pa.nulls(len(some))
+                yield routes.take(some), ids[some], starts[some], windows[some], nothing, cut
 
             for some in _steps(np.flatnonzero(~has_route)):
-                crowded = Ragged.of_spans(texts.values, places[some], lengths[some])
-                hashes, owners, shifts, counts, leads = self._segments(crowded)
-                for step in _steps(np.arange(len(hashes))):
-                    own, shift = some[owners[step]], shifts[step]
-                    sizes = counts[step] + self.window - 1
-                    cut = Ragged.of_spans(texts.values, places[own] + shift, sizes).to_binary()
-                    yield hashes[step], ids[own], starts[own] + shift, leads[step], cut
-
-    def _thin_crowds(
-        self, segments: DataFrame, workspace: Workspace
-    ) -> tuple[list[DataFrame], list[DataFrame]]:
-        """Crowded segments as small routes, and the windows of those that copy an earlier one."""
-        thinned, copies, leads = [], [], self._last_lead + 1
-        windows = F.length("bytes") - self.window + 1
+                nothing = pa.nulls(len(some))
+                yield nothing, ids[some], starts[some], windows[some], nothing, nothing
+                crowds = self._bytes_of(texts, places[some], windows[some])
+                yield from self._different_segments(crowds, ids[some], starts[some])
+
+    def _different_segments(
+        self, passages: Ragged, doc_ids: np.ndarray, starts: np.ndarray
+    ) -> Iterator[Columns]:
+        """The segments of crowded passages, already without most that copy an earlier one."""
+        for hashes, rows, shifts, windows, leads in zip(*map(_steps, self._segments(passages))):
+            cut = self._bytes_of(passages, passages.offsets[rows] + shifts, windows).to_binary()
+            contents = cut.dictionary_encode().indices.to_numpy()
+            ids, places = doc_ids[rows], starts[rows] + shifts
+            order = np.lexsort((places, ids, contents))
+            firsts = order[run_starts(contents[order])]
+            yield [column.take(firsts) for column in (hashes, ids, places, windows, leads, cut)]
+
+    def _bytes_of(self, texts: Ragged, places: np.ndarray, windows: np.ndarray) -> Ragged:
+        return Ragged.of_spans(texts.values, places, windows + self.window - 1)
+
+    def _thin_crowds(self, segments: DataFrame, workspace: Workspace) -> DataFrame:
+        """Crowded segments on small routes, and of identical ones only the earliest."""
+        thinned, leads = [], self._last_lead + 1
         while True:
             first = F.min(F.struct("doc_id", "start")).alias("first")
             firsts = segments.groupBy("route", "lead", "bytes").agg(first)
             firsts = workspace.stage(firsts.select("route", "first.*", "lead", "bytes"), "firsts")
-            sized = segments.select("doc_id", "start", windows.alias("windows"))
-            copies.append(sized.join(firsts, ["doc_id", "start"], "left_anti"))
 
             sizes = firsts.groupBy("route").count()
             too_large = sizes.where(F.col("count") > _CROWDS_PER_ROUTE * self.crowd)
             crowded = Lookup(too_large.select("route"), ["route"])
             if crowded.is_empty or leads == 1:
-                return [*thinned, firsts], copies
+                return reduce(DataFrame.union, thinned, firsts)
             thinned.append(crowded.attach(firsts, ["doc_id", "start"], "left_anti"))
             leads = math.ceil(leads / 4)
             segments = self._split(crowded.attach(firsts, ["doc_id", "start"], "left_semi"), leads)
@@ -286,25 +300,37 @@ class RepeatFinder:
             in_document = shard["start"].to_numpy()[rows] + starts - passages.offsets[rows]
             yield shard["doc_id"].take(rows), in_document, ends - starts
 
-    def _merge(self, repeats: DataFrame) -> DataFrame:
-        """Runs of repeated windows, which are disjoint, as each document's maximal byte spans."""
-        end = F.col("start").cast("long") + F.col("windows") + self.window - 1
-        along = Window.partitionBy("doc_id").orderBy("start")
-        opens = F.col("start") > F.lag("end", default=-1).over(along)
-        return (
-            repeats.withColumn("end", end)
-            .withColumn("span", F.sum(opens.cast("int")).over(along))
-            .groupBy("doc_id", "span")
-            .agg(F.min("start").cast("long").alias("start"), F.max("end").alias("end"))
-            .groupBy("doc_id")
-            .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-        )
-
-
-def _steps(indices: np.ndarray) -> list[np.ndarray]:
+    def _merge(self, runs: DataFrame, less: DataFrame) -> DataFrame:
+        """Each document's maximal byte spans under the windows of `runs`, `less` some others."""
+
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for table in whole_groups(batches, "doc_id", self.shard_bytes):
+                ids, starts, windows, signs = (column.to_numpy() for column in table.columns)
+                ids, rows = np.unique(ids, return_inverse=True)
+                # All documents lie far apart on one line, along which the runs are added up.
+                starts = rows << 32 | starts
+                places, which = np.unique(np.append(starts, starts + windows), return_inverse=True)
+                covered = np.cumsum(np.bincount(which, np.append(signs, -signs))) > 0
+                starts, ends = places[np.diff(covered, prepend=False)].reshape(-1, 2).T
+                ends = ends + self.window - 1
+                opens = starts > np.append(-1, ends)[:-1]
+                starts, ends = starts[opens], ends[np.roll(opens, -1)]
+
+                firsts = run_starts(starts >> 32)
+                bounds = [starts & 0xFFFFFFFF, ends & 0xFFFFFFFF]
+                spans = pa.StructArray.from_arrays(bounds, ["start", "end"])
+                lists = pa.ListArray.from_arrays(np.append(firsts, len(spans)), spans)
+                yield ids[starts[firsts] >> 32], lists
+
+        signed = runs.withColumn("sign", F.lit(1)).union(less.withColumn("sign", F.lit(-1)))
+        by_document = signed.repartition("doc_id").sortWithinPartitions("doc_id")
+        return map_batches(by_document, merge, f"doc_id long, spans {_SPANS}")
+
+
+def _steps(passages: np.ndarray) -> list[np.ndarray]:
     """A few at a time, since overlapping passages hold far more bytes than their text."""
-    firsts = range(0, len(indices), _PASSAGES_PER_STEP)
-    return [indices[first : first + _PASSAGES_PER_STEP] for first in firsts]
+    firsts = range(0, len(passages), _PASSAGES_PER_STEP)
+    return [passages[first : first + _PASSAGES_PER_STEP] for first in firsts]
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
