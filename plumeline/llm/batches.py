@@ -1,6 +1,8 @@
 """Running array code inside Spark tasks, on a bounded number of bytes at a time."""
 
+import ctypes
 import os
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
@@ -32,9 +34,11 @@ def map_batches(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
         for columns in function(batches):
             arrays = [_typed(*pair) for pair in zip(columns, arrow_schema.types, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -63,17 +67,17 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, size: int = 0) -> Iterator[pa.Table]:
     """Cut rows sorted by `key` between groups, into tables of one group or about `size` bytes."""
     held: list[pa.RecordBatch] = []
-    held_bytes, last_key = 0, None
-    for batch in batches:
-        keys = batch[key].to_numpy()
-        bounds = [*run_starts(keys).tolist(), len(keys)]
-        for start, end in zip(bounds, bounds[1:]):
-            if held and held_bytes >= size and keys[start] != last_key:
-                yield pa.Table.from_batches(held)
-                held, held_bytes = [], 0
-            held.append(batch.slice(start, end - start))
-            held_bytes += held[-1].nbytes
-            last_key = keys[start]
+    held_bytes = 0.0
+    for batch in filter(len, batches):
+        keys, row_bytes = batch[key].to_numpy(), batch.nbytes / batch.num_rows
+        continues = bool(held) and held[-1][key][-1].as_py() == keys[0]
+        done = 0
+        for start in run_starts(keys)[int(continues) :].tolist():
+            if held_bytes + (start - done) * row_bytes > size:
+                yield pa.Table.from_batches([*held, batch[done:start]])
+                held, held_bytes, done = [], 0.0, start
+        held.append(batch[done:])
+        held_bytes += (batch.num_rows - done) * row_bytes
     if held:
         yield pa.Table.from_batches(held)
 
@@ -88,6 +92,13 @@ def _typed(column: np.ndarray | pa.Array | list, kind: pa.DataType) -> pa.Array:
     return pa.array(column, kind)
 
 
+def _release_memory() -> None:
+    """Hand freed pages back, or a reused worker would keep the peaks of all its earlier tasks."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def _prepare_workers(spark: SparkSession) -> None:
     """Let workers on this machine import the library, and keep their batches small by default."""
     environment = spark.sparkContext.environment
