@@ -72,8 +72,8 @@ def near_duplicates(
     with Workspace(docs.sparkSession) as workspace, shuffles_freed(docs.sparkSession):
         signed = workspace.stage(signatures(texts, shingle_words, banding), "signatures")
         originals, copies = _set_copies_aside(signed.where("n_shingles > 0"))
-        members = _neighbourhoods(_table_entries(_with_shared_parts(originals))).union(copies)
-        members = workspace.stage(members, "members")
+        entries = _table_entries(checkpoint(_with_shared_parts(originals)))
+        members = workspace.stage(_neighbourhoods(entries).union(copies), "members")
         involved = join_by_id(texts, members.select("doc_id").distinct())
         verify = partial(_verify, workspace.stage(involved, "candidates"), shingle_words, threshold)
 
@@ -171,8 +171,9 @@ def _neighbourhoods(entries: DataFrame) -> DataFrame:
     """The members of all buckets that have several, by `hood` and `centre`."""
     centre = F.min_by("doc_id", F.xxhash64("doc_id")).alias("centre")
     buckets = entries.groupBy("bucket").agg(centre, F.count("*").alias("size"))
-    centres = Lookup(buckets.where("size > 1").drop("size"), ["bucket"])
-    members = centres.attach(entries, ["doc_id"], "inner").drop("bucket").distinct()
+    centres = checkpoint(buckets.where("size > 1").drop("size"))
+    led = salted_join(entries, centres, ["bucket"], ["doc_id"], "inner")
+    members = led.drop("bucket").distinct()
     return members.select(F.xxhash64("centre").alias("hood"), "centre", "doc_id", "n_shingles")
 
 

@@ -69,9 +69,9 @@ def test_chains_ties_and_a_large_group_are_linked_without_all_its_pairs(spark, m
 def test_rare_links_in_a_crowd_just_under_the_threshold_are_found_across_tiles(spark, monkeypatch):
     monkeypatch.setattr(minhash, "CHUNK_DOCUMENTS", 12)
     dice = random.Random(17)
-    edits = [dice.sample(range(60), 4) for _ in range(150)]
+    edits = [dice.sample(range(72), 3) for _ in range(150)]
     texts = [
-        " ".join(f"{n}/{place}" if place in own else f"w{place}" for place in range(60))
+        " ".join(f"{n}/{place}" if place in own else f"w{place}" for place in range(72))
         for n, own in enumerate(edits)
     ]
     expected = plain_groups(dict(enumerate(texts)), 2)
