@@ -158,8 +158,9 @@ class RepeatFinder:
         marked = anchors.join(F.broadcast(checkpoint(frequent)), "anchor", "left")
         # A frequent anchor is crowded for sure, so its segments need not meet in one task.
         is_frequent = F.col("probed").isNotNull()
-        same_anchor = Window.partitionBy("anchor", F.when(is_frequent, F.hash("doc_id", "start")))
-        counted = marked.withColumn("count", F.sum("segments").over(same_anchor))
+        salted = marked.withColumn("salt", F.when(is_frequent, F.hash("doc_id", "start")))
+        same_anchor = Window.partitionBy("anchor", "salt")
+        counted = salted.withColumn("count", F.sum("segments").over(same_anchor))
         place = F.min(F.xxhash64("doc_id", F.expr(f"start div {_ROUTE_BYTES}"))).over(same_anchor)
         route = F.when(~is_frequent & (F.col("count") <= self.crowd), place).alias("route")
         recurring = counted.where(is_frequent | (F.col("count") > 1))

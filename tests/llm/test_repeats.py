@@ -72,6 +72,21 @@ def test_shards_and_crowded_anchors_lose_no_repeat(spark, monkeypatch, size, lim
     ) == plain_removal(texts, size)
 
 
+def test_periodic_texts_of_any_length_keep_only_their_first_period(spark):
+    units = {"a": 300_000, "word ": 100, "word": 25, "é": 51, "z": 100}
+    texts = dict(enumerate(unit * count for unit, count in units.items()))
+    kept = [
+        text.decode()
+        for _, text in rows_of(remove_repeats(documents(spark, texts)), "doc_id", "kept")
+    ]
+    assert kept == ["a", "word ", texts[2], "é", texts[4]]
+
+
+def test_anchors_are_shuffled_once(spark, capsys):
+    repeats.RepeatFinder(100)._routed_passages(documents(spark, ["text"])).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(anchor") == 1
+
+
 def test_stripping_keeps_the_columns_and_cuts_no_character_in_half(spark, odd_docs):
     shared = prose(random.Random(8), 40)
     # The letters on either side of the shared passage agree in one of their two bytes.
