@@ -32,6 +32,7 @@ from plumeline.workspace import Workspace, checkpoint
 STEM_BYTES = (4, 5, 6)
 
 _PASSAGES = "array<struct<start: int, end: int, score: double, p_value: double>>"
+_COUNTS = ("clean", "toxic", "toxic_documents")
 
 Segment = tuple[int, int, float]
 
@@ -42,14 +43,14 @@ class ToxicityTraining:
 
     It keeps the `max_markers` clearest markers, whose odds of toxic must be at least `min_odds`
     times those of tokens in general, and of which chance alone should explain no more than
-    `chance_markers`. `prior` is the Dirichlet prior's weight, in documents per token. Every other
+    `chance_markers`. `prior` is the Dirichlet prior's weight, in uses of a form. Every other
     token costs `gap`, and a passage is significant up to `max_p_value`.
     """
 
     max_labels: int = 50_000
     max_markers: int = 200_000
     min_odds: float = 10.0
-    chance_markers: float = 20.0
+    chance_markers: float = 1.0
     prior: float = 2.0
     gap: float = 0.05
     max_p_value: float = 0.2
@@ -112,47 +113,79 @@ def maximal_segments(positions: list[int], scores: list[float], gap: float) -> l
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The hashed `forms` that may mark toxicity, ascending, and their `log_odds`.
+    """The hashed `forms` that may mark toxicity, ascending, out of all those `tested`.
 
-    Row 0 of the log-odds is what they would be without one of the clean examples that have the
-    form, and row 1 without a toxic one. So an example can be scored as if it had not been learned
-    from. Row 2 is for every other use.
+    The rows of `counts` are each form's clean uses, its toxic uses and its toxic documents. A
+    document uses a form once for each different word that has it. So a stem gains from all its
+    inflections, while a word that is merely repeated gains nothing.
     """
 
     forms: np.ndarray
-    log_odds: np.ndarray
-    gap: float
+    counts: np.ndarray
+    base_odds: float
+    tested: int
+    training: ToxicityTraining
 
     @classmethod
     def fit(cls, examples: DataFrame, training: ToxicityTraining) -> "Lexicon":
-        partial = map_texts(examples, _count_forms, "form long, clean long, toxic long")
-        sums = F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
-        counts = checkpoint(partial.groupBy("form").agg(*sums).where("clean + toxic > 1"))
-        all_clean, all_toxic, tested = counts.agg(*sums, F.count_if(F.col("toxic") > 1)).first()
+        schema = "form long, clean long, toxic long, toxic_documents long, most_clean long"
+        sums = [F.sum(name).alias(name) for name in _COUNTS]
+        by_form = map_texts(examples, _count_forms, schema).groupBy("form")
+        totals = by_form.agg(*sums, F.max("most_clean").alias("most_clean"))
+        totals, recurs = checkpoint(totals.where("clean + toxic > 1")), F.col("toxic_documents") > 1
+        all_clean, all_toxic, _, tested = totals.agg(*sums, F.count_if(recurs)).first()
         if not all_clean or not tested:
-            return cls(np.empty(0, np.int64), np.empty((3, 0)), training.gap)
+            return cls(np.empty(0, np.int64), np.empty((3, 0), np.int64), 1.0, 1, training)
 
+        # What would be a marker but for one clean example stays too, to be judged without it.
         base_odds = all_toxic / all_clean
-        least_toxic = (F.col("clean") - 1) * base_odds * training.min_odds
-        likely = F.col("toxic") > F.greatest(least_toxic, F.lit(1))
-        clearest = counts.where(likely).orderBy(F.desc("toxic"), "form").limit(training.max_markers)
-        forms, clean, toxic = (column.to_numpy() for column in clearest.toArrow().sort_by("form"))
-        variants = [(np.maximum(clean - 1, 0), toxic), (clean, toxic - 1), (clean, toxic)]
-        odds = [_marker_log_odds(*pair, base_odds, tested, training) for pair in variants]
-        useful = np.any(odds, axis=0)
-        return cls(forms[useful], np.array(odds)[:, useful], training.gap)
+        least_toxic = (F.col("clean") - F.col("most_clean")) * base_odds * training.min_odds
+        likely = totals.where(recurs & (F.col("toxic") > least_toxic))
+        clearest = likely.orderBy(F.desc("toxic"), "form").limit(training.max_markers)
+        table = clearest.toArrow().sort_by("form")
+        counts = np.array([table[name].to_numpy() for name in _COUNTS])
+        return cls(table["form"].to_numpy(), counts, base_odds, tested, training)
+
+    @property
+    def n_markers(self) -> int:
+        return int(np.count_nonzero(self._log_odds(*self.counts)))
 
     def segments(
         self, texts: Ragged, own_labels: np.ndarray | None = None
     ) -> Iterator[tuple[int, list[Segment]]]:
-        """Each text's number of tokens and segments. A token scores as its strongest form."""
+        """Each text's number of tokens and segments. A token scores as its strongest form.
+
+        Examples that come with their `own_labels` are scored as if they had not been learned from.
+        """
         tokens, forms = _tokens(texts)
-        padded = np.pad(self.log_odds, ((0, 0), (0, 1)))
-        of_word = np.max([padded[:, find_sorted(self.forms, form)] for form in forms], axis=0)
-        variant = 2 if own_labels is None else np.repeat(own_labels, tokens.lengths)
-        for scores in Ragged(of_word[variant, tokens.values], tokens.offsets):
+        entries = np.array([find_sorted(self.forms, form) for form in forms])
+        is_listed = (entries >= 0).any(axis=0)[tokens.values]
+        listed = tokens.where(is_listed)
+        strongest = np.zeros(len(listed.values))
+        for entry in entries[:, listed.values]:
+            found = entry >= 0
+            counts = self.counts[:, entry[found]]
+            if own_labels is not None:
+                counts = counts - _own_counts(listed.where(found), entry[found], own_labels)
+            strongest[found] = np.maximum(strongest[found], self._log_odds(*counts))
+
+        log_odds = np.zeros(len(is_listed))
+        log_odds[is_listed] = strongest
+        for scores in Ragged(log_odds, tokens.offsets):
             hits = scores.nonzero()[0]
-            yield len(scores), maximal_segments(hits.tolist(), scores[hits].tolist(), self.gap)
+            segments = maximal_segments(hits.tolist(), scores[hits].tolist(), self.training.gap)
+            yield len(scores), segments
+
+    def _log_odds(self, clean: np.ndarray, toxic: np.ndarray, documents: np.ndarray) -> np.ndarray:
+        """Each form's log-odds ratio, or 0 if it is weak, may be chance or has one witness."""
+        prior, share = self.training.prior, self.base_odds / (1 + self.base_odds)
+        odds = (toxic + prior * share) / (clean + prior * (1 - share)) / self.base_odds
+        uses = clean + toxic
+        likelihood_ratio = toxic * np.log(toxic / (uses * share))
+        likelihood_ratio += clean * np.log(np.maximum(clean, 1) / (uses * (1 - share)))
+        is_significant = likelihood_ratio >= math.log(self.tested / self.training.chance_markers)
+        is_marker = is_significant & (odds >= self.training.min_odds) & (documents > 1)
+        return np.where(is_marker, np.log(odds), 0.0)
 
 
 @dataclass(frozen=True)
@@ -203,8 +236,9 @@ def _calibrate(
     clean = scanned.where("label = 0")
     best = clean.select(F.array_max("segments.score")).toArrow()[0].drop_null().to_numpy()
     law = ChanceLaw.fit(np.sort(best), clean.agg(F.sum("n_tokens")).first()[0] or 0, training)
-    log_event("toxicity_learned", markers=len(lexicon.value.forms), rate=law.rate, decay=law.decay)
-    if not len(lexicon.value.forms):
+    markers = lexicon.value.n_markers
+    log_event("toxicity_learned", markers=markers, rate=law.rate, decay=law.decay)
+    if not markers:
         return law, Logistic(np.zeros(1), -math.inf)
 
     # There are at most `max_labels` examples.
@@ -237,27 +271,29 @@ def _tokens(texts: Ragged) -> tuple[Ragged, list[np.ndarray]]:
 
 
 def _count_forms(chunk: pa.RecordBatch, texts: Ragged) -> Columns:
-    """In how many clean and how many toxic texts each form occurs."""
+    """Each form with the `counts` of a `Lexicon`, and its most uses in any one clean text."""
     tokens, forms = _tokens(texts)
-    rows, labels, counted = tokens.rows(), chunk["label"].to_numpy(), []
+    labels, counted = chunk["label"].to_numpy(), []
+    words = np.sort(tokens.rows() << 32 | tokens.values)
+    rows, words = np.divmod(words[run_starts(words)], 1 << 32)
     for form in forms:
         different, of_word = distinct(form)
-        uses = np.sort(rows << 32 | of_word[tokens.values])
-        uses = uses[run_starts(uses)]
-        cells = 2 * (uses & 0xFFFFFFFF) + labels[uses >> 32]
-        clean, toxic = np.bincount(cells, minlength=2 * len(different)).reshape(-1, 2).T
-        counted.append((different, clean, toxic))
+        pairs, uses = np.unique(of_word[words].astype(np.int64) << 32 | rows, return_counts=True)
+        is_toxic, starts = labels[pairs & 0xFFFFFFFF], run_starts(pairs >> 32)
+        counts = _by_label(uses, is_toxic)
+        totals = np.add.reduceat(counts, starts, axis=1)
+        counted.append((different, *totals, np.maximum.reduceat(counts[0], starts)))
     return [np.concatenate(column) for column in zip(*counted)]
 
 
-def _marker_log_odds(
-    clean: np.ndarray, toxic: np.ndarray, base_odds: float, tested: int, training: ToxicityTraining
-) -> np.ndarray:
-    """Each form's log-odds ratio, or 0 if it is weak or may be chance among those `tested`."""
-    share = base_odds / (1 + base_odds)
-    odds = (toxic + training.prior * share) / (clean + training.prior * (1 - share)) / base_odds
-    uses = clean + toxic
-    likelihood_ratio = toxic * np.log(toxic / (uses * share))
-    likelihood_ratio += clean * np.log(np.maximum(clean, 1) / (uses * (1 - share)))
-    is_significant = likelihood_ratio >= math.log(tested / training.chance_markers)
-    return np.where(is_significant & (odds >= training.min_odds) & (toxic > 1), np.log(odds), 0.0)
+def _own_counts(tokens: Ragged, forms: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """For each token, what its own text has added to the counts of its form."""
+    rows = tokens.rows()
+    _, first_of_word = np.unique(rows << 32 | tokens.values, return_index=True)
+    _, pair = np.unique(rows << 32 | forms, return_inverse=True)
+    return _by_label(np.bincount(pair[first_of_word])[pair], labels[rows])
+
+
+def _by_label(uses: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """Single documents' `uses` of a form, as the `counts` of a `Lexicon`."""
+    return np.array([uses * (1 - is_toxic), uses * is_toxic, is_toxic])

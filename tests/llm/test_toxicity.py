@@ -1,15 +1,27 @@
 """The segment search against its definition, and toxicity scores on held-out documents."""
 
+import os
 import random
+from dataclasses import replace
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from plumeline.llm.toxicity import ChanceLaw, ToxicityTraining, maximal_segments, score_toxicity
+from plumeline.llm.documents import load_documents
+from plumeline.llm.ragged import Ragged
+from plumeline.llm.toxicity import (
+    ChanceLaw,
+    Lexicon,
+    ToxicityTraining,
+    maximal_segments,
+    score_toxicity,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, labels_of, prose
-from tests.support import rows_of
+from tests.support import frame_of, rows_of
 
 # Insults that are made up for the test.
 INSULTS = ["zorkface", "zorking", "zorked", "blargh", "snivvel"]
@@ -38,9 +50,8 @@ def test_the_chance_law_gives_honest_p_values_on_random_scores():
 
     def segments() -> list[tuple]:
         hits = np.flatnonzero(dice.random(500) < 0.0004)
-        return maximal_segments(
-            hits, np.log(training.min_odds) + dice.exponential(2, len(hits)), 0.05
-        )
+        scores = np.log(training.min_odds) + dice.exponential(2, len(hits))
+        return maximal_segments(hits, scores, 0.05)
 
     best = [max(score for *_, score in found) for _ in range(4000) if (found := segments())]
     law = ChanceLaw.fit(np.array(best), 4000 * 500, training)
@@ -70,6 +81,34 @@ def test_unlabelled_and_odd_documents_are_judged_by_their_text_alone(spark, odd_
     assert 0 < scored[-1].score == scored[0].score < 0.1
 
 
+def test_an_example_is_scored_as_by_a_lexicon_that_never_saw_it(spark):
+    dice, training = random.Random(18), ToxicityTraining(min_odds=2)
+    insults = [" ".join(dice.choices(INSULTS, k=4)) for _ in range(8)]
+    rows = [(f"{prose(dice, 30)} {insult}", 1) for insult in insults]
+    rows += [("zorkish zorky zorkish", 0), *((prose(dice, 30), 0) for _ in range(40)), ("", 0)]
+
+    def fit(examples: list[tuple]) -> Lexicon:
+        return Lexicon.fit(frame_of(spark, "text string, label int", examples), training)
+
+    whole = fit(rows)
+    texts, labels = zip(*rows)
+    as_if_unseen = list(whole.segments(Ragged.of_bytes(pa.array(texts)), np.array(labels)))
+    for n in (0, 8):
+        rest = replace(fit(rows[:n] + rows[n + 1 :]), base_odds=whole.base_odds, tested=whole.tested)
+        (unseen,) = rest.segments(Ragged.of_bytes(pa.array([texts[n]])))
+        assert unseen == as_if_unseen[n] and unseen[1]
+
+
+def test_a_few_hundred_labels_teach_most_toxic_documents(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = pd.read_parquet(f"{folder}/labels.parquet", columns=["doc_id", "toxic"])
+    taught = labels.sample(400, random_state=0)
+    scores = score_toxicity(load_documents(spark, folder), labels_of(spark, taught.values.tolist()))
+    tested = scores.select("doc_id", "score").toPandas().merge(labels.drop(taught.index))
+    flagged = (tested.score >= 0.5).groupby(tested.toxic).mean()
+    assert flagged[1] >= 0.85 and flagged[0] <= 0.015
+
+
 @pytest.mark.parametrize("labels", [[], [(2, 1), (9, 1)]], ids=["no labels", "one class"])
 def test_without_markers_nothing_is_toxic(spark, odd_docs, labels):
     scores = score_toxicity(odd_docs, labels_of(spark, labels))
