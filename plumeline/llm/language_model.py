@@ -202,7 +202,9 @@ class LanguageModel:
                 wanted += [keys ^ _GRAM.tag, contexts ^ _VARIETY.tag, contexts ^ _REPEATS.tag]
             wanted = Ragged(np.column_stack(wanted).ravel(), tokens.offsets * len(wanted))
             keys, which = distinct(wanted.values)
-            return chunk["doc_id"], wanted.where((counts.value.levels(keys) == 0)[which]).to_lists()
+            # A lone successful probe may be a false positive that hides an entry left out.
+            is_doubtful = counts.value.levels(keys) <= 1
+            return chunk["doc_id"], wanted.where(is_doubtful[which]).to_lists()
 
         requests = map_texts(texts, missing, "doc_id long, keys array<long>")
         requests = workspace.stage(requests, "requests")

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -32,9 +33,8 @@ class PlainModel:
     def events(self, text: str):
         tokens = [END, *text.encode().lower().split(), END]
         for place in range(1, len(tokens)):
-            yield [
-                tuple(tokens[place - n : place]) for n in range(min(self.order, place + 1))
-            ], tokens[place]
+            lengths = range(min(self.order, place + 1))
+            yield [tuple(tokens[place - n : place]) for n in lengths], tokens[place]
 
     def row(self, text: str) -> tuple[int, int, float, float]:
         """`n_tokens`, `n_known`, `base_score` and `score`."""
@@ -44,9 +44,8 @@ class PlainModel:
             for context in filter(self.after.get, contexts):
                 followers = self.after[context]
                 freed = (len(followers) + self.strength) * chance
-                chance = (max(followers[word] - 1, 0) + freed) / (
-                    self.totals[context] + self.strength
-                )
+                discounted = max(followers[word] - 1, 0)
+                chance = (discounted + freed) / (self.totals[context] + self.strength)
             rows.append((1, word in words, math.log10(base), math.log10(chance)))
         return tuple(map(sum, zip(*rows)))
 
@@ -57,11 +56,10 @@ def chained_texts(count: int) -> list[str]:
     for _ in range(count):
         numbers = [dice.randrange(300)]
         for _ in range(60):
-            numbers.append(
-                (
-                    7 * numbers[-1] + dice.randrange(3)
-                ) % 300 if dice.random() < 0.9 else dice.randrange(2900)
-            )
+            if dice.random() < 0.9:
+                numbers.append((7 * numbers[-1] + dice.randrange(3)) % 300)
+            else:
+                numbers.append(dice.randrange(2900))
         texts.append(" ".join(WORDS[number] for number in numbers))
     return texts
 
@@ -70,9 +68,8 @@ def chained_texts(count: int) -> list[str]:
 def test_a_count_reads_back_within_its_level(spark, precision):
     scale, count = LogScale(precision), F.col("id")
     counts = spark.range(1, 2000).union(spark.range(2**50 - 2, 2**50 + 2))
-    exact, levels, rounded = map(
-        np.array, zip(*rows_of(counts.select(count, scale.level(count), scale.rounded(count))))
-    )
+    rows = rows_of(counts.select(count, scale.level(count), scale.rounded(count)))
+    exact, levels, rounded = map(np.array, zip(*rows))
     assert np.array_equal(scale.count(levels), rounded)
     assert np.abs(rounded / exact - 1).max() <= 0.5 ** (precision + 1)
     assert set(np.diff(levels[:1999], prepend=0)) == {0, 1}
@@ -103,6 +100,16 @@ def test_scores_are_close_to_exact_ones_whatever_fits_the_broadcasts(spark, orde
     assert found[:, 3].sum() > 0.7 * found[:, 2].sum()
 
 
+def test_false_positives_hide_no_count_that_the_filter_had_no_room_for(spark):
+    docs = documents(spark, chained_texts(100))
+    model = LanguageModel.train(docs, max_filter_bytes=0)
+    keys = model.overflow.toArrow()["key"].to_numpy()
+    mistaken = LogFrequencyFilter(np.zeros((1, 1 << 20), np.uint64))
+    mistaken.add(keys, np.ones(len(keys), int))
+    misled = replace(model, counts=spark.sparkContext.broadcast(mistaken))
+    assert_same_rows(rows_of(misled.score(docs)), rows_of(model.score(docs)))
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     model, plain = LanguageModel.train(odd_docs), PlainModel(ODD_TEXTS.values(), order=1)
     scored = rows_of(model.score(odd_docs))
