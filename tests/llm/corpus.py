@@ -54,12 +54,11 @@ def documents(spark: SparkSession, texts: dict[int, str | None] | list[str]) ->
 
 def odd_documents(spark: SparkSession) -> DataFrame:
     """`ODD_TEXTS` with nulls in every column, repeated rows and ids, and clashing extra columns."""
-    rows = [
-        *(ODD_TEXTS | {-1: None}).items(), (4, _SHORT), (9, "a lesser"), (9, None), (None, "no id")
-    ]
+    repeated = [(4, _SHORT), (9, "a lesser"), (9, None)]
+    rows = [*(ODD_TEXTS | {-1: None}).items(), *repeated, (None, "no id")]
     described = [
-        (*row, n % 2 * "en" or None, None, row[1] and len(row[1]) or None)
-        for n, row in enumerate(rows)
+        (doc_id, text, "en" if n % 2 else None, None, len(text) if text else None)
+        for n, (doc_id, text) in enumerate(rows)
     ]
     columns = "doc_id long, text string, lang string, source string, n_chars long"
     docs = frame_of(spark, columns, described)

@@ -57,15 +57,13 @@ def test_words_get_equal_hashes_exactly_if_they_are_equal(texts):
 
 def test_chunks_are_small_and_cut_no_text():
     texts = ["x" * 1000] * 3000 + ["y" * 3 * CHUNK_BYTES] + [""] * 5000
-    chunks = [
-        chunk["text"].to_pylist() for chunk, _ in text_chunks([pa.record_batch({"text": texts})])
-    ]
+    batch = pa.record_batch({"text": texts})
+    chunks = [chunk["text"].to_pylist() for chunk, _ in text_chunks([batch])]
     assert sum(chunks, []) == texts
     assert all(sum(map(len, chunk[:-1])) < CHUNK_BYTES for chunk in chunks)
 
 
 def test_a_group_that_spans_batches_stays_whole():
     batches = [pa.record_batch({"key": keys}) for keys in ([1, 2], [2], [2, 3])]
-    assert [
-        group["key"].to_pylist() for group in whole_groups(batches, "key")
-    ] == [[1], [2] * 3, [3]]
+    groups = [group["key"].to_pylist() for group in whole_groups(batches, "key")]
+    assert groups == [[1], [2] * 3, [3]]

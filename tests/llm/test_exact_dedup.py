@@ -17,15 +17,13 @@ def test_the_query_matches_its_definition(spark, sample_dir):
 def test_odd_rows_and_no_rows(spark, odd_docs, no_docs):
     found = rows_of(exact_duplicates(odd_docs))
     assert found == stated_rows("exact_duplicate_groups", documents(spark, ODD_TEXTS))
-    assert [row[:3] for row in found if not row[3]] == [
-        (0, -1, 2), (4, -(2**63), 3), (5, -(2**63), 3)
-    ]
+    dropped = [(doc_id, keep_id, size) for doc_id, keep_id, size, kept, _ in found if not kept]
+    assert dropped == [(0, -1, 2), (4, -(2**63), 3), (5, -(2**63), 3)]
     assert exact_duplicates(no_docs).isEmpty()
 
 
 @pytest.mark.usefixtures("no_broadcast")
 def test_colliding_hashes_merge_nothing_and_a_huge_group_stays_whole(spark):
     docs = documents(spark, ["the  same" if n % 3 else f"text {n % 900}" for n in range(1200)])
-    assert rows_of(exact_duplicates(docs, hash_bytes=1)) == stated_rows(
-        "exact_duplicate_groups", docs
-    )
+    expected = stated_rows("exact_duplicate_groups", docs)
+    assert rows_of(exact_duplicates(docs, hash_bytes=1)) == expected

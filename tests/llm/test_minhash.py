@@ -82,12 +82,8 @@ def test_rare_links_in_a_crowd_just_under_the_threshold_are_found_across_tiles(s
 def test_parts_agree_as_often_as_the_similarity_says(spark):
     words = [[f"{pair}-{number}" for number in range(100)] for pair in range(300)]
     texts = [" ".join(part) for own in words for part in (own[:90], own[10:])]
-    parts = np.array(
-        [
-            row[1]
-            for row in rows_of(signatures(documents(spark, texts), 1, Banding()), "doc_id", "parts")
-        ]
-    )
+    signed = signatures(documents(spark, texts), 1, Banding())
+    parts = np.array([own for _, own in rows_of(signed, "doc_id", "parts")])
     agreeing = (parts[::2] == parts[1::2]).sum(axis=1)
     assert agreeing.mean() == pytest.approx(24 * 0.8**4, rel=0.05)
     assert agreeing.var() == pytest.approx(24 * 0.8**4 * (1 - 0.8**4), rel=0.25)

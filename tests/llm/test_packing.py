@@ -29,10 +29,8 @@ def sequences_for(spark):
 
     def pack(lengths: list[int], **tree: int) -> int:
         rows = [(number, 0, length) for number, length in enumerate(lengths)]
-        placed = place_pieces(
-            frame_of(spark, "doc_id long, piece int, length long", rows), 100, **tree
-        )
-        placed = placed.toPandas().sort_values("doc_id")
+        pieces = frame_of(spark, "doc_id long, piece int, length long", rows)
+        placed = place_pieces(pieces, 100, **tree).toPandas().sort_values("doc_id")
         assert placed.doc_id.tolist() == list(range(len(lengths)))
         return count_valid_sequences(placed.assign(length=lengths), 100)
 
@@ -72,9 +70,8 @@ def test_odd_documents_come_back_whole_from_their_sequences(odd_docs, no_docs):
     assert count_valid_sequences(pieces, 128) == len(sequences) <= pieces.length.sum() / 128 + 2
     assert (pieces.length[pieces.piece > 0] == 128).all()
 
-    encodings = Tokenizer.from_file(path).encode_batch(
-        [*ODD_TEXTS.values()], add_special_tokens=False
-    )
+    library = Tokenizer.from_file(path)
+    encodings = library.encode_batch([*ODD_TEXTS.values()], add_special_tokens=False)
     for (_, own), encoding in zip(pieces.groupby("doc_id"), encodings, strict=True):
         parts = [sequences[p.sequence_id][p.offset : p.offset + p.length] for p in own.itertuples()]
         assert np.concatenate(parts).tolist() == [*encoding.ids, 2]

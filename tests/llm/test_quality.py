@@ -29,10 +29,8 @@ def test_metadata_teaches_the_content_view_topics_that_no_label_shows(spark):
     labels = labels_of(spark, [(n, 1 - n % 2) for n in range(600) if n % 4 < 2])
 
     def scores(exchanges: int):
-        training = CoTraining(exchanges=exchanges)
-        return score_quality(
-            pages, labels, training=training
-        ).toPandas().set_index("doc_id").sort_index()
+        scored = score_quality(pages, labels, training=CoTraining(exchanges=exchanges))
+        return scored.toPandas().set_index("doc_id").sort_index()
 
     alone, together = scores(0), scores(2)
     assert together.kept.tolist() == [True, False] * 400

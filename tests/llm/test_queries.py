@@ -21,9 +21,8 @@ from tests.support import frame_of, rows_of
 
 @pytest.fixture(scope="module")
 def texts(sample_dir) -> dict[int, str]:
-    return pd.read_parquet(
-        f"{sample_dir}/documents.parquet"
-    ).set_index("doc_id").text.sort_index().to_dict()
+    docs = pd.read_parquet(f"{sample_dir}/documents.parquet")
+    return docs.set_index("doc_id").text.sort_index().to_dict()
 
 
 def test_digests_of_ids_and_decoded_texts(spark, sample_dir, texts):
@@ -32,9 +31,8 @@ def test_digests_of_ids_and_decoded_texts(spark, sample_dir, texts):
     for doc_id, text in texts.items():
         ids = library.encode(text, add_special_tokens=False).ids
         spelled = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
-        round_trips.append(
-            (doc_id, len(ids), *(sha256(each.encode()).hexdigest() for each in spelled))
-        )
+        digests = [sha256(each.encode()).hexdigest() for each in spelled]
+        round_trips.append((doc_id, len(ids), *digests))
         start = sum(stored[-1][1:3]) if stored else 0
         stored.append((doc_id, start, len(ids) + 1, zlib.crc32(np.array([*ids, 1], "<u4"))))
     assert rows_of(queries.bpe_round_trip(spark, sample_dir)) == round_trips
@@ -77,9 +75,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, odd_docs, tmp
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = Workspace(spark).stage(stage(spark, docs, str(tmp_path)), name)
         assert kept.dtypes == docs.dtypes
-        docs, before, texts = kept, texts, dict(
-            rows_of(kept.where("doc_id BETWEEN 100 AND 200"), "doc_id", "text")
-        )
+        docs, before = kept, texts
+        texts = dict(rows_of(kept.where("doc_id BETWEEN 100 AND 200"), "doc_id", "text"))
         changes.append({n: texts.get(n) for n in before if texts.get(n) != before[n]})
     assert changes == [
         dict.fromkeys(range(160, 180)),
@@ -95,6 +92,5 @@ def test_the_whole_pipeline_on_an_empty_corpus(spark, no_docs, tmp_path, events)
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
     frame_of(spark, "doc_id long, quality int", []).write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
-    assert [
-        event["stage"] for event in events("corpus_stage_written")
-    ] == [*dict(corpus_pipeline.STAGES)]
+    written = [event["stage"] for event in events("corpus_stage_written")]
+    assert written == [name for name, _ in corpus_pipeline.STAGES]

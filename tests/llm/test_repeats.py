@@ -67,18 +67,15 @@ def test_shards_and_crowded_anchors_lose_no_repeat(spark, monkeypatch, size, lim
     }
     # Together these two hold a whole window, but no match may cross from one to the other.
     texts |= {10**9: passage[: size // 2], 10**9 + 1: passage[size // 2 : size]}
-    assert rows_of(
-        remove_repeats(documents(spark, texts), size, **limits)
-    ) == plain_removal(texts, size)
+    found = remove_repeats(documents(spark, texts), size, **limits)
+    assert rows_of(found) == plain_removal(texts, size)
 
 
 def test_periodic_texts_of_any_length_keep_only_their_first_period(spark):
     units = {"a": 300_000, "word ": 100, "word": 25, "é": 51, "z": 100}
     texts = dict(enumerate(unit * count for unit, count in units.items()))
-    kept = [
-        text.decode()
-        for _, text in rows_of(remove_repeats(documents(spark, texts)), "doc_id", "kept")
-    ]
+    found = remove_repeats(documents(spark, texts))
+    kept = [text.decode() for _, text in rows_of(found, "doc_id", "kept")]
     assert kept == ["a", "word ", texts[2], "é", texts[4]]
 
 
@@ -97,6 +94,6 @@ def test_stripping_keeps_the_columns_and_cuts_no_character_in_half(spark, odd_do
     found = {row.doc_id: (row.text, row.n_chars, row["dotted.name"]) for row in stripped.collect()}
     assert found.keys() == {*ODD_TEXTS, 20, 21} - {4, 7}
     assert found[21] == ("second  end", 11, None)
-    assert (found[-1], found[0], found[8]) == (
-        (None, None, "extra"), ("", None, "extra"), ("ab", 2, "extra")
-    )
+    assert found[-1] == (None, None, "extra")
+    assert found[0] == ("", None, "extra")
+    assert found[8] == ("ab", 2, "extra")

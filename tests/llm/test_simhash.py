@@ -23,16 +23,14 @@ def voted(text: str) -> int:
     votes = [0] * 64
     for term in set(text.lower().encode().split()):
         hashed, weight = xxhash.xxh64_intdigest(term, 42), min(len(term.decode()), MAX_TERM_WEIGHT)
-        votes = [
-            vote + (weight if hashed >> bit & 1 else -weight) for bit, vote in enumerate(votes)
-        ]
+        for bit in range(64):
+            votes[bit] += weight if hashed >> bit & 1 else -weight
     return signed(sum(1 << bit for bit, vote in enumerate(votes) if vote > 0))
 
 
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
-    assert dict(fingerprints(odd_docs).collect()) == {
-        n: voted(text) for n, text in ODD_TEXTS.items()
-    }
+    expected = {doc_id: voted(text) for doc_id, text in ODD_TEXTS.items()}
+    assert dict(fingerprints(odd_docs).collect()) == expected
     assert with_neighbours(fingerprints(no_docs)).isEmpty()
 
 
@@ -59,9 +57,8 @@ def clustered() -> list[int]:
 def test_the_tables_find_each_close_pair_once(spark, clustered, no_broadcast, radius, blocks):
     prints = frame_of(spark, "doc_id long, fingerprint long", list(enumerate(clustered)))
     pairs = [(*pair, bits_apart(*pair)) for pair in combinations(sorted(set(clustered)), 2)]
-    assert rows_of(close_fingerprints(prints, radius, blocks)) == [
-        p for p in pairs if p[2] <= radius
-    ]
+    close = [(low, high, distance) for low, high, distance in pairs if distance <= radius]
+    assert rows_of(close_fingerprints(prints, radius, blocks)) == close
 
 
 def test_neighbours_include_copies(spark, clustered):

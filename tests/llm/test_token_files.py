@@ -34,9 +34,8 @@ def folder(odd_docs, tmp_path_factory):
 
 def test_odd_documents_are_read_back_in_id_order(spark, folder, expected):
     starts = accumulate(map(len, expected), initial=0)
-    rows = zip(
-        ODD_TEXTS, starts, map(len, expected), (np.array(ids, "<u4").tobytes() for ids in expected)
-    )
+    stored = [np.array(ids, "<u4").tobytes() for ids in expected]
+    rows = zip(ODD_TEXTS, starts, map(len, expected), stored)
     assert rows_of(read_token_files(spark, str(folder))) == list(rows)
 
 
@@ -45,9 +44,8 @@ def test_any_sequence_is_a_view_of_the_file(folder, expected):
     sequences = [dataset[index] for index in reversed(range(len(dataset)))][::-1]
     assert pa.total_allocated_bytes() <= allocated
     assert all(len(ids) == len(mask) == 500 and not ids.flags.owndata for ids, mask in sequences)
-    assert np.concatenate(
-        [ids[np.array(mask)] for ids, mask in sequences]
-    ).tolist() == sum(expected, [])
+    unpadded = [ids[np.array(mask)] for ids, mask in sequences]
+    assert np.concatenate(unpadded).tolist() == sum(expected, [])
     assert sum(mask.false_count > 0 for _, mask in sequences) <= len(dataset.files) == 3
     with pytest.raises(IndexError):
         dataset[len(dataset)]
