@@ -50,10 +50,10 @@ class _Kind:
     tag: int
     scale: LogScale
 
-    def entries(self, rows: DataFrame, count: Column, uses: Column) -> DataFrame:
-        """Filter entries, each with the `magnitude` of how often the training text used it."""
-        key, level = F.col("key").bitwiseXOR(self.tag), self.scale.level(count)
-        return rows.select(key.alias("key"), level.alias("level"), _magnitude(uses))
+    def entries(self, rows: DataFrame, stored: Column) -> DataFrame:
+        """Filter entries, each with the `gram` that it describes and that n-gram's `magnitude`."""
+        key, level = F.col("key").bitwiseXOR(self.tag), self.scale.level(stored)
+        return rows.select(key.alias("key"), level.alias("level"), "gram", _magnitude())
 
 
 _WORD = _Kind(0, LogScale(1))
@@ -103,7 +103,7 @@ class LanguageModel:
         least, items, is_whole = _cut_off(entries, F.sum("level"), room)
         counts = LogFrequencyFilter.build(entries.where(F.col("magnitude") >= least), items)
 
-        words = grams.where("n = 1").select("key", "count", _magnitude(F.col("count")))
+        words = grams.where("n = 1").select("key", "count", _magnitude())
         is_common = F.col("magnitude") >= _cut_off(words, F.count("*"), max_common_words)[0]
         common = words.where(is_common).select("key", "count").toArrow().sort_by("key")
         totals = F.sum("count"), F.count("*"), F.sum(_WORD.scale.rounded(F.col("count")))
@@ -132,14 +132,15 @@ class LanguageModel:
         training; rows without one are left out, other columns are ignored, and an empty table
         gives no rows.
         """
-        workspace, texts = Workspace(docs.sparkSession), texts_of(docs)
+        spark, texts = docs.sparkSession, texts_of(docs)
         if self.overflow is not None:
-            texts = join_by_id(texts, self._overflow_by_document(texts, workspace), "left")
+            with Workspace(spark) as scratch, shuffles_freed(spark):
+                texts = join_by_id(texts, self._overflow_by_document(texts, scratch), "left")
         schema = """
             doc_id long, n_tokens long, n_known long, log_counts double, rare array<long>,
             score double
         """
-        scored = workspace.stage(map_texts(texts, self._scorer(), schema), "scores")
+        scored = Workspace(spark).stage(map_texts(texts, self._scorer(), schema), "scores")
 
         uses = scored.select("doc_id", F.explode("rare").alias("key"))
         found = salted_join(uses, self.rare_words, ["key"], ["doc_id"], "inner")
@@ -191,25 +192,27 @@ class LanguageModel:
         return score
 
     def _overflow_by_document(self, texts: DataFrame, workspace: Workspace) -> DataFrame:
-        """The entries that each document needs and the filter had no room for."""
+        """The entries that each document needs and the filter had no room for.
+
+        An n-gram's own count and its counts as a context are left out together, so one request
+        fetches them all.
+        """
         order, counts = self.order, self.counts
 
         def missing(chunk: pa.RecordBatch, texts: Ragged) -> Columns:
             tokens = _tokens(texts)
-            wanted = [tokens.values ^ _WORD.tag]
-            for keys, _ in _longer_grams(tokens, order):
-                contexts = keys >> _WORD_BITS & _CONTEXT_MASK
-                wanted += [keys ^ _GRAM.tag, contexts ^ _VARIETY.tag, contexts ^ _REPEATS.tag]
-            wanted = Ragged(np.column_stack(wanted).ravel(), tokens.offsets * len(wanted))
-            keys, which = distinct(wanted.values)
+            grams = [tokens.values, *(keys for keys, _ in _longer_grams(tokens, order))]
+            grams, tags = np.column_stack(grams), [_WORD.tag, *[_GRAM.tag] * (order - 1)]
+            keys, which = distinct((grams ^ tags).ravel())
             # A lone successful probe may be a false positive that hides an entry left out.
             is_doubtful = counts.value.levels(keys) <= 1
-            return chunk["doc_id"], wanted.where(is_doubtful[which]).to_lists()
+            wanted = Ragged(grams.ravel(), tokens.offsets * order).where(is_doubtful[which])
+            return chunk["doc_id"], wanted.to_lists()
 
-        requests = map_texts(texts, missing, "doc_id long, keys array<long>")
+        requests = map_texts(texts, missing, "doc_id long, grams array<long>")
         requests = workspace.stage(requests, "requests")
-        uses = requests.select("doc_id", F.explode(F.array_distinct("keys")).alias("key"))
-        found = salted_join(uses, self.overflow, ["key"], ["doc_id"], "inner")
+        uses = requests.select("doc_id", F.explode(F.array_distinct("grams")).alias("gram"))
+        found = salted_join(uses, self.overflow, ["gram"], ["doc_id"], "inner")
         entries = F.collect_list(F.struct("key", "level"))
         return found.groupBy("doc_id").agg(entries.alias("overflow"))
 
@@ -263,7 +266,7 @@ def _count_grams(texts: DataFrame, order: int) -> DataFrame:
 
 
 def _contexts(grams: DataFrame, order: int) -> DataFrame:
-    """The `count`, `variety` and `repeats` of each context after which some word recurs.
+    """The `count`, `variety` and `repeats` of each `gram` after which some word recurs.
 
     A context is followed by a word each time it occurs, so its own count less the repeats of
     what follows is the number of different words after it.
@@ -275,25 +278,26 @@ def _contexts(grams: DataFrame, order: int) -> DataFrame:
         F.sum(count - 1).alias("repeats"), F.sum(_GRAM.scale.rounded(count - 1)).alias("rounded")
     )
     as_context = key.bitwiseXOR(high_bits).bitwiseAND(_CONTEXT_MASK)
-    shorter = grams.where(F.col("n") < order).withColumns({"n": F.col("n") + 1, "key": as_context})
+    shorter = grams.where(F.col("n") < order).withColumn("gram", key)
+    shorter = shorter.withColumns({"n": F.col("n") + 1, "key": as_context})
     variety, repeats = count - F.col("repeats"), F.ceil("rounded")
     contexts = followed.join(shorter, ["n", "key"]).where(variety > 0)
-    return contexts.select(key, count, variety.alias("variety"), repeats.alias("repeats"))
+    return contexts.select(key, "gram", count, variety.alias("variety"), repeats.alias("repeats"))
 
 
 def _filter_entries(grams: DataFrame, contexts: DataFrame) -> DataFrame:
-    count = F.col("count")
+    grams, count = grams.withColumn("gram", F.col("key")), F.col("count")
     kinds = [
-        _WORD.entries(grams.where("n = 1"), count, count),
-        _GRAM.entries(grams.where("n > 1"), count - 1, count),
-        _VARIETY.entries(contexts, F.col("variety"), count),
-        _REPEATS.entries(contexts, F.col("repeats"), count),
+        _WORD.entries(grams.where("n = 1"), count),
+        _GRAM.entries(grams.where("n > 1"), count - 1),
+        _VARIETY.entries(contexts, F.col("variety")),
+        _REPEATS.entries(contexts, F.col("repeats")),
     ]
     return reduce(DataFrame.union, kinds)
 
 
-def _magnitude(uses: Column) -> Column:
-    return bit_length(uses).alias("magnitude")
+def _magnitude() -> Column:
+    return bit_length(F.col("count")).alias("magnitude")
 
 
 def _cut_off(rows: DataFrame, size: Column, room: int) -> tuple[int, int, bool]:

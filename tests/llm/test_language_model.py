@@ -100,6 +100,18 @@ def test_scores_are_close_to_exact_ones_whatever_fits_the_broadcasts(spark, orde
     assert found[:, 3].sum() > 0.7 * found[:, 2].sum()
 
 
+@pytest.mark.parametrize("order", [2, 3])
+def test_joined_counts_give_the_scores_of_a_filter_that_holds_them_all(spark, order):
+    texts = chained_texts(120)
+    joined = LanguageModel.train(documents(spark, texts[2:]), order, max_filter_bytes=0)
+    entries = joined.overflow.toArrow()
+    roomy = LogFrequencyFilter(np.zeros((1, 1 << 20), np.uint64))
+    roomy.add(entries["key"].to_numpy(), entries["level"].to_numpy())
+    probed = replace(joined, counts=spark.sparkContext.broadcast(roomy), overflow=None)
+    docs = documents(spark, texts[:3])
+    assert_same_rows(rows_of(joined.score(docs)), rows_of(probed.score(docs)))
+
+
 def test_false_positives_hide_no_count_that_the_filter_had_no_room_for(spark):
     docs = documents(spark, chained_texts(100))
     model = LanguageModel.train(docs, max_filter_bytes=0)
