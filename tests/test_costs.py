@@ -33,9 +33,8 @@ def test_a_run_shuffles_weather_once_and_counts_in_passing(
     assert status["rows_read"] == {"air_quality": 301, "weather": 5000, "renewable_shares": 0}
     assert [rows for rows in stage_totals("shuffle.write.recordsWritten") if rows > 1000] == [4900]
     # Weather is read twice: once in full, and once for its keys alone.
-    assert sorted(
-        rows for rows in stage_totals("input.recordsRead") if rows > 300
-    ) == [301, 5000, 5000]
+    large_reads = [rows for rows in stage_totals("input.recordsRead") if rows > 300]
+    assert sorted(large_reads) == [301, 5000, 5000]
 
 
 def test_only_repeated_rows_are_shuffled_to_drop_their_copies(spark, stage_totals):

@@ -129,8 +129,7 @@ def test_a_date_is_read_by_the_first_format_in_which_it_is_valid(evaluate):
     formats = ["MM/dd/yyyy", "dd/MM/yyyy", "yyyyMMdd"]
     expected = {"03/01/2025T23:30:00-06:00": day(1), "13/03/2025": day(13), "20250302": day(2)}
     expected |= dict.fromkeys([None, "", "3/1/2025", "02/30/2025", "2025-03-01", " 03/01/2025"])
-    assert evaluate(
-        lambda text: parsing.parse_day_in(text, formats), "string", expected
-    ) == expected
+    parsed = evaluate(lambda text: parsing.parse_day_in(text, formats), "string", expected)
+    assert parsed == expected
     with pytest.raises(ValueError, match="MM/dd/yy"):
         parsing.parse_day_in(F.lit(""), ["MM/dd/yy"])

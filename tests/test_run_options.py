@@ -168,6 +168,5 @@ def test_two_merges_from_the_command_line_reach_the_same_store(spark, tmp_path,
     assert spark.table("merged.weather_by_station").count() == 2
     rejected = spark.read.parquet(f"{tmp_path}/store/air_quality/rejected/load=one")
     assert rows_of(rejected, "update_id", "date") == [(2, "n/a")]
-    assert rows_of(
-        Publication(spark, f"{tmp_path}/store").report("alignment")
-    ) == [("North", 20.0, 0.6, "Aligned")]
+    alignment = Publication(spark, f"{tmp_path}/store").report("alignment")
+    assert rows_of(alignment) == [("North", 20.0, 0.6, "Aligned")]
