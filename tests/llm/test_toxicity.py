@@ -94,7 +94,8 @@ def test_an_example_is_scored_as_by_a_lexicon_that_never_saw_it(spark):
     texts, labels = zip(*rows)
     as_if_unseen = list(whole.segments(Ragged.of_bytes(pa.array(texts)), np.array(labels)))
     for n in (0, 8):
-        rest = replace(fit(rows[:n] + rows[n + 1 :]), base_odds=whole.base_odds, tested=whole.tested)
+        rest = fit(rows[:n] + rows[n + 1 :])
+        rest = replace(rest, base_odds=whole.base_odds, tested=whole.tested)
         (unseen,) = rest.segments(Ragged.of_bytes(pa.array([texts[n]])))
         assert unseen == as_if_unseen[n] and unseen[1]
 
