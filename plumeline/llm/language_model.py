@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from plumeline.events import log_event
 from plumeline.llm.batches import Columns, map_texts
 from plumeline.llm.bloom import BITS_PER_ITEM, LogFrequencyFilter, LogScale, bit_length
-from plumeline.llm.documents import join_by_id, texts_of
+from plumeline.llm.documents import texts_of
 from plumeline.llm.ragged import Ragged, distinct, find_sorted, run_starts, span_indices
 from plumeline.llm.shuffles import shuffles_freed
 from plumeline.llm.words import Words
@@ -133,14 +133,15 @@ class LanguageModel:
         gives no rows.
         """
         spark, texts = docs.sparkSession, texts_of(docs)
-        if self.overflow is not None:
-            with Workspace(spark) as scratch, shuffles_freed(spark):
-                texts = join_by_id(texts, self._overflow_by_document(texts, scratch), "left")
         schema = """
             doc_id long, n_tokens long, n_known long, log_counts double, rare array<long>,
             score double
         """
-        scored = Workspace(spark).stage(map_texts(texts, self._scorer(), schema), "scores")
+        with Workspace(spark) as scratch, shuffles_freed(spark):
+            if self.overflow is not None:
+                # The entries grow with the text and are dealt by id already: no use broadcasting.
+                texts = texts.join(self._overflow_by_document(texts, scratch), "doc_id", "left")
+            scored = Workspace(spark).stage(map_texts(texts, self._scorer(), schema), "scores")
 
         uses = scored.select("doc_id", F.explode("rare").alias("key"))
         found = salted_join(uses, self.rare_words, ["key"], ["doc_id"], "inner")
