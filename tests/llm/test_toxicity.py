@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from plumeline.llm.documents import load_documents
+from plumeline.llm.queries import toxicity_scores
 from plumeline.llm.ragged import Ragged
 from plumeline.llm.toxicity import (
     ChanceLaw,
@@ -110,6 +111,13 @@ def test_a_few_hundred_labels_teach_most_toxic_documents(spark):
     assert flagged[1] >= 0.85 and flagged[0] <= 0.015
 
 
+def test_ten_toxic_examples_are_enough_to_catch_some(spark, sample_dir):
+    scored = toxicity_scores(spark, sample_dir).toPandas()
+    tested = scored.merge(pd.read_parquet(f"{sample_dir}/labels.parquet"))
+    flagged = tested.predicted.groupby(tested.toxic).mean()
+    assert flagged[1] >= 0.4 and flagged[0] <= 0.03
+
+
 @pytest.mark.parametrize("labels", [[], [(2, 1), (9, 1)]], ids=["no labels", "one class"])
 def test_without_markers_nothing_is_toxic(spark, odd_docs, labels):
     scores = score_toxicity(odd_docs, labels_of(spark, labels))
