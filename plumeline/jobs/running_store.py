@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from plumeline.concurrency import side_by_side
 from plumeline.jobs.publish import Publication
-from plumeline.jobs.store_tables import enriched_daily
+from plumeline.jobs.store_tables import replace_enriched_daily
 from plumeline.jobs.upserts import ReadingStore, WeatherStore
 from plumeline.plans.enrichment import enrich
 from plumeline.plans.kpis import Kpis
@@ -45,10 +45,11 @@ def merge_run(
         store.register("air_quality", reading_store.table)
         store.register("weather_by_station", weather_store.table)
 
-        kpis = Kpis(enrich(stored, weather_store.read(), clean(shares), workspace=workspace))
+        tables = stored, weather_store.read(), clean(shares)
+        kpis = Kpis(enrich(*tables, workspace=workspace, for_kpis=True))
         done = side_by_side(
             spark,
-            table=lambda: store.replace("enriched_daily", enriched_daily(kpis, stored, stations)),
+            table=lambda: replace_enriched_daily(store, kpis, stored, stations),
             reports=lambda: publication.write_reports(kpis.reports()),
         )
         written["rows_written"] = done["reports"]

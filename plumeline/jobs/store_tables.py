@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plumeline.concurrency import side_by_side
 from plumeline.functions.ratings import aqi_bucket
+from plumeline.operators.buckets import joining_buckets
 from plumeline.operators.dedup import keep_first
 from plumeline.operators.joins import Lookup
 from plumeline.plans.enrichment import enrich, weather_order
@@ -36,13 +37,21 @@ def rebuild_store(
 
 def enriched_daily(kpis: Kpis, readings: DataFrame, stations: DataFrame) -> DataFrame:
     """The station-days of `kpis`, each with its station's `name` and its AQI `category`."""
-    daily = kpis.station_days()
     names = Lookup(stations.select("station_id", "name"), ["station_id"])
-    context = daily.drop(*readings.columns).columns
-    named = names.attach(daily, spread_by=["date"])
+    context = kpis.station_days().drop(*readings.columns).columns
+    named = kpis.station_days_with(names)
     return named.select(*STATION_DAY, "name", *_rated_measures(readings), *context)
 
 
+def replace_enriched_daily(
+    store: TableStore, kpis: Kpis, readings: DataFrame, stations: DataFrame
+) -> None:
+    """Store the `enriched_daily` of `kpis` under that name."""
+    rows = enriched_daily(kpis, readings, stations)
+    with joining_buckets(rows.sparkSession):
+        store.replace("enriched_daily", rows)
+
+
 def _rated_measures(readings: DataFrame) -> list[Column | str]:
     measures = readings.drop("reading_id", *STATION_DAY, "loaded_at").columns
     return [*measures, aqi_bucket(F.col("aqi")).alias("category")]
@@ -61,7 +70,7 @@ def _replace_reading_tables(
         air_quality = enriched.select("reading_id", *STATION_DAY, *_rated_measures(readings))
 
         def replace_daily() -> None:
-            store.replace("enriched_daily", enriched_daily(Kpis(enriched), readings, stations))
+            replace_enriched_daily(store, Kpis(enriched), readings, stations)
 
         side_by_side(
             readings.sparkSession,

@@ -61,7 +61,7 @@ class StationDayStore:
         keyless = stack(*map(without_key, tables))
         done = side_by_side(
             keyed.sparkSession,
-            merged=lambda: self.table.merge(keyed, self._winners),
+            merged=lambda: self.table.merge_load(keyed, self._winners),
             rejected=lambda: write_parquet(keyless, f"{self.path}/rejected/load={load}"),
         )
         if done["rejected"]:

@@ -16,11 +16,13 @@ from plumeline.concurrency import side_by_side
 from plumeline.events import log_event
 from plumeline.functions.parsing import city_or_unknown
 from plumeline.functions.units import to_fahrenheit
+from plumeline.operators.buckets import Buckets, bucket_count, joining_buckets
 from plumeline.operators.dedup import keep_first
 from plumeline.operators.joins import Lookup, count_and_find_hot
 from plumeline.operators.medians import collect_medians, fill_missing, measure_values
 from plumeline.operators.numbering import with_row_ids
 from plumeline.operators.stacking import stack
+from plumeline.plans.kpis import SPAN, span_of_day
 from plumeline.schemas import STATION_DAY, WEATHER_MEASURES, SchemaError, quoted, require_columns
 from plumeline.sources.cleaning import has_key
 from plumeline.workspace import Workspace, checkpoint, checkpoint_measured
@@ -30,6 +32,10 @@ from plumeline.workspace import Workspace, checkpoint, checkpoint_measured
 # the key comes first, because it sorts faster.
 _MATCH_KEY = ["_key_order", "_key"]
 
+# What large tables are bucketed by: a number that follows from the station and is never null.
+_SHARD = "_shard"
+_SHARDS = 2**16
+
 
 def weather_order(weather: DataFrame) -> list[str]:
     """The columns that say which weather row came first, stored or from the service."""
@@ -85,17 +91,24 @@ class JoinedDays:
     Weather is shuffled once: a station-day's repeats travel in the same aggregate as its first row.
     Only a station-day with too many rows for that, which a scan of the keys finds, is reduced in
     each task instead, and has its values counted where they lie.
+
+    Large tables are not shuffled, but joined in buckets by station. Their `rows` are staged in
+    buckets by city and `SPAN`, ready for the KPIs, and have that column if those buckets are even.
     """
 
     def __init__(self, readings: DataFrame, weather: DataFrame, workspace: Workspace):
         readings, self._weather = _joinable(readings, weather)
         self._order, self._values = weather_order(weather), ["city", *_measures_of(weather)]
         self.weather_rows, self._is_hot = count_and_find_hot(weather, STATION_DAY, self._order)
-        observation = Observation()
-        joined = _beside_readings(readings, self._first_with_repeats())
-        counted = joined.observe(observation, F.sum("reading_rows").alias("rows"))
-        self._staged = workspace.stage(counted, "station-days")
-        self.reading_rows = observation.get["rows"] or 0
+        if bucket_count(readings.sparkSession, self.weather_rows):
+            self.reading_rows = readings.count()
+            self._staged = self._join_in_buckets(readings, workspace)
+        else:
+            observation = Observation()
+            joined = _beside_readings(readings, self._first_with_repeats(self._weather))
+            counted = joined.observe(observation, F.sum("reading_rows").alias("rows"))
+            self._staged = workspace.stage(counted, "station-days")
+            self.reading_rows = observation.get["rows"] or 0
         self.rows = self._staged.drop("_repeats")
 
     def pairings(self, city_shares: Lookup) -> DataFrame:
@@ -114,11 +127,30 @@ class JoinedDays:
         with_lines = city_shares.attach(named, spread_by=[*STATION_DAY, *values])
         return with_lines.select(*values, "reading_rows", "share_lines")
 
-    def _first_with_repeats(self) -> DataFrame:
+    def _join_in_buckets(self, readings: DataFrame, workspace: Workspace) -> DataFrame:
+        spark, size = readings.sparkSession, max(self.reading_rows, self.weather_rows)
+        count = bucket_count(spark, size, for_join=True)
+
+        def by_station(rows: DataFrame) -> DataFrame:
+            sharded = rows.withColumn(_SHARD, F.pmod(F.hash("station_id"), F.lit(_SHARDS)))
+            return Buckets(sharded, [_SHARD], STATION_DAY, size, count, workspace).balanced()
+
+        left, right = side_by_side(
+            spark, readings=lambda: by_station(readings), weather=lambda: by_station(self._weather)
+        ).values()
+        joined = _beside_readings(left, self._first_with_repeats(right)).drop(_SHARD)
+        spanned, keys = joined.withColumn(SPAN, span_of_day()), ["city", SPAN]
+        order = ["city", *STATION_DAY]
+        with joining_buckets(spark):
+            by_city = Buckets(spanned, keys, order, size, bucket_count(spark, size), workspace)
+        return by_city.rows if by_city.are_even() else by_city.unbucketed().drop(SPAN)
+
+    def _first_with_repeats(self, weather: DataFrame) -> DataFrame:
+        key = _match_key(weather)
         is_hot = F.lit(False) if self._is_hot is None else self._is_hot
         rank = F.struct(*self._order) if len(self._order) > 1 else F.col(self._order[0])
         row = F.struct(*map(quoted, self._weather.drop(*STATION_DAY).columns))
-        groups = _keyed(self._weather.withColumn("_hot", is_hot)).groupBy(*_MATCH_KEY)
+        groups = _keyed(weather.withColumn("_hot", is_hot)).groupBy(*key)
         grouped = groups.agg(
             F.count("*").alias("weather_rows"),
             F.collect_list(F.when(~F.col("_hot"), row)).alias("_all"),
@@ -129,9 +161,9 @@ class JoinedDays:
         first = first if self._is_hot is None else F.coalesce("_first", first)
         values = F.transform("_all", lambda row: F.struct(*[row[n].alias(n) for n in self._values]))
         repeats = F.when(F.size("_all") > 1, values).alias("_repeats")
-        chosen = grouped.select(*_MATCH_KEY, "weather_rows", repeats, F.inline(F.array(first)))
+        chosen = grouped.select(*key, "weather_rows", repeats, F.inline(F.array(first)))
         own = self._weather.drop(*STATION_DAY).columns
-        return chosen.select(*_MATCH_KEY, *map(quoted, own), "weather_rows", "_repeats")
+        return chosen.select(*key, *map(quoted, own), "weather_rows", "_repeats")
 
     def _hot_pairings(self) -> DataFrame:
         # There are at most `MAX_SALTED_KEYS` hot station-days.
@@ -154,15 +186,17 @@ def enrich(
     shares: DataFrame,
     include_fahrenheit: bool = True,
     workspace: Workspace | None = None,
+    for_kpis: bool = False,
 ) -> DataFrame:
     """Join three typed tables into one row per station-day, filling gaps with medians.
 
     `temp_c`, `humidity`, `precip_mm` and `renewable_share` are filled where they exist; all other
     columns pass through. A table without its id column counts in its present row order. The
     joined rows are staged in `workspace`, since the medians must be known to finish them.
+    Rows that are meant `for_kpis` may have one more column, which spares `Kpis` their shuffle.
     """
     workspace = workspace or Workspace(readings.sparkSession)
-    return enrich_and_count(readings, weather, shares, include_fahrenheit, workspace).rows
+    return enrich_and_count(readings, weather, shares, include_fahrenheit, workspace, for_kpis).rows
 
 
 def enrich_and_count(
@@ -171,6 +205,7 @@ def enrich_and_count(
     shares: DataFrame,
     include_fahrenheit: bool,
     workspace: Workspace,
+    for_kpis: bool = False,
 ) -> Enrichment:
     """Like `enrich`, with the number of rows in each of the three tables."""
     require_columns(shares.columns, ["city", "renewable_share"], "the share table")
@@ -195,6 +230,8 @@ def enrich_and_count(
     if include_fahrenheit and "temp_c" in rows.columns:
         rows = with_fahrenheit(rows)
     helpers = {"reading_rows", "weather_rows", "share_lines", "line_no", *weather_order(weather)}
+    if not for_kpis:
+        helpers.add(SPAN)
     leading = [name for name in readings.columns if name in rows.columns]
     names = [quoted(n) for n in dict.fromkeys([*leading, *rows.columns]) if n not in helpers]
     counts = {"air_quality": days.reading_rows, "weather": days.weather_rows}
@@ -222,15 +259,16 @@ def _joinable(readings: DataFrame, weather: DataFrame) -> tuple[DataFrame, DataF
 
 def _beside_readings(readings: DataFrame, weather_days: DataFrame) -> DataFrame:
     """Each station-day's first reading with its row of the keyed `weather_days`."""
-    first = keep_first(_keyed(readings), _MATCH_KEY, ["reading_id"], count_as="reading_rows")
+    key = _match_key(readings)
+    first = keep_first(_keyed(readings), key, ["reading_id"], count_as="reading_rows")
     derived = {
         "station_id": F.col("_key.station_id"),
         "date": F.col("_key.date"),
         "city": city_or_unknown("city"),
         "weather_rows": F.coalesce("weather_rows", F.lit(0)),
     }
-    context = weather_days.drop(*_MATCH_KEY, "weather_rows").columns
-    joined = first.join(weather_days, _MATCH_KEY, "left").withColumns(derived)
+    context = weather_days.drop(*key, "weather_rows").columns
+    joined = first.join(weather_days, key, "left").withColumns(derived)
     names = [*readings.columns, *context, "reading_rows", "weather_rows"]
     return joined.select(*map(quoted, names))
 
@@ -247,6 +285,10 @@ def _measures_of(rows: DataFrame) -> list[str]:
     return [name for name in WEATHER_MEASURES if name in rows.columns]
 
 
+def _match_key(rows: DataFrame) -> list[str]:
+    return [*_MATCH_KEY, _SHARD] if _SHARD in rows.columns else _MATCH_KEY
+
+
 def _keyed(rows: DataFrame) -> DataFrame:
     # A station's days get adjacent numbers, which makes sorted rows compress well.
     order = F.shiftright(F.xxhash64("station_id"), 1) + F.coalesce(F.unix_date("date"), F.lit(0))

@@ -4,7 +4,7 @@ Rows are reduced to city-days before any window runs, so the largest city costs
 than the smallest.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.functions.ratings import alignment_verdict, aqi_bucket
@@ -20,9 +20,14 @@ from plumeline.schemas import (
     quoted,
     struct_of,
 )
+from plumeline.workspace import checkpoint
 
 TREND_ROWS = 7
 
+# Enriched rows that lie in even buckets by city and a span of days name their span in this column.
+SPAN = "_span"
+_SPAN_DAYS = 16
+
 REPORT_SCHEMAS = {
     "daily_city": struct_of(
         city=TEXT,
@@ -45,6 +50,11 @@ REPORT_ORDERS = {
 }
 
 
+def span_of_day() -> Column:
+    """A number for each run of days: short, to part a large city, yet long enough to compress."""
+    return F.floor(F.coalesce(F.unix_date("date"), F.lit(0)) / _SPAN_DAYS)
+
+
 def city_day_means(station_days: DataFrame) -> DataFrame:
     """`avg_aqi` and `avg_co2_ppm` per city and date, leaving out rows without a date.
 
@@ -54,7 +64,8 @@ def city_day_means(station_days: DataFrame) -> DataFrame:
     values = [F.avg(name).alias(f"avg_{name}") for name in READING_MEASURES if name in present]
     if "renewable_share" in present:
         values.append(F.max("renewable_share").alias("renewable_share"))
-    return station_days.where(F.col("date").isNotNull()).groupBy(*CITY_DAY).agg(*values)
+    keys = [*CITY_DAY, SPAN] if SPAN in present else CITY_DAY
+    return station_days.where(F.col("date").isNotNull()).groupBy(*keys).agg(*values).drop(SPAN)
 
 
 def with_co2_trend(series: DataFrame, key: str = "city", co2: str = "avg_co2_ppm") -> DataFrame:
@@ -112,9 +123,30 @@ class Kpis:
 
     def station_days(self) -> DataFrame:
         """The enriched rows, each with the mean AQI and CO2 trend of its city and day."""
-        own = [f"own.{quoted(name)}" for name in self._enriched.columns]
-        joined = self._city_days.attach(self._enriched.alias("own"), spread_by=["station_id"])
-        return joined.select(*own, "avg_aqi", "co2_7d_ma", "co2_7d_delta")
+        return self._with_figures().drop(SPAN)
+
+    def station_days_with(self, register: Lookup) -> DataFrame:
+        """The `station_days`, each with the columns that `register` has for its `station_id`.
+
+        Rows that lie in buckets stay there if the result is written while `joining_buckets`.
+        """
+        if SPAN not in self._enriched.columns or register.fits_broadcast:
+            return register.attach(self.station_days(), spread_by=["date"])
+        keys = ["station_id", "city", SPAN]
+        spans = register.attach(self._enriched.select(*keys).distinct(), spread_by=["city", SPAN])
+        return self._with_figures().join(checkpoint(spans).hint("merge"), keys, "left").drop(SPAN)
+
+    def _with_figures(self) -> DataFrame:
+        rows, figures = self._enriched.alias("own"), ["avg_aqi", "co2_7d_ma", "co2_7d_delta"]
+        own = [f"own.{quoted(name)}" for name in rows.columns]
+        if SPAN not in rows.columns or self._city_days.fits_broadcast:
+            return self._city_days.attach(rows, spread_by=["station_id"]).select(*own, *figures)
+
+        # Only the city-days move. An equality would make the date a join key, and move both sides.
+        days = self._city_days.rows.select(*CITY_DAY, span_of_day().alias(SPAN), *figures)
+        matches = [F.col(f"own.{name}") == F.col(f"days.{name}") for name in ("city", SPAN)]
+        matches.append(F.datediff("own.date", "days.date") == 0)
+        return rows.join(days.alias("days").hint("merge"), matches, "left").select(*own, *figures)
 
 
 def as_report(name: str, rows: DataFrame) -> DataFrame:

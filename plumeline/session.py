@@ -1,5 +1,10 @@
 """Session settings that suit this library. Every job also runs correctly without them."""
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -16,7 +21,31 @@ SETTINGS = {
     ),
 }
 
+# By session and name, the values that the open `setting` blocks have replaced.
+_replaced: WeakKeyDictionary[SparkSession, dict[str, list[str | None]]] = WeakKeyDictionary()
+_replacing = threading.Lock()
+
 
 def session_builder(name: str = "plumeline") -> SparkSession.Builder:
     """A builder with `SETTINGS`; the master and all sizes are left to the cluster."""
     return SparkSession.builder.appName(name).config(map=SETTINGS)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for a block. Other threads see it too, so no result may depend on it.
+
+    Blocks may overlap in any order; the last one to end puts the session's own value back.
+    """
+    with _replacing:
+        replaced = _replaced.setdefault(spark, {}).setdefault(name, [])
+        replaced.append(spark.conf.get(name, None))
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _replacing:
+            if (before := replaced.pop()) is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)

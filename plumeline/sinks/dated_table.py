@@ -1,5 +1,6 @@
 """A stored table that is partitioned by day."""
 
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumeline.functions.dates import Days, falls_on, iso_date
-from plumeline.sinks.upsert_table import UpsertTable
+from plumeline.operators.buckets import Buckets, bucket_count_for, joining_buckets
+from plumeline.sinks.upsert_table import Transform, UpsertTable
+from plumeline.workspace import Workspace
 
 _UNDATED = "undated"
 
@@ -29,6 +32,45 @@ class DatedTable(UpsertTable):
             self.require_whole()
         return self._read(_partitions_of(days).intersection(self.partitions()))
 
+    def merge_load(self, rows: DataFrame, combine: Transform) -> None:
+        """Like `merge`, for rows that may be many and are cheap to scan twice.
+
+        They are staged by day, together with the stored rows of their days, and each day is then
+        merged, compared and written where it lies. Rows that are few, or whose days are too large
+        for a task each, are left to `merge`.
+        """
+        self.prepare_write()
+        incoming, stored = self._with_own_columns(rows), set(self.partitions())
+        sizes = self._day_sizes(incoming)
+        touched = {partition for partition, _ in sizes}
+        revisited = touched & stored
+        old = self._read(revisited)
+        if revisited:
+            sizes += self._day_sizes(old)
+        count = bucket_count_for((day_hash, size) for (_, day_hash), size in sizes.items())
+        if count is None:
+            return self.merge(rows, combine)
+
+        self._require_repeat(touched)
+        both = incoming.withColumn("_old", F.lit(False)).union(old.withColumn("_old", F.lit(True)))
+        order = list(dict.fromkeys(["date", *self._keys]))
+        with Workspace(self._spark) as workspace:
+            staged = Buckets(both, ["date"], order, sizes.total(), count, workspace).rows
+
+            def staged_in(partitions: set[str]) -> DataFrame:
+                return staged.where(self._partition.isin(sorted(partitions)))
+
+            def winners(partitions: set[str]) -> DataFrame:
+                return combine(staged_in(partitions).drop("_old")).select(*self.schema.names)
+
+            changed = touched - stored
+            if revisited:
+                before = staged_in(revisited).where("_old").drop("_old")
+                changed |= self._days_with_new_rows(winners(revisited), before)
+            if changed:
+                self._overwrite(winners(changed), changed, stored, rebalance=False)
+        self._mark_whole()
+
     def replace_days(self, rows: DataFrame, days: Days) -> None:
         """Make what `rows` has for each of `days` all that is stored for it."""
         self.prepare_write()
@@ -49,6 +91,25 @@ class DatedTable(UpsertTable):
             self._overwrite(new_days, rewritten, stored)
         self._mark_whole()
 
+    def _day_sizes(self, rows: DataFrame) -> Counter:
+        """The number of rows by partition and the hash of its date."""
+        sizes = rows.groupBy("date").count().select(self._partition, F.hash("date"), "count")
+        return Counter({(name, day_hash): size for name, day_hash, size in sizes.collect()})
+
+    def _days_with_new_rows(self, after: DataFrame, before: DataFrame) -> set[str]:
+        """The partitions in which `after` has a row that `before` lacks; both lie in buckets."""
+        # Structs match where both hold null. The hash comes first, because it sorts faster.
+        whole = F.xxhash64(*self._keys).alias("_order"), "date", F.struct("*").alias("_row")
+        known = before.select(*whole).hint("merge")
+        new = after.select(*whole).join(known, known.columns, "left_anti")
+        with joining_buckets(self._spark):
+            changed = set(new.agg(F.collect_set(self._partition)).first()[0])
+        # The join must name the date to use the buckets, and so never matches a row without one.
+        undated = F.col("date").isNull()
+        if _UNDATED in changed and after.where(undated).exceptAll(before.where(undated)).isEmpty():
+            changed.remove(_UNDATED)
+        return changed
+
 
 def _partitions_of(days: Days) -> set[str]:
     return {day.isoformat() if day else _UNDATED for day in days}

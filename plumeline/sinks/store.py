@@ -44,7 +44,7 @@ class TableStore:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make `rows` the table's whole content, whatever rows and columns it had."""
-        writer = rows.write.mode("overwrite").format("parquet")
+        writer = rows.write.mode("overwrite").format("parquet").option("compression", "zstd")
         writer.saveAsTable(f"{self.database}.{name}", path=self._folder.child(name).absolute())
         log_event("table_replaced", database=self.database, table=name)
 

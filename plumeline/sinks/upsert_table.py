@@ -63,7 +63,7 @@ class UpsertTable:
         and reordered freely.
         """
         names = self.schema.names
-        batch = combine(stack(self._read([]), rows).select(*names)).select(*names)
+        batch = combine(self._with_own_columns(rows)).select(*names)
         self.prepare_write()
         if not (stored := set(self.partitions())):
             return self._overwrite(batch, written=[], stored=stored)
@@ -105,6 +105,9 @@ class UpsertTable:
     def _read(self, partitions: Collection[str]) -> DataFrame:
         return self._spark.read.schema(self.schema).parquet(*map(self._path_of, sorted(partitions)))
 
+    def _with_own_columns(self, rows: DataFrame) -> DataFrame:
+        return stack(self._read([]), rows).select(*self.schema.names)
+
     def _with_partitions(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """The rows, computed once, and the partitions that they fall in."""
         return checkpoint_measured(rows, F.collect_set(self._partition))
@@ -119,12 +122,16 @@ class UpsertTable:
         keys = F.broadcast(keys.rows) if keys.fits_broadcast else keys.rows
         return stored.select("*", key).join(keys, "_key", how).drop("_key")
 
-    def _overwrite(self, rows: DataFrame, written: Collection[str], stored: set[str]) -> None:
+    def _overwrite(
+        self, rows: DataFrame, written: Collection[str], stored: set[str], rebalance: bool = True
+    ) -> None:
         """Write whole partitions. Which are `written` must be known unless none is `stored` yet."""
         self._note.write_text(json.dumps({name: name in stored for name in sorted(written)}))
         # Rebalancing gives a small partition one file, and splits a large one among many tasks.
         name = self._partition_name
-        writer = rows.withColumn(name, self._partition).hint("rebalance", name).write
+        rows = rows.withColumn(name, self._partition)
+        writer = (rows.hint("rebalance", name) if rebalance else rows).write
+        writer = writer.option("compression", "zstd")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", name)
         self._mark_whole()
         log_event("table_written", path=self.path, replaced=len(stored.intersection(written)))

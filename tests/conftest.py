@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from plumeline.operators import joins
+from plumeline.operators import buckets, joins
 from plumeline.session import session_builder
 from tests.odd_tables import odd_rows
 from tests.support import write_tables
@@ -130,6 +130,14 @@ def no_broadcast(configure, monkeypatch) -> None:
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
 
 
+@pytest.fixture
+def in_buckets(configure, monkeypatch) -> None:
+    """Make small tables be staged in buckets, and be too large for Spark to broadcast unasked."""
+    monkeypatch.setattr(buckets, "MIN_ROWS", 1)
+    monkeypatch.setattr(buckets, "_MIN_TASKS", 1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
 @pytest.fixture
 def many_partitions(configure) -> None:
     """Keep Spark from merging or broadcasting the partitions of small tables."""
