@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plumeline.concurrency import side_by_side
 from plumeline.functions.ratings import aqi_bucket
-from plumeline.operators.buckets import joining_buckets
+from plumeline.operators.buckets import grouped_by, joining_buckets
 from plumeline.operators.dedup import keep_first
 from plumeline.operators.joins import Lookup
 from plumeline.plans.enrichment import enrich, weather_order
@@ -26,11 +26,10 @@ def rebuild_store(
 
     The inputs are typed. The last three tables hold the first row of each station-day.
     """
-    first_weather = keep_first(weather, STATION_DAY, weather_order(weather), packed=True)
     side_by_side(
         readings.sparkSession,
         stations=lambda: store.replace("stations", stations),
-        weather=lambda: store.replace("weather_by_station", first_weather),
+        weather=lambda: _replace_weather_table(store, weather),
         readings=lambda: _replace_reading_tables(store, readings, weather, shares, stations),
     )
 
@@ -57,6 +56,13 @@ def _rated_measures(readings: DataFrame) -> list[Column | str]:
     return [*measures, aqi_bucket(F.col("aqi")).alias("category")]
 
 
+def _replace_weather_table(store: TableStore, weather: DataFrame) -> None:
+    with Workspace(weather.sparkSession) as workspace:
+        by_station = grouped_by(weather, ["station_id"], STATION_DAY, workspace)
+        first = keep_first(by_station, STATION_DAY, weather_order(weather), packed=True)
+        store.replace("weather_by_station", first)
+
+
 def _replace_reading_tables(
     store: TableStore,
     readings: DataFrame,
@@ -66,7 +72,7 @@ def _replace_reading_tables(
 ) -> None:
     """Both tables come from the enriched rows, so the readings are deduplicated only once."""
     with Workspace(readings.sparkSession) as workspace:
-        enriched = enrich(readings, weather, shares, workspace=workspace)
+        enriched = enrich(readings, weather, shares, workspace=workspace, for_kpis=True)
         air_quality = enriched.select("reading_id", *STATION_DAY, *_rated_measures(readings))
 
         def replace_daily() -> None:

@@ -97,3 +97,7 @@ def test_odd_rows_come_through_buckets_unchanged(spark, odd_dir, in_buckets, no_
 
 def test_merging_runs_shuffles_no_station_days(most_rows_shuffled):
     assert most_rows_shuffled("merge_runs_into_store") <= STATION_SPANS
+
+
+def test_replacing_the_store_shuffles_no_station_days(most_rows_shuffled):
+    assert most_rows_shuffled("replace_store_tables") <= STATION_SPANS
