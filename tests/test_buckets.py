@@ -101,3 +101,7 @@ def test_merging_runs_shuffles_no_station_days(most_rows_shuffled):
 
 def test_replacing_the_store_shuffles_no_station_days(most_rows_shuffled):
     assert most_rows_shuffled("replace_store_tables") <= STATION_SPANS
+
+
+def test_upserting_weather_shuffles_no_station_days(most_rows_shuffled):
+    assert most_rows_shuffled("upsert_weather_by_station") < STATIONS / 2
