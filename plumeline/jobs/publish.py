@@ -123,7 +123,9 @@ def run(
         with publication.preparing():
             inputs = Inputs(spark, sources, options, workspace)
             tables = inputs.readings, inputs.weather, inputs.shares
-            enriched = enrich_and_count(*tables, options.include_fahrenheit, workspace)
+            enriched = enrich_and_count(
+                *tables, options.include_fahrenheit, workspace, for_kpis=True
+            )
             kpis = Kpis(enriched.rows)
         known = {"window": window, "sources": asdict(sources), "rows_read": enriched.rows_read}
         with publication.writing(**known, rows_written={}) as status:

@@ -105,3 +105,7 @@ def test_replacing_the_store_shuffles_no_station_days(most_rows_shuffled):
 
 def test_upserting_weather_shuffles_no_station_days(most_rows_shuffled):
     assert most_rows_shuffled("upsert_weather_by_station") < STATIONS / 2
+
+
+def test_resuming_a_run_shuffles_no_station_days(most_rows_shuffled):
+    assert most_rows_shuffled("resume_interrupted_publish") < STATIONS / 2
