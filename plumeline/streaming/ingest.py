@@ -97,7 +97,7 @@ class JoinedFeeds(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         firsts = [F.min_by(name, "reading_id").alias(name) for name in self._READING_HALF]
         firsts += [F.min_by(name, "weather_id").alias(name) for name in self._WEATHER_HALF]
-        self._table.merge(batch, lambda both: both.groupBy(*STATION_DAY).agg(*firsts))
+        self._table.merge_load(batch, lambda both: both.groupBy(*STATION_DAY).agg(*firsts))
 
     def result(self) -> DataFrame:
         joined = self._table.read().where(F.col("reading_id").isNotNull())

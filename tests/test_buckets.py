@@ -37,7 +37,8 @@ def network_dir(tmp_path_factory) -> str:
         readings.append({**shared, "reading_id": n, "date": str(date), **measures})
         weather.append({**shared, "weather_id": n, "date": date, "city": city, "temp_c": n % 7.0})
     updates = [row | {"update_id": row["reading_id"], "aqi": "9"} for row in readings[::13]]
-    tables = {"air_quality": readings, "air_quality_updates": updates, "weather": weather[5:]}
+    weather = [row for row in weather if row["station_id"] != "S0"]
+    tables = {"air_quality": readings, "air_quality_updates": updates, "weather": weather}
     register = [{"station_id": f"S{n}", "name": f"Site {n}"} for n in range(1, STATIONS)]
     return write_tables(tmp_path_factory.mktemp("network"), **tables, stations=register)
 
@@ -109,3 +110,7 @@ def test_upserting_weather_shuffles_no_station_days(most_rows_shuffled):
 
 def test_resuming_a_run_shuffles_no_station_days(most_rows_shuffled):
     assert most_rows_shuffled("resume_interrupted_publish") < STATIONS / 2
+
+
+def test_joining_the_streams_shuffles_no_station_days(most_rows_shuffled):
+    assert most_rows_shuffled("stream_join_weather") < STATIONS / 2
