@@ -11,6 +11,7 @@ from plumeline.concurrency import side_by_side
 from plumeline.events import log_event
 from plumeline.functions.dates import iso_month
 from plumeline.functions.parsing import city_or_unknown
+from plumeline.operators.buckets import writing_folders
 from plumeline.operators.dedup import keep_last
 from plumeline.operators.stacking import stack
 from plumeline.plans.enrichment import with_fahrenheit
@@ -111,8 +112,9 @@ class WeatherStore(StationDayStore):
 
 
 def monthly_loads(rows: DataFrame, workspace: Workspace) -> list[tuple[str, DataFrame]]:
-    """An archive's rows by month of arrival, oldest first. The archive is read only once."""
+    """An archive's rows by month of arrival, oldest first. Its columns are read only once."""
     months = rows.withColumn("month", iso_month(F.to_date("loaded_at")))
-    staged = workspace.stage(months, "loads", partition_by="month")
+    with writing_folders(rows.sparkSession, rows.count()):
+        staged = workspace.stage(months, "loads", partition_by="month", codec="zstd")
     names = sorted(row.month for row in staged.select("month").distinct().collect())
     return [(name, staged.where(F.col("month") == name).drop("month")) for name in names]

@@ -30,10 +30,16 @@ ROWS_PER_JOINED_BUCKET = 500_000
 MAX_BUCKETS = 1024
 _ROWS_PER_WRITER = 3_000_000
 
+# A task that writes partition folders makes few files, so it can be smaller.
+ROWS_PER_FOLDER_WRITER = 1_000_000
+
 # A bucket of this many times the mean size would hold up its stage.
 _MAX_SKEW = 4
 _MIN_TASKS = 8
 
+# A bucket of this many times the largest group has room for small groups beside it, but no twin.
+_GROUP_ROOM = 1.25
+
 
 class Buckets:
     """About `size` rows, staged in `count` buckets by `keys` and sorted by `order` in each file.
@@ -54,9 +60,7 @@ class Buckets:
         self._keys, self._count, self._path = list(keys), count, f"{workspace.path}/{name}"
         writer = rows.write.format("parquet").bucketBy(count, *keys).sortBy(*order)
         writer = writer.options(path=Location(spark, self._path).absolute(), compression="zstd")
-        # A task sorts all that it reads, and a whole split of well compressed files would spill.
-        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / _ROWS_PER_WRITER))
-        with setting(spark, "spark.sql.files.minPartitionNum", str(tasks)):
+        with _sorting_tasks(spark, math.ceil(size / _ROWS_PER_WRITER)):
             writer.saveAsTable(name)
         try:
             self.rows = spark.table(name)
@@ -91,23 +95,30 @@ def bucket_count(spark: SparkSession, rows: int, for_join: bool = False) -> int
     return min(tasks * math.ceil(rows / size / tasks), MAX_BUCKETS)
 
 
-def bucket_count_for(groups: Iterable[tuple[int, int]]) -> int | None:
+def bucket_count_for(groups: Iterable[tuple[int, int]], other_rows: int = 0) -> int | None:
     """The buckets that part a few large groups, each given as its key's `hash` and its rows.
 
+    Large groups share a bucket only if no number keeps them apart, as their task would spill.
     None if the rows are too few, or if some task would get too many of them whatever the number.
+    Both are judged together with the `other_rows` that the job handles outside the buckets.
     """
     groups = list(groups)
-    total = sum(rows for _, rows in groups)
+    total = other_rows + sum(rows for _, rows in groups)
+    largest = max((rows for _, rows in groups), default=0)
     limit = min(2 * ROWS_PER_BUCKET, total / _MIN_TASKS)
-    if total < MIN_ROWS or any(rows > limit for _, rows in groups):
+    if total < MIN_ROWS or largest > limit:
         return None
-    for count in range(min(len(groups), MAX_BUCKETS), MAX_BUCKETS + 1):
+
+    def fullest(count: int) -> int:
         sizes = Counter()
         for key_hash, rows in groups:
             sizes[key_hash % count] += rows
-        if max(sizes.values()) <= limit:
-            return count
-    return None
+        return max(sizes.values())
+
+    small_enough = min(limit, max(ROWS_PER_JOINED_BUCKET, _GROUP_ROOM * largest))
+    counts = range(min(len(groups), MAX_BUCKETS), MAX_BUCKETS + 1)
+    best = min(counts, key=lambda count: max(fullest(count), small_enough))
+    return best if fullest(best) <= limit else None
 
 
 def grouped_by(
@@ -122,3 +133,14 @@ def grouped_by(
 def joining_buckets(spark: SparkSession) -> AbstractContextManager:
     """Let the joins that run in a block use buckets that are made by only some of their keys."""
     return setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false")
+
+
+def writing_folders(spark: SparkSession, size: int) -> AbstractContextManager:
+    """Let a block copy about `size` rows from files into partition folders without a spill."""
+    return _sorting_tasks(spark, math.ceil(size / ROWS_PER_FOLDER_WRITER))
+
+
+def _sorting_tasks(spark: SparkSession, tasks: int) -> AbstractContextManager:
+    # A task sorts all that it reads, and a whole split of well compressed files would spill.
+    tasks = max(spark.sparkContext.defaultParallelism, tasks)
+    return setting(spark, "spark.sql.files.minPartitionNum", str(tasks))

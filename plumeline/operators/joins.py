@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
@@ -30,9 +30,8 @@ class Lookup:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.rows, size = checkpoint_measured(rows, F.sum(_row_bytes(rows.schema)))
-        limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         self.is_empty = size is None
-        self.fits_broadcast = self.is_empty or size <= int(limit)
+        self.fits_broadcast = self.is_empty or size <= _broadcast_limit(rows.sparkSession)
 
     def attach(self, facts: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
         """Join `facts` to this table. See `salted_join` for the arguments."""
@@ -41,6 +40,11 @@ class Lookup:
         return salted_join(facts, self.rows, self.keys, spread_by, how)
 
 
+def broadcast_capacity(spark: SparkSession) -> int:
+    """The most rows with which a `Lookup` of a single numeric column is still broadcast."""
+    return _broadcast_limit(spark) // _fixed_bytes(columns=1)
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -106,9 +110,17 @@ def _most_common(counts: DataFrame) -> DataFrame:
     )
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _fixed_bytes(columns: int) -> int:
+    return 8 * (columns + 4)
+
+
 def _row_bytes(schema: StructType) -> Column:
     """A row's approximate size in a hash table: a word per column, its texts and some overhead."""
-    size = F.lit(8 * (len(schema) + 4))
+    size = F.lit(_fixed_bytes(len(schema)))
     for field in schema:
         if isinstance(field.dataType, (StringType, StructType, ArrayType)):
             text = F.col(quoted(field.name)).cast("string")

@@ -2,18 +2,23 @@
 
 from collections import Counter
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumeline.functions.dates import Days, falls_on, iso_date
-from plumeline.operators.buckets import Buckets, bucket_count_for, joining_buckets
+from plumeline.operators.buckets import Buckets, bucket_count_for, joining_buckets, writing_folders
+from plumeline.operators.joins import Lookup, broadcast_capacity
 from plumeline.sinks.upsert_table import Transform, UpsertTable
 from plumeline.workspace import Workspace
 
 _UNDATED = "undated"
 
+# A patch can add a file to its day. A day with this many is merged whole, which leaves it one.
+MAX_FILES_PER_DAY = 8
+
 
 class DatedTable(UpsertTable):
     """An `UpsertTable` whose `keys` include `date`, so a late row rewrites only its own day."""
@@ -33,25 +38,32 @@ class DatedTable(UpsertTable):
         return self._read(_partitions_of(days).intersection(self.partitions()))
 
     def merge_load(self, rows: DataFrame, combine: Transform) -> None:
-        """Like `merge`, for rows that may be many and are cheap to scan twice.
+        """Like `merge`, for rows that may be many and are cheap to scan again.
 
-        They are staged by day, together with the stored rows of their days, and each day is then
-        merged, compared and written where it lies. Rows that are few, or whose days are too large
-        for a task each, are left to `merge`.
+        They are staged by day, together with the stored rows that they may replace, and each day is
+        then merged, compared and written where it lies. A day that gets only a few rows is patched:
+        its rows of other keys go straight from the old files to the new. Rows that are few, or
+        whose days are too large for a task each, are left to `merge`.
         """
         self.prepare_write()
         incoming, stored = self._with_own_columns(rows), set(self.partitions())
-        sizes = self._day_sizes(incoming)
-        touched = {partition for partition, _ in sizes}
+        arriving, hashes = self._day_sizes(incoming)
+        touched = set(arriving)
         revisited = touched & stored
         old = self._read(revisited)
-        if revisited:
-            sizes += self._day_sizes(old)
-        count = bucket_count_for((day_hash, size) for (_, day_hash), size in sizes.items())
+        held = self._day_sizes(old)[0] if revisited else Counter()
+        patched = self._days_to_patch(arriving, held, old.inputFiles())
+        passing = Counter({name: held[name] - arriving[name] for name in patched})
+        sizes = arriving + held - passing
+        count = bucket_count_for([(hashes[name], sizes[name]) for name in sizes], passing.total())
         if count is None:
             return self.merge(rows, combine)
 
         self._require_repeat(touched)
+        if patched:
+            keys = self._key_hashes(incoming.where(self._partition.isin(sorted(patched))))
+            rivals = self._read_by_hash(patched, keys, "left_semi")
+            old = self._read(revisited - patched).union(rivals)
         both = incoming.withColumn("_old", F.lit(False)).union(old.withColumn("_old", F.lit(True)))
         order = list(dict.fromkeys(["date", *self._keys]))
         with Workspace(self._spark) as workspace:
@@ -68,7 +80,11 @@ class DatedTable(UpsertTable):
                 before = staged_in(revisited).where("_old").drop("_old")
                 changed |= self._days_with_new_rows(winners(revisited), before)
             if changed:
-                self._overwrite(winners(changed), changed, stored, rebalance=False)
+                merged = winners(changed)
+                if copied := changed & patched:
+                    merged = merged.union(self._read_by_hash(copied, keys, "left_anti"))
+                with writing_folders(self._spark, sum(held[name] for name in copied)):
+                    self._overwrite(merged, changed, stored, rebalance=False)
         self._mark_whole()
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
@@ -91,10 +107,30 @@ class DatedTable(UpsertTable):
             self._overwrite(new_days, rewritten, stored)
         self._mark_whole()
 
-    def _day_sizes(self, rows: DataFrame) -> Counter:
-        """The number of rows by partition and the hash of its date."""
-        sizes = rows.groupBy("date").count().select(self._partition, F.hash("date"), "count")
-        return Counter({(name, day_hash): size for name, day_hash, size in sizes.collect()})
+    def _day_sizes(self, rows: DataFrame) -> tuple[Counter, dict[str, int]]:
+        """By partition, the number of rows and the hash of their date."""
+        sizes = rows.groupBy("date").count().select(self._partition, "count", F.hash("date"))
+        days = sizes.collect()
+        hashes = {name: day_hash for name, _, day_hash in days}
+        return Counter({name: size for name, size, _ in days}), hashes
+
+    def _days_to_patch(self, arriving: Counter, held: Counter, paths: list[str]) -> set[str]:
+        """The partitions that keep most of their rows, as far as their new keys fit a broadcast."""
+        files = Counter(path.split("/")[-2] for path in paths)
+        compact = [name for name in held if files[f"day={name}"] < MAX_FILES_PER_DAY]
+        names = [name for name in compact if 2 * arriving[name] < held[name]]
+        names.sort(key=lambda name: (arriving[name] / held[name], name))
+        totals = accumulate(arriving[name] for name in names)
+        capacity = broadcast_capacity(self._spark)
+        return {name for name, total in zip(names, totals) if total <= capacity}
+
+    def _key_hashes(self, rows: DataFrame) -> Lookup:
+        return Lookup(rows.select(F.xxhash64(*self._keys).alias("_hash")), ["_hash"])
+
+    def _read_by_hash(self, partitions: set[str], hashes: Lookup, how: str) -> DataFrame:
+        """A semi or anti join of stored rows. One that matches by chance is merged, and stays."""
+        hashed = self._read(partitions).withColumn("_hash", F.xxhash64(*self._keys))
+        return hashes.attach(hashed, self._keys, how).select(*self.schema.names)
 
     def _days_with_new_rows(self, after: DataFrame, before: DataFrame) -> set[str]:
         """The partitions in which `after` has a row that `before` lacks; both lie in buckets."""

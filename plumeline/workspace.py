@@ -77,10 +77,12 @@ class Workspace:
         self._folder.make_folder()
         self._folder.remove_on_exit()
 
-    def stage(self, rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+    def stage(
+        self, rows: DataFrame, label: str, partition_by: str | None = None, codec: str | None = None
+    ) -> DataFrame:
         """Write `rows` as Parquet and return the written table."""
         path = f"{self.path}/{label}-{uuid.uuid4().hex}"
-        rows.write.parquet(path, partitionBy=partition_by)
+        rows.write.parquet(path, partitionBy=partition_by, compression=codec)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> "Workspace":

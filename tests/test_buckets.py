@@ -1,5 +1,6 @@
 """Large tables go through buckets: the same rows come out, and station-days are not shuffled."""
 
+from collections import Counter
 from datetime import datetime, time
 
 import pytest
@@ -8,9 +9,11 @@ from pyspark.sql.types import StructType
 
 from plumeline.cli import named_queries
 from plumeline.definitions import definition
+from plumeline.jobs.upserts import monthly_loads
 from plumeline.operators import buckets, joins
 from plumeline.operators.dedup import keep_last
 from plumeline.session import setting
+from plumeline.sinks import dated_table
 from plumeline.sinks.dated_table import DatedTable
 from plumeline.workspace import Workspace
 from tests.support import assert_matches_sql, data_files, day, frame_of, rows_of, write_tables
@@ -20,6 +23,9 @@ STATIONS, DAYS = 2000, [day(start + n) for start in (-391, -359) for n in range(
 # A register that is not broadcast meets each station once in each of its two spans of days.
 STATION_SPANS = 2 * STATIONS
 
+VERSIONS, KEYS = "key string, date date, version int", ["key", "date"]
+FULL_DAYS = [(key, d, 1) for d in (None, day(3), day(4)) for key in [None, *map(str, range(99))]]
+
 
 @pytest.fixture(scope="module")
 def network_dir(tmp_path_factory) -> str:
@@ -55,6 +61,23 @@ def most_rows_shuffled(spark, network_dir, in_buckets, configure, stage_totals):
     return measure
 
 
+@pytest.fixture
+def full_table(spark, tmp_path, in_buckets) -> DatedTable:
+    table = DatedTable(spark, str(tmp_path), StructType.fromDDL(VERSIONS), KEYS)
+    merge_versions(spark, table, FULL_DAYS)
+    return table
+
+
+def merge_versions(spark, table: DatedTable, rows: list[tuple]) -> None:
+    load = frame_of(spark, VERSIONS, rows)
+    table.merge_load(load, lambda both: keep_last(both, KEYS, ["version"]))
+
+
+def latest_versions(rows: list[tuple]) -> Counter:
+    latest = {row[:2]: row for row in sorted(rows, key=lambda row: row[2])}
+    return Counter(latest.values())
+
+
 def test_a_large_load_rewrites_only_the_days_on_which_a_row_changes(spark, tmp_path, in_buckets):
     columns, keys = "key string, date date, version int, note string", ["key", "date"]
     table = DatedTable(spark, str(tmp_path), StructType.fromDDL(columns), keys)
@@ -72,6 +95,62 @@ def test_a_large_load_rewrites_only_the_days_on_which_a_row_changes(spark, tmp_p
     assert rows_of(table.read()) == [stored[0], *changes[1:]]
 
 
+def test_late_rows_are_staged_with_only_the_rows_of_their_keys(spark, full_table, stage_totals):
+    def rows_written_by(rows: list[tuple]) -> int:
+        before = sum(stage_totals("output.recordsWritten"))
+        merge_versions(spark, full_table, rows)
+        return sum(stage_totals("output.recordsWritten")) - before
+
+    revised = [(None, day(3), 2), (None, day(3), 2), ("7", None, 2)]
+    late = [*revised, ("new", day(3), 1), ("7", day(4), 0)]
+    stored_rivals, changed_days = 3, 101 + 100
+    assert rows_written_by(late) == len(late) + stored_rivals + changed_days
+    assert rows_written_by(late) == len(late) + stored_rivals + 1
+    assert Counter(rows_of(full_table.read())) == latest_versions(FULL_DAYS + late)
+
+
+def test_days_whose_keys_exceed_the_broadcast_are_merged_whole(spark, full_table, configure):
+    configure(joins.BROADCAST_LIMIT_SETTING, 100)
+    late = [("1", day(3), 2), *[(key, day(4), 2) for key in "123"]]
+    merge_versions(spark, full_table, late)
+    files = Counter(file.parent.name for file in data_files(full_table.path))
+    assert files == {"day=2025-03-03": 2, "day=2025-03-04": 1, "day=undated": 1}
+    assert Counter(rows_of(full_table.read())) == latest_versions(FULL_DAYS + late)
+
+
+def test_keys_that_share_a_hash_do_not_replace_each_other(spark, full_table, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *keys: F.pmod(F.hash(*keys), F.lit(3)))
+    late = [("1", day(3), 2), ("new", day(4), 1)]
+    merge_versions(spark, full_table, late)
+    assert Counter(rows_of(full_table.read())) == latest_versions(FULL_DAYS + late)
+
+
+def test_late_rows_do_not_pile_up_files(spark, full_table, monkeypatch):
+    monkeypatch.setattr(dated_table, "MAX_FILES_PER_DAY", 2)
+    late, files = [("1", day(3), 2), ("2", day(3), 2)], []
+    for row in late:
+        merge_versions(spark, full_table, [row])
+        files.append(len(data_files(f"{full_table.path}/day=2025-03-03")))
+    assert files == [2, 1]
+    assert Counter(rows_of(full_table.read())) == latest_versions(FULL_DAYS + late)
+
+
+def test_large_groups_get_a_bucket_each(spark):
+    hashes = [key_hash for (key_hash,) in spark.range(30).select(F.hash("id")).collect()]
+    count = buckets.bucket_count_for((key_hash, 1_000_000) for key_hash in hashes)
+    assert len({key_hash % count for key_hash in hashes}) == len(hashes)
+
+
+def test_a_larger_archive_is_split_into_months_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_FOLDER_WRITER", 10)
+    tasks, path = 3 * spark.sparkContext.defaultParallelism, str(tmp_path / "archive")
+    arrival = F.lit("2025-03-03 12:00:00").cast("timestamp_ntz").alias("loaded_at")
+    spark.range(10 * tasks, numPartitions=tasks).select(arrival).write.parquet(path)
+    with Workspace(spark) as workspace:
+        ((month, load),) = monthly_loads(spark.read.parquet(path), workspace)
+        assert (month, load.count(), len(load.inputFiles())) == ("2025-03", 10 * tasks, tasks)
+
+
 def test_a_group_that_would_fill_one_task_is_not_bucketed(spark, in_buckets, events):
     assert buckets.bucket_count_for([(1, 10), (2, 2 * buckets.ROWS_PER_BUCKET + 1)]) is None
     rows = spark.range(1000).withColumn("key", F.greatest("id", F.lit(900)))
